@@ -1,0 +1,45 @@
+"""What a job carries from one step to the next, as numbered Parquet folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tripfold.storage.paths import Draft, SharedPath
+
+_PREFIX = "step_"
+
+
+class Snapshots:
+    """One write-once snapshot per step. A step that is repeated finds its snapshot in place.
+
+    Only the last two are ever needed. Older ones are discarded if this object wrote them, so a job
+    that runs without end keeps a constant number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._root = SharedPath(spark, path)
+        self._written: list[Draft] = []
+        self._schema: StructType | None = None
+
+    def latest(self) -> int | None:
+        """The last step that was saved."""
+        return max((int(name.removeprefix(_PREFIX)) for name in self._root.names()), default=None)
+
+    def folder(self, step: int) -> SharedPath:
+        return self._root / f"{_PREFIX}{step}"
+
+    def read(self, step: int) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(str(self.folder(step)))
+
+    def save(self, step: int, rows: DataFrame) -> None:
+        """Save the rows as the snapshot of a step after the latest. It appears whole or not at all."""
+        latest = self.latest()
+        if latest is not None and step <= latest:
+            raise ValueError(f"step {step} does not come after step {latest} in {self._root}")
+        draft = self._root.new_draft()
+        rows.write.parquet(str(draft))
+        self._written.append(draft.publish_as(self.folder(step)))
+        self._schema = rows.schema
+        while len(self._written) > 2:
+            self._written.pop(0).discard()
