@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.functions.json_text import is_object, member_types
+from tripfold.functions.json_text import member_types
 from tripfold.functions.times import parse_instant, seconds_between, utc_day
 from tripfold.operators.decoding import PAYLOAD_KEYS, decode_messages, is_accepted
 
@@ -36,14 +36,15 @@ def attribute_mismatches(messages: DataFrame) -> DataFrame:
 
 def payload_keys(messages: DataFrame) -> DataFrame:
     """Which top-level keys the payloads carry, with which JSON types, and from when to when."""
-    payload = F.col("payload")
+    name, kind = F.col("field_name"), F.col("kind")
+    members = F.explode_outer(member_types(F.col("payload"))).alias("field_name", "kind")
     return (
-        messages.select("publish_time", F.when(is_object(payload), member_types(payload)).alias("all"))
-        .select("publish_time", F.inline(_last_of_each_name(F.col("all"))))
+        messages.select("publish_time", members)
+        .where(name.isNotNull())
         .groupBy(
-            F.col("name").alias("field_name"),
-            "json_type",
-            F.col("name").isin(*PAYLOAD_KEYS).alias("expected"),
+            name,
+            F.when(kind == "integer", "number").otherwise(kind).alias("json_type"),
+            name.isin(*PAYLOAD_KEYS).alias("expected"),
         )
         .agg(
             F.count("*").alias("messages"),
@@ -51,13 +52,3 @@ def payload_keys(messages: DataFrame) -> DataFrame:
             F.max("publish_time").alias("last_seen"),
         )
     )
-
-
-def _last_of_each_name(members: Column) -> Column:
-    names = members["name"]
-
-    def is_last(member: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), member["name"]) == F.size(members) - index
-
-    has_repeats = F.size(F.array_distinct(names)) < F.size(members)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)

@@ -1,5 +1,7 @@
 """Strict reading of text that should be exactly one standard JSON object."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -8,6 +10,7 @@ from tripfold.schemas import INTEGER, TEXT, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_OTHER_VALUE_AS_TEXT = r'\A(?:["{\[]|(?:true|false|[-+.0-9eE]+)\z)'
 
 
 def read_object(text: Column, schema: StructType) -> Column:
@@ -35,38 +38,57 @@ def sole_object(parsed: Column, text: Column) -> Column:
 
 
 def fits_schema(parsed: Column) -> Column:
-    """Whether every value that was read had the type that the schema asked for."""
+    """Whether every value could be read as the type that the schema asked for."""
     return parsed["misfit"].isNull()
 
 
-def is_object(text: Column) -> Column:
-    """Whether the text is exactly one standard JSON object."""
-    return sole_object(read_object(text, record()), text).isNotNull()
+def may_not_be_string(value: Column | str) -> Column:
+    """Whether a string field could stem from another JSON value, which Spark reads as its text."""
+    return F.rlike(value, F.lit(_OTHER_VALUE_AS_TEXT))
 
 
 def member_types(text: Column) -> Column:
-    """An object's top-level members in written order, as structs (``name``, ``json_type``).
+    """A map from each top-level key to its value's type, or null unless the text is one object.
+
+    The types are ``string``, ``integer`` (64 bits, without fraction or exponent), ``number``,
+    ``boolean``, ``null``, ``array`` and ``object``. Of a repeated key the last counts.
 
     Every string is tagged with a leading ``s`` first. Without it the string ``"7"`` and the
     number ``7`` would both be read as the text 7.
     """
+    is_object = sole_object(read_object(text, record()), text).isNotNull()
     tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
     members = F.map_entries(F.from_json(tagged, MapType(TEXT, TEXT), _STANDARD_JSON))
-    return F.transform(
-        members,
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("name"),
-            _type_of_tagged(member["value"]).alias("json_type"),
-        ),
+    typed = F.transform(
+        _evaluated_once(members, _last_of_each_key),
+        lambda member: F.struct(F.substr(member["key"], F.lit(2)), _type_of(member["value"])),
     )
+    return F.when(is_object, F.map_from_entries(typed))
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
+
+
+def _last_of_each_key(members: Column) -> Column:
+    keys = members["key"]
+
+    def is_last(member: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), member["key"]) == F.size(members) - index
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
+    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
 
 
-def _type_of_tagged(value: Column) -> Column:
+def _type_of(tagged_value: Column) -> Column:
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
+        F.when(tagged_value.isNull(), "null")
+        .when(tagged_value.startswith("s"), "string")
+        .when(tagged_value.startswith("{"), "object")
+        .when(tagged_value.startswith("["), "array")
+        .when(tagged_value.isin("true", "false"), "boolean")
+        # Checked first because a cast that fails is slow.
+        .when(tagged_value.contains("."), "number")
+        .when(tagged_value.try_cast("long").isNotNull(), "integer")
         .otherwise("number")
     )

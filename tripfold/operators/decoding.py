@@ -5,9 +5,15 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, VariantType
-
-from tripfold.functions.json_text import fits_schema, read_object, sole_object
+from pyspark.sql.types import StructType
+
+from tripfold.functions.json_text import (
+    fits_schema,
+    may_not_be_string,
+    member_types,
+    read_object,
+    sole_object,
+)
 from tripfold.functions.times import parse_instant
 from tripfold.schemas import (
     DELIVERED_EVENT,
@@ -27,15 +33,16 @@ BAD_TYPE = "bad_type"
 NULL_KEY = "null_key"
 
 # A payload has the fields of an event, with the event time as text under the key "timestamp".
-_VALUE_TYPES = {field.name: field.dataType for field in EVENT if field.name != "event_time"}
-PAYLOAD_KEYS = (*_VALUE_TYPES, "timestamp")
+_VALUES = StructType([field for field in EVENT if field.name != "event_time"])
+_PAYLOAD = record(_VALUES, timestamp=TEXT)
+PAYLOAD_KEYS = tuple(_PAYLOAD.names)
 
-# Text is read as variants, because a string column would take a number or an object as text too.
-_ANY = VariantType()
-_TYPED = record(
-    **{name: _ANY if kind == TEXT else kind for name, kind in _VALUE_TYPES.items()}, timestamp=_ANY
-)
-_UNTYPED = record(**dict.fromkeys(PAYLOAD_KEYS, _ANY))
+# The JSON types that a field of each column type may have.
+_JSON_TYPES = {
+    TEXT: ["null", "string"],
+    INTEGER: ["null", "integer"],
+    NUMBER: ["null", "integer", "number"],
+}
 
 
 def decode_messages(messages: DataFrame, time_text: Column | None = None) -> DataFrame:
@@ -43,27 +50,23 @@ def decode_messages(messages: DataFrame, time_text: Column | None = None) -> Dat
 
     Works on tables and on streams. ``time_text`` stands in for the payload's own timestamp.
 
-    A typed read cannot tell a null from an absent key or a wrong type. Only the few payloads in
-    which it finds such a hole are read a second time, untyped, to see which of them it is.
+    One typed read settles nearly all payloads. It cannot tell a null from an absent key or a wrong
+    type, so the few payloads that leave such a doubt are read again for their keys and types.
     """
-    payload, typed = F.col("payload"), F.col("_typed")
-    if time_text is None:
-        time_text = _text(typed["timestamp"])
-    values = {
-        name: _text(typed[name]) if kind == TEXT else typed[name]
-        for name, kind in _VALUE_TYPES.items()
-    }
-    has_hole = reduce(or_, map(F.isnull, EVENT.names), ~F.col("_fits"))
+    payload, read, fields = F.col("payload"), F.col("_read"), F.col("_fields")
+    values = {name: fields[name] for name in _VALUES.names}
+    values["_time_text"] = fields["timestamp"] if time_text is None else time_text
+    doubts = [F.isnull(name) for name in EVENT.names]
+    doubts += [may_not_be_string(field.name) for field in _VALUES if field.dataType == TEXT]
+    in_doubt = F.col("_in_doubt")
     decoded = (
-        messages.withColumn("_read", read_object(payload, _TYPED))
-        .withColumns(
-            {"_typed": sole_object(F.col("_read"), payload), "_fits": fits_schema(F.col("_read"))}
-        )
-        .withColumns({**values, "_time_text": time_text})
+        messages.withColumn("_read", read_object(payload, _PAYLOAD))
+        .withColumns({"_fields": sole_object(read, payload), "_fits": fits_schema(read)})
+        .withColumns(values)
         .withColumn("event_time", parse_instant("_time_text"))
-        .withColumn("_reread", F.when(has_hole, read_object(payload, _UNTYPED)))
-        .withColumn("_untyped", sole_object(F.col("_reread"), payload))
-        .withColumn("reject_reason", F.when(has_hole, _reject_reason(F.col("_untyped"), payload)))
+        .withColumn("_in_doubt", reduce(or_, doubts, ~F.col("_fits")))
+        .withColumn("_types", F.when(in_doubt, member_types(payload)))
+        .withColumn("reject_reason", F.when(in_doubt, _reject_reason(F.col("_types"))))
     )
     # Filters are not pushed through a generator. Below it, each would parse the payload again.
     return decoded.select(
@@ -98,22 +101,13 @@ def events_or_fail(decoded: DataFrame) -> DataFrame:
     return decoded.where(checked).select(*DELIVERED_EVENT.names)
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _reject_reason(untyped: Column, payload: Column) -> Column:
-    absent_keys = F.array_except(F.lit(list(PAYLOAD_KEYS)), F.json_object_keys(payload))
-    types_fit = reduce(and_, (_is_null_or(untyped[key], kind) for key, kind in _VALUE_TYPES.items()))
+def _reject_reason(types: Column) -> Column:
+    absent_keys = F.array_except(F.lit(list(PAYLOAD_KEYS)), F.map_keys(types))
+    types_fit = reduce(and_, (types[f.name].isin(_JSON_TYPES[f.dataType]) for f in _VALUES))
     return (
-        F.when(untyped.isNull() | absent_keys.isNull(), MALFORMED_JSON)
+        F.when(types.isNull(), MALFORMED_JSON)
         .when(F.size(absent_keys) > 0, MISSING_FIELD)
         .when(F.isnull("event_time"), BAD_TIMESTAMP)
-        .when(~F.coalesce(types_fit, F.lit(False)), BAD_TYPE)
+        .when(~types_fit, BAD_TYPE)
         .when(F.isnull("ride_id"), NULL_KEY)
     )
-
-
-def _is_null_or(value: Column, kind: DataType) -> Column:
-    allowed = {TEXT: "STRING", INTEGER: "BIGINT", NUMBER: "BIGINT|DECIMAL|DOUBLE"}[kind]
-    return F.schema_of_variant(value).rlike(f"^(VOID|{allowed})")
