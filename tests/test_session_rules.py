@@ -9,7 +9,7 @@ from tests.made_up import START, event, frame, random_feed
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.operators.summaries import RideSessions
 from tripfold.schemas import DELIVERED_EVENT
-from tripfold.streaming.batches import Checkpoint
+from tripfold.storage.checkpoints import Checkpoint
 from tripfold.streaming.tracker import SessionTracker
 
 # An event is "time[@published] status meter passengers", where e is enroute and d is dropoff.

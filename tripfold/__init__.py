@@ -1 +1,18 @@
-"""Sessions from keyed event streams."""
+"""Ride sessions from cab telemetry, by the same rules on stored history and on live streams."""
+
+from tripfold.jobs.ingest import run_batch_session_job
+from tripfold.operators.decoding import accepted_events, decode_messages, refused_messages
+from tripfold.operators.sessions import SessionRules
+from tripfold.operators.summaries import RideSessions
+from tripfold.streaming.session_job import SessionJob, run_session_job
+
+__all__ = [
+    "RideSessions",
+    "SessionJob",
+    "SessionRules",
+    "accepted_events",
+    "decode_messages",
+    "refused_messages",
+    "run_batch_session_job",
+    "run_session_job",
+]

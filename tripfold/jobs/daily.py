@@ -10,7 +10,7 @@ from tripfold.functions.times import DAY, MICROS_PER_SECOND, day_start
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.schemas import INTEGER, SUMMARY, record
 from tripfold.storage.day_table import DayTable, open_summaries
-from tripfold.streaming.batches import Checkpoint
+from tripfold.storage.checkpoints import Checkpoint
 from tripfold.streaming.tracker import ClosedSessions, SessionTracker
 
 DAILY_SUMMARY = record(SUMMARY, first_arrival_seq=INTEGER, run_date=DateType())

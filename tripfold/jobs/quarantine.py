@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripfold.operators.decoding import BAD_TIMESTAMP, accepted_events, decode_messages
 from tripfold.schemas import ARRIVAL_ORDER, MESSAGE
 from tripfold.storage.day_table import DayTable
-from tripfold.streaming.batches import Checkpoint
+from tripfold.storage.checkpoints import Checkpoint
 
 
 def repairable_events(quarantined: DataFrame) -> DataFrame:

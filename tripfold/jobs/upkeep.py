@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tripfold.operators.duplicates import EVENT_IDENTITY, collapse_copies, first_of_each
 from tripfold.schemas import ARRIVAL_ORDER, EVENT, INTEGER, SUMMARY, record
-from tripfold.storage.day_table import DayTable, open_archive, open_summaries
+from tripfold.storage.day_table import DayTable
+
+COUNTED_EVENT = record(EVENT, copies=INTEGER)
+COUNTED_SUMMARY = record(SUMMARY, copies=INTEGER, id_count=INTEGER)
 
 
 def merge_into_archive(events: DataFrame, archive: DayTable) -> DataFrame:
@@ -19,21 +22,19 @@ def merge_into_archive(events: DataFrame, archive: DayTable) -> DataFrame:
     return archive.read_added_by(archive.append(offered.join(held, same, "left_anti")))
 
 
-def compact_archive(archive: DataFrame, target: str) -> DayTable:
-    """Write each distinct archived row once, with the number of its ``copies``, in few files a day.
+def compact_archive(archive: DataFrame, target: DayTable) -> None:
+    """Write each distinct archived row once, in few files a day, replacing those days in ``target``.
 
-    The days that ``archive`` has are replaced in the table at ``target``.
+    The target may be the archive itself. One of ``COUNTED_EVENT`` keeps how often each row came.
     """
-    compacted = open_archive(archive.sparkSession, target, record(EVENT, copies=INTEGER))
-    compacted.replace_days(collapse_copies(archive, EVENT.names, F.count("*").alias("copies")))
-    return compacted
+    target.replace_days(collapse_copies(archive, EVENT.names, F.count("*").alias("copies")))
 
 
-def dedupe_summaries(history: DataFrame, target: str) -> DayTable:
-    """Write each session once, under its least id, however often and under whichever ids it came.
+def dedupe_summaries(history: DataFrame, target: DayTable) -> None:
+    """Write each session once, under its least id, replacing those days in ``target``.
 
-    ``copies`` counts its rows and ``id_count`` its ids. The days that ``history`` has are replaced
-    in the table at ``target``.
+    The target may be the history itself. One of ``COUNTED_SUMMARY`` keeps how many rows and how
+    many ids each session had.
     """
     per_id = collapse_copies(history, SUMMARY.names, F.count("*").alias("copies"))
     sessions = collapse_copies(
@@ -43,10 +44,7 @@ def dedupe_summaries(history: DataFrame, target: str) -> DayTable:
         F.sum("copies").alias("copies"),
         F.count("*").alias("id_count"),
     )
-    schema = record(SUMMARY, copies=INTEGER, id_count=INTEGER)
-    cleaned = open_summaries(history.sparkSession, target, schema)
-    cleaned.replace_days(sessions)
-    return cleaned
+    target.replace_days(sessions)
 
 
 def append_and_count(sessions: DataFrame, summaries: DayTable) -> DataFrame:

@@ -93,15 +93,15 @@ def merge_events_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive rewritten without exact copies."""
-    archive = read_table(spark, data_dir, "ride_archive")
-    compacted = upkeep.compact_archive(archive, new_workspace(spark, "archive"))
+    compacted = open_archive(spark, new_workspace(spark, "archive"), upkeep.COUNTED_EVENT)
+    upkeep.compact_archive(read_table(spark, data_dir, "ride_archive"), compacted)
     return compacted.read().select(*EVENT.names, "event_date", "copies")
 
 
 def dedupe_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table rewritten without the sessions that retries wrote twice."""
-    history = read_table(spark, data_dir, "session_history")
-    cleaned = upkeep.dedupe_summaries(history, new_workspace(spark, "sessions"))
+    cleaned = open_summaries(spark, new_workspace(spark, "sessions"), upkeep.COUNTED_SUMMARY)
+    upkeep.dedupe_summaries(read_table(spark, data_dir, "session_history"), cleaned)
     return cleaned.read().select(*SUMMARY.names, "session_date", "copies", "id_count")
 
 

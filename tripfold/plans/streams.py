@@ -21,7 +21,7 @@ from tripfold.sources.feeds import publish, replay, stream_feed
 from tripfold.storage.day_table import DayTable, open_deliveries, open_summaries
 from tripfold.storage.paths import new_workspace
 from tripfold.streaming import dashboards
-from tripfold.streaming.batches import Checkpoint
+from tripfold.storage.checkpoints import Checkpoint
 from tripfold.streaming.hot_rides import HotRideWatch
 from tripfold.streaming.redeliveries import start_dropping_redeliveries
 from tripfold.streaming.session_job import IngestJob, SessionJob, run_session_job

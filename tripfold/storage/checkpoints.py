@@ -1,4 +1,6 @@
-"""What a job carries from one step to the next, as numbered Parquet folders."""
+"""What a job keeps from one step to the next, so that it can be stopped and started again."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +27,13 @@ class Snapshots:
         """The last step that was saved."""
         return max((int(name.removeprefix(_PREFIX)) for name in self._root.names()), default=None)
 
+    def is_done(self, step: int) -> bool:
+        """Whether the step is being repeated. Only the latest can be; an earlier one is refused."""
+        latest = self.latest()
+        if latest is not None and step < latest:
+            raise ValueError(f"step {step} does not come after step {latest} in {self._root}")
+        return step == latest
+
     def folder(self, step: int) -> SharedPath:
         return self._root / f"{_PREFIX}{step}"
 
@@ -33,13 +42,29 @@ class Snapshots:
         return reader.parquet(str(self.folder(step)))
 
     def save(self, step: int, rows: DataFrame) -> None:
-        """Save the rows as the snapshot of a step after the latest. It appears whole or not at all."""
-        latest = self.latest()
-        if latest is not None and step <= latest:
-            raise ValueError(f"step {step} does not come after step {latest} in {self._root}")
+        """Save the snapshot of a step, unless it has one. It appears whole or not at all."""
+        if self.is_done(step):
+            return
         draft = self._root.new_draft()
         rows.write.parquet(str(draft))
         self._written.append(draft.publish_as(self.folder(step)))
         self._schema = rows.schema
         while len(self._written) > 2:
             self._written.pop(0).discard()
+
+
+class Checkpoint:
+    """The folder in which a job keeps its read position and its state."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder = SharedPath(spark, path)
+        if not (folder / "job_id").exists():
+            folder.put_text("job_id", uuid.uuid4().hex)
+        self.spark = spark
+        self.position = str(folder / "position")
+        self.state = Snapshots(spark, str(folder / "state"))
+        self._job_id = (folder / "job_id").read_text()
+
+    def change_id(self, step: int | str) -> str:
+        """Names a step's writes: the same when it is retried, and different for any other job."""
+        return f"{self._job_id}-{step}"

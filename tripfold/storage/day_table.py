@@ -47,13 +47,15 @@ class DayTable:
         return [date.fromisoformat(name.removeprefix(f"{self.day}=")) for name in self.root.names()]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows with their day; only the files of ``days`` are opened if they are given."""
-        rows = self.spark.read.schema(self._stored_schema).parquet(str(self.root))
-        return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
+        """The rows with their day. If ``days`` are given, no other day is even listed."""
+        self._finish_pending()
+        if days is None:
+            return self.spark.read.schema(self._stored_schema).parquet(str(self.root))
+        return self._read_paths(sorted(self._folders(days).intersection(self.root.names())))
 
     def read_added_by(self, change_id: str) -> DataFrame:
         """The rows of the files that a change added, as long as none has been replaced."""
-        return self._read_files(json.loads((self._applied / change_id).read_text())["add"])
+        return self._read_paths(json.loads((self._applied / change_id).read_text())["add"])
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they are added."""
@@ -72,7 +74,7 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Make ``rows`` the whole content of their own days and of ``days``."""
-        named = {f"{self.day}={day.isoformat()}" for day in days}
+        named = self._folders(days)
         self._finish_pending()
         self._change(uuid.uuid4().hex, rows, lambda written: _files(self.root, named.union(written)))
 
@@ -92,9 +94,12 @@ class DayTable:
             return
         updates = self._conform(updates)
         stale = self._files_holding(updates.select(*keys))
-        stored = self._read_files(stale).drop(self.day)
+        stored = self._read_paths(stale).drop(self.day)
         self._change(change_id, merge(stored.unionByName(updates)), lambda written: stale)
 
+    def _folders(self, days: Iterable[date]) -> set[str]:
+        return {f"{self.day}={day.isoformat()}" for day in days}
+
     def _was_made(self, change_id: str) -> bool:
         self._finish_pending()
         return (self._applied / change_id).exists()
@@ -124,7 +129,7 @@ class DayTable:
     def _apply(self, change_id: str, note: dict) -> None:
         _move_remaining(note["retire"], self.root, self.root / "_retired" / change_id)
         _move_remaining(note["add"], self.root / note["draft"], self.root)
-        (self._pending / change_id).move_to(self._applied / change_id)
+        _move_remaining([change_id], self._pending, self._applied)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         self._check_columns(rows.schema, "the new rows")
@@ -141,9 +146,9 @@ class DayTable:
         if lacking:
             raise ValueError(f"{subject} of {self.root} lack the columns {', '.join(lacking)}")
 
-    def _read_files(self, files: Sequence[str]) -> DataFrame:
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", str(self.root))
-        return reader.parquet(*(f"{self.root}/{file}" for file in files))
+        return reader.parquet(*(f"{self.root}/{path}" for path in paths))
 
     def _files_holding(self, keys: DataFrame) -> list[str]:
         if not self.root.names():
@@ -181,9 +186,15 @@ def _move_remaining(files: Sequence[str], source: SharedPath, target: SharedPath
     """Move those of the files that an interrupted attempt has not moved already."""
 
     def move(file: str) -> None:
-        if (source / file).exists():
+        try:
             (source / file).move_to(target / file)
-
-    threads = min(1 + len(files) // _MOVES_PER_THREAD, _MAX_MOVE_THREADS)
-    with ThreadPoolExecutor(threads) as pool:
+        except OSError:
+            if not (target / file).exists():
+                raise
+
+    if len(files) <= _MOVES_PER_THREAD:
+        for file in files:
+            move(file)
+        return
+    with ThreadPoolExecutor(min(len(files) // _MOVES_PER_THREAD + 1, _MAX_MOVE_THREADS)) as pool:
         list(pool.map(move, files))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.settings import CHECKPOINT_DIR
@@ -44,9 +45,15 @@ class SharedPath:
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
     def move_to(self, target: SharedPath) -> None:
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        """Rename, making the target's folder if need be. Every failure is an ``OSError``."""
+        failure = OSError(f"could not move {self} to {target}")
+        try:
+            self._fs.mkdirs(target._path.getParent())
+            moved = self._fs.rename(self._path, target._path)
+        except Py4JJavaError as error:
+            raise failure from error
+        if not moved:
+            raise failure
 
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)

@@ -1,30 +1,11 @@
 """Running a function on every micro-batch of a stream."""
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripfold.storage.paths import SharedPath
-from tripfold.storage.snapshots import Snapshots
-
-
-class Checkpoint:
-    """The folder in which a job keeps its read position and its state."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        folder = SharedPath(spark, path)
-        if not (folder / "job_id").exists():
-            folder.put_text("job_id", uuid.uuid4().hex)
-        self.spark = spark
-        self.position = str(folder / "position")
-        self.state = Snapshots(spark, str(folder / "state"))
-        self._job_id = (folder / "job_id").read_text()
-
-    def change_id(self, step: int | str) -> str:
-        """Names a step's writes: the same when it is retried, and different for any other job."""
-        return f"{self._job_id}-{step}"
+from tripfold.storage.checkpoints import Checkpoint
 
 
 def start_batches(

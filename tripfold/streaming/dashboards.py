@@ -15,7 +15,8 @@ from tripfold.functions.times import HOUR, MINUTE, period_start
 from tripfold.operators.decoding import decode_messages
 from tripfold.schemas import DROPOFF, INTEGER, record
 from tripfold.storage.day_table import DayTable
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 
 QUARTER_HOUR = 15 * MINUTE
 

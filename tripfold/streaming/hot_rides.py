@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripfold.functions.numbers import total
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 
 _SUMMARY = "counters array<struct<events:bigint,ride_id:string>>, total_events bigint"
 
@@ -47,7 +48,7 @@ class HotRideWatch:
         )
 
     def _take_batch(self, ride_ids: DataFrame, step: int) -> None:
-        if self._checkpoint.state.latest() == step:
+        if self._checkpoint.state.is_done(step):
             return
         before = self.summary()
         leaders = (

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripfold.functions.times import seconds_between
 from tripfold.operators.duplicates import first_of_each
 from tripfold.storage.day_table import DayTable
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 
 MESSAGE_IDENTITY = ["message_id", "publish_time"]
 
@@ -28,9 +29,9 @@ def start_dropping_redeliveries(
     seen = checkpoint.state
 
     def take_batch(batch: DataFrame, step: int) -> None:
-        previous = seen.latest()
-        if previous == step:
+        if seen.is_done(step):
             return
+        previous = seen.latest()
         fresh = first_of_each(batch, MESSAGE_IDENTITY, ["arrival_seq"])
         known = batch.select(*MESSAGE_IDENTITY)
         if previous is not None:

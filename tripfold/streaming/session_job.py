@@ -18,7 +18,8 @@ from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.runtime import cached, run_together
 from tripfold.sources.broker import is_delivery, with_heartbeat
 from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 from tripfold.streaming.sinks import MetricsLog, append_to
 from tripfold.streaming.tracker import SessionTracker
 

@@ -23,7 +23,8 @@ from tripfold.operators.summaries import (
 )
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT
 from tripfold.sources.broker import is_delivery
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 
 _HANDOVER_STEP = -1
 _END_OF_INPUT = "_END_OF_INPUT"
@@ -102,6 +103,7 @@ class SessionTracker:
         By default the clock is the batch's greatest publish time, counting rows without a key.
         Heartbeats set it only if the feed was idle, so that a backlog is not taken for silence.
         """
+        is_repeat = self._state.is_done(step)
         published = F.unix_micros("publish_time")
         seen = batch.agg(
             F.count(self._rules.key).alias("events"),
@@ -114,7 +116,7 @@ class SessionTracker:
         if clock is None:
             now = seen.last_beat if is_idle else seen.last_delivery
             clock = F.timestamp_micros(F.lit(now).cast("long"))
-        if self._state.latest() != step:
+        if not is_repeat:
             self._state.save(step, self._sessions_after(batch, seen.events, clock))
         self._deliver(step, ~F.col("is_open"), self._checkpoint.change_id(step), seen.events)
         self.is_at_rest = is_idle and self._carried().isEmpty()

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripfold.operators.summaries import OPENING_ORDER, has_dropoff
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT, INSTANT, INTEGER, NUMBER, TEXT, record
 from tripfold.storage.day_table import DayTable
-from tripfold.streaming.batches import Checkpoint, start_batches
+from tripfold.storage.checkpoints import Checkpoint
+from tripfold.streaming.batches import start_batches
 from tripfold.streaming.tracker import ClosedSessions
 
 LATEST_POSITION = record(DELIVERED_EVENT, events_seen=INTEGER)
