@@ -1,4 +1,5 @@
 import random
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,13 @@ def test_ids_are_unique_and_independent_of_other_rides(spark):
     assert {row.session_id for row in alone} == {r.session_id for r in everyone if r.ride_id == "a"}
 
 
+def test_ids_are_random_on_request(spark):
+    events = frame(spark, [event(1, "a", 0)], DELIVERED_EVENT)
+    sessions = RideSessions(events, SessionRules(random_ids=True))
+    first, second = (UUID(sessions.summaries().first().session_id) for _ in range(2))
+    assert first != second
+
+
 @pytest.mark.parametrize("setting", [{"timeout_seconds": 0}, {"delay_seconds": -1}])
 def test_impossible_rules_are_refused(setting):
     with pytest.raises(ValueError):

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.faults import data_files, dying_at_move
 from tests.made_up import frame, summary
-from tripfold.schemas import SUMMARY
+from tripfold.schemas import INTEGER, SUMMARY, record
+from tripfold.storage.checkpoints import Snapshots
 from tripfold.storage.day_table import open_archive, open_summaries
 from tripfold.storage.paths import new_workspace
-from tripfold.storage.checkpoints import Snapshots
 
 DAY = 86_400
 
@@ -88,11 +88,37 @@ def test_rows_and_tables_of_another_shape_are_refused(spark, tmp_path):
     table.append(sessions(spark, a=1))
     with pytest.raises(ValueError, match="new rows .* passenger_count:bigint"):
         table.append(sessions(spark, b=1).withColumn("passenger_count", F.lit("two")))
-    with pytest.raises(ValueError, match="stored files .* event_time:timestamp"):
+    with pytest.raises(ValueError, match="stored files .* copies:bigint"):
+        open_summaries(spark, str(tmp_path), record(SUMMARY, copies=INTEGER))
+    with pytest.raises(ValueError, match="not partitioned by event_date"):
         open_archive(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="cannot name a change"):
+        table.append(sessions(spark, b=1), "../elsewhere")
     assert stored(spark, tmp_path) == [("a", 9)]
 
 
+def test_a_named_table_is_created_and_kept_up_to_date_in_the_catalog(spark):
+    def by_sql() -> list[str]:
+        return sorted(row[0] for row in spark.sql("SELECT session_id FROM fleet_sessions").collect())
+
+    open_summaries(spark, "table:fleet_sessions").append(sessions(spark, a=1))
+    assert by_sql() == ["a"]
+    table = open_summaries(spark, "table:default.fleet_sessions")
+    table.append(sessions(spark, b=2, c=DAY))
+    assert by_sql() == ["a", "b", "c"]
+    table.replace_days(sessions(spark), [date(2024, 3, 9)])
+    assert by_sql() == ["c"]
+
+
+def test_a_clock_past_the_year_9999_gets_its_own_day(spark, tmp_path):
+    far_ahead = F.timestamp_seconds(F.lit(253_402_300_800))
+    rows = sessions(spark, a=1).withColumn("session_end_time", far_ahead)
+    table = open_summaries(spark, str(tmp_path))
+    table.append(rows)
+    table.replace_days(rows)
+    assert table.read(table.days_of(rows)).count() == table.read().count() == 1
+
+
 def test_snapshots_discard_only_their_own_old_steps(spark, tmp_path):
     Snapshots(spark, str(tmp_path)).save(0, spark.range(1))
     later_run = Snapshots(spark, str(tmp_path))

@@ -43,12 +43,11 @@ def archived_sessions(archive: DataFrame, rules: SessionRules = RIDE_RULES) -> D
         "ended": Measure(F.bool_or, F.col("is_terminal")),
     }
     start, end = "session_start_time", "session_end_time"
-    identity = [rules.key, F.unix_micros(start), "first_event"]
     return (
         fold_sessions(label_sessions(events, order, rules), rules.key, measures)
         .withColumns(
             {
-                "session_id": F.md5(F.concat_ws("|", *identity)),
+                "session_id": rules.session_id(F.unix_micros(start), "first_event"),
                 "journey_length_seconds": seconds_between(start, end),
                 "session_reason": closing_reason(F.col("ended")),
             }

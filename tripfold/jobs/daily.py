@@ -1,5 +1,6 @@
 """Run the session job as one batch per day, carrying the open sessions from run to run."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql.types import DateType
 from tripfold.functions.times import DAY, MICROS_PER_SECOND, day_start
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.schemas import INTEGER, SUMMARY, record
-from tripfold.storage.day_table import DayTable, open_summaries
 from tripfold.storage.checkpoints import Checkpoint
+from tripfold.storage.day_table import DayTable, open_summaries
+from tripfold.streaming.batches import BatchFacts
 from tripfold.streaming.tracker import ClosedSessions, SessionTracker
 
 DAILY_SUMMARY = record(SUMMARY, first_arrival_seq=INTEGER, run_date=DateType())
@@ -29,15 +31,19 @@ class DailySessionJob:
     ):
         self.summaries = open_summaries(spark, summary_table, DAILY_SUMMARY)
         self._events = events
-        self._tracker = SessionTracker(Checkpoint(spark, checkpoint), self._append, rules=rules)
+        self._checkpoint = Checkpoint(spark, checkpoint)
+        self._tracker = SessionTracker(self._checkpoint, self._append, rules=rules)
 
     def run(self, day: date) -> None:
         """Append the sessions that close on ``day``, reading no other day's events.
 
         Days must be run in order. Repeating the latest changes nothing; an earlier one is refused.
         """
-        last_moment = F.timestamp_micros(F.lit((day_start(day) + DAY) * MICROS_PER_SECOND - 1))
-        self._tracker.take_batch(self._events.read([day]), day.toordinal(), last_moment)
+        step = day.toordinal()
+        self._checkpoint.state.check_order(step)
+        events = self._events.read([day])
+        last_moment = (day_start(day) + DAY) * MICROS_PER_SECOND - 1
+        self._tracker.take_batch(events, step, replace(BatchFacts.of(events), clock=last_moment))
 
     def _append(self, closed: ClosedSessions) -> None:
         run_date = F.lit(date.fromordinal(closed.step))

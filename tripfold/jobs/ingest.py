@@ -40,9 +40,11 @@ def run_batch_session_job(
     messages = read_message_lines(spark, input_folder)
     with cached(without_sound_payloads(decode_messages(messages))) as decoded:
         events = accepted_events(decoded)
+        # Planning the sessions counts the events, which fills the cache for all three writes.
+        sessions = RideSessions(events, rules)
         run_together(
             spark,
-            lambda: summaries.append(RideSessions(events, rules).summaries(), load_id),
+            lambda: summaries.append(sessions.summaries(), load_id),
             lambda: archive.append(events, load_id),
             lambda: quarantine.append(refused_messages(decoded), load_id),
         )

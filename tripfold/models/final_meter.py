@@ -68,7 +68,8 @@ def _fit(train: DataFrame) -> Column:
     weight = F.lit(1.0)
     for _ in range(_FITS):
         model = regression.fit(train.withColumn("weight", weight))
-        terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients))
-        line = sum(terms, F.lit(model.intercept))
+        # The last digits depend on the order in which tasks finish; a rerun should not.
+        intercept, *slopes = (float(f"{x:.9g}") for x in (model.intercept, *model.coefficients))
+        line = sum((F.col(name) * slope for name, slope in zip(_FEATURES, slopes)), intercept)
         weight = 1 / F.greatest(F.abs(F.col("total_meter_reading") - line), F.lit(_LEAST_ERROR))
     return line

@@ -35,10 +35,10 @@ def predict_resumption(events: DataFrame) -> DataFrame:
     else:
         forest = RandomForestRegressor(
             predictionCol="probability",
-            numTrees=40,
-            maxDepth=7,
+            numTrees=30,
+            maxDepth=6,
             maxBins=64,
-            minInstancesPerNode=10,
+            minInstancesPerNode=5,
             featureSubsetStrategy="0.5",
             seed=1,
         )
@@ -57,7 +57,6 @@ def _features() -> dict[str, Measure]:
         "last_increment": Measure(at_latest, finite("meter_increment")),
         "ends_oddly": Measure(at_latest, ~F.coalesce(status.isin(PICKUP, ENROUTE), F.lit(False))),
         "has_misspelt_dropoff": Measure(F.bool_or, resembles_dropoff()),
-        "last_published": Measure(F.max, F.unix_seconds("publish_time")),
     }
 
 

@@ -50,7 +50,7 @@ class KeyOrder:
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
         fair_share = max(row_count / shuffle_partitions(spark), min_hot_key_rows(spark))
-        if row_count <= fair_share:
+        if row_count <= 2 * fair_share:
             return whole
 
         points = whole._cut_points(rows, fair_share)
@@ -85,10 +85,18 @@ class KeyOrder:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with their slice number, which rises along the order of a hot key."""
+        """The rows with their slice number: for a hot key, how many cuts lie before the row.
+
+        The binary search is written out step by step, which keeps it in generated code.
+        """
         if not self.has_hot_keys:
             return rows
-        return rows.withColumn(SLICE, F.when(self._is_hot(), self._cuts_passed()).otherwise(0))
+        point, passed = F.col("_point"), F.col(SLICE)
+        rows = rows.withColumns({"_point": F.when(self._is_hot(), self._point()), SLICE: F.lit(0)})
+        for step in (1 << bit for bit in reversed(range(self.cut_count.bit_length()))):
+            is_past = point > F.get(self.cuts, passed + (step - 1))
+            rows = rows.withColumn(SLICE, passed + F.when(is_past, step).otherwise(0))
+        return rows.drop("_point")
 
     def per_hot_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
         """One aggregated row for each slice of each hot key."""
@@ -124,17 +132,6 @@ class KeyOrder:
             .where((F.col("size") > stride * _SLICES_PER_TASK) & (F.col("rank") % stride == 0))
         )
 
-    def _cuts_passed(self) -> Column:
-        """Binary search for the number of cuts that lie before the row."""
-        point = self._point()
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            is_before = F.get(self.cuts, passed + step - 1) < point
-            return F.when(is_before, passed + step).otherwise(passed)
-
-        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
-
 
 def nulls_last(*columns: str) -> list[Column]:
     """Order expressions that sort by ``columns`` ascending, with nulls after all values."""

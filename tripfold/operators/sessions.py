@@ -25,7 +25,8 @@ class SessionRules:
     """What makes a session. The defaults are those of the ride feed.
 
     ``clock`` names the column that says what time it was when the event arrived. It is held back
-    by ``delay_seconds``, which lets slow events still join their session.
+    by ``delay_seconds``, which lets slow events still join their session. ``random_ids`` gives
+    summaries a fresh UUID in place of an id that a replay gives again.
     """
 
     key: str = "ride_id"
@@ -35,11 +36,16 @@ class SessionRules:
     terminal: str = DROPOFF
     timeout_seconds: int = 300
     delay_seconds: int = 0
+    random_ids: bool = False
 
     def __post_init__(self) -> None:
         if self.timeout_seconds <= 0 or self.delay_seconds < 0:
             raise ValueError("the timeout must be positive and the delay must not be negative")
 
+    def session_id(self, *identity: Column | str) -> Column:
+        """The id of a session that ``identity`` tells from the other sessions of its key."""
+        return F.uuid() if self.random_ids else F.md5(F.concat_ws("|", self.key, *identity))
+
     def deadline(self, latest_time: Column | str) -> Column:
         """When a session whose greatest event time is ``latest_time`` times out."""
         return F.timestamp_seconds(F.unix_seconds(latest_time) + self.timeout_seconds)

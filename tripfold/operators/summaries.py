@@ -86,12 +86,11 @@ def describe_sessions(folded: DataFrame, rules: SessionRules) -> DataFrame:
     ``session_id`` is a hash of the ride and of the session's first deliveries, so every retry and
     replay gives it again. ``closed_at`` is the publish time at which the summary is known.
     """
-    identity = [F.col(rules.key), F.unix_micros("opened_at"), F.col("least_arrival_seq")]
     deadline = rules.deadline("session_end_time")
     given_up_at = F.timestamp_seconds(F.unix_seconds(deadline) + rules.delay_seconds)
     return folded.withColumns(
         {
-            "session_id": F.md5(F.concat_ws("|", *identity)),
+            "session_id": rules.session_id(F.unix_micros("opened_at"), "least_arrival_seq"),
             "journey_length_seconds": seconds_between("session_start_time", "session_end_time"),
             "session_reason": closing_reason(has_dropoff()),
             "deadline": deadline,

@@ -18,10 +18,10 @@ from tripfold.schemas import DETAILED_SUMMARY, EVENT, INTEGER, MESSAGE, NUMBER,
 from tripfold.settings import replay_batches
 from tripfold.sources.dataset import read_table, stream_table
 from tripfold.sources.feeds import publish, replay, stream_feed
+from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable, open_deliveries, open_summaries
 from tripfold.storage.paths import new_workspace
 from tripfold.streaming import dashboards
-from tripfold.storage.checkpoints import Checkpoint
 from tripfold.streaming.hot_rides import HotRideWatch
 from tripfold.streaming.redeliveries import start_dropping_redeliveries
 from tripfold.streaming.session_job import IngestJob, SessionJob, run_session_job
@@ -87,7 +87,7 @@ def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_workspace(spark, "live-job")
     job = SessionJob(spark, f"{work}/checkpoint", f"{work}/sessions", f"{work}/quarantine")
-    query = job.start_live(replay(read_table(spark, data_dir, "ride_messages")), "0 seconds")
+    query = job.start_live(replay(read_table(spark, data_dir, "ride_messages")), "1 second")
     try:
         ended = False
         while not (ended or job.tracker.is_at_rest):
@@ -105,6 +105,22 @@ def stream_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.archive.read()
 
 
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event feed that decoding the message stream gives, written by Spark's own file sink."""
+    work = new_workspace(spark, "ingest")
+    events = accepted_events(decode_messages(stream_table(spark, data_dir, "ride_messages")))
+    writer = events.writeStream.format("parquet").trigger(availableNow=True)
+    writer.start(f"{work}/events", checkpointLocation=f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(events.schema).parquet(f"{work}/events")
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions of the streamed event feed, which equal those of the stored one."""
+    table = _new_summaries(spark)
+    _follow_events(spark, data_dir, append_to(table)).end_input()
+    return table.read().select(*SESSION_COLUMNS)
+
+
 def stream_sessions_with_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed sessions when the clock is held back two minutes for slow events."""
     table = _new_summaries(spark)
@@ -184,7 +200,7 @@ def stream_hourly_session_totals(spark: SparkSession, data_dir: str) -> DataFram
     """Hourly totals from a second stream, which follows the summary table as it is written."""
     table = open_summaries(spark, new_workspace(spark, "sessions"))
     totals = dashboards.hourly_session_totals(table.read_stream(), new_workspace(spark, "totals"))
-    second_stage = totals.start(_new_checkpoint(spark), interval="0 seconds")
+    second_stage = totals.start(_new_checkpoint(spark), interval="250 milliseconds")
     try:
         _follow_events(spark, data_dir, append_to(table)).end_input()
         second_stage.processAllAvailable()

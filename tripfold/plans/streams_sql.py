@@ -1,10 +1,11 @@
 """What the streaming jobs have written once their input is read, in DuckDB SQL."""
 
 from tripfold.plans.jobs_sql import BATCH_SESSION_JOB
-from tripfold.plans.messages_sql import DECODED
+from tripfold.plans.messages_sql import DECODED, PARSE_EVENTS
 from tripfold.plans.sessions_sql import (
     EVENT_FIELDS,
     FIGURES,
+    RIDE_SESSIONS,
     RIDE_SESSIONS_DELAYED,
     SPEED_FIGURES,
     TIME_SPAN,
@@ -21,6 +22,8 @@ _LAST_PUBLISHED = "(SELECT max(publish_time) FROM ride_events)"
 STREAM_SESSION_JOB = BATCH_SESSION_JOB
 STREAM_SESSION_JOB_RESTART = BATCH_SESSION_JOB
 STREAM_BROKER_SESSION_JOB = BATCH_SESSION_JOB
+STREAM_INGEST = PARSE_EVENTS
+STREAM_SESSIONS = RIDE_SESSIONS
 STREAM_SESSIONS_WITH_DELAY = RIDE_SESSIONS_DELAYED
 
 STREAM_SESSION_JOB_WITH_ARCHIVE = f"""

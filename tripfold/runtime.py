@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Action = Callable[[], object]
+
 # No job depends on these; they suit the workload.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,13 +28,13 @@ def start_spark(name: str, settings: Mapping[str, str] | None = None) -> SparkSe
     )
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Action) -> None:
     """Run the actions at the same time, so that one's last tasks do not leave the cluster idle.
 
     Returns when all have ended, and raises the first failure. The actions inherit the caller's job
     group, so stopping a streaming query cancels them.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
@@ -40,7 +42,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Blocks of a lost executor are computed again."""
+    """Keep rows that several actions read. Blocks of a lost executor are computed again.
+
+    Let one action fill the cache before starting others together, or each computes the rows.
+    """
     rows.persist()
     try:
         yield rows

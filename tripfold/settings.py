@@ -1,8 +1,12 @@
-"""The Spark settings that the library reads. It changes none of them."""
+"""The Spark settings that the library reads."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_HOT_KEY_ROWS = "spark.tripfold.minHotKeyRows"
 REPLAY_BATCHES = "spark.tripfold.replayBatches"
 
@@ -10,7 +14,7 @@ REPLAY_BATCHES = "spark.tripfold.replayBatches"
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over before adaptive execution merges small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def min_hot_key_rows(spark: SparkSession) -> int:
@@ -21,3 +25,17 @@ def min_hot_key_rows(spark: SparkSession) -> int:
 def replay_batches(spark: SparkSession) -> int:
     """Into how many micro-batches a stored feed is cut when it is replayed as a stream."""
     return int(spark.conf.get(REPLAY_BATCHES, "3"))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streaming queries that start inside the block ``count`` state stores.
+
+    Spark takes that number from a session setting when a query first starts; it is put back after.
+    """
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

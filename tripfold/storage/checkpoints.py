@@ -27,12 +27,16 @@ class Snapshots:
         """The last step that was saved."""
         return max((int(name.removeprefix(_PREFIX)) for name in self._root.names()), default=None)
 
-    def is_done(self, step: int) -> bool:
-        """Whether the step is being repeated. Only the latest can be; an earlier one is refused."""
+    def check_order(self, step: int) -> None:
+        """Refuse a step before the latest, which is the only one that can be repeated."""
         latest = self.latest()
         if latest is not None and step < latest:
             raise ValueError(f"step {step} does not come after step {latest} in {self._root}")
-        return step == latest
+
+    def is_done(self, step: int) -> bool:
+        """Whether the step is being repeated."""
+        self.check_order(step)
+        return self.folder(step).exists()
 
     def folder(self, step: int) -> SharedPath:
         return self._root / f"{_PREFIX}{step}"

@@ -1,18 +1,8 @@
-"""A Parquet table partitioned by UTC day, whose changes are safe to repeat.
+"""An ordinary Parquet table partitioned by UTC day, whose changes are safe to repeat."""
 
-Spark's plain append doubles rows when a micro-batch is retried, and its overwrite can lose a day
-if the job dies while committing. So Spark writes each change to a draft folder first, a short note
-in ``_pending`` records which files come and go, and only then are they moved. The next writer
-finishes a note that it finds pending, and skips a change whose note is in ``_applied``. Replaced
-files are kept in ``_retired``. Readers need none of this: the table is ordinary Parquet.
-
-One job at a time may write to a table.
-"""
-
-import json
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,62 +11,70 @@ from pyspark.sql.types import DateType, StructType
 
 from tripfold.functions.times import utc_day
 from tripfold.schemas import EVENT, QUARANTINED_MESSAGE, SUMMARY, record
+from tripfold.storage.catalog import TABLE_PREFIX, CatalogEntry
+from tripfold.storage.changes import Change, ChangeNotes
 from tripfold.storage.paths import SharedPath
 
-_MOVES_PER_THREAD = 64
-_MAX_MOVE_THREADS = 32
+# A day may also be given as ISO text, since a wrong clock can show a year that Python lacks.
+Day = date | str
 
 
 class DayTable:
-    """Rows of ``schema`` under ``path``, partitioned by ``day``, the UTC day of ``time``.
+    """Rows of ``schema`` at ``place``, partitioned by ``day``, the UTC day of ``time``.
 
-    The table is created if it is absent.
+    ``place`` is a folder, or ``table:`` and a name in the catalog. The table is created if it is
+    absent. Several jobs may append to it, but only one at a time may replace or update rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str, day: str):
+    def __init__(self, spark: SparkSession, place: str, schema: StructType, time: str, day: str):
         self.spark, self.schema, self.time, self.day = spark, schema, time, day
-        self.root = SharedPath(spark, path)
         self._stored_schema = record(schema, **{day: DateType()})
-        self._pending, self._applied = self.root / "_pending", self.root / "_applied"
+        self._entry = None
+        if place.startswith(TABLE_PREFIX):
+            name = place.removeprefix(TABLE_PREFIX)
+            self._entry = CatalogEntry(spark, name, self._stored_schema, day)
+        self.root = SharedPath(spark, self._entry.folder() if self._entry else place)
         self.root.make_folder()
-        self._finish_pending()
+        self._notes = ChangeNotes(self.root, self._announce)
+        self._notes.finish_pending()
         self._check_existing_files()
 
     def days(self) -> list[date]:
         """The days that have been written to."""
-        return [date.fromisoformat(name.removeprefix(f"{self.day}=")) for name in self.root.names()]
+        return [date.fromisoformat(_day_of(folder)) for folder in self.root.names()]
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The days that ``rows`` belong to."""
+        days = rows.select(utc_day(self.time).alias("day")).distinct()
+        return sorted(day for (day,) in days.select(F.col("day").cast("string")).collect())
+
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows with their day. If ``days`` are given, no other day is even listed."""
-        self._finish_pending()
+        self._notes.finish_pending()
         if days is None:
             return self.spark.read.schema(self._stored_schema).parquet(str(self.root))
         return self._read_paths(sorted(self._folders(days).intersection(self.root.names())))
 
     def read_added_by(self, change_id: str) -> DataFrame:
         """The rows of the files that a change added, as long as none has been replaced."""
-        return self._read_paths(json.loads((self._applied / change_id).read_text())["add"])
+        return self._read_paths(self._notes.applied(change_id).add)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as they are added."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.root}/{self.day}=*/*")
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that ``rows`` belong to."""
-        return sorted(day for (day,) in rows.select(utc_day(self.time)).distinct().collect())
-
     def append(self, rows: DataFrame, change_id: str | None = None) -> str:
         """Add the rows, unless the change ``change_id`` was made before. Returns the id."""
         change_id = change_id or uuid.uuid4().hex
-        if not self._was_made(change_id):
-            self._change(change_id, rows, lambda written: [])
+        if self._is_new(change_id):
+            self._write(change_id, rows, retire=lambda folders: [])
         return change_id
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[Day] = ()) -> None:
         """Make ``rows`` the whole content of their own days and of ``days``."""
         named = self._folders(days)
-        self._finish_pending()
-        self._change(uuid.uuid4().hex, rows, lambda written: _files(self.root, named.union(written)))
+        self._notes.finish_pending()
+        self._write(uuid.uuid4().hex, rows, retire=lambda own: _files(self.root, named.union(own)))
 
     def upsert(
         self,
@@ -90,53 +88,44 @@ class DayTable:
         ``merge`` reduces the rows of each key to one. Only the files that hold an updated key are
         rewritten; of the others just the key columns are read.
         """
-        if self._was_made(change_id):
-            return
-        updates = self._conform(updates)
-        stale = self._files_holding(updates.select(*keys))
-        stored = self._read_paths(stale).drop(self.day)
-        self._change(change_id, merge(stored.unionByName(updates)), lambda written: stale)
-
-    def _folders(self, days: Iterable[date]) -> set[str]:
-        return {f"{self.day}={day.isoformat()}" for day in days}
-
-    def _was_made(self, change_id: str) -> bool:
-        self._finish_pending()
-        return (self._applied / change_id).exists()
-
-    def _change(
-        self, change_id: str, rows: DataFrame, replaces: Callable[[list[str]], list[str]]
+        if self._is_new(change_id):
+            updates = self._conform(updates)
+            stale = self._files_holding(updates.select(*keys).distinct())
+            rows = self._read_paths(stale).drop(self.day).unionByName(updates)
+            self._write(change_id, merge(rows), retire=lambda folders: stale)
+
+    def _is_new(self, change_id: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change_id):
+            raise ValueError(f"{change_id!r} cannot name a change: use letters, digits and dashes")
+        self._notes.finish_pending()
+        return self._notes.applied(change_id) is None
+
+    def _write(
+        self, change_id: str, rows: DataFrame, retire: Callable[[list[str]], Iterable[str]]
     ) -> None:
-        """Add ``rows`` and retire the files that ``replaces`` names for the folders written."""
+        """Add ``rows``, and take out the files that ``retire`` names for the folders written."""
         draft = self.root.new_draft()
         dated = self._conform(rows).withColumn(self.day, utc_day(self.time))
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         dated.hint("rebalance", self.day).write.partitionBy(self.day).parquet(str(draft))
-        written = draft.names()
-        note = {
-            "draft": str(draft).rpartition("/")[2],
-            "add": _files(draft, written),
-            "retire": replaces(written),
-        }
-        self._pending.put_text(change_id, json.dumps(note))
-        self._apply(change_id, note)
+        folders = draft.names()
+        change = Change(draft.name, add=list(_files(draft, folders)), retire=list(retire(folders)))
+        self._notes.commit(change_id, change)
         draft.discard()
 
-    def _finish_pending(self) -> None:
-        for change_id in self._pending.names():
-            self._apply(change_id, json.loads((self._pending / change_id).read_text()))
-
-    def _apply(self, change_id: str, note: dict) -> None:
-        _move_remaining(note["retire"], self.root, self.root / "_retired" / change_id)
-        _move_remaining(note["add"], self.root / note["draft"], self.root)
-        _move_remaining([change_id], self._pending, self._applied)
+    def _announce(self, change: Change) -> None:
+        if self._entry:
+            self._entry.announce({_day_of(file) for file in change.add})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         self._check_columns(rows.schema, "the new rows")
         return rows.select(*self.schema.names)
 
     def _check_existing_files(self) -> None:
-        for file in _files(self.root, self.root.names()[-1:])[:1]:
+        folders = self.root.names()
+        if not all(folder.startswith(f"{self.day}=") for folder in folders):
+            raise ValueError(f"{self.root} is not partitioned by {self.day}")
+        if file := next(_files(self.root, folders), None):
             found = self.spark.read.parquet(str(self.root / file)).schema
             self._check_columns(found, "the stored files")
 
@@ -146,6 +135,9 @@ class DayTable:
         if lacking:
             raise ValueError(f"{subject} of {self.root} lack the columns {', '.join(lacking)}")
 
+    def _folders(self, days: Iterable[Day]) -> set[str]:
+        return {f"{self.day}={day}" for day in days}
+
     def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", str(self.root))
         return reader.parquet(*(f"{self.root}/{path}" for path in paths))
@@ -158,43 +150,29 @@ class DayTable:
         return [row.file for row in matches.select("file").distinct().collect()]
 
 
-def open_summaries(spark: SparkSession, path: str, schema: StructType = SUMMARY) -> DayTable:
+def open_summaries(spark: SparkSession, place: str, schema: StructType = SUMMARY) -> DayTable:
     """A table of session summaries, partitioned by the day on which each session ended."""
-    return DayTable(spark, path, schema, time="session_end_time", day="session_date")
+    return DayTable(spark, place, schema, time="session_end_time", day="session_date")
 
 
-def open_archive(spark: SparkSession, path: str, schema: StructType = EVENT) -> DayTable:
+def open_archive(spark: SparkSession, place: str, schema: StructType = EVENT) -> DayTable:
     """A table of raw events, partitioned by the day of each event."""
-    return DayTable(spark, path, schema, time="event_time", day="event_date")
+    return DayTable(spark, place, schema, time="event_time", day="event_date")
 
 
-def open_deliveries(spark: SparkSession, path: str, schema: StructType) -> DayTable:
+def open_deliveries(spark: SparkSession, place: str, schema: StructType) -> DayTable:
     """A table of messages or delivered events, partitioned by the day of publishing."""
-    return DayTable(spark, path, schema, time="publish_time", day="publish_date")
+    return DayTable(spark, place, schema, time="publish_time", day="publish_date")
 
 
-def open_quarantine(spark: SparkSession, path: str) -> DayTable:
+def open_quarantine(spark: SparkSession, place: str) -> DayTable:
     """A table of refused messages with their reasons."""
-    return open_deliveries(spark, path, QUARANTINED_MESSAGE)
-
-
-def _files(root: SharedPath, folders: Iterable[str]) -> list[str]:
-    return [f"{folder}/{name}" for folder in sorted(folders) for name in (root / folder).names()]
+    return open_deliveries(spark, place, QUARANTINED_MESSAGE)
 
 
-def _move_remaining(files: Sequence[str], source: SharedPath, target: SharedPath) -> None:
-    """Move those of the files that an interrupted attempt has not moved already."""
+def _files(root: SharedPath, folders: Iterable[str]) -> Iterator[str]:
+    return (f"{folder}/{name}" for folder in sorted(folders) for name in (root / folder).names())
 
-    def move(file: str) -> None:
-        try:
-            (source / file).move_to(target / file)
-        except OSError:
-            if not (target / file).exists():
-                raise
 
-    if len(files) <= _MOVES_PER_THREAD:
-        for file in files:
-            move(file)
-        return
-    with ThreadPoolExecutor(min(len(files) // _MOVES_PER_THREAD + 1, _MAX_MOVE_THREADS)) as pool:
-        list(pool.map(move, files))
+def _day_of(relative_path: str) -> str:
+    return relative_path.partition("/")[0].partition("=")[2]

@@ -19,7 +19,10 @@ class SharedPath:
         self.spark = spark
         self._text = str(path).rstrip("/")
         self._hadoop_path = parent._hadoop_path if parent else spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = parent._fs if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if parent:
+            self._fs = parent._fs
+        else:
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -27,6 +30,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}", self)
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return self._hadoop_path(self._text)
@@ -81,7 +88,7 @@ class SharedPath:
 
 
 class Draft(SharedPath):
-    """Something that this run made under a fresh name: the only kind of path that can be removed."""
+    """What this run made under a fresh name: the only kind of path that can be removed."""
 
     def publish_as(self, target: SharedPath) -> Draft:
         self.move_to(target)

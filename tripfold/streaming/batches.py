@@ -1,13 +1,35 @@
 """Running a function on every micro-batch of a stream."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripfold.sources.broker import is_delivery
 from tripfold.storage.checkpoints import Checkpoint
 
 
+@dataclass(frozen=True)
+class BatchFacts:
+    """How many ``deliveries`` a batch has, how many are ``events`` of a ride, and its clock.
+
+    The clock is the greatest publish time, in microseconds since 1970. Heartbeats set it only if
+    the feed was idle, so that working off a backlog is not taken for silence.
+    """
+
+    deliveries: int
+    events: int
+    clock: int | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str = "ride_id") -> "BatchFacts":
+        published = F.unix_micros("publish_time")
+        clock = F.coalesce(F.max(F.when(is_delivery(), published)), F.max(published))
+        return cls(*batch.agg(F.count_if(is_delivery()), F.count(key), clock).first())
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: Checkpoint,

@@ -14,12 +14,16 @@ from tripfold.functions.numbers import finite_sum, total
 from tripfold.functions.times import HOUR, MINUTE, period_start
 from tripfold.operators.decoding import decode_messages
 from tripfold.schemas import DROPOFF, INTEGER, record
-from tripfold.storage.day_table import DayTable
+from tripfold.settings import state_partitions
 from tripfold.storage.checkpoints import Checkpoint
+from tripfold.storage.day_table import DayTable
 from tripfold.streaming.batches import start_batches
 
 QUARTER_HOUR = 15 * MINUTE
 
+# A cluster's thousands of shuffle partitions would each commit a nearly empty store every batch.
+_STATE_PARTITIONS = 4
+
 
 class RunningTotals:
     """The result of a streaming aggregation by ``keys``, the first of which is a time.
@@ -37,7 +41,8 @@ class RunningTotals:
             revised = changed.withColumn("batch", F.lit(step).cast("long"))
             self.revisions.append(revised, checkpoint.change_id(step))
 
-        return start_batches(self._totals, checkpoint, take_batch, interval, output_mode="update")
+        with state_partitions(self._totals.sparkSession, _STATE_PARTITIONS):
+            return start_batches(self._totals, checkpoint, take_batch, interval, "update")
 
     def current(self) -> DataFrame:
         """The latest total of each group."""

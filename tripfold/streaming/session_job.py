@@ -1,6 +1,5 @@
 """The main job: broker messages in, session summaries out."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,11 @@ from tripfold.operators.decoding import (
     without_sound_payloads,
 )
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
-from tripfold.runtime import cached, run_together
+from tripfold.runtime import Action, cached, run_together
 from tripfold.sources.broker import is_delivery, with_heartbeat
-from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
 from tripfold.storage.checkpoints import Checkpoint
-from tripfold.streaming.batches import start_batches
+from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
+from tripfold.streaming.batches import BatchFacts, start_batches
 from tripfold.streaming.sinks import MetricsLog, append_to
 from tripfold.streaming.tracker import SessionTracker
 
@@ -41,18 +40,22 @@ class IngestJob:
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the last position read: every ``interval``, or once through what is there."""
         decoded = without_sound_payloads(decode_messages(messages))
+        # A refused message belongs to no ride, but its publish time still moves the clock.
+        decoded = decoded.withColumn("ride_id", F.when(is_accepted(), F.col("ride_id")))
         return start_batches(decoded, self.checkpoint, self._take_batch, interval)
 
     def _take_batch(self, decoded: DataFrame, step: int) -> None:
         """Read and decode the batch once, however many tables it feeds."""
         with cached(decoded):
-            run_together(self.checkpoint.spark, *self._writes(decoded, step))
-
-    def _writes(self, decoded: DataFrame, step: int) -> list[Callable[[], object]]:
-        change_id = self.checkpoint.change_id(step)
-        refused = refused_messages(decoded).where(is_delivery())
-        writes = [partial(self.quarantine.append, refused, change_id)]
-        if self.archive:
+            facts = BatchFacts.of(decoded)
+            run_together(self.checkpoint.spark, *self._writes(decoded, step, facts))
+
+    def _writes(self, decoded: DataFrame, step: int, facts: BatchFacts) -> list[Action]:
+        change_id, writes = self.checkpoint.change_id(step), []
+        if facts.deliveries > facts.events:
+            refused = refused_messages(decoded).where(is_delivery())
+            writes.append(partial(self.quarantine.append, refused, change_id))
+        if self.archive and facts.events:
             writes.append(partial(self.archive.append, accepted_events(decoded), change_id))
         return writes
 
@@ -80,10 +83,9 @@ class SessionJob(IngestJob):
         """Run until stopped. While the feed is idle, sessions time out by the wall clock."""
         return self.start(with_heartbeat(messages), interval)
 
-    def _writes(self, decoded: DataFrame, step: int) -> list[Callable[[], object]]:
-        # A refused message belongs to no ride, but its publish time still moves the clock.
-        events = decoded.withColumn("ride_id", F.when(is_accepted(), F.col("ride_id")))
-        return [partial(self.tracker.take_batch, events, step), *super()._writes(decoded, step)]
+    def _writes(self, decoded: DataFrame, step: int, facts: BatchFacts) -> list[Action]:
+        sessions = partial(self.tracker.take_batch, accepted_events(decoded), step, facts)
+        return [sessions, *super()._writes(decoded, step, facts)]
 
 
 def run_session_job(
@@ -93,6 +95,7 @@ def run_session_job(
     *,
     quarantine_table: str,
     checkpoint: str,
+    metrics_folder: str | None = None,
     input_ends: bool = False,
     rules: SessionRules = RIDE_RULES,
 ) -> SessionJob:
@@ -100,9 +103,8 @@ def run_session_job(
 
     Running rides stay open in the checkpoint for the next run, unless ``input_ends``.
     """
-    job = SessionJob(
-        messages.sparkSession, checkpoint, summary_table, quarantine_table, archive_table, rules=rules
-    )
+    tables = summary_table, quarantine_table, archive_table, metrics_folder
+    job = SessionJob(messages.sparkSession, checkpoint, *tables, rules)
     job.start(messages).awaitTermination()
     if input_ends:
         job.tracker.end_input()

@@ -22,9 +22,8 @@ from tripfold.operators.summaries import (
     ride_measures,
 )
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT
-from tripfold.sources.broker import is_delivery
 from tripfold.storage.checkpoints import Checkpoint
-from tripfold.streaming.batches import start_batches
+from tripfold.streaming.batches import BatchFacts, start_batches
 
 _HANDOVER_STEP = -1
 _END_OF_INPUT = "_END_OF_INPUT"
@@ -97,29 +96,19 @@ class SessionTracker:
         """Follow a stream of delivered events."""
         return start_batches(events, self._checkpoint, self.take_batch, interval)
 
-    def take_batch(self, batch: DataFrame, step: int, clock: Column | None = None) -> None:
-        """Add the events of a step, then time out the sessions that ``clock`` has overtaken.
+    def take_batch(self, events: DataFrame, step: int, facts: BatchFacts | None = None) -> None:
+        """Add the events of a step, then time out the sessions that its clock has overtaken.
 
-        By default the clock is the batch's greatest publish time, counting rows without a key.
-        Heartbeats set it only if the feed was idle, so that a backlog is not taken for silence.
+        Pass ``facts`` if they are known already, or to set the clock.
         """
         is_repeat = self._state.is_done(step)
-        published = F.unix_micros("publish_time")
-        seen = batch.agg(
-            F.count(self._rules.key).alias("events"),
-            F.max(F.when(is_delivery(), published)).alias("last_delivery"),
-            F.max(published).alias("last_beat"),
-        ).first()
-        is_idle = seen.last_delivery is None
-        if is_idle and self.is_at_rest:
+        facts = facts or BatchFacts.of(events, self._rules.key)
+        if self.is_at_rest and not facts.deliveries:
             return
-        if clock is None:
-            now = seen.last_beat if is_idle else seen.last_delivery
-            clock = F.timestamp_micros(F.lit(now).cast("long"))
         if not is_repeat:
-            self._state.save(step, self._sessions_after(batch, seen.events, clock))
-        self._deliver(step, ~F.col("is_open"), self._checkpoint.change_id(step), seen.events)
-        self.is_at_rest = is_idle and self._carried().isEmpty()
+            self._state.save(step, self._sessions_after(events, facts))
+        self._deliver(step, ~F.col("is_open"), self._checkpoint.change_id(step), facts.events)
+        self.is_at_rest = not facts.deliveries and self.open_sessions().isEmpty()
 
     def end_input(self) -> None:
         """Close all open sessions as timed out, because no more events will come for them."""
@@ -131,30 +120,35 @@ class SessionTracker:
         self._deliver(step, F.col("is_open"), self._checkpoint.change_id(f"{step}-end"), 0)
 
     def open_sessions(self) -> DataFrame:
-        """Summaries of the sessions that are open, read from the checkpoint without changing it."""
-        return describe_sessions(self._carried(), self._rules)
-
-    def _sessions_after(self, events: DataFrame, event_count: int, clock: Column) -> DataFrame:
-        rules = self._rules
-        # These rows have no publish time, which sorts them before all new events of their ride.
-        stand_ins = self._carried().select(
-            rules.key,
-            F.col("session_end_time").alias(rules.time),
-            F.struct(*self._measures).alias("_carried"),
-        )
-        order = KeyOrder.plan(events, [rules.key], ARRIVAL_ORDER, event_count)
-        rows = stand_ins.unionByName(events, allowMissingColumns=True)
-        folded = fold_sessions(label_sessions(rows, order, rules), rules.key, self._continued_measures)
-        is_waiting = rules.is_waiting("session_end_time", clock) | clock.isNull()
-        return folded.withColumn("is_open", ~has_dropoff() & is_waiting)
-
-    def _carried(self) -> DataFrame:
+        """Summaries of the open sessions, read from the checkpoint without changing it."""
+        carried = self._carried()
+        if carried is None:
+            carried = self._sessions_after(self._no_events(), BatchFacts(0, 0, None))
+        return describe_sessions(carried, self._rules)
+
+    def _sessions_after(self, events: DataFrame, facts: BatchFacts) -> DataFrame:
+        rules, measures = self._rules, self._measures
+        order = KeyOrder.plan(events, [rules.key], ARRIVAL_ORDER, facts.events)
+        if (carried := self._carried()) is not None:
+            # These rows have no publish time, which sorts them before their ride's new events.
+            stand_ins = carried.select(
+                rules.key,
+                F.col("session_end_time").alias(rules.time),
+                F.struct(*measures).alias("_carried"),
+            )
+            events = events.unionByName(stand_ins, allowMissingColumns=True)
+            measures = self._continued_measures
+        folded = fold_sessions(label_sessions(events, order, rules), rules.key, measures)
+        is_open = ~has_dropoff()
+        if facts.clock is not None:
+            is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(facts.clock)))
+        return folded.withColumn("is_open", is_open)
+
+    def _carried(self) -> DataFrame | None:
         step = self._state.latest()
         if step is None or self._input_has_ended():
-            order = KeyOrder([self._rules.key], ARRIVAL_ORDER)
-            nothing = label_sessions(self._no_events(), order, self._rules)
-            return fold_sessions(nothing, self._rules.key, self._measures)
-        return self._state.read(step).where("is_open").drop("is_open")
+            return None
+        return self._state.read(step).where("is_open")
 
     def _no_events(self) -> DataFrame:
         return self._checkpoint.spark.createDataFrame([], DELIVERED_EVENT).limit(0)
