@@ -10,6 +10,12 @@ from tests import made_up
 from tripfold.runtime import start_spark
 from tripfold.settings import CHECKPOINT_DIR, MIN_HOT_KEY_ROWS
 
+# Treats even small keys as hot, so that a few rows exercise the work across slices.
+TINY_SLICES = {
+    MIN_HOT_KEY_ROWS: "2",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "48",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "tripfold-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +39,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def session_with(spark: SparkSession, values: dict[str, str]) -> SparkSession:
+    """A separate session, whose settings touch no other test."""
+    session = spark.newSession()
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Set Spark settings that are otherwise unset."""
@@ -46,9 +61,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Treat even small keys as hot, so that a few rows exercise the work across slices."""
-    many_tasks = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "48"}
-    with settings(spark, {MIN_HOT_KEY_ROWS: "2", **many_tasks}):
+    with settings(spark, TINY_SLICES):
         yield
 
 

@@ -13,11 +13,13 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import event, frame, message, payload_of
 from tripfold.analytics.messages import attribute_times, payload_keys
-from tripfold.operators.decoding import decode_messages, events_or_fail
+from tripfold.operators.decoding import PAYLOAD_KEYS, decode_messages, events_or_fail
 from tripfold.schemas import EVENT, MESSAGE
 
 SAMPLE = event(1, "ride", 60.48098)
 SOUND = payload_of(SAMPLE)
+# The layout in which meters usually write, which is read by a shorter way.
+USUAL = json.dumps({key: json.loads(SOUND)[key] for key in PAYLOAD_KEYS}, separators=",:")
 
 TIMESTAMPS = {
     "2020-03-27T21:32:51.48098-04:00": "2020-03-28 01:32:51.48098",
@@ -73,7 +75,21 @@ PAYLOADS = {
     SOUND.replace('"ride_id"', '"ride\\u005fid"'): None,
     '{"point_idx": "first", ' + SOUND[1:]: None,
     with_member('"extra": {"k": 1, "k": 2}'): None,
-    with_member('"_seal": "x", "misfit": 1, "items": []'): None,
+    with_member('"seal": "x", "broken": 1, "items": []'): None,
+    USUAL: None,
+    json.dumps(json.loads(USUAL), indent=2): None,
+    USUAL.replace("37.3", "null").replace("0.5", "5E-1"): None,
+    USUAL.replace('"ride"', '"$1, \u2028null "'): None,
+    USUAL.replace('"ride"', "7"): "bad_type",
+    USUAL.replace('"point_idx":1', '"point_idx":1.0'): "bad_type",
+    USUAL.replace("37.3", '"37.3"'): "bad_type",
+    USUAL.replace('"ride"', "null"): "null_key",
+    USUAL.replace('"ride"', '"ri\nde"'): "malformed_json",
+    USUAL + "\u00a0": "malformed_json",
+    with_member("7: 1"): "malformed_json",
+    with_member("null : 1"): "malformed_json",
+    with_member('"extra": "\\null'): "malformed_json",
+    f'{SOUND},{{"seal":""}}]}}': "malformed_json",
     None: "malformed_json",
     "": "malformed_json",
     "null": "malformed_json",
@@ -130,7 +146,7 @@ def mutations(text: str, pieces: list[str], count: int) -> list[str]:
 def damaged_payloads() -> list[str]:
     pieces = [*'{}[]",:\\ \t\'-.e0179', "", "null", "true", "é", '"k":', "\\n", "NaN", "/**/"]
     original = with_member('"extra": [1, {"k": "v"}], "point_idx": 2, "flag": false')
-    return mutations(original, pieces, 6_000)
+    return mutations(original, pieces, 20_000) + mutations(USUAL, pieces, 20_000)
 
 
 def test_timestamps_are_read_only_in_the_accepted_forms(spark):

@@ -1,52 +1,62 @@
 """Every named query that has SQL gives the same rows as that SQL."""
 
 import importlib
-import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_rows, query_duckdb, rows_of
-from tripfold.plans import jobs, messages, reports, sessions, streams
+from tests.conftest import TINY_SLICES, session_with
+from tripfold.plans import jobs, models
+from tripfold.plans.catalogue import Query, named_queries
 
 WITHOUT_IDS_IN_SQL = (
     jobs.archive_backfill_job,
     jobs.rebuild_session_day,
     jobs.upsert_rebuilt_sessions,
 )
-
-
-def queries_with_sql(*modules) -> list:
-    found = []
-    for module in modules:
-        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and name.upper() in statements:
-                found.append(pytest.param(query, statements[name.upper()], id=name))
-    return found
-
-
-def check(spark, data_dir: str, query, sql: str) -> None:
-    result = query(spark, data_dir)
-    if query in WITHOUT_IDS_IN_SQL:
-        result = result.drop("session_id")
-    assert_same_rows(rows_of(result), query_duckdb(data_dir, sql))
-
-
-@pytest.mark.parametrize("query, sql", queries_with_sql(messages, sessions, reports, jobs))
-def test_batch_query_on_sample_data(spark, sample_data, query, sql):
-    check(spark, str(sample_data / "sf0.01"), query, sql)
-
-
-@pytest.mark.parametrize("query, sql", queries_with_sql(messages, sessions, reports, jobs))
-def test_batch_query_on_odd_rows_with_hot_keys(spark, tiny_slices, odd_dataset, query, sql):
-    check(spark, odd_dataset, query, sql)
-
-
-@pytest.mark.parametrize("query, sql", queries_with_sql(streams))
-def test_streaming_query_on_odd_rows(spark, odd_dataset, query, sql):
-    check(spark, odd_dataset, query, sql)
-
-
-@pytest.mark.parametrize("query, sql", queries_with_sql(messages, sessions, reports, jobs, streams))
-def test_query_on_empty_tables(spark, empty_dataset, query, sql):
-    check(spark, empty_dataset, query, sql)
+QUERIES_AT_ONCE = 5
+
+
+def sql_of(query: Query) -> str | None:
+    if query.__module__ == models.__name__:
+        return None
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def folders(sample_data, odd_dataset, empty_dataset) -> dict[str, str]:
+    return {
+        "sample": str(sample_data / "sf0.01"),
+        "odd": odd_dataset,
+        "odd_with_hot_keys": odd_dataset,
+        "empty": empty_dataset,
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, run a few at once: on so few rows a single query leaves cores idle."""
+
+    def run(query: Query, dataset: str) -> list[dict]:
+        session = session_with(spark, TINY_SLICES if dataset == "odd_with_hot_keys" else {})
+        result = query(session, folders[dataset])
+        return rows_of(result.drop("session_id") if query in WITHOUT_IDS_IN_SQL else result)
+
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.function is test_query_agrees_with_its_sql
+    ]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "odd", "odd_with_hot_keys", "empty"])
+@pytest.mark.parametrize("query", [query for query in named_queries().values() if sql_of(query)])
+def test_query_agrees_with_its_sql(results, folders, query, dataset):
+    expected = query_duckdb(folders[dataset], sql_of(query))
+    assert_same_rows(results.pop((query, dataset)).result(), expected)

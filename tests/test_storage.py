@@ -9,7 +9,7 @@ from tests.made_up import frame, summary
 from tripfold.schemas import INTEGER, SUMMARY, record
 from tripfold.storage.checkpoints import Snapshots
 from tripfold.storage.day_table import open_archive, open_summaries
-from tripfold.storage.paths import new_workspace
+from tripfold.storage.scratch import new_workspace
 
 DAY = 86_400
 

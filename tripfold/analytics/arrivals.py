@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripfold.functions.times import HOUR, period_start, seconds_between, utc_day
 from tripfold.operators.quantiles import approx_percentiles
 from tripfold.operators.running import max_before, next_row, with_running
-from tripfold.operators.sessions import RIDE_RULES
-from tripfold.operators.summaries import Measure, plan_arrival_order
+from tripfold.operators.sessions import RIDE_RULES, Measure
+from tripfold.operators.summaries import plan_arrival_order
 
 LATENESS_PERCENTS = (1, 50, 90, 95, 99)
 
@@ -56,7 +56,8 @@ def hourly_disorder(events: DataFrame) -> DataFrame:
 
 def transitions(events: DataFrame) -> DataFrame:
     """How often, and in how many rides, each status is followed by each other or by nothing."""
-    paired = with_running(_with_ride(events), plan_arrival_order(events), next=next_row("ride_status"))
+    order = plan_arrival_order(events)
+    paired = with_running(_with_ride(events), order, next=next_row("ride_status"))
     return paired.groupBy(
         "ride_status",
         F.col("next.ride_status").alias("next_status"),

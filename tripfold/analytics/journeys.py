@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from tripfold.functions.geo import great_circle_km, has_usable_position
 from tripfold.functions.numbers import finite, finite_sum
 from tripfold.functions.times import HOUR, seconds_between
-from tripfold.operators.running import max_before, previous_row, sum_before, with_running
-from tripfold.operators.sessions import at_latest, at_opening, opens_session
-from tripfold.operators.summaries import RideSessions, at_earliest_with
+from tripfold.operators.key_order import KeyOrder
+from tripfold.operators.running import Running, max_before, previous_row, sum_before, with_running
+from tripfold.operators.sessions import Measure, at_opening, opens_session
+from tripfold.operators.summaries import RideSessions, earliest_first, latest_first
 
+_POSITION = ("latitude", "longitude")
+_TIME_ORDER = ("event_time", "position")
 _ENDPOINT_FIELDS = {
-    "time": "event_time",
     "latitude": "latitude",
     "longitude": "longitude",
     "meter": "meter_reading",
     "status": "ride_status",
 }
-_TRACK_FIELDS = ("event_time", "latitude", "longitude")
 
 
 def numbered_events(sessions: RideSessions) -> DataFrame:
@@ -27,34 +28,34 @@ def numbered_events(sessions: RideSessions) -> DataFrame:
     deadline = sessions.rules.deadline(
         F.greatest("event_time", F.when(~opens_session(), F.col("previous_time")))
     )
-    return with_running(
-        sessions.events, sessions.order, opened=sum_before(opens), opener=max_before(opener)
-    ).select(
-        "arrival_seq",
-        "ride_id",
-        (F.col("opened") + opens).alias("session_number"),
-        (F.col("position") - F.col("session") + 1).alias("event_number"),
-        F.coalesce(opener, "opener")["arrival_seq"].alias("first_arrival_seq"),
-        "is_terminal",
-        F.when(~F.col("is_terminal"), deadline).alias("deadline"),
-    )
+
+    def number(events: DataFrame, order: KeyOrder) -> DataFrame:
+        counted = with_running(events, order, opened=sum_before(opens), opener=max_before(opener))
+        return counted.select(
+            "arrival_seq",
+            "ride_id",
+            (F.col("opened") + opens).alias("session_number"),
+            (F.col("position") - F.col("session") + 1).alias("event_number"),
+            F.coalesce(opener, "opener")["arrival_seq"].alias("first_arrival_seq"),
+            "is_terminal",
+            F.when(~F.col("is_terminal"), deadline).alias("deadline"),
+        )
+
+    return sessions.per_ride(number)
 
 
 def endpoints(sessions: RideSessions) -> DataFrame:
     """The time, position, meter and status of each session's earliest and latest event."""
-    event = F.struct(*_ENDPOINT_FIELDS.values())
-    ends = _per_session(
-        sessions.events, at_earliest_with(event).alias("start"), at_latest(event).alias("end")
-    )
-    return ends.select(
-        "first_arrival_seq",
-        "ride_id",
-        *(
-            F.col(side)[field].alias(f"{side}_{name}")
-            for side in ("start", "end")
-            for name, field in _ENDPOINT_FIELDS.items()
-        ),
+    ends = sessions.summaries(
+        start=Measure(F.min, earliest_first(*_ENDPOINT_FIELDS.values())),
+        end=Measure(F.min, latest_first(*_ENDPOINT_FIELDS.values())),
     )
+    columns = [
+        F.col(side)[field].alias(f"{side}_{name}")
+        for side in ("start", "end")
+        for name, field in {"time": "event_time", **_ENDPOINT_FIELDS}.items()
+    ]
+    return ends.select("first_arrival_seq", "ride_id", *columns)
 
 
 def tracks(sessions: RideSessions) -> DataFrame:
@@ -62,57 +63,76 @@ def tracks(sessions: RideSessions) -> DataFrame:
 
     A list must fit in a row. For sessions that may run without end, use :func:`track_segments`.
     """
-    return _per_session(
-        sessions.events,
-        F.count("*").alias("number_of_ride_events"),
-        _track(has_usable_position()).alias("track"),
-    )
+
+    def gather(events: DataFrame, _: KeyOrder) -> DataFrame:
+        return _per_session(events, F.count("*").alias("number_of_ride_events"), _track())
+
+    return sessions.per_ride(gather, *_POSITION)
 
 
 def track_segments(sessions: RideSessions, points_per_segment: int = 100) -> DataFrame:
     """The same tracks in numbered pieces of bounded size; sessions without a position have none."""
-    events, order = sessions.in_time_order(has_usable_position(), "latitude", "longitude")
-    ranked = with_running(events.where("is_chosen"), order, rank=sum_before(F.lit(1)))
+    opener = F.when(opens_session(), F.struct("position", "arrival_seq"))
+    first_arrival_seq = F.coalesce(opener, "opener")["arrival_seq"].alias("first_arrival_seq")
     segment = (F.floor(F.col("rank") / points_per_segment) + 1).alias("segment_number")
-    segments = ranked.groupBy("ride_id", "session", segment).agg(_track(F.lit(True)).alias("track"))
-    return segments.join(events.where(opens_session()), ["ride_id", "session"]).select(
-        F.col("arrival_seq").alias("first_arrival_seq"), "ride_id", "segment_number", "track"
-    )
+
+    def cut(events: DataFrame, order: KeyOrder) -> DataFrame:
+        points = with_running(events, order, opener=max_before(opener)).where(has_usable_position())
+        ranked = _along_event_time(points, order, F.lit(True), rank=sum_before(F.lit(1)))
+        return ranked.groupBy(first_arrival_seq, "ride_id", segment).agg(_track())
+
+    return sessions.per_ride(cut, *_POSITION)
 
 
 def path_distances(sessions: RideSessions) -> DataFrame:
     """The distance and speed of each session along its usable positions, jumps included."""
-    events, order = sessions.in_time_order(has_usable_position(), "latitude", "longitude")
-    steps = with_running(events, order, before=previous_row("latitude", "longitude"))
     is_point = F.col("is_chosen")
     time = F.when(is_point, F.col("event_time"))
-    step_km = great_circle_km(F.col("before"), F.struct("latitude", "longitude"))
-    distance = finite_sum(F.when(is_point, step_km))
-    return _per_session(
-        steps,
-        F.count_if(is_point).alias("points"),
-        distance.alias("distance_km"),
-        F.try_divide(distance, seconds_between(F.min(time), F.max(time)) / HOUR).alias("speed_kmh"),
-    )
+    distance = finite_sum(F.when(is_point, great_circle_km(F.col("before"), F.struct(*_POSITION))))
+    hours = seconds_between(F.min(time), F.max(time)) / HOUR
+
+    def measure(events: DataFrame, order: KeyOrder) -> DataFrame:
+        before = previous_row(*_POSITION)
+        return _per_session(
+            _along_event_time(events, order, has_usable_position(), before=before),
+            F.count_if(is_point).alias("points"),
+            distance.alias("distance_km"),
+            F.try_divide(distance, hours).alias("speed_kmh"),
+        )
+
+    return sessions.per_ride(measure, *_POSITION)
 
 
 def audit_meters(sessions: RideSessions) -> DataFrame:
     """How often each session's meter fell, and its rise beside the increments that it reported."""
-    events, order = sessions.in_time_order(
-        finite("meter_reading").isNotNull(), "meter_reading", "meter_increment"
-    )
-    steps = with_running(events, order, before=previous_row("meter_reading"))
-    reading = F.when(F.col("is_chosen"), F.col("meter_reading"))
-    place = F.when(F.col("is_chosen"), F.struct(*order.order))
-    increment = F.when(F.col("is_chosen") & F.col("before").isNotNull(), F.col("meter_increment"))
-    return _per_session(
-        steps,
-        F.count(reading).alias("readings"),
-        F.count_if(reading < F.col("before.meter_reading")).alias("falls"),
-        F.max(reading).alias("peak_meter"),
-        (F.max_by(reading, place) - F.min_by(reading, place)).alias("meter_rise"),
-        finite_sum(increment).alias("increment_sum"),
-    ).where(F.col("readings") >= 2)
+    reading = finite("meter_reading")
+    place = F.when(F.col("is_chosen"), F.col("rank"))
+    increment = F.when(place > 0, F.col("meter_increment"))
+
+    def audit(events: DataFrame, order: KeyOrder) -> DataFrame:
+        running = {"before": previous_row("meter_reading"), "rank": sum_before(F.lit(1))}
+        return _per_session(
+            _along_event_time(events, order, reading.isNotNull(), **running),
+            F.count(reading).alias("readings"),
+            F.count_if(reading < F.col("before.meter_reading")).alias("falls"),
+            F.max(reading).alias("peak_meter"),
+            (F.max_by(reading, place) - F.min_by(reading, place)).alias("meter_rise"),
+            finite_sum(increment).alias("increment_sum"),
+        )
+
+    return sessions.per_ride(audit, "meter_reading", "meter_increment").where("readings >= 2")
+
+
+def _along_event_time(
+    events: DataFrame, order: KeyOrder, chosen: Column, **columns: Running
+) -> DataFrame:
+    """Running aggregates by event time within each session.
+
+    The ``chosen`` events, marked by ``is_chosen``, are taken apart from the others.
+    """
+    marked = events.withColumn("is_chosen", F.coalesce(chosen, F.lit(False)))
+    by_time = order.regrouped(marked, [*order.keys, "session", "is_chosen"], _TIME_ORDER)
+    return with_running(marked, by_time, **columns)
 
 
 def _per_session(labelled: DataFrame, *aggregates: Column) -> DataFrame:
@@ -122,6 +142,8 @@ def _per_session(labelled: DataFrame, *aggregates: Column) -> DataFrame:
     return folded.select("first_arrival_seq", "ride_id", "figures.*")
 
 
-def _track(is_point: Column) -> Column:
-    place = F.struct("event_time", "position", F.struct(*_TRACK_FIELDS).alias("point"))
-    return F.sort_array(F.collect_list(F.when(is_point, place)))["point"]
+def _track() -> Column:
+    """Aggregate: the usable positions in event-time order."""
+    place = F.struct(*_TIME_ORDER, F.struct("event_time", *_POSITION).alias("point"))
+    places = F.collect_list(F.when(has_usable_position(), place))
+    return F.sort_array(places)["point"].alias("track")

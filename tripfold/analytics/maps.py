@@ -5,58 +5,51 @@ from pyspark.sql import functions as F
 
 from tripfold.functions.geo import has_usable_position, map_cell
 from tripfold.functions.times import seconds_between
+from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.regions import connect_cells
-from tripfold.operators.summaries import RideSessions, at_earliest_with, at_latest_with
+from tripfold.operators.running import max_before, with_running
+from tripfold.operators.sessions import Measure
+from tripfold.operators.summaries import RideSessions, earliest_first, has_dropoff, latest_first
 from tripfold.schemas import DROPOFF
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import broadcast_if_small, materialise
+
+_AXES = ("cell_row", "cell_col")
 
 
 def flows(sessions: RideSessions) -> DataFrame:
     """Finished sessions and their mean duration, by the cells of their first and last position."""
-    cell = F.col("cell")
-    time = F.when(cell.isNotNull(), F.col("event_time"))
+    cell, is_point = map_cell().alias("cell"), has_usable_position()
+    journeys = sessions.summaries(
+        origin=Measure(F.min, F.when(is_point, earliest_first(cell))),
+        destination=Measure(F.min, F.when(is_point, latest_first(cell))),
+        points=Measure(F.sum, is_point.cast("int")),
+    )
+    cells = [
+        F.col(f"{end}.cell.cell_{axis}").alias(f"{end}_{axis}")
+        for end in ("origin", "destination")
+        for axis in ("row", "col")
+    ]
+    seconds = seconds_between("origin.event_time", "destination.event_time")
     return (
-        sessions.events.withColumn("cell", map_cell())
-        .groupBy("ride_id", "session")
-        .agg(
-            at_earliest_with(cell).alias("origin"),
-            at_latest_with(cell).alias("destination"),
-            seconds_between(F.min(time), F.max(time)).alias("seconds"),
-            (F.bool_or("is_terminal") & (F.count(cell) >= 2)).alias("is_journey"),
-        )
-        .where("is_journey")
-        .groupBy(
-            *(
-                F.col(f"{end}.cell_{axis}").alias(f"{end}_{axis}")
-                for end in ("origin", "destination")
-                for axis in ("row", "col")
-            )
-        )
-        .agg(F.count("*").alias("sessions"), F.avg("seconds").alias("mean_seconds"))
+        journeys.where(has_dropoff() & (F.col("points") >= 2))
+        .groupBy(*cells)
+        .agg(F.count("*").alias("sessions"), F.avg(seconds).alias("mean_seconds"))
     )
 
 
 def signal_loss(sessions: RideSessions) -> DataFrame:
     """Per cell, the share of the passing sessions that were last seen there and timed out.
 
-    One aggregation gives a row for each visit of a session to a cell and one for the session as a
-    whole. The latter marks the loss, and takes back the visit of a session with a lone position.
+    Each visit counts for its cell. The row of a session as a whole marks the loss, and takes back
+    the visit of a session with a lone position, so visits need not be joined to their sessions.
     """
-    is_visit, points = F.col("is_visit"), F.col("points")
+    is_visit, points = F.col("visited").isNotNull(), F.col("points")
     seen = F.count_if(is_visit) - F.count_if(~is_visit & (points == 1))
     lost = F.count_if(~is_visit & (points >= 2) & ~F.col("finished"))
-    session = ["ride_id", "session"]
     return (
-        sessions.events.withColumns({"cell": map_cell(), "visited": map_cell()})
-        .groupingSets([session, [*session, "visited"]], *session, "visited")
-        .agg(
-            (F.grouping("visited") == 0).alias("is_visit"),
-            F.count("cell").alias("points"),
-            F.bool_or("is_terminal").alias("finished"),
-            at_latest_with(F.col("cell")).alias("last"),
-        )
+        sessions.per_ride(_visits_and_sessions, "latitude", "longitude")
         .where(points > 0)
-        .groupBy("last.cell_row", "last.cell_col")
+        .groupBy(*_AXES)
         .agg(seen.alias("sessions_seen"), lost.alias("sessions_lost"))
         .where(F.col("sessions_seen") > 0)
         .withColumn("loss_share", F.col("sessions_lost") / F.col("sessions_seen"))
@@ -70,8 +63,7 @@ def hotspots(events: DataFrame) -> DataFrame:
         events.where((F.col("ride_status") == DROPOFF) & has_usable_position())
         .select(map_cell().alias("cell"))
         .groupBy("cell.cell_row", "cell.cell_col")
-        .agg(F.count("*").alias("dropoffs")),
-        "cells",
+        .agg(F.count("*").alias("dropoffs"))
     )
     (mean,) = cells.agg(F.avg(dropoffs)).first()
     hotspot = ["hotspot_row", "hotspot_col"]
@@ -79,4 +71,25 @@ def hotspots(events: DataFrame) -> DataFrame:
     totals = busy.groupBy(*hotspot).agg(
         F.count("*").alias("hotspot_cells"), F.sum(dropoffs).alias("hotspot_dropoffs")
     )
-    return busy.join(totals, hotspot).select(*busy.columns, "hotspot_cells", "hotspot_dropoffs")
+    return busy.join(broadcast_if_small(totals), hotspot).select(
+        *busy.columns, "hotspot_cells", "hotspot_dropoffs"
+    )
+
+
+def _visits_and_sessions(events: DataFrame, order: KeyOrder) -> DataFrame:
+    """A row for each cell that a session ``visited``, and one with the cell where it was last."""
+    cell = F.col("cell")
+    fix = F.when(cell.isNotNull(), F.struct("session", "event_time"))
+    recency = F.when(F.coalesce(fix > F.col("newest_fix"), cell.isNotNull()), F.col("position"))
+    return (
+        with_running(events.withColumn("cell", map_cell()), order, newest_fix=max_before(fix))
+        .withColumn("recency", recency)
+        .withColumn("visited", F.explode(F.array(cell, F.lit(None))))
+        .groupBy("ride_id", "session", "visited")
+        .agg(
+            F.count(cell).alias("points"),
+            F.bool_or("is_terminal").alias("finished"),
+            *(F.max_by(cell[axis], "recency").alias(axis) for axis in _AXES),
+        )
+        .withColumns({axis: F.coalesce(f"visited.{axis}", axis) for axis in _AXES})
+    )

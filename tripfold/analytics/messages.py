@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.functions.json_text import member_types
+from tripfold.functions.json_text import json_type, with_members
 from tripfold.functions.times import parse_instant, seconds_between, utc_day
 from tripfold.operators.decoding import PAYLOAD_KEYS, decode_messages, is_accepted
 
 
 def attribute_times(messages: DataFrame) -> DataFrame:
     """Each message's time attribute as a UTC instant and day, or marked as invalid."""
-    return messages.withColumn("event_time", parse_instant("ts_attribute")).select(
+    return messages.withColumn("event_time", _attribute_time()).select(
         "arrival_seq",
         F.col("event_time").isNotNull().alias("is_valid"),
         "event_time",
@@ -28,7 +28,7 @@ def attribute_mismatches(messages: DataFrame) -> DataFrame:
     )
     return (
         decode_messages(messages)
-        .withColumn("difference_seconds", seconds_between("event_time", parse_instant("ts_attribute")))
+        .withColumn("difference_seconds", seconds_between("event_time", _attribute_time()))
         .where(is_accepted() & ~difference.eqNullSafe(0))
         .select("arrival_seq", "ride_id", "event_time", problem.alias("problem"), difference)
     )
@@ -36,19 +36,20 @@ def attribute_mismatches(messages: DataFrame) -> DataFrame:
 
 def payload_keys(messages: DataFrame) -> DataFrame:
     """Which top-level keys the payloads carry, with which JSON types, and from when to when."""
-    name, kind = F.col("field_name"), F.col("kind")
-    members = F.explode_outer(member_types(F.col("payload"))).alias("field_name", "kind")
+    objects = with_members(messages, "members", F.col("payload"), PAYLOAD_KEYS)
     return (
-        messages.select("publish_time", members)
-        .where(name.isNotNull())
-        .groupBy(
-            name,
-            F.when(kind == "integer", "number").otherwise(kind).alias("json_type"),
-            name.isin(*PAYLOAD_KEYS).alias("expected"),
-        )
+        objects.select("publish_time", F.inline_outer("members"))
+        .where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("publish_time").alias("first_seen"),
             F.max("publish_time").alias("last_seen"),
         )
+        .withColumn("expected", F.col("field_name").isin(*PAYLOAD_KEYS))
+        .select("field_name", "json_type", "expected", "messages", "first_seen", "last_seen")
     )
+
+
+def _attribute_time() -> Column:
+    return parse_instant(F.col("ts_attribute"))

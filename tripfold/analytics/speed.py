@@ -9,6 +9,7 @@ from tripfold.operators.duplicates import distinct_sessions
 from tripfold.operators.medians import middle_values
 from tripfold.operators.quantiles import approx_percentiles
 from tripfold.schemas import REASON_TERMINAL
+from tripfold.storage.scratch import broadcast_if_small
 
 SPEED_PERCENTS = (5, 25, 50, 75, 95, 99)
 
@@ -46,7 +47,7 @@ def speed_outliers(history: DataFrame, factor: float = 2.0) -> DataFrame:
     )
     flag = F.when(speed > median * factor, "high").when(speed < median / factor, "low")
     return (
-        speeds.join(medians, "session_date")
+        speeds.join(broadcast_if_small(medians), "session_date")
         .select(*speeds.columns, median, flag.alias("flag"))
         .where(F.col("flag").isNotNull())
     )

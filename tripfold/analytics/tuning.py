@@ -7,14 +7,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.functions.numbers import total
 from tripfold.functions.times import MINUTE, period_number
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import max_before, next_row, sum_before, with_running
-from tripfold.operators.sessions import RIDE_RULES, at_opening, label_sessions, silence
-from tripfold.operators.summaries import Measure, RideSessions, has_dropoff
+from tripfold.operators.sessions import RIDE_RULES, Measure, fold_sessions, silence
+from tripfold.operators.summaries import RideSessions, has_dropoff
 from tripfold.schemas import DROPOFF
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 
 def resembles_dropoff() -> Column:
@@ -54,87 +53,66 @@ def sweep_settings(
     The events are cut once, by the least patient setting. The silence before an event is the same
     under all settings, so any other setting merely joins neighbouring pieces of that cut.
     """
-    settings = list(product(timeouts, delays))
     rules = replace(RIDE_RULES, timeout_seconds=min(timeouts), delay_seconds=min(delays))
     sessions = RideSessions(events, rules)
-    pieces = sessions.summaries(
-        piece=Measure(F.min, F.col("position")),
-        silence=Measure(at_opening, silence("previous_time", rules.clock)),
-    )
-    own_opening = {
-        f"opening_{timeout}_{delay}": F.when(F.col("silence") < timeout + delay, None).otherwise(
-            F.col("piece")
-        )
-        for timeout, delay in settings
-    }
-    earlier_openings = {name: max_before(opening) for name, opening in own_opening.items()}
-    session_by_setting = F.array(*(F.coalesce(own, name) for name, own in own_opening.items()))
-    size = F.col("size")
-    rides = (
-        with_running(pieces, sessions.opening_order, **earlier_openings)
-        .select("*", F.posexplode(session_by_setting).alias("setting", "session"))
-        .groupBy("ride_id", "setting", "session")
-        .agg(F.sum("number_of_ride_events").alias("size"), F.bool_or(has_dropoff()).alias("ended"))
-        .groupBy("ride_id", "setting")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(~F.col("ended")).alias("timed_out"),
+    pieces = sessions.summaries().withColumn("silence", silence("previous_time", "opened_at"))
+    past_the_end = F.col("session") + F.col("number_of_ride_events")
+    running, outcomes = {"next": next_row("silence")}, []
+    for timeout, delay in product(timeouts, delays):
+        patience, earlier_opening = timeout + delay, f"opening_{timeout}_{delay}"
+        own_opening = F.when(F.col("silence") < patience, None).otherwise(F.col("session"))
+        running[earlier_opening] = max_before(own_opening)
+        opening = F.coalesce(own_opening, earlier_opening)
+        # Only the last piece of a session has a size, and it counts for the whole session.
+        size = F.when(F.col("next.silence") < patience, None).otherwise(past_the_end - opening)
+        outcome = F.struct(
+            F.lit(timeout).alias("timeout_seconds"),
+            F.lit(delay).alias("delay_seconds"),
+            F.count(size).alias("sessions"),
+            (F.count(size) - F.count_if(has_dropoff())).alias("timed_out"),
             F.count_if(size == 1).alias("single_event"),
-            F.max(size).alias("largest"),
+            F.count_if(F.isnull("next") & (opening > 1)).alias("split_rides"),
+            F.coalesce(F.max(size), F.lit(0)).alias("largest_session"),
         )
-    )
-    # These blank rows count for nothing, but give each setting its row even without events.
-    blanks = events.sparkSession.range(len(settings), numPartitions=1).toDF("setting")
-    timeout_of, delay_of = (F.lit(list(values)) for values in zip(*settings))
+        outcomes.append(outcome)
     return (
-        rides.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(
-            timeout_of[F.col("setting")].alias("timeout_seconds"),
-            delay_of[F.col("setting")].alias("delay_seconds"),
-        )
-        .agg(
-            *(total(name).alias(name) for name in ("sessions", "timed_out", "single_event")),
-            F.count_if(F.col("sessions") > 1).alias("split_rides"),
-            F.coalesce(F.max("largest"), F.lit(0)).alias("largest_session"),
-        )
+        with_running(pieces, sessions.opening_order, **running)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
     )
 
 
 def compare_with_replay(events: DataFrame) -> DataFrame:
     """Per ride, the sessions in arrival order, those in event-time order, and those in both.
 
-    A live session is also a replay session if all its events lie in one, and that one is no larger.
+    A replay session is also a live session if all its events lie in one, and that one is no larger.
     """
-    live = RideSessions(events).events.select(*events.columns, F.col("session").alias("live"))
-    time_order = KeyOrder.plan(events, ["ride_id"], ["event_time", "arrival_seq"])
-    both = label_sessions(live, time_order, replace(RIDE_RULES, clock="event_time"))
-    is_live, size = F.col("live").isNotNull(), F.col("size")
-    largest_inside = F.max(F.when(is_live & (F.col("first") == F.col("last")), size))
-    replay_size = F.max(F.when(~is_live, size))
-    return (
-        both.groupBy("ride_id", "live", "session")
-        .count()
-        .withColumn("replay", F.col("session"))
-        .groupingSets([["ride_id", "live"], ["ride_id", "replay"]], "ride_id", "live", "replay")
-        .agg(
-            F.sum("count").alias("size"),
-            F.min("session").alias("first"),
-            F.max("session").alias("last"),
-        )
-        .groupBy("ride_id", "first")
-        .agg(
-            replay_size.alias("events"),
-            F.count_if(is_live).alias("live_sessions"),
-            (largest_inside == replay_size).alias("is_shared"),
-        )
-        .groupBy("ride_id")
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.sum("live_sessions").alias("live_sessions"),
-            F.count("*").alias("replay_sessions"),
-            F.count_if("is_shared").alias("shared_sessions"),
+    live, live_size = F.col("live"), F.col("live_size")
+    measures = {
+        "size": Measure(F.sum, F.lit(1)),
+        "first_live": Measure(F.min, live),
+        "last_live": Measure(F.max, live),
+        "live_size": Measure(F.max, live_size),
+        "live_endings": Measure(F.sum, live_size.isNotNull().cast("int")),
+    }
+    is_shared = (F.col("first_live") == F.col("last_live")) & (F.col("size") == live_size)
+
+    def compare(labelled: DataFrame, order: KeyOrder) -> DataFrame:
+        in_live_sessions = _with_live_session(labelled, order)
+        by_time = order.regrouped(labelled, order.keys, ["event_time", "arrival_seq"])
+        replay_rules = replace(RIDE_RULES, clock="event_time")
+        return (
+            fold_sessions(in_live_sessions, by_time, replay_rules, measures)
+            .groupBy("ride_id")
+            .agg(
+                F.sum("size").alias("event_count"),
+                F.sum("live_endings").alias("live_sessions"),
+                F.count("*").alias("replay_sessions"),
+                F.count_if(is_shared).alias("shared_sessions"),
+            )
         )
-    )
+
+    return RideSessions(events).per_ride(compare)
 
 
 def load_per_minute(events: DataFrame) -> DataFrame:
@@ -162,8 +140,7 @@ def load_per_minute(events: DataFrame) -> DataFrame:
             F.sum("sessions").alias("sessions"),
             F.sum("held").alias("held"),
         )
-        .withColumn("fleet", F.lit("all")),
-        "minutes",
+        .withColumn("fleet", F.lit("all"))
     )
     sessions, held = F.col("sessions"), F.col("held")
     order = KeyOrder.plan(minutes, ["fleet"], ["minute"])
@@ -176,3 +153,17 @@ def load_per_minute(events: DataFrame) -> DataFrame:
             (F.col("held_before") + held).alias("held_events"),
         )
     )
+
+
+def _with_live_session(labelled: DataFrame, order: KeyOrder) -> DataFrame:
+    """Events with their ``live`` session; the last of each also has that session's size."""
+    size = F.col("position") - F.col("session") + 1
+    goes_on = F.col("next.session") == F.col("session")
+    return with_running(labelled, order, next=next_row("session")).select(
+        "ride_id",
+        "arrival_seq",
+        "event_time",
+        "ride_status",
+        F.col("session").alias("live"),
+        F.when(goes_on, None).otherwise(size).alias("live_size"),
+    )

@@ -26,20 +26,23 @@ UNTIL_PURCHASE = SessionRules(
 
 def user_sessions(actions: DataFrame, rules: SessionRules = UNTIL_PURCHASE) -> DataFrame:
     """Each user's numbered sessions, with their span, size, final value and closing reason."""
-    ties = nulls_last("event_id", rules.status, "value")
-    order = KeyOrder.plan(actions, [rules.key], [rules.time, *ties])
-    labelled = label_sessions(actions.where(F.col(rules.time).isNotNull()), order, rules)
     opens = opens_session().cast("long")
     start, end = F.min(rules.time), F.max(rules.time)
-    return (
-        with_running(labelled, order, opened=sum_before(opens))
-        .groupBy(rules.key, (F.col("opened") + opens).alias("session_number"))
-        .agg(
-            start.alias("session_start_time"),
-            end.alias("session_end_time"),
-            seconds_between(start, end).alias("length_seconds"),
-            F.count("*").alias("event_count"),
-            at_latest("value").alias("final_value"),
-            closing_reason(F.bool_or("is_terminal")).alias("session_reason"),
+
+    def summarise(rows: DataFrame, order: KeyOrder) -> DataFrame:
+        return (
+            with_running(label_sessions(rows, order, rules), order, opened=sum_before(opens))
+            .groupBy(rules.key, (F.col("opened") + opens).alias("session_number"))
+            .agg(
+                start.alias("session_start_time"),
+                end.alias("session_end_time"),
+                seconds_between(start, end).alias("length_seconds"),
+                F.count("*").alias("event_count"),
+                at_latest("value").alias("final_value"),
+                closing_reason(F.bool_or("is_terminal")).alias("session_reason"),
+            )
         )
-    )
+
+    by_time = [rules.time, *nulls_last("event_id", rules.status, "value")]
+    timed = actions.where(F.col(rules.time).isNotNull())
+    return KeyOrder.plan(timed, [rules.key], by_time).apart(timed, summarise)

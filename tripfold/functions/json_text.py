@@ -1,94 +1,133 @@
-"""Strict reading of text that should be exactly one standard JSON object."""
+"""Strict reading of text that should be exactly one standard JSON object.
 
-from collections.abc import Callable
+A plain ``from_json`` is too lenient to say why a payload is unusable. It gives null alike for an
+absent key, a JSON null and a value of the wrong type, reads the number 7 as the string "7", and
+ignores whatever follows the object. So values are read as *marked text*, which keeps their type:
 
-from pyspark.sql import Column
+======================  ==================================
+a string                a space, then its unescaped content
+any other scalar        its JSON text, then a space
+an array or an object   text that starts with its bracket
+======================  ==================================
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType
+
+from tripfold.schemas import TEXT, record
 
-from tripfold.schemas import INTEGER, TEXT, record
+# The tokens of JSON. The first group of a scalar is a string's content, the second anything else.
+_SPACE = r"[ \t\r\n]*+"
+_LITERAL = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|null|true|false)"
+_SCALAR = rf'(?<!\\)(?:"((?:[^"\\]++|\\.)*+)"|{_LITERAL}(?!{_SPACE}:))'
+_SCALAR_WITHOUT_ESCAPES = rf'(?:"([^"\\\x00-\x1f]*+)"|{_LITERAL})'
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_OTHER_VALUE_AS_TEXT = r'\A(?:["{\[]|(?:true|false|[-+.0-9eE]+)\z)'
+_MARK = " "
+_NULL = f"null{_MARK}"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
-def read_object(text: Column, schema: StructType) -> Column:
-    """Parse the text; pass the result to :func:`sole_object` and :func:`fits_schema`.
+def with_values(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add the marked values of the top-level ``keys`` as a list, with null for an absent key.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore read as the head
-    of a list that ends in a seal, the text's own hash: the seal is the second item only if the
-    text is exactly one value.
+    The list is null unless the text is one object. Of a repeated key the last counts. Objects that
+    have just these keys, in this order, are read several times faster than others.
     """
-    sealed = F.concat(
-        F.lit('{"items":['),
-        text,
-        F.lit(',{"_seal":'),
-        F.xxhash64(text).cast("string"),
-        F.lit("}]}"),
+    fields = record(**{_MARK + key: TEXT for key in keys}, seal=TEXT)
+    parsed = F.array(*(F.col("_object")[_MARK + key] for key in keys))
+    values = F.when(F.col("_object").isNotNull(), parsed).otherwise(F.col("_usual_values"))
+    return _read(rows, text, keys, fields).select(*rows.columns, values.alias(name))
+
+
+def with_members(rows: DataFrame, name: str, text: Column, usual_keys: Sequence[str]) -> DataFrame:
+    """Add all top-level members as a list of ``key`` and marked ``value``.
+
+    The list is null unless the text is one object. Of a repeated key the last counts.
+    """
+    usual = F.arrays_zip(F.lit(list(usual_keys)), "_usual_values")
+    parsed = F.transform(
+        _last_of_each_key(F.col("_object")),
+        lambda member: member.withField("key", as_text(member["key"])),
     )
-    envelope = record(items=ArrayType(record(schema, _seal=INTEGER)), misfit=TEXT)
-    return F.from_json(sealed, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"})
+    members = F.coalesce(usual.cast("array<struct<key:string,value:string>>"), parsed)
+    read = _read(rows, text, usual_keys, MapType(TEXT, TEXT))
+    return read.select(*rows.columns, members.alias(name))
 
 
-def sole_object(parsed: Column, text: Column) -> Column:
-    """The struct that was read, or null unless the text is one object and nothing else."""
-    items = parsed["items"]
-    return F.when(F.get(items, 1)["_seal"] == F.xxhash64(text), F.get(items, 0))
+def json_type(value: Column) -> Column:
+    """``string``, ``number``, ``null``, ``array``, ``object`` or ``boolean``, of a marked value."""
+    return (
+        F.when(value.startswith(_MARK), "string")
+        .when(_is_number(value), "number")
+        .when(is_json_null(value), "null")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("boolean")
+    )
 
 
-def fits_schema(parsed: Column) -> Column:
-    """Whether every value could be read as the type that the schema asked for."""
-    return parsed["misfit"].isNull()
+def is_json_null(value: Column) -> Column:
+    """Whether a marked value is JSON's ``null``."""
+    return value == _NULL
 
 
-def may_not_be_string(value: Column | str) -> Column:
-    """Whether a string field could stem from another JSON value, which Spark reads as its text."""
-    return F.rlike(value, F.lit(_OTHER_VALUE_AS_TEXT))
+def as_text(value: Column) -> Column:
+    """The content of a marked string; null for any other value."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
-def member_types(text: Column) -> Column:
-    """A map from each top-level key to its value's type, or null unless the text is one object.
+def as_number(value: Column, kind: DataType) -> Column:
+    """A marked number as ``kind``, else null. A whole number has no fraction and no exponent."""
+    return F.when(_is_number(value), value.try_cast(kind))
 
-    The types are ``string``, ``integer`` (64 bits, without fraction or exponent), ``number``,
-    ``boolean``, ``null``, ``array`` and ``object``. Of a repeated key the last counts.
 
-    Every string is tagged with a leading ``s`` first. Without it the string ``"7"`` and the
-    number ``7`` would both be read as the text 7.
+def _is_number(value: Column) -> Column:
+    # The minus sign and the digits are the only first characters that sort into this range.
+    return value.between("-", ":")
+
+
+def _read(rows: DataFrame, text: Column, usual_keys: Sequence[str], shape: DataType) -> DataFrame:
+    """Add ``_usual_values`` if the text has the usual layout, else ``_object`` if it is one object.
+
+    To notice trailing text, the object is parsed as the head of a list that ends in a seal. The
+    text cannot forge the seal, because all of its own keys are marked.
     """
-    is_object = sole_object(read_object(text, record()), text).isNotNull()
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    members = F.map_entries(F.from_json(tagged, MapType(TEXT, TEXT), _STANDARD_JSON))
-    typed = F.transform(
-        _evaluated_once(members, _last_of_each_key),
-        lambda member: F.struct(F.substr(member["key"], F.lit(2)), _type_of(member["value"])),
+    unusual_text = F.when(F.isnull("_usual_values"), text)
+    marked = F.regexp_replace(unusual_text, _SCALAR, f'"$2{_MARK}$1"')
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":""}]}'))
+    envelope = record(items=ArrayType(shape), broken=TEXT)
+    is_one_object = F.isnull("_parsed.broken") & F.get("_parsed.items", 1)["seal"].isNotNull()
+    return (
+        rows.withColumn("_usual_values", _values_in_layout(text, usual_keys))
+        .withColumn("_parsed", F.from_json(sealed, envelope, _STANDARD_JSON))
+        .withColumn("_object", F.when(is_one_object, F.get("_parsed.items", 0)))
     )
-    return F.when(is_object, F.map_from_entries(typed))
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), use)[0]
+def _values_in_layout(text: Column, keys: Sequence[str]) -> Column:
+    """The marked values of a flat object that has just ``keys``, in order, and no escapes."""
+    members = [
+        _SPACE.join(["", f'"{re.escape(key)}"', ":", _SCALAR_WITHOUT_ESCAPES, ""]) for key in keys
+    ]
+    layout = rf"\A{_SPACE}\{{{','.join(members)}\}}{_SPACE}\z"
+    one_per_line = "\n".join(f"${2 * n + 2}{_MARK}${2 * n + 1}" for n in range(len(keys)))
+    return F.split(F.nullif(F.regexp_replace(text, layout, one_per_line), text), "\n")
 
 
 def _last_of_each_key(members: Column) -> Column:
-    keys = members["key"]
+    """The entries of a parsed map, which keeps a repeated key as often as the text has it."""
+    keys, entries = F.map_keys(members), F.map_entries(members)
 
-    def is_last(member: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), member["key"]) == F.size(members) - index
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
 
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
-
-
-def _type_of(tagged_value: Column) -> Column:
-    return (
-        F.when(tagged_value.isNull(), "null")
-        .when(tagged_value.startswith("s"), "string")
-        .when(tagged_value.startswith("{"), "object")
-        .when(tagged_value.startswith("["), "array")
-        .when(tagged_value.isin("true", "false"), "boolean")
-        # Checked first because a cast that fails is slow.
-        .when(tagged_value.contains("."), "number")
-        .when(tagged_value.try_cast("long").isNotNull(), "integer")
-        .otherwise("number")
-    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)

@@ -48,19 +48,20 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column) -> Column:
     """The instant named by text such as ``2024-03-09T20:15:07.4312-05:00``, else null.
 
-    A plain cast would accept text without an offset and refuse offsets beyond 18 hours, so the
-    form is checked by pattern, the cast only checks the calendar, and the offset is subtracted.
+    The pattern checks the form, since a cast also takes text without an offset. The cast checks the
+    calendar. It refuses a small ``t`` and offsets beyond 18 hours, which are read piece by piece.
     """
-    local_time = F.upper(F.regexp_extract(text, _TIMESTAMP, 1))
-    as_if_utc = F.concat(local_time, F.lit("Z")).try_cast("timestamp")
-    offset = _offset_seconds(F.regexp_extract(text, _TIMESTAMP, 2))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset * MICROS_PER_SECOND)
+    instant = F.coalesce(text.try_cast("timestamp"), _from_pieces(text))
+    return F.when(text.rlike(_TIMESTAMP), instant)
 
 
-def _offset_seconds(offset: Column) -> Column:
-    hhmmss = F.rpad(F.translate(offset, "Z:", "+"), len("+HHMMSS"), "0").try_cast("long")
-    hours, minutes = (hhmmss / 10_000).cast("long"), (hhmmss / 100).cast("long") % 100
-    return hours * HOUR + minutes * MINUTE + hhmmss % 100
+def _from_pieces(text: Column) -> Column:
+    local_time, offset = (F.regexp_extract(text, _TIMESTAMP, group) for group in (1, 2))
+    as_if_utc = F.concat(F.upper(local_time), F.lit("Z")).try_cast("timestamp")
+    hhmmss = F.rpad(F.translate(offset, "Z+-:", ""), len("HHMMSS"), "0")
+    size = F.unix_micros(F.try_to_timestamp(F.concat(hhmmss, F.lit("Z")), F.lit("HHmmssX")))
+    sign = F.when(offset.startswith("-"), -1).otherwise(1)
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - sign * size)

@@ -11,15 +11,16 @@ from tripfold.operators.duplicates import collapse_copies
 from tripfold.operators.key_order import KeyOrder, nulls_last
 from tripfold.operators.sessions import (
     RIDE_RULES,
+    Measure,
     SessionRules,
     at_opening,
     closing_reason,
-    label_sessions,
+    fold_sessions,
 )
-from tripfold.operators.summaries import Measure, fold_sessions, journey_measures
+from tripfold.operators.summaries import journey_measures
 from tripfold.schemas import EVENT, POINT, SUMMARY
 from tripfold.storage.day_table import DayTable
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 _FIRST_LOOK_BACK = 6 * HOUR
 
@@ -34,17 +35,20 @@ def archived_sessions(archive: DataFrame, rules: SessionRules = RIDE_RULES) -> D
     rules = replace(rules, clock=rules.time, delay_seconds=0)
     ties = nulls_last("point_idx", "ride_status", "meter_reading", "passenger_count")
     fingerprint = {"fingerprint": F.xxhash64(*nulls_last(*POINT.names))}
-    order = KeyOrder.plan(
-        archive.withColumns(fingerprint), [rules.key], [rules.time, *ties, "fingerprint"]
-    )
-    events = collapse_copies(archive, EVENT.names).withColumns(fingerprint)
     measures = journey_measures() | {
         "first_event": Measure(at_opening, F.col("fingerprint")),
         "ended": Measure(F.bool_or, F.col("is_terminal")),
     }
+
+    def fold(rows: DataFrame, order: KeyOrder) -> DataFrame:
+        events = collapse_copies(rows, EVENT.names).withColumns(fingerprint)
+        return fold_sessions(events, order, rules, measures)
+
+    by_time = [rules.time, *ties, "fingerprint"]
     start, end = "session_start_time", "session_end_time"
     return (
-        fold_sessions(label_sessions(events, order, rules), rules.key, measures)
+        KeyOrder.plan(archive.withColumns(fingerprint), [rules.key], by_time)
+        .apart(archive, fold)
         .withColumns(
             {
                 "session_id": rules.session_id(F.unix_micros(start), "first_event"),
@@ -78,7 +82,7 @@ def sessions_ending_on(archive: DataFrame, day: date, rules: SessionRules) -> Da
     while True:
         nearby = _between(archive, midnight - look_back, midnight + DAY + rules.timeout_seconds)
         ending = archived_sessions(nearby, rules).where(utc_day("session_end_time") == day)
-        sessions = materialise(ending, "day")
+        sessions = materialise(ending)
         safe_start = midnight - look_back + rules.timeout_seconds
         if sessions.where(F.unix_seconds("session_start_time") < safe_start).isEmpty():
             return sessions
@@ -99,15 +103,15 @@ def repair_summaries(
 
     Only days whose content changes are rewritten. Returns the rebuilt sessions.
     """
-    rebuilt = materialise(archived_sessions(archive, rules), "rebuilt")
+    rebuilt = materialise(archived_sessions(archive, rules))
     archived_time = rebuilt.groupBy("ride_id").agg(
         F.min("session_start_time").alias("archived_from"),
         F.max("session_end_time").alias("archived_to"),
     )
-    stored = summaries.read().join(archived_time, "ride_id", "left")
-    is_stale = F.coalesce(
-        F.col("session_end_time").between(F.col("archived_from"), F.col("archived_to")), F.lit(False)
-    )
+    history = summaries.read()
+    stored = KeyOrder.plan(history, ["ride_id"], []).look_up(history, archived_time)
+    ends_within = F.col("session_end_time").between(F.col("archived_from"), F.col("archived_to"))
+    is_stale = F.coalesce(ends_within, F.lit(False))
     days = summaries.days_of(_difference(stored.where(is_stale), rebuilt))
     if days:
         kept = stored.where(~is_stale & F.col(summaries.day).isin(days)).select(*SUMMARY.names)

@@ -13,11 +13,11 @@ from tripfold.operators.decoding import (
 )
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.operators.summaries import RideSessions
-from tripfold.runtime import cached, run_together
+from tripfold.runtime import run_together
 from tripfold.schemas import ARRIVAL_ORDER
 from tripfold.sources.feeds import read_message_lines
 from tripfold.storage.day_table import DayTable, open_archive, open_quarantine, open_summaries
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import broadcast_if_small, cached, materialise
 
 
 def run_batch_session_job(
@@ -58,9 +58,9 @@ def load_strictly(messages: DataFrame, archive: DayTable) -> DataFrame:
     """
     decoded = decode_messages(messages).drop("payload", "ts_attribute")
     with cached(decoded.withColumn("publish_hour", period_start("publish_time", HOUR))) as loads:
-        verdicts = materialise(_judge_loads(loads), "verdicts")
+        verdicts = materialise(_judge_loads(loads))
         clean_hours = verdicts.where(F.col("refused") == 0).select("publish_hour")
-        archive.append(loads.join(clean_hours, "publish_hour", "left_semi"))
+        archive.append(loads.join(broadcast_if_small(clean_hours), "publish_hour", "left_semi"))
     return verdicts
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tripfold.functions.numbers import finite
 from tripfold.functions.times import HOUR, utc_day
 from tripfold.operators.duplicates import distinct_sessions
-from tripfold.runtime import cached
 from tripfold.schemas import REASON_TERMINAL
+from tripfold.storage.scratch import cached
 
 _FEATURES = ["seconds", "events", "is_lone"]
 _FITS = 4

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripfold.functions.geo import has_usable_position
 from tripfold.schemas import EVENT, PICKUP
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 Centre = tuple[float, float]
 
@@ -28,8 +28,7 @@ def cluster_pickups(archive: DataFrame, k: int = 12, tolerance_degrees: float =
         .select(*EVENT.names)
         .distinct()
         .groupBy(*_POSITION)
-        .agg(F.count("*").alias("pickups")),
-        "pickups",
+        .agg(F.count("*").alias("pickups"))
     )
     centres = [tuple(row) for row in positions.select(*_POSITION).take(k + 1)]
     if not centres:

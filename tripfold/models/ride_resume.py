@@ -10,10 +10,10 @@ from tripfold.analytics.tuning import resembles_dropoff
 from tripfold.functions.numbers import finite
 from tripfold.functions.times import utc_minute_of_hour
 from tripfold.operators.running import next_row, with_running
-from tripfold.operators.sessions import at_latest
-from tripfold.operators.summaries import Measure, RideSessions, has_dropoff
+from tripfold.operators.sessions import Measure, at_latest
+from tripfold.operators.summaries import RideSessions, has_dropoff
 from tripfold.schemas import ENROUTE, PICKUP
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 _TEST_MINUTE_EVERY = 3
 _UNKNOWN = -1.0
@@ -26,7 +26,7 @@ def predict_resumption(events: DataFrame) -> DataFrame:
     held out as ``test``. A regression forest on the 0/1 outcome minimises the squared error of the
     probability. Without rows to learn from the answer is 0.5.
     """
-    examples = materialise(_examples(events), "examples")
+    examples = materialise(_examples(events))
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     rows = assembler.transform(examples).withColumn("label", F.col("resumed").cast("double"))
     train = rows.where(F.col("split") == "train")

@@ -1,29 +1,15 @@
 """Turn broker messages into typed ride events, and say why the others cannot be used."""
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tripfold.functions.json_text import (
-    fits_schema,
-    may_not_be_string,
-    member_types,
-    read_object,
-    sole_object,
-)
+
+from tripfold.functions.json_text import as_number, as_text, is_json_null, with_values
 from tripfold.functions.times import parse_instant
-from tripfold.schemas import (
-    DELIVERED_EVENT,
-    EVENT,
-    INTEGER,
-    NUMBER,
-    QUARANTINED_MESSAGE,
-    TEXT,
-    record,
-)
+from tripfold.schemas import DELIVERED_EVENT, EVENT, QUARANTINED_MESSAGE, TEXT
 
 # Reasons for refusing a message. The first that applies is given.
 MALFORMED_JSON = "malformed_json"
@@ -33,40 +19,26 @@ BAD_TYPE = "bad_type"
 NULL_KEY = "null_key"
 
 # A payload has the fields of an event, with the event time as text under the key "timestamp".
-_VALUES = StructType([field for field in EVENT if field.name != "event_time"])
-_PAYLOAD = record(_VALUES, timestamp=TEXT)
-PAYLOAD_KEYS = tuple(_PAYLOAD.names)
-
-# The JSON types that a field of each column type may have.
-_JSON_TYPES = {
-    TEXT: ["null", "string"],
-    INTEGER: ["null", "integer"],
-    NUMBER: ["null", "integer", "number"],
-}
+PAYLOAD_KEYS = tuple("timestamp" if name == "event_time" else name for name in EVENT.names)
+_COPIED_FIELDS = {field.name: field.dataType for field in EVENT if field.name in PAYLOAD_KEYS}
 
 
 def decode_messages(messages: DataFrame, time_text: Column | None = None) -> DataFrame:
     """Add the nine event fields and ``reject_reason``, which is null for a sound message.
 
     Works on tables and on streams. ``time_text`` stands in for the payload's own timestamp.
-
-    One typed read settles nearly all payloads. It cannot tell a null from an absent key or a wrong
-    type, so the few payloads that leave such a doubt are read again for their keys and types.
     """
-    payload, read, fields = F.col("payload"), F.col("_read"), F.col("_fields")
-    values = {name: fields[name] for name in _VALUES.names}
-    values["_time_text"] = fields["timestamp"] if time_text is None else time_text
-    doubts = [F.isnull(name) for name in EVENT.names]
-    doubts += [may_not_be_string(field.name) for field in _VALUES if field.dataType == TEXT]
-    in_doubt = F.col("_in_doubt")
+    values = {key: F.col("_values")[index] for index, key in enumerate(PAYLOAD_KEYS)}
+    fields = {
+        name: as_text(values[name]) if kind == TEXT else as_number(values[name], kind)
+        for name, kind in _COPIED_FIELDS.items()
+    }
+    fields["_time_text"] = as_text(values["timestamp"]) if time_text is None else time_text
     decoded = (
-        messages.withColumn("_read", read_object(payload, _PAYLOAD))
-        .withColumns({"_fields": sole_object(read, payload), "_fits": fits_schema(read)})
-        .withColumns(values)
-        .withColumn("event_time", parse_instant("_time_text"))
-        .withColumn("_in_doubt", reduce(or_, doubts, ~F.col("_fits")))
-        .withColumn("_types", F.when(in_doubt, member_types(payload)))
-        .withColumn("reject_reason", F.when(in_doubt, _reject_reason(F.col("_types"))))
+        with_values(messages, "_values", F.col("payload"), PAYLOAD_KEYS)
+        .withColumns(fields)
+        .withColumn("event_time", parse_instant(F.col("_time_text")))
+        .withColumn("reject_reason", _reject_reason(F.isnull("_values"), values))
     )
     # Filters are not pushed through a generator. Below it, each would parse the payload again.
     return decoded.select(
@@ -101,13 +73,16 @@ def events_or_fail(decoded: DataFrame) -> DataFrame:
     return decoded.where(checked).select(*DELIVERED_EVENT.names)
 
 
-def _reject_reason(types: Column) -> Column:
-    absent_keys = F.array_except(F.lit(list(PAYLOAD_KEYS)), F.map_keys(types))
-    types_fit = reduce(and_, (types[f.name].isin(_JSON_TYPES[f.dataType]) for f in _VALUES))
+def _reject_reason(is_malformed: Column, values: Mapping[str, Column]) -> Column:
+    misfits = (F.isnull(name) & ~is_json_null(values[name]) for name in _COPIED_FIELDS)
     return (
-        F.when(types.isNull(), MALFORMED_JSON)
-        .when(F.size(absent_keys) > 0, MISSING_FIELD)
+        F.when(is_malformed, MALFORMED_JSON)
+        .when(_any(value.isNull() for value in values.values()), MISSING_FIELD)
         .when(F.isnull("event_time"), BAD_TIMESTAMP)
-        .when(~types_fit, BAD_TYPE)
+        .when(_any(misfits), BAD_TYPE)
         .when(F.isnull("ride_id"), NULL_KEY)
     )
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)

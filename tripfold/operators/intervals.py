@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripfold.functions.numbers import total
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import sum_before, with_running
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 # Among marks at the same time, this order puts both ends of an interval around the points.
 _START, _POINT, _END = 0, 1, 2
@@ -25,7 +25,7 @@ def aggregate_in_intervals(intervals: DataFrame, points: DataFrame) -> DataFrame
     ``points`` has a ``key``, a ``time`` and a ``value``. A null key matches nothing, and an
     interval without a match has no row.
     """
-    spans = materialise(_totals_per_span(intervals, points), "spans")
+    spans = materialise(_totals_per_span(intervals, points))
     blocks = (
         spans.where(F.col("id").isNull() & (F.col("first_span") > 0))
         .withColumn("level", _levels_up_to(F.col("first_span")))
@@ -37,7 +37,9 @@ def aggregate_in_intervals(intervals: DataFrame, points: DataFrame) -> DataFrame
         .withColumn("level", _levels_up_to(F.col("end_span") - F.col("first_span")))
         .select("id", "key", "level", F.explode(_covering_blocks()).alias("block"))
     )
-    return wanted.join(blocks, ["key", "level", "block"]).groupBy("id").agg(*_combined())
+    # Many intervals may want one block. Spark splits such a join only if neither side aggregates.
+    found = wanted.join(materialise(blocks), ["key", "level", "block"])
+    return found.groupBy("id").agg(*_combined())
 
 
 def _totals_per_span(intervals: DataFrame, points: DataFrame) -> DataFrame:
@@ -50,8 +52,7 @@ def _totals_per_span(intervals: DataFrame, points: DataFrame) -> DataFrame:
         intervals.where(F.col("start") <= F.col("end"))
         .select("key", "id", F.inline(ends))
         .unionByName(points.withColumn("kind", F.lit(_POINT)), allowMissingColumns=True)
-        .where(F.col("key").isNotNull()),
-        "marks",
+        .where(F.col("key").isNotNull())
     )
     is_end = (F.col("kind") != _POINT).cast("long")
     order = KeyOrder.plan(marks, ["key"], ["time", "kind"])

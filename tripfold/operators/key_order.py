@@ -6,7 +6,7 @@ contiguous ranges of its order. Operators then run their windows per slice and h
 from each slice to the next. The cuts decide only how the work is spread, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -65,6 +65,12 @@ class KeyOrder:
         """The same cuts for derived rows that hold the order's values in other columns."""
         return replace(self, order=order)
 
+    def regrouped(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "KeyOrder":
+        """Another order for groups within the keys. Unless a key is hot, no such group can be."""
+        return KeyOrder.plan(rows, keys, order) if self.has_hot_keys else KeyOrder(keys, order)
+
     @property
     def has_hot_keys(self) -> bool:
         return self.cut_count > 0
@@ -84,6 +90,30 @@ class KeyOrder:
         """A window over the slices of one key; the rows must come from :meth:`per_hot_slice`."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
+    def apart(
+        self, rows: DataFrame, compute: Callable[[DataFrame, "KeyOrder"], DataFrame]
+    ) -> DataFrame:
+        """``compute(rows, order)`` for the ordinary keys and for the hot keys, put together.
+
+        Ordinary keys are shuffled once, so that windows and aggregations within a key add no
+        further shuffle. Only the hot keys pay for being cut. Rows without a key are left out.
+        """
+        rows, uncut = rows.dropna(subset=list(self.keys)), KeyOrder(self.keys, self.order)
+        if not self.has_hot_keys:
+            return compute(rows.repartition(*self.keys), uncut)
+        ordinary = uncut.apart(rows.where(~self._is_hot()), compute)
+        return ordinary.unionByName(compute(rows.where(self._is_hot()), self))
+
+    def look_up(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """A left join with a table of one row per key, which shuffles no hot or null key.
+
+        There are fewer hot keys than cuts, which makes their rows of ``per_key`` safe to broadcast.
+        """
+        keys = list(self.keys)
+        stays = self._is_hot() | F.array_contains(F.array(*map(F.isnull, keys)), True)
+        in_place = rows.where(stays).join(F.broadcast(per_key.where(self._is_hot())), keys, "left")
+        return rows.where(~stays).join(per_key, keys, "left").unionByName(in_place)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with their slice number: for a hot key, how many cuts lie before the row.
 
@@ -125,10 +155,10 @@ class KeyOrder:
         stride = min(_SAMPLED_ROWS_PER_SLICE, int(slice_rows))
         sample = rows.sample(fraction=stride / slice_rows, seed=1).dropna(subset=list(self.keys))
         of_key = Window.partitionBy("point.key_hash").orderBy("point")
-        whole_key = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             sample.select(self._point().alias("point"))
-            .withColumns({"rank": F.row_number().over(of_key), "size": F.count("*").over(whole_key)})
+            .withColumns({"rank": F.row_number().over(of_key), "size": F.count("*").over(whole)})
             .where((F.col("size") > stride * _SLICES_PER_TASK) & (F.col("rank") % stride == 0))
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import sum_after, sum_before, with_running
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -23,8 +23,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .count()
-        .select(F.struct(*keys).alias("group"), value, "count"),
-        "histogram",
+        .select(F.struct(*keys).alias("group"), value, "count")
     )
     count = F.col("count")
     ranked = with_running(

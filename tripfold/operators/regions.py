@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.storage.paths import materialise
+from tripfold.storage.scratch import materialise
 
 # A cell is numbered by its row and column, both shifted into 0 .. 2 ** _BITS.
 _BITS = 17
@@ -29,7 +29,7 @@ def connect_cells(cells: DataFrame, tile_bits: Sequence[int] = (8, 11, 14)) -> D
     """
     number = (F.col("cell_row").cast("long") + _ORIGIN) * _SIDE + F.col("cell_col") + _ORIGIN
     labelled = cells.withColumns({"cell": number, "region": number})
-    links = materialise(_links(labelled.select("cell"), tile_bits), "links")
+    links = materialise(_links(labelled.select("cell"), tile_bits))
     for (bits,) in sorted(links.select("bits").distinct().collect()):
         seams = (
             links.where(F.col("bits") == bits)
@@ -40,8 +40,7 @@ def connect_cells(cells: DataFrame, tile_bits: Sequence[int] = (8, 11, 14)) -> D
         labelled = materialise(
             labelled.join(_merge_within_tiles(seams), "region", "left")
             .withColumn("region", F.coalesce("merged", "region"))
-            .drop("merged"),
-            "regions",
+            .drop("merged")
         )
     return labelled.select(
         *cells.columns,

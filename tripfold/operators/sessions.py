@@ -10,7 +10,9 @@ the clock never goes back, so a deadline that has passed stays passed, and the g
 since the key's last terminal event (its *leg*) gives the same boundaries. That is a window.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import rows_before, rows_so_far
 from tripfold.schemas import DROPOFF, REASON_TERMINAL, REASON_TIMEOUT
+from tripfold.storage.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,59 @@ class SessionRules:
 RIDE_RULES = SessionRules()
 
 
+class Measure(NamedTuple):
+    """A figure of a session: the aggregate ``fold`` applied to a ``value`` of each event's fields.
+
+    Folding a partial result in place of the events behind it must give the same figure. That is
+    what lets a session be folded in pieces, and an open one be kept as one row.
+    """
+
+    fold: Callable[[Column], Column]
+    value: Column
+
+
 def silence(latest_time: Column | str, clock: Column | str) -> Column:
     """The whole seconds by which the clock is past a session's greatest event time."""
     return F.unix_seconds(clock) - F.unix_seconds(latest_time)
 
 
+def fold_sessions(
+    events: DataFrame,
+    order: KeyOrder,
+    rules: SessionRules,
+    measures: Mapping[str, Measure],
+    keep: Callable[[DataFrame], DataFrame] = materialise,
+) -> DataFrame:
+    """One row per session, with its key and its measures. The clock must not fall along ``order``.
+
+    ``session`` and ``previous_time`` are those that :func:`label_sessions` gives its opening event.
+
+    The events are read and shuffled once. With hot keys that gives pieces of sessions, each of
+    which then stands for its events. ``keep`` stores the pieces, because they are read twice.
+    """
+    pieces = (
+        _label_each_slice(events, order, rules)
+        .groupBy(*order.partition, "session")
+        .agg(
+            *(measure.fold(measure.value).alias(name) for name, measure in measures.items()),
+            at_opening("previous_time").alias("previous_time"),
+            *(_piece_as_event(rules) if order.has_hot_keys else []),
+        )
+    )
+    if not order.has_hot_keys:
+        return pieces
+    pieces = keep(pieces)
+    inherited = _left_by_earlier_slices(pieces, order, rules)
+    return (
+        _continue_across_slices(order.attach(pieces, inherited), rules)
+        .groupBy(rules.key, "session")
+        .agg(
+            *(measure.fold(F.col(name)).alias(name) for name, measure in measures.items()),
+            at_opening("previous_time").alias("previous_time"),
+        )
+    )
+
+
 def label_sessions(events: DataFrame, order: KeyOrder, rules: SessionRules) -> DataFrame:
     """Label each event that has a key. The clock must not fall along ``order``.
 
@@ -74,17 +125,15 @@ def label_sessions(events: DataFrame, order: KeyOrder, rules: SessionRules) -> D
     - ``is_terminal``: whether it ends its session.
     - ``previous_time``: the greatest event time before it in its leg, null if it is the first.
     - ``recency``: greatest for the session's latest event by time, the first one among equals.
+
+    With hot keys the events are stored on the way; :meth:`KeyOrder.apart` spares the others that.
     """
-    keyed = events.where(F.col(rules.key).isNotNull()).withColumn(
-        "is_terminal", F.col(rules.status).eqNullSafe(rules.terminal)
-    )
-    labelled = _label_each_slice(order.sliced(keyed), order, rules)
+    labelled = _label_each_slice(events, order, rules)
     if order.has_hot_keys:
-        labelled = _continue_across_slices(labelled, order, rules)
-    is_newest = opens_session() | (F.col(rules.time) > F.col("previous_time"))
-    return labelled.withColumn("recency", F.when(is_newest, F.col("position"))).drop(
-        "_leg", "_opened_at"
-    )
+        labelled = materialise(labelled)
+        inherited = materialise(_left_by_earlier_slices(labelled, order, rules))
+        labelled = _continue_across_slices(order.attach(labelled, inherited), rules)
+    return labelled.drop("_leg", "_opened_at")
 
 
 def opens_session() -> Column:
@@ -109,48 +158,53 @@ def closing_reason(ended_by_terminal: Column) -> Column:
 def _label_each_slice(events: DataFrame, order: KeyOrder, rules: SessionRules) -> DataFrame:
     """Label every slice as if nothing came before it. The three windows share one sort."""
     window = order.within_slice
-    leg, position = F.col("_leg"), F.col("position")
-    newest = F.max(F.struct(leg, F.col(rules.time).alias("time"))).over(rows_before(window))
-    opens = ~rules.is_waiting("previous_time", rules.clock)
+    before, so_far = rows_before(window), rows_so_far(window)
+    leg, opens = F.col("_leg"), ~rules.is_waiting("previous_time", rules.clock)
+    is_newer = F.col(rules.time) > F.col("previous_time")
     return (
-        events.withColumns(
+        order.sliced(events.where(F.col(rules.key).isNotNull()))
+        .withColumn("is_terminal", F.col(rules.status).eqNullSafe(rules.terminal))
+        .withColumns(
             {
                 "position": F.row_number().over(window).cast("long"),
-                "_leg": F.count_if("is_terminal").over(rows_before(window)),
+                "_leg": F.count_if("is_terminal").over(before),
             }
         )
-        .withColumn("_newest", newest)
+        .withColumn("_newest", F.max(F.struct(leg, F.col(rules.time).alias("time"))).over(before))
         .withColumn("previous_time", F.when(F.col("_newest._leg") == leg, F.col("_newest.time")))
         .withColumns(
             {
-                "session": F.max(F.when(opens, position)).over(rows_so_far(window)),
-                "_opened_at": F.max(F.when(opens, F.col(rules.clock))).over(rows_so_far(window)),
+                "session": F.max(F.when(opens, F.col("position"))).over(so_far),
+                "_opened_at": F.max(F.when(opens, F.col(rules.clock))).over(so_far),
             }
         )
+        .withColumn("recency", F.when(opens_session() | is_newer, F.col("position")))
         .drop("_newest")
     )
 
 
-def _continue_across_slices(labelled: DataFrame, order: KeyOrder, rules: SessionRules) -> DataFrame:
+def _piece_as_event(rules: SessionRules) -> list[Column]:
+    """Aggregates that label a piece of a session as if it were one event."""
+    greatest = ("position", "recency", "is_terminal", "_leg", rules.time)
+    return [F.min(rules.clock).alias("_opened_at"), *(F.max(name).alias(name) for name in greatest)]
+
+
+def _continue_across_slices(labelled: DataFrame, rules: SessionRules) -> DataFrame:
     """Correct each slice's labels by what the key's earlier slices left behind.
 
     Earlier slices can only push the deadline of a slice's first leg out. Some of the slice's first
     sessions then turn out to be the session that was already open; nothing else changes.
     """
-    offset, previous_time = F.coalesce("_offset", F.lit(0)), F.col("previous_time")
-    own_session = offset + F.col("session")
-    inherited_time = F.when(F.col("_leg") == 0, F.col("_open_time"))
-    return (
-        order.attach(labelled, _left_by_earlier_slices(labelled, order, rules))
-        .withColumns(
-            {
-                "position": offset + F.col("position"),
-                "session": F.when(_continues(rules), F.col("_open_session")).otherwise(own_session),
-                "previous_time": F.greatest(previous_time, inherited_time),
-            }
-        )
-        .drop("_offset", "_open_time", "_open_session")
-    )
+    offset, continues = F.coalesce("_offset", F.lit(0)), _continues(rules)
+    previous_time = F.greatest("previous_time", F.when(F.col("_leg") == 0, F.col("_open_time")))
+    position_if_newer = F.when(F.col(rules.time) > previous_time, F.col("position"))
+    corrected = {
+        "position": offset + F.col("position"),
+        "session": F.when(continues, F.col("_open_session")).otherwise(offset + F.col("session")),
+        "previous_time": previous_time,
+        "recency": offset + F.when(continues, position_if_newer).otherwise(F.col("recency")),
+    }
+    return labelled.withColumns(corrected).drop("_offset", "_open_time", "_open_session")
 
 
 def _left_by_earlier_slices(labelled: DataFrame, order: KeyOrder, rules: SessionRules) -> DataFrame:

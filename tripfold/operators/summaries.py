@@ -1,7 +1,6 @@
 """One row per ride session, folded from its events."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +11,20 @@ from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import sum_before, with_running
 from tripfold.operators.sessions import (
     RIDE_RULES,
+    Measure,
     SessionRules,
     at_latest,
     at_opening,
     closing_reason,
+    fold_sessions,
     label_sessions,
 )
 from tripfold.schemas import ARRIVAL_ORDER
-from tripfold.storage.paths import materialise
 
 # The columns that put a ride's summaries in the order in which their sessions opened.
 OPENING_ORDER = ("opened_at", "first_arrival_seq")
 
 
-class Measure(NamedTuple):
-    """A figure of a session: the aggregate ``fold`` applied to each event's ``value``.
-
-    Folding a partial result in place of the events behind it must give the same figure. That is
-    what lets an open session be kept as one row of fixed size.
-    """
-
-    fold: Callable[[Column], Column]
-    value: Column
-
-
 def journey_measures() -> dict[str, Measure]:
     """The figures of a session that come from the events' own fields."""
     return {
@@ -59,20 +48,15 @@ def ride_measures() -> dict[str, Measure]:
     }
 
 
-def at_earliest_with(value: Column) -> Column:
-    """Aggregate: the non-null value with the least event time, the first to arrive among equals."""
-    return F.min_by(value, F.when(value.isNotNull(), F.struct("event_time", "position")))
+def earliest_first(*fields: Column | str) -> Column:
+    """A struct with ``fields`` that is least for the earliest event; ties go by arrival."""
+    return F.struct("event_time", *ARRIVAL_ORDER, *fields)
 
 
-def at_latest_with(value: Column) -> Column:
-    """Aggregate: the non-null value with the greatest event time, the first among equals."""
-    return F.max_by(value, F.when(value.isNotNull(), F.struct("event_time", -F.col("position"))))
-
-
-def fold_sessions(labelled: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per session of the labelled events, with its key and its measures."""
-    folded = [measure.fold(measure.value).alias(name) for name, measure in measures.items()]
-    return labelled.groupBy(key, "session").agg(*folded).drop("session")
+def latest_first(*fields: Column | str) -> Column:
+    """A struct with ``fields`` that is least for the latest event; ties go by arrival."""
+    age = -F.unix_micros("event_time")
+    return F.struct(age.alias("age"), *ARRIVAL_ORDER, "event_time", *fields)
 
 
 def has_dropoff() -> Column:
@@ -122,7 +106,7 @@ class RideSessions:
     ):
         self.rules = rules
         self.order = order or plan_arrival_order(events, rules.key)
-        self.events = label_sessions(events, self.order, rules)
+        self._events = events
 
     @property
     def opening_order(self) -> KeyOrder:
@@ -131,26 +115,30 @@ class RideSessions:
 
     def summaries(self, **extra_measures: Measure) -> DataFrame:
         """One row per session: the ride measures, what follows from them, and any extra ones."""
-        folded = fold_sessions(self.events, self.rules.key, ride_measures() | extra_measures)
+        measures = ride_measures() | extra_measures
+        folded = fold_sessions(self._events, self.order, self.rules, measures)
         return describe_sessions(folded, self.rules)
 
-    def in_time_order(self, chosen: Column, *columns: str) -> tuple[DataFrame, KeyOrder]:
-        """The events with ``columns``, and each session's order by event time.
+    def per_ride(
+        self, compute: Callable[[DataFrame, KeyOrder], DataFrame], *columns: str
+    ) -> DataFrame:
+        """``compute(labelled_events, order)``, for work that stays within each ride.
 
-        The ``chosen`` events, marked by ``is_chosen``, are ordered apart from the others. Unless a
-        ride is hot no session can be, and the events stay in the partitions where they are.
+        The events have what the rules read, the labels of :func:`label_sessions`, and ``columns``.
         """
-        keys, order = [self.rules.key, "session", "is_chosen"], [self.rules.time, "position"]
-        events = self.events.withColumn("is_chosen", F.coalesce(chosen, F.lit(False))).select(
-            *keys, *order, "arrival_seq", *columns
+        rules = self.rules
+        needed = dict.fromkeys([rules.key, rules.time, rules.status, *ARRIVAL_ORDER, *columns])
+        return self.order.apart(
+            self._events.select(*needed),
+            lambda events, order: compute(label_sessions(events, order, rules), order),
         )
-        if not self.order.has_hot_keys:
-            return events, KeyOrder(keys, order)
-        events = materialise(events, "labelled")
-        return events, KeyOrder.plan(events, keys, order)
 
 
-def deduplicated_sessions(events: DataFrame, rules: SessionRules = RIDE_RULES) -> RideSessions:
-    """The sessions that result if only the first delivery of each event counts."""
-    firsts = first_of_each(events, EVENT_IDENTITY, ARRIVAL_ORDER)
-    return RideSessions(firsts, rules, plan_arrival_order(events, rules.key))
+def deduplicated_summaries(events: DataFrame, rules: SessionRules = RIDE_RULES) -> DataFrame:
+    """The summaries that result if only the first delivery of each event counts."""
+
+    def summarise(deliveries: DataFrame, order: KeyOrder) -> DataFrame:
+        firsts = first_of_each(deliveries, EVENT_IDENTITY, ARRIVAL_ORDER)
+        return RideSessions(firsts, rules, order).summaries()
+
+    return plan_arrival_order(events, rules.key).apart(events, summarise)

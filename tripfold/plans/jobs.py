@@ -19,7 +19,7 @@ from tripfold.storage.day_table import (
     open_quarantine,
     open_summaries,
 )
-from tripfold.storage.paths import new_workspace
+from tripfold.storage.scratch import new_workspace
 
 
 def batch_session_job(spark: SparkSession, data_dir: str) -> DataFrame:

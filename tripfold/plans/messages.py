@@ -6,7 +6,7 @@ from tripfold.analytics.messages import attribute_mismatches, attribute_times, p
 from tripfold.operators.decoding import accepted_events, decode_messages, refused_messages
 from tripfold.sources.dataset import read_table
 from tripfold.storage.day_table import open_quarantine
-from tripfold.storage.paths import new_workspace
+from tripfold.storage.scratch import new_workspace
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

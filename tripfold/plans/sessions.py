@@ -8,7 +8,7 @@ from tripfold.analytics.users import user_sessions
 from tripfold.functions.numbers import meter_speed
 from tripfold.functions.times import period_start, seconds_between
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
-from tripfold.operators.summaries import RideSessions, deduplicated_sessions
+from tripfold.operators.summaries import RideSessions, deduplicated_summaries
 from tripfold.sources.dataset import read_table
 
 SESSION_KEY = ("first_arrival_seq", "ride_id")
@@ -40,8 +40,8 @@ def ride_sessions_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_sessions_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries when events that were sent again neither count nor open sessions."""
-    sessions = deduplicated_sessions(read_table(spark, data_dir, "ride_events"))
-    return sessions.summaries().select(*SESSION_COLUMNS)
+    summaries = deduplicated_summaries(read_table(spark, data_dir, "ride_events"))
+    return summaries.select(*SESSION_COLUMNS)
 
 
 def replay_safe_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:

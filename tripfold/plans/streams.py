@@ -1,12 +1,14 @@
 """Queries that replay a stored feed through a streaming job and return what the job wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tripfold.analytics.arrivals import lateness_measures
 from tripfold.functions.times import DAY, period_number
-from tripfold.operators.sessions import RIDE_RULES, SessionRules
-from tripfold.operators.summaries import Measure, has_dropoff, with_session_number
+from tripfold.operators.decoding import accepted_events, decode_messages
+from tripfold.operators.sessions import RIDE_RULES, Measure, SessionRules
+from tripfold.operators.summaries import has_dropoff, with_session_number
 from tripfold.plans.sessions import (
     FIGURES,
     SESSION_COLUMNS,
@@ -20,7 +22,7 @@ from tripfold.sources.dataset import read_table, stream_table
 from tripfold.sources.feeds import publish, replay, stream_feed
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable, open_deliveries, open_summaries
-from tripfold.storage.paths import new_workspace
+from tripfold.storage.scratch import new_workspace
 from tripfold.streaming import dashboards
 from tripfold.streaming.hot_rides import HotRideWatch
 from tripfold.streaming.redeliveries import start_dropping_redeliveries
@@ -48,7 +50,7 @@ def stream_session_job_with_archive(spark: SparkSession, data_dir: str) -> DataF
     messages = replay(read_table(spark, data_dir, "ride_messages"))
     job = _run_with_archive(messages, new_workspace(spark, "session-job"), input_ends=True)
 
-    def counts(name: str, table: DayTable, events_per_row) -> DataFrame:
+    def counts(name: str, table: DayTable, events_per_row: Column) -> DataFrame:
         return (
             table.read()
             .groupBy(F.lit(name).alias("table_name"), F.col(table.day).alias("partition_date"))
@@ -81,7 +83,7 @@ def stream_session_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries of the live job, stopped once the idle feed has let every session time out.
+    """The summaries of the live job, stopped once the idle feed has let its sessions time out.
 
     A replayed feed stands in for the broker. Nothing tells the job that its input has ended.
     """
@@ -90,7 +92,7 @@ def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     query = job.start_live(replay(read_table(spark, data_dir, "ride_messages")), "1 second")
     try:
         ended = False
-        while not (ended or job.tracker.is_at_rest):
+        while not (ended or job.has_caught_up.is_set()):
             ended = query.awaitTermination(timeout=0.05)
     finally:
         query.stop()
@@ -161,7 +163,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions found open in the checkpoint after the stream has stopped."""
     checkpoint = new_workspace(spark, "checkpoint")
-    events = replay(read_table(spark, data_dir, "ride_events"))
+    events = _replay_events(spark, data_dir)
     SessionTracker(Checkpoint(spark, checkpoint)).start(events).awaitTermination()
     stopped_job = SessionTracker(Checkpoint(spark, checkpoint))
     return stopped_job.open_sessions().select("ride_id", "deadline", *FIGURES, *TIME_SPAN)
@@ -175,7 +177,7 @@ def stream_resume_saved_rides(spark: SparkSession, data_dir: str) -> DataFrame:
         _new_checkpoint(spark), append_to(table), extra_measures={"saved_count": saved_count}
     )
     tracker.take_over(read_table(spark, data_dir, "open_rides"))
-    tracker.start(replay(read_table(spark, data_dir, "ride_events"))).awaitTermination()
+    tracker.start(_replay_events(spark, data_dir)).awaitTermination()
     tracker.end_input()
     return with_session_number(table.read()).select(
         "ride_id", "session_number", *FIGURES, "session_reason", *TIME_SPAN, "saved_count"
@@ -227,7 +229,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and refused messages per hour, by reason."""
-    messages = replay(read_table(spark, data_dir, "ride_messages"))
+    messages = stream_table(spark, data_dir, "ride_messages")
     health = dashboards.ingest_health(messages, new_workspace(spark, "health"))
     health.start(_new_checkpoint(spark)).awaitTermination()
     return dashboards.with_hourly_share(health.current())
@@ -235,7 +237,7 @@ def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_meter_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's takings over one hour, for every quarter of an hour."""
-    events = replay(read_table(spark, data_dir, "ride_events"))
+    events = stream_table(spark, data_dir, "ride_events")
     quarters = dashboards.quarter_hour_takings(events, new_workspace(spark, "takings"))
     quarters.start(_new_checkpoint(spark)).awaitTermination()
     return dashboards.sliding_hours(quarters.current())
@@ -244,7 +246,7 @@ def stream_meter_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_hot_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride ids that hold a hundredth or more of the stream."""
     watch = HotRideWatch(_new_checkpoint(spark))
-    watch.start(replay(read_table(spark, data_dir, "ride_events"))).awaitTermination()
+    watch.start(stream_table(spark, data_dir, "ride_events")).awaitTermination()
     return watch.hot_rides()
 
 
@@ -267,15 +269,22 @@ def _follow_events(
     **extra_measures: Measure,
 ) -> SessionTracker:
     """Stream the event feed through a new tracker, leaving its last sessions open."""
-    tracker = SessionTracker(_new_checkpoint(spark), sink, rules=rules, extra_measures=extra_measures)
-    tracker.start(replay(read_table(spark, data_dir, "ride_events"))).awaitTermination()
+    checkpoint = _new_checkpoint(spark)
+    tracker = SessionTracker(checkpoint, sink, rules=rules, extra_measures=extra_measures)
+    tracker.start(_replay_events(spark, data_dir)).awaitTermination()
     return tracker
 
 
+def _replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event feed as a stream, without the fields that no summary reads."""
+    events = read_table(spark, data_dir, "ride_events")
+    return replay(events.drop("point_idx", "latitude", "longitude", "meter_increment"))
+
+
 def _new_checkpoint(spark: SparkSession) -> Checkpoint:
     return Checkpoint(spark, new_workspace(spark, "checkpoint"))
 
 
-def _new_summaries(spark: SparkSession, **extra_columns) -> DayTable:
+def _new_summaries(spark: SparkSession, **extra_columns: DataType) -> DayTable:
     schema = record(DETAILED_SUMMARY, **extra_columns)
     return open_summaries(spark, new_workspace(spark, "sessions"), schema)

@@ -1,11 +1,10 @@
-"""Starting Spark, and running several actions on the same rows."""
+"""Starting Spark, and running several actions at once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Action = Callable[[], object]
 
@@ -14,6 +13,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Micro-batches run the same generated classes again; an evicted class is compiled afresh.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression would slow each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,16 +39,3 @@ def run_together(spark: SparkSession, *actions: Action) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Blocks of a lost executor are computed again.
-
-    Let one action fill the cache before starting others together, or each computes the rows.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -8,10 +8,14 @@ from pyspark.sql.types import StructType
 
 from tripfold.schemas import ARRIVAL_ORDER, MESSAGE
 from tripfold.settings import replay_batches, shuffle_partitions
-from tripfold.storage.paths import SharedPath, new_workspace
+from tripfold.storage.paths import SharedPath
+from tripfold.storage.scratch import new_workspace
 
 _MIN_ROWS_PER_FILE = 8_000
 
+# One file per range. They are read once, so building dictionaries would cost more than it saves.
+_FEED_FILES = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
+
 # Spark's default format for JSON keeps only milliseconds.
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_READING = {"mode": "FAILFAST", "timeZone": "UTC"}
@@ -29,7 +33,7 @@ def publish(deliveries: DataFrame, folder: str, batches: int) -> int:
     feed = SharedPath(spark, folder)
     draft = feed.new_draft()
     ranges = deliveries.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER)
-    ranges.write.option("maxRecordsPerFile", 0).parquet(str(draft))
+    ranges.write.options(**_FEED_FILES).parquet(str(draft))
     stamp = 0
     for name in sorted(draft.names(), key=lambda name: int(name.split("-")[1])):
         stamp = max(stamp + 1, time.time_ns() // 1_000_000)

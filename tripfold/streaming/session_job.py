@@ -1,6 +1,7 @@
 """The main job: broker messages in, session summaries out."""
 
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +10,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tripfold.operators.decoding import (
     accepted_events,
     decode_messages,
+    events_or_fail,
     is_accepted,
     refused_messages,
     without_sound_payloads,
 )
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
-from tripfold.runtime import Action, cached, run_together
+from tripfold.runtime import Action, run_together
 from tripfold.sources.broker import is_delivery, with_heartbeat
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
+from tripfold.storage.scratch import cached
 from tripfold.streaming.batches import BatchFacts, start_batches
 from tripfold.streaming.sinks import MetricsLog, append_to
 from tripfold.streaming.tracker import SessionTracker
 
 
 class IngestJob:
-    """Decodes a message stream, quarantines what it refuses and archives the rest if asked to."""
+    """Decodes a message stream, quarantines what it refuses and archives the rest if asked to.
+
+    Without a quarantine the job is strict: a refused message stops it before anything of that batch
+    is written. ``has_caught_up`` is set once a live job has handled a batch without any message.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         checkpoint: str,
-        quarantine_table: str,
+        quarantine_table: str | None,
         archive_table: str | None = None,
     ):
         self.checkpoint = Checkpoint(spark, checkpoint)
-        self.quarantine = open_quarantine(spark, quarantine_table)
+        self.quarantine = open_quarantine(spark, quarantine_table) if quarantine_table else None
         self.archive = open_archive(spark, archive_table) if archive_table else None
+        self.has_caught_up = Event()
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the last position read: every ``interval``, or once through what is there."""
@@ -48,7 +56,11 @@ class IngestJob:
         """Read and decode the batch once, however many tables it feeds."""
         with cached(decoded):
             facts = BatchFacts.of(decoded)
+            if not self.quarantine:
+                events_or_fail(decoded.where(is_delivery())).count()
             run_together(self.checkpoint.spark, *self._writes(decoded, step, facts))
+        if not facts.deliveries:
+            self.has_caught_up.set()
 
     def _writes(self, decoded: DataFrame, step: int, facts: BatchFacts) -> list[Action]:
         change_id, writes = self.checkpoint.change_id(step), []
@@ -68,7 +80,7 @@ class SessionJob(IngestJob):
         spark: SparkSession,
         checkpoint: str,
         summary_table: str,
-        quarantine_table: str,
+        quarantine_table: str | None,
         archive_table: str | None = None,
         metrics_folder: str | None = None,
         rules: SessionRules = RIDE_RULES,
@@ -93,7 +105,7 @@ def run_session_job(
     summary_table: str,
     archive_table: str | None = None,
     *,
-    quarantine_table: str,
+    quarantine_table: str | None,
     checkpoint: str,
     metrics_folder: str | None = None,
     input_ends: bool = False,

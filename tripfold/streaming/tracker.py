@@ -6,6 +6,7 @@ the JVM, spreads a flooding ride id over the cluster, and never drops an event f
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripfold.operators.key_order import KeyOrder
-from tripfold.operators.sessions import RIDE_RULES, SessionRules, label_sessions
-from tripfold.operators.summaries import (
-    Measure,
-    describe_sessions,
-    fold_sessions,
-    has_dropoff,
-    ride_measures,
-)
+from tripfold.operators.sessions import RIDE_RULES, Measure, SessionRules, fold_sessions
+from tripfold.operators.summaries import describe_sessions, has_dropoff, ride_measures
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT
 from tripfold.storage.checkpoints import Checkpoint
+from tripfold.storage.scratch import cached
 from tripfold.streaming.batches import BatchFacts, start_batches
 
 _HANDOVER_STEP = -1
@@ -64,7 +60,7 @@ class SessionTracker:
             for name, (fold, value) in self._measures.items()
         }
         # Whether the feed is idle and no session is left to time out.
-        self.is_at_rest = False
+        self._is_at_rest = False
         if self._input_has_ended():
             self.end_input()
 
@@ -75,21 +71,17 @@ class SessionTracker:
         """
         if self._state.latest() is not None:
             return
-        position = F.col("position")
         saved_events = (
             saved_rides.select("ride_id", F.posexplode("saved_events").alias("position", "event"))
             .select("ride_id", "position", "event.*")
             .where(F.col("event_time").isNotNull())
             .unionByName(self._no_events(), allowMissingColumns=True)
-            .withColumns(
-                {
-                    "session": F.lit(0),
-                    "is_terminal": F.lit(False),
-                    "recency": F.struct("event_time", -position),
-                }
-            )
+            .withColumn("is_terminal", F.lit(False))
+            .withColumn("recency", F.struct("event_time", -F.col("position")))
+        )
+        folded = saved_events.groupBy("ride_id").agg(
+            *(fold(value).alias(name) for name, (fold, value) in self._measures.items())
         )
-        folded = fold_sessions(saved_events, self._rules.key, self._measures)
         self._state.save(_HANDOVER_STEP, folded.withColumn("is_open", F.lit(True)))
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -103,12 +95,12 @@ class SessionTracker:
         """
         is_repeat = self._state.is_done(step)
         facts = facts or BatchFacts.of(events, self._rules.key)
-        if self.is_at_rest and not facts.deliveries:
+        if self._is_at_rest and not facts.deliveries:
             return
         if not is_repeat:
-            self._state.save(step, self._sessions_after(events, facts))
+            self._advance(events, step, facts)
         self._deliver(step, ~F.col("is_open"), self._checkpoint.change_id(step), facts.events)
-        self.is_at_rest = not facts.deliveries and self.open_sessions().isEmpty()
+        self._is_at_rest = not facts.deliveries and self.open_sessions().isEmpty()
 
     def end_input(self) -> None:
         """Close all open sessions as timed out, because no more events will come for them."""
@@ -123,10 +115,12 @@ class SessionTracker:
         """Summaries of the open sessions, read from the checkpoint without changing it."""
         carried = self._carried()
         if carried is None:
-            carried = self._sessions_after(self._no_events(), BatchFacts(0, 0, None))
-        return describe_sessions(carried, self._rules)
+            uncut = KeyOrder([self._rules.key], ARRIVAL_ORDER)
+            carried = fold_sessions(self._no_events(), uncut, self._rules, self._measures)
+        return describe_sessions(carried.select(self._rules.key, *self._measures), self._rules)
 
-    def _sessions_after(self, events: DataFrame, facts: BatchFacts) -> DataFrame:
+    def _advance(self, events: DataFrame, step: int, facts: BatchFacts) -> None:
+        """Save the sessions that the step closes together with those that it leaves open."""
         rules, measures = self._rules, self._measures
         order = KeyOrder.plan(events, [rules.key], ARRIVAL_ORDER, facts.events)
         if (carried := self._carried()) is not None:
@@ -138,11 +132,15 @@ class SessionTracker:
             )
             events = events.unionByName(stand_ins, allowMissingColumns=True)
             measures = self._continued_measures
-        folded = fold_sessions(label_sessions(events, order, rules), rules.key, measures)
         is_open = ~has_dropoff()
         if facts.clock is not None:
             is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(facts.clock)))
-        return folded.withColumn("is_open", is_open)
+        # A cache, unlike a checkpoint, leaves nothing behind in a job that runs without end.
+        with ExitStack() as caches:
+            folded = fold_sessions(
+                events, order, rules, measures, keep=lambda rows: caches.enter_context(cached(rows))
+            )
+            self._state.save(step, folded.select(rules.key, *measures, is_open.alias("is_open")))
 
     def _carried(self) -> DataFrame | None:
         step = self._state.latest()
