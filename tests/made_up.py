@@ -173,7 +173,8 @@ def _random_messages(rng: random.Random, feed: list[dict]) -> list[dict]:
             calm = {name: 1.0 for name, value in delivered.items() if isinstance(value, float)}
             messages.append(message(delivered | calm | {"ride_id": delivered["ride_id"] or "b"}))
         else:
-            messages.append(message(delivered, **(rng.choice(damaged) if rng.random() < 0.3 else {})))
+            damage = rng.choice(damaged) if rng.random() < 0.3 else {}
+            messages.append(message(delivered, **damage))
     redelivered = rng.choices(messages, k=30) + [messages[100]] * 200
     return messages + [each | {"arrival_seq": 10_000 + n} for n, each in enumerate(redelivered)]
 
@@ -195,10 +196,13 @@ def _random_history(rng: random.Random, archived: list[dict]) -> list[dict]:
 
 
 def _random_actions(rng: random.Random) -> list[dict]:
+    def time() -> datetime:
+        return at(rng.randrange(400) * 14_400 + rng.choice([0, 0.5]))
+
     actions = [
         {
             "event_id": rng.randrange(5),
-            "ts": rng.choice([None] + [at(rng.randrange(400) * 14_400 + rng.choice([0, 0.5]))] * 20),
+            "ts": rng.choice([None] + [time()] * 20),
             "user_id": rng.choice([1, 1, 1, 2, 3, None]),
             "event_type": rng.choice(["view", "view", "click", "purchase", "Purchase", None]),
             "value": rng.choice([None, 1.0, 2.0, 3.0]),

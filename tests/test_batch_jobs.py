@@ -43,7 +43,8 @@ def test_json_lines_keep_microseconds_and_odd_payloads(spark, tmp_path):
 
 
 def test_a_named_load_accounts_for_every_message_once(spark, tmp_path):
-    rows = [message(event(1, "a", DAY - 10)), message(event(2, "a", DAY + 10)), message(event(3, None, 0))]
+    feed = [event(1, "a", DAY - 10), event(2, "a", DAY + 10), event(3, None, 0)]
+    rows = [message(each) for each in feed]
     folders = [f"{tmp_path}/{name}" for name in ("lines", "sessions", "archive", "quarantine")]
     write_message_lines(frame(spark, rows, MESSAGE), folders[0])
     for _ in range(2):
@@ -56,9 +57,11 @@ def test_a_named_load_accounts_for_every_message_once(spark, tmp_path):
 
 
 def test_a_failed_strict_load_leaves_no_row(spark, tmp_path):
-    feed = [event(1, "clean", 0), event(2, "clean", 3_599), event(3, "b", 3_600), event(4, None, 3_601)]
+    feed = [event(1, "clean", 0), event(2, "clean", 3_599)]
+    feed += [event(3, "b", 3_600), event(4, None, 3_601)]
     archive = open_archive(spark, str(tmp_path))
-    verdicts = load_strictly(frame(spark, map(message, feed), MESSAGE), archive)
+    for _ in range(2):
+        verdicts = load_strictly(frame(spark, map(message, feed), MESSAGE), archive, "night-1")
     assert [row.loaded_rows for row in verdicts.orderBy("publish_hour").collect()] == [2, 0]
     assert [row.ride_id for row in archive.read().collect()] == ["clean", "clean"]
 
@@ -100,7 +103,8 @@ def test_a_second_backfill_gives_the_same_rows_and_keeps_older_history(spark, tm
 
 
 def test_rebuilding_a_day_follows_a_session_back_as_far_as_it_goes(spark, tmp_path):
-    long_ride = [event(n, "three days", time) for n, time in enumerate(range(-2 * DAY, DAY + 300, 288))]
+    times = range(-2 * DAY, DAY + 300, 288)
+    long_ride = [event(n, "three days", time) for n, time in enumerate(times)]
     runs_on = [event(0, "runs on", 2 * DAY - 1), event(1, "runs on", 2 * DAY + 298.5)]
     archive = open_archive(spark, f"{tmp_path}/archive")
     archive.append(frame(spark, long_ride + runs_on, EVENT))

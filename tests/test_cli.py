@@ -30,7 +30,7 @@ def test_streaming_commands(run, counts, tmp_path):
         "stream-sessions --json-feed @lines --summaries @sessions --quarantine @refused"
         " --checkpoint @first --metrics @metrics --timeout 60 --input-ends"
     )
-    run("stream-archive --parquet-feed @feed --archive @raw --quarantine @other --checkpoint @second")
+    run("stream-archive --parquet-feed @feed --archive @raw --quarantine @other --checkpoint @new")
     assert counts("sessions", "refused", "raw", "other") == [2, 1, 2, 1]
     assert len(list(tmp_path.glob("metrics/*.json"))) == 2
 
@@ -53,7 +53,7 @@ def test_loading_and_upkeep_commands(run, counts):
 def test_commands_on_decoded_events(spark, run, counts, tmp_path):
     events = open_deliveries(spark, f"{tmp_path}/events", DELIVERED_EVENT)
     events.append(frame(spark, RIDE, DELIVERED_EVENT))
-    run("daily-sessions --events @events --summaries @sessions --checkpoint @state --day 2024-03-09")
+    run("daily-sessions --events @events --summaries @sessions --checkpoint @kept --day 2024-03-09")
     run("merge-events --events @events --archive @raw")
     assert counts("sessions", "raw") == [2, 3]
 
@@ -64,6 +64,13 @@ def test_a_strict_load_fails_after_loading_the_clean_hours(run, counts):
     assert counts("raw", "verdicts") == [2, 2]
 
 
+def test_tables_may_be_named_in_the_catalog(spark, run):
+    run("stream-archive --json-feed @lines --archive table:raw --quarantine @bad --checkpoint @at")
+    run("backfill --archive table:raw --summaries table:rebuilt --random-ids")
+    (session,) = spark.table("rebuilt").collect()
+    assert session.number_of_ride_events == 2 and "-" in session.session_id
+
+
 def test_a_named_query(run, counts, odd_dataset):
     run(f"query speed_distribution --data {odd_dataset} --output @result")
     assert counts("result") == [1]

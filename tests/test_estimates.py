@@ -93,7 +93,8 @@ def test_the_meter_model_is_finite_and_blind_to_held_out_readings(spark, odd_dat
     shift = F.when(F.dayofmonth(utc_day("session_end_time")) % 5 == 0, 1000).otherwise(0)
     changed = history.withColumn("total_meter_reading", F.col("total_meter_reading") + shift)
     before, after = (
-        rows_of(predict_final_meters(rows).drop("total_meter_reading")) for rows in (history, changed)
+        rows_of(predict_final_meters(rows).drop("total_meter_reading"))
+        for rows in (history, changed)
     )
     assert {row["split"] for row in before} == {"train", "test", "unlabelled"}
     assert all(math.isfinite(row["predicted_meter"]) for row in before)
@@ -155,8 +156,9 @@ def assert_settled_clusters(clusters: pd.DataFrame, points: np.ndarray) -> None:
 
 
 def test_pickup_clusters(spark, data_dir):
-    pickups = f"SELECT DISTINCT * FROM ride_archive WHERE ride_status = 'pickup' AND {USABLE_POSITION}"
-    points = np.array([(row["latitude"], row["longitude"]) for row in query_duckdb(data_dir, pickups)])
+    is_point = f"ride_status = 'pickup' AND {USABLE_POSITION}"
+    pickups = query_duckdb(data_dir, f"SELECT DISTINCT * FROM ride_archive WHERE {is_point}")
+    points = np.array([(row["latitude"], row["longitude"]) for row in pickups])
     clusters = models.pickup_clusters(spark, data_dir).toPandas()
     assert_settled_clusters(clusters, points)
     assert clusters.squared_error.sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 6

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.conftest import settings
 from tripfold.operators.duplicates import collapse_copies
 from tripfold.operators.intervals import aggregate_in_intervals
-from tripfold.operators.key_order import KeyOrder
+from tripfold.operators.key_order import SERIAL, KeyOrder, with_serial
 from tripfold.operators.medians import middle_values
 from tripfold.operators.regions import connect_cells
 from tripfold.operators.running import (
@@ -29,15 +29,15 @@ from tripfold.settings import MIN_HOT_KEY_ROWS
 def skewed_rows(spark, count: int):
     """A third of the rows have one key, and all of them have the same time."""
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5_000).cast("string"))
-    return spark.range(count).select("id", key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("t"))
+    return spark.range(count).withColumns({"key": key, "t": F.timestamp_seconds(F.lit(0))})
 
 
 def test_a_hot_key_is_cut_into_even_slices_even_if_its_times_tie(spark):
-    rows = skewed_rows(spark, 600_000)
+    rows = skewed_rows(spark, 3_000_000)
     order = KeyOrder.plan(rows, ["key"], ["t", "id"])
     largest = order.sliced(rows).groupBy(*order.partition).count().agg(F.max("count")).first()[0]
     assert len(order.hot_key_hashes) == 1
-    assert largest < 600_000 / 8 / 2
+    assert largest < 3_000_000 / 8 / 2
 
 
 def test_cuts_are_bounded_by_the_number_of_tasks(spark):
@@ -51,13 +51,39 @@ def test_cuts_are_bounded_by_the_number_of_tasks(spark):
 
 
 def test_even_keys_are_left_whole(spark):
-    rows = skewed_rows(spark, 300_000).where("key != 'hot'")
+    rows = skewed_rows(spark, 1_500_000).where("key != 'hot'")
     assert not KeyOrder.plan(rows, ["key"], ["id"]).has_hot_keys
 
 
+def test_ordinary_and_hot_keys_are_computed_apart(spark, tiny_slices):
+    def count(rows, order):
+        return rows.groupBy(F.lit(order.has_hot_keys).alias("is_cut")).count()
+
+    rows = skewed_rows(spark, 900).replace("1", None, "key")
+    counts = KeyOrder.plan(rows, ["key"], ["id"]).apart(rows, count)
+    assert dict(counts.collect()) == {True: 300, False: 599}
+
+
+def test_a_look_up_is_a_left_join(spark, either_slicing):
+    rows = skewed_rows(spark, 900).replace("1", None, "key")
+    names = spark.createDataFrame([("hot", "x"), ("2", "y"), (None, "z")], ["key", "name"])
+    found = KeyOrder.plan(rows, ["key"], []).look_up(rows, names)
+    assert_same_rows(rows_of(found), rows_of(rows.join(names, "key", "left")))
+
+
+def test_serial_numbers_let_copies_be_cut(spark, tiny_slices):
+    copies = with_serial(spark.range(9_000).select(F.lit("same").alias("key")))
+    order = KeyOrder.plan(copies, ["key"], [SERIAL])
+    slices = order.sliced(copies).groupBy(*order.partition).count()
+    sizes = [row["count"] for row in slices.collect()]
+    assert sum(sizes) == 9_000 and max(sizes) < 9_000 / 48
+
+
 def test_running_aggregates(spark, either_slicing):
     rng = random.Random(1)
-    rows = [(rng.choice("aaaabbc"), n, rng.choice([None, rng.randrange(n + 1)])) for n in range(500)]
+    rows = [
+        (rng.choice("aaaabbc"), n, rng.choice([None, rng.randrange(n + 1)])) for n in range(500)
+    ]
     table = spark.createDataFrame([*rows, ("lone", 0, None)], "key string, n long, value long")
     result = with_running(
         table,
@@ -133,11 +159,13 @@ def test_regions_are_whole_across_tiles(spark, tile_bits):
             if cell in cells and cell not in expected:
                 expected[cell] = seed
                 frontier += [(row + i, col + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
-    found = connect_cells(spark.createDataFrame(list(cells), "cell_row int, cell_col int"), tile_bits)
+    table = spark.createDataFrame(list(cells), "cell_row int, cell_col int")
+    found = connect_cells(table, tile_bits)
     assert sorted((row[:2], row[2:]) for row in found.collect()) == sorted(expected.items())
 
 
 def test_collapsing_keeps_values_and_equates_nulls_and_nans(spark):
     rows = spark.createDataFrame([(-0.0,), (None,), (None,), (math.nan,), (math.nan,)], "x double")
     found = collapse_copies(rows, ["x"], F.count("*").alias("copies")).collect()
-    assert sorted((str(row.x), row.copies) for row in found) == [("-0.0", 1), ("None", 2), ("nan", 2)]
+    copies = sorted((str(row.x), row.copies) for row in found)
+    assert copies == [("-0.0", 1), ("None", 2), ("nan", 2)]

@@ -64,8 +64,8 @@ def assert_sessions_of_cases(summaries: list[dict]) -> None:
         figures = [row["number_of_ride_events"], row["total_meter_reading"], row["passenger_count"]]
         found[row["ride_id"]].append([*span, *figures, row["session_reason"][0]])
     for name, (_, sessions) in CASES.items():
-        expected = [[*map(number, each[:-1]), each[-1]] for each in map(str.split, sessions.split(";"))]
-        assert found[name] == expected, name
+        expected = map(str.split, sessions.split(";"))
+        assert found[name] == [[*map(number, each[:-1]), each[-1]] for each in expected], name
 
 
 def in_one_go(spark, feed: list[dict], rules: SessionRules = RIDE_RULES) -> list[dict]:

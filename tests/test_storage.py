@@ -99,7 +99,7 @@ def test_rows_and_tables_of_another_shape_are_refused(spark, tmp_path):
 
 def test_a_named_table_is_created_and_kept_up_to_date_in_the_catalog(spark):
     def by_sql() -> list[str]:
-        return sorted(row[0] for row in spark.sql("SELECT session_id FROM fleet_sessions").collect())
+        return sorted(row.session_id for row in spark.sql("SELECT * FROM fleet_sessions").collect())
 
     open_summaries(spark, "table:fleet_sessions").append(sessions(spark, a=1))
     assert by_sql() == ["a"]

@@ -4,12 +4,14 @@ import time
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 from tests.faults import data_files, dying_at_move
-from tests.made_up import START, at, event, frame, message, random_feed
+from tests.made_up import START, at, event, frame, message, random_feed, write_dataset
+from tripfold.plans.streams import stream_broker_session_job
 from tripfold.schemas import DELIVERED_EVENT, MESSAGE, POINT, SAVED_RIDE
 from tripfold.sources.broker import messages_of_records
 from tripfold.sources.feeds import publish, replay, stream_feed
@@ -70,7 +72,8 @@ def assert_each_message_counted_once(job: SessionJob, feed: list[dict]) -> None:
 
 def test_a_replay_comes_in_arrival_order(spark, checkpoint):
     stored = spark.range(60_000).select(
-        F.xxhash64("id").alias("arrival_seq"), F.timestamp_seconds(F.col("id") % 2).alias("publish_time")
+        F.xxhash64("id").alias("arrival_seq"),
+        F.timestamp_seconds(F.col("id") % 2).alias("publish_time"),
     )
     place, spans = F.struct("publish_time", "arrival_seq"), []
 
@@ -114,7 +117,8 @@ def test_a_restart_goes_on_where_the_job_stopped(spark, tmp_path):
     first_run = data_files(tmp_path / "sessions")
 
     publish(frame(spark, map(message, feed[170:]), MESSAGE), f"{tmp_path}/feed", batches=1)
-    assert_each_message_counted_once(run_main_job(spark, tmp_path, input_ends=True, **archive), feed)
+    second_run = run_main_job(spark, tmp_path, input_ends=True, **archive)
+    assert_each_message_counted_once(second_run, feed)
     assert first_run.items() < data_files(tmp_path / "sessions").items()
 
     written = set(tmp_path.rglob("*"))
@@ -145,7 +149,27 @@ def test_the_archive_is_off_by_default_and_refused_messages_move_the_clock(spark
     feed = [message(event(1, "a", 0)), message(event(2, "a", 300), payload="made-up noise")]
     publish(frame(spark, feed, MESSAGE), f"{tmp_path}/feed", batches=1)
     assert run_main_job(spark, tmp_path).summaries.read().count() == 1
-    assert {path.name for path in tmp_path.iterdir()} == {"feed", "sessions", "quarantine", "checkpoint"}
+    folders = {path.name for path in tmp_path.iterdir()}
+    assert folders == {"feed", "sessions", "quarantine", "checkpoint"}
+
+
+def test_without_a_quarantine_a_refused_message_stops_the_job_before_it_writes(spark, tmp_path):
+    noise = message(event(2, "a", 9), payload="made-up noise")
+    feed = [message(event(1, "a", 0, **DROPOFF)), noise]
+    publish(frame(spark, feed, MESSAGE), f"{tmp_path}/feed", batches=1)
+    tables = f"{tmp_path}/sessions", None, f"{tmp_path}/archive"
+    strict = SessionJob(spark, f"{tmp_path}/checkpoint", *tables)
+    with pytest.raises(StreamingQueryException, match="message 2 was refused: malformed_json"):
+        strict.start(stream_feed(spark, f"{tmp_path}/feed", MESSAGE, 1)).awaitTermination()
+    assert strict.summaries.read().isEmpty() and strict.archive.read().isEmpty()
+    lenient = run_main_job(spark, tmp_path)
+    assert lenient.summaries.read().count() == lenient.quarantine.read().count() == 1
+
+
+def test_the_live_query_ends_although_a_clock_far_ahead_holds_a_session_open(spark, tmp_path):
+    feed = [event(1, "due", 0), event(2, "a century ahead", 100 * 365 * 86_400, 1)]
+    data_dir = write_dataset(tmp_path, {"ride_messages": [message(each) for each in feed]})
+    assert [row.ride_id for row in stream_broker_session_job(spark, data_dir).collect()] == ["due"]
 
 
 def test_heartbeats_set_the_clock_only_when_the_feed_is_idle(spark, checkpoint):
@@ -160,7 +184,7 @@ def test_heartbeats_set_the_clock_only_when_the_feed_is_idle(spark, checkpoint):
 def test_the_live_job_times_out_only_due_sessions_on_an_idle_feed(spark, tmp_path):
     now = (datetime.now(UTC) - START).total_seconds()
     feed = [message(event(1, "due", now - 310)), message(event(2, "running", now - 20))]
-    job = SessionJob(spark, *(f"{tmp_path}/{name}" for name in ("checkpoint", "sessions", "refused")))
+    job = SessionJob(spark, f"{tmp_path}/checkpoint", f"{tmp_path}/sessions", f"{tmp_path}/refused")
     query = job.start_live(replay(frame(spark, feed, MESSAGE), batches=1), "1 second")
     give_up = time.monotonic() + 120
     while not data_files(tmp_path / "sessions") and time.monotonic() < give_up:
@@ -183,7 +207,8 @@ def test_kafka_records_become_messages(spark):
     messages = messages_of_records(records)
     assert messages.dtypes == frame(spark, [], MESSAGE).dtypes
     ordered = messages.dropDuplicates(["arrival_seq"]).orderBy("arrival_seq").collect()
-    assert [(m.ts_attribute, m.payload) for m in ordered] == [("last", "{}"), (None, None), (None, "é")]
+    contents = [(each.ts_attribute, each.payload) for each in ordered]
+    assert contents == [("last", "{}"), (None, None), (None, "é")]
 
 
 def test_a_step_delivered_again_changes_no_total(spark, checkpoint, tmp_path):

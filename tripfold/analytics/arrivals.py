@@ -41,7 +41,7 @@ def lateness_percentiles(events: DataFrame) -> DataFrame:
 
 
 def hourly_disorder(events: DataFrame) -> DataFrame:
-    """Per hour of publishing, the events that were late, early or behind one their ride had sent."""
+    """Per hour of publishing, the events that came late, early or out of their ride's order."""
     order = plan_arrival_order(events)
     compared = with_running(_with_ride(events), order, newest=max_before(F.col("event_time")))
     behind = F.greatest(seconds_between("event_time", "newest"), F.lit(0.0))

@@ -52,7 +52,9 @@ def daily_report(history: DataFrame) -> DataFrame:
         F.struct(*_REPORT_KEYS).alias("row"),
         (F.col("lower_middle") / 2 + F.col("upper_middle") / 2).alias("median_seconds"),
     )
-    return totals.withColumn("row", F.struct(*_REPORT_KEYS)).join(medians, "row", "left").drop("row")
+    # Inside a struct, the null keys of the totals match each other.
+    keyed_totals = totals.withColumn("row", F.struct(*_REPORT_KEYS))
+    return keyed_totals.join(medians, "row", "left").drop("row")
 
 
 def stitch_trips(history: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.functions.times import HOUR, seconds_between
-from tripfold.operators.key_order import KeyOrder, nulls_last
+from tripfold.operators.key_order import SERIAL, KeyOrder, nulls_last, with_serial
 from tripfold.operators.running import sum_before, with_running
 from tripfold.operators.sessions import (
     SessionRules,
@@ -30,6 +30,10 @@ def user_sessions(actions: DataFrame, rules: SessionRules = UNTIL_PURCHASE) -> D
     start, end = F.min(rules.time), F.max(rules.time)
 
     def summarise(rows: DataFrame, order: KeyOrder) -> DataFrame:
+        if order.has_hot_keys:
+            # Actions have no unique id, and a flood may consist of copies of one action.
+            rows = with_serial(rows)
+            order = order.regrouped(rows, order.keys, [*order.order, SERIAL])
         return (
             with_running(label_sessions(rows, order, rules), order, opened=sum_before(opens))
             .groupBy(rules.key, (F.col("opened") + opens).alias("session_number"))

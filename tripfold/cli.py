@@ -1,4 +1,4 @@
-"""Run the ride session jobs. Every table, feed and checkpoint is given as a folder."""
+"""Run the ride session jobs. A table is given as a folder, or as table:NAME in the catalog."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -17,6 +17,7 @@ from tripfold.runtime import start_spark
 from tripfold.schemas import DELIVERED_EVENT, EVENT, MESSAGE, SAVED_RIDE
 from tripfold.sources.broker import subscribe
 from tripfold.sources.feeds import read_message_lines, stream_feed, stream_message_lines
+from tripfold.storage.catalog import read_rows
 from tripfold.storage.day_table import (
     open_archive,
     open_deliveries,
@@ -37,7 +38,7 @@ _FOLDERS = {
     "messages": "messages stored as JSON lines",
     "metrics": "where each batch's counters and speed distribution are reported",
     "output": "where the result is written",
-    "quarantine": "the table of refused messages",
+    "quarantine": "the table of refused messages; a stream without it fails at the first one",
     "saved-rides": "a Parquet table of the open sessions of a job to take over from",
     "summaries": "the table of session summaries",
 }
@@ -65,7 +66,7 @@ def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
         _rules(args),
     )
     if args.saved_rides:
-        job.tracker.take_over(spark.read.schema(SAVED_RIDE).parquet(args.saved_rides))
+        job.tracker.take_over(read_rows(spark, args.saved_rides, SAVED_RIDE))
     messages = _message_stream(spark, args)
     query = job.start_live(messages, args.every) if args.every else job.start(messages)
     query.awaitTermination()
@@ -87,7 +88,8 @@ def _batch_sessions(spark: SparkSession, args: Namespace) -> None:
 
 def _strict_load(spark: SparkSession, args: Namespace) -> None:
     """Archive each hour of stored messages whole or not at all; fail if any hour was refused."""
-    loads = load_strictly(read_message_lines(spark, args.messages), open_archive(spark, args.archive))
+    messages = read_message_lines(spark, args.messages)
+    loads = load_strictly(messages, open_archive(spark, args.archive), args.load_id)
     if args.output:
         loads.write.parquet(args.output)
     failed = loads.where("refused > 0").count()
@@ -103,7 +105,8 @@ def _daily_sessions(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the summaries from the archive: all archived days, or one --day."""
-    archive, summaries = _stored_archive(spark, args), open_summaries(spark, args.summaries)
+    archive = read_rows(spark, args.archive, EVENT)
+    summaries = open_summaries(spark, args.summaries)
     if args.day:
         backfill.rebuild_day(archive, summaries, args.day, _rules(args))
     else:
@@ -113,7 +116,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _repair_summaries(spark: SparkSession, args: Namespace) -> None:
     """Replace the stale summaries of archived rides and add the missing ones."""
     summaries = open_summaries(spark, args.summaries)
-    backfill.repair_summaries(_stored_archive(spark, args), summaries, _rules(args))
+    backfill.repair_summaries(read_rows(spark, args.archive, EVENT), summaries, _rules(args))
 
 
 def _dedupe_summaries(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +127,7 @@ def _dedupe_summaries(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_events(spark: SparkSession, args: Namespace) -> None:
     """Insert the events that the archive does not hold yet."""
-    events = spark.read.schema(DELIVERED_EVENT).parquet(args.events)
+    events = read_rows(spark, args.events, DELIVERED_EVENT)
     upkeep.merge_into_archive(events, open_archive(spark, args.archive))
 
 
@@ -148,10 +151,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _stored_archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(EVENT).parquet(args.archive)
-
-
 def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka_servers:
         return subscribe(spark, args.kafka_servers, args.topic, **dict(args.kafka_option))
@@ -162,7 +161,10 @@ def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _rules(args: Namespace) -> SessionRules:
     return SessionRules(
-        terminal=args.terminal, timeout_seconds=args.timeout, delay_seconds=args.delay
+        terminal=args.terminal,
+        timeout_seconds=args.timeout,
+        delay_seconds=args.delay,
+        random_ids=args.random_ids,
     )
 
 
@@ -182,17 +184,18 @@ def _parser() -> ArgumentParser:
     command = add(
         "stream-sessions",
         _stream_sessions,
-        "summaries quarantine checkpoint",
-        optional="archive metrics saved-rides",
+        "summaries checkpoint",
+        optional="archive quarantine metrics saved-rides",
     )
     command.add_argument("--input-ends", action="store_true", help="close all sessions at the end")
     _add_stream_options(command)
     _add_rule_options(command)
 
-    _add_stream_options(add("stream-archive", _stream_archive, "archive quarantine checkpoint"))
+    command = add("stream-archive", _stream_archive, "archive checkpoint", optional="quarantine")
+    _add_stream_options(command)
 
     command = add("batch-sessions", _batch_sessions, "messages summaries archive quarantine")
-    command.add_argument("--load-id", help="a name that makes the load safe to repeat")
+    _add_load_option(command)
     _add_rule_options(command)
 
     command = add("daily-sessions", _daily_sessions, "events summaries checkpoint")
@@ -204,7 +207,7 @@ def _parser() -> ArgumentParser:
     _add_rule_options(command)
 
     _add_rule_options(add("repair-summaries", _repair_summaries, "archive summaries"))
-    add("strict-load", _strict_load, "messages archive", optional="output")
+    _add_load_option(add("strict-load", _strict_load, "messages archive", optional="output"))
     _add_days_option(add("dedupe-summaries", _dedupe_summaries, "summaries"))
     add("merge-events", _merge_events, "events archive")
     _add_days_option(add("compact-archive", _compact_archive, "archive"))
@@ -215,6 +218,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_load_option(command: ArgumentParser) -> None:
+    command.add_argument("--load-id", help="a name that makes the load safe to repeat")
+
+
 def _add_days_option(command: ArgumentParser) -> None:
     command.add_argument(
         "--days", type=date.fromisoformat, nargs="+", help="UTC, YYYY-MM-DD (default: all)"
@@ -256,3 +263,6 @@ def _add_rule_options(command: ArgumentParser) -> None:
         default=RIDE_RULES.delay_seconds,
         help="seconds by which the clock is held back for slow events (default: %(default)s)",
     )
+    rules.add_argument(
+        "--random-ids", action="store_true", help="give sessions UUIDs, not ids that replays repeat"
+    )

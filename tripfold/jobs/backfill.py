@@ -73,7 +73,7 @@ def rebuild_day(
 
 
 def sessions_ending_on(archive: DataFrame, day: date, rules: SessionRules) -> DataFrame:
-    """The archived sessions that end on ``day``, from as little of the archive as proves them whole.
+    """The sessions that end on ``day``, from as little of the archive as proves them whole.
 
     One timeout past midnight shows which sessions run on. A session that starts a timeout or more
     after the events that were read cannot have earlier ones; until all do, more is read.

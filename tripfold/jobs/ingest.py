@@ -51,16 +51,18 @@ def run_batch_session_job(
     return summaries
 
 
-def load_strictly(messages: DataFrame, archive: DayTable) -> DataFrame:
+def load_strictly(messages: DataFrame, archive: DayTable, load_id: str | None = None) -> DataFrame:
     """Archive each publish hour whole or not at all: one refused message fails its hour.
 
-    Returns one row per hour, with the first refused message of a failed one.
+    Returns one row per hour, with the first refused message of a failed one. With a ``load_id``,
+    running the same load again appends nothing.
     """
     decoded = decode_messages(messages).drop("payload", "ts_attribute")
     with cached(decoded.withColumn("publish_hour", period_start("publish_time", HOUR))) as loads:
         verdicts = materialise(_judge_loads(loads))
         clean_hours = verdicts.where(F.col("refused") == 0).select("publish_hour")
-        archive.append(loads.join(broadcast_if_small(clean_hours), "publish_hour", "left_semi"))
+        clean_loads = loads.join(broadcast_if_small(clean_hours), "publish_hour", "left_semi")
+        archive.append(clean_loads, load_id)
     return verdicts
 
 

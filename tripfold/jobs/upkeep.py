@@ -16,14 +16,15 @@ def merge_into_archive(events: DataFrame, archive: DayTable) -> DataFrame:
 
     Only the identities on the feed's own days are read, and no stored file is touched.
     """
-    held = archive.read(archive.days_of(events)).select(*EVENT_IDENTITY).distinct().alias("held")
-    offered = first_of_each(events, EVENT_IDENTITY, ARRIVAL_ORDER).alias("offered")
-    same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in EVENT_IDENTITY]
-    return archive.read_added_by(archive.append(offered.join(held, same, "left_anti")))
+    held = archive.read(archive.days_of(events)).select(*EVENT_IDENTITY)
+    # An archived row has no place in arrival order, which sorts it before any delivery.
+    contenders = events.unionByName(held, allowMissingColumns=True)
+    firsts = first_of_each(contenders, EVENT_IDENTITY, ARRIVAL_ORDER)
+    return archive.read_added_by(archive.append(firsts.where(F.col("arrival_seq").isNotNull())))
 
 
 def compact_archive(archive: DataFrame, target: DayTable) -> None:
-    """Write each distinct archived row once, in few files a day, replacing those days in ``target``.
+    """Write each distinct row once, in few files a day, replacing those days in ``target``.
 
     The target may be the archive itself. One of ``COUNTED_EVENT`` keeps how often each row came.
     """

@@ -64,7 +64,9 @@ def _clamp(value: Column, most: int) -> Column:
 def _fit(train: DataFrame) -> Column:
     """The fitted line as a column expression, so that scoring needs no model object."""
     train = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(train)
-    regression = LinearRegression(labelCol="total_meter_reading", weightCol="weight", solver="normal")
+    regression = LinearRegression(
+        labelCol="total_meter_reading", weightCol="weight", solver="normal"
+    )
     weight = F.lit(1.0)
     for _ in range(_FITS):
         model = regression.fit(train.withColumn("weight", weight))

@@ -17,7 +17,9 @@ _POSITION = ["latitude", "longitude"]
 _CLUSTERS = "cluster_id int, latitude double, longitude double, pickups long, squared_error double"
 
 
-def cluster_pickups(archive: DataFrame, k: int = 12, tolerance_degrees: float = 0.0005) -> DataFrame:
+def cluster_pickups(
+    archive: DataFrame, k: int = 12, tolerance_degrees: float = 0.0005
+) -> DataFrame:
     """``k`` centres, or one per position if those are fewer, with their pickups and squared error.
 
     MLlib finds the centres, but may return too few or stop early. They are then moved until each
@@ -65,9 +67,9 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _clusters(positions: DataFrame, centres: list[Centre]) -> DataFrame:
-    pickups = F.col("pickups")
+    pickups, centre = F.col("pickups"), _nearest(centres).alias("centre")
     return (
-        positions.select(F.struct(*_POSITION).alias("at"), pickups, _nearest(centres).alias("centre"))
+        positions.select(F.struct(*_POSITION).alias("at"), pickups, centre)
         .groupBy("centre.cluster_id", "centre.latitude", "centre.longitude")
         .agg(
             F.sum(pickups).alias("pickups"),

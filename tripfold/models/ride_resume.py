@@ -63,14 +63,16 @@ def _features() -> dict[str, Measure]:
 def _examples(events: DataFrame) -> DataFrame:
     sessions, features = RideSessions(events), _features()
     is_test = utc_minute_of_hour("opened_at") % _TEST_MINUTE_EVERY == 0
+    summaries = sessions.summaries(**features)
     return (
-        with_running(sessions.summaries(**features), sessions.opening_order, next=next_row("opened_at"))
+        with_running(summaries, sessions.opening_order, next=next_row("opened_at"))
         .where(~has_dropoff())
         .select(
             "first_arrival_seq",
             "ride_id",
             F.when(is_test, "test").otherwise("train").alias("split"),
             F.col("next").isNotNull().alias("resumed"),
-            *(F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)).alias(name) for name in features),
+            *(F.col(name).cast("double") for name in features),
         )
+        .fillna(_UNKNOWN, subset=list(features))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.functions.numbers import total
-from tripfold.operators.key_order import KeyOrder
+from tripfold.operators.key_order import SERIAL, KeyOrder, with_serial
 from tripfold.operators.running import sum_before, with_running
 from tripfold.storage.scratch import materialise
 
@@ -48,14 +48,14 @@ def _totals_per_span(intervals: DataFrame, points: DataFrame) -> DataFrame:
         F.struct(F.col("start").alias("time"), F.lit(_START).alias("kind")),
         F.struct(F.col("end").alias("time"), F.lit(_END).alias("kind")),
     )
-    marks = materialise(
+    marks = with_serial(
         intervals.where(F.col("start") <= F.col("end"))
         .select("key", "id", F.inline(ends))
         .unionByName(points.withColumn("kind", F.lit(_POINT)), allowMissingColumns=True)
         .where(F.col("key").isNotNull())
     )
     is_end = (F.col("kind") != _POINT).cast("long")
-    order = KeyOrder.plan(marks, ["key"], ["time", "kind"])
+    order = KeyOrder.plan(marks, ["key"], ["time", "kind", SERIAL])
     return (
         with_running(marks, order, ends_before=sum_before(is_end))
         .withColumn("span", F.col("ends_before") + is_end)

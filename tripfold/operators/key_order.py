@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripfold.settings import min_hot_key_rows, shuffle_partitions
+from tripfold.storage.scratch import materialise
 
 SLICE = "_slice"
+SERIAL = "_serial"
 
 # Slices are hashed to tasks, so several small ones per task even the load out better than one.
 _SLICES_PER_TASK = 4
@@ -166,3 +168,11 @@ class KeyOrder:
 def nulls_last(*columns: str) -> list[Column]:
     """Order expressions that sort by ``columns`` ascending, with nulls after all values."""
     return [part for name in columns for part in (F.isnull(name), F.col(name))]
+
+
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Number the rows in ``SERIAL``. As the last part of an order it lets a cut divide equal rows.
+
+    The rows are materialised, so that a task that is run again cannot number them differently.
+    """
+    return materialise(rows.withColumn(SERIAL, F.monotonically_increasing_id()))

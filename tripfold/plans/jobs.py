@@ -109,7 +109,8 @@ def quarantine_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quarantined message, and whether its time attribute could repair it."""
     work = new_workspace(spark, "repair")
     quarantine = open_quarantine(spark, f"{work}/quarantine")
-    quarantine.append(refused_messages(decode_messages(read_table(spark, data_dir, "ride_messages"))))
+    decoded = decode_messages(read_table(spark, data_dir, "ride_messages"))
+    quarantine.append(refused_messages(decoded))
     return repair_quarantine(quarantine, open_archive(spark, f"{work}/archive"))
 
 

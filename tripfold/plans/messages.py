@@ -22,7 +22,8 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot become events, and list them with their reasons."""
     quarantine = open_quarantine(spark, new_workspace(spark, "quarantine"))
-    quarantine.append(refused_messages(decode_messages(read_table(spark, data_dir, "ride_messages"))))
+    decoded = decode_messages(read_table(spark, data_dir, "ride_messages"))
+    quarantine.append(refused_messages(decoded))
     return quarantine.read().select("arrival_seq", "publish_time", "reject_reason", "payload")
 
 

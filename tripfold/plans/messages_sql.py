@@ -90,7 +90,8 @@ PAYLOAD_KEY_PROFILE = f"""
 WITH {_MEMBERS}
 SELECT key AS field_name,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type) END AS json_type,
     key IN {_KEYS} AS expected,
     count(*) AS messages, min(publish_time) AS first_seen, max(publish_time) AS last_seen
 FROM members GROUP BY ALL

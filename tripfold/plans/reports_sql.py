@@ -14,7 +14,8 @@ from tripfold.plans.sessions_sql import (
 
 _BY_ARRIVAL = "PARTITION BY ride_id ORDER BY publish_time, arrival_seq"
 _CELL = "floor(latitude * 256)::INT AS cell_row, floor(longitude * 256)::INT AS cell_col"
-_HISTORY = f"(SELECT DISTINCT *, {utc_day('session_end_time')} AS session_date FROM session_history)"
+_HISTORY = f"""(
+    SELECT DISTINCT *, {utc_day("session_end_time")} AS session_date FROM session_history)"""
 
 ARRIVAL_DISORDER_HOURLY = f"""
 WITH compared AS (
@@ -62,7 +63,8 @@ SELECT first_arrival_seq, ride_id, number_of_ride_events, session_end_time, CASE
     WHEN EXISTS (FROM labelled e WHERE e.ride_id = s.ride_id AND e.session_number = s.session_number
         AND translate(trim(e.ride_status, ' '), 'DROPF', 'dropf') = 'dropoff')
         THEN 'misspelt_dropoff'
-    WHEN EXISTS (FROM sessions o WHERE o.ride_id = s.ride_id AND o.session_number > s.session_number)
+    WHEN EXISTS (FROM sessions o WHERE o.ride_id = s.ride_id
+        AND o.session_number > s.session_number)
         THEN 'resumed'
     WHEN deadline > (SELECT max(publish_time) FROM ride_events) THEN 'end_of_input'
     ELSE 'vanished' END AS cause
@@ -144,7 +146,8 @@ SELECT {utc_day("event_time")} AS event_date, count(*) AS row_count,
     count(*) FILTER (NOT {USABLE_POSITION}) AS bad_position,
     count(*) FILTER (meter_reading IS NULL OR meter_reading < 0 OR NOT isfinite(meter_reading))
         AS bad_meter,
-    count(*) FILTER (coalesce(ride_status, '') NOT IN ('pickup', 'enroute', 'dropoff')) AS odd_status
+    count(*) FILTER (coalesce(ride_status, '') NOT IN ('pickup', 'enroute', 'dropoff'))
+        AS odd_status
 FROM ride_archive a GROUP BY 1
 """
 
@@ -152,7 +155,8 @@ MISSING_POINT_RANGES = """
 SELECT ride_id, earlier + 1 AS first_missing, point_idx - 1 AS last_missing,
     point_idx - earlier - 1 AS missing_points
 FROM (
-    SELECT ride_id, point_idx, lag(point_idx) OVER (PARTITION BY ride_id ORDER BY point_idx) AS earlier
+    SELECT ride_id, point_idx,
+        lag(point_idx) OVER (PARTITION BY ride_id ORDER BY point_idx) AS earlier
     FROM ride_archive WHERE ride_id IS NOT NULL AND point_idx IS NOT NULL)
 WHERE point_idx - earlier > 1
 """

@@ -24,7 +24,10 @@ SESSION_COLUMNS = (*SESSION_KEY, *FIGURES, "session_reason", *TIME_SPAN)
 TWO_MINUTES_OF_GRACE = SessionRules(delay_seconds=120)
 
 
-def sessions_of(spark: SparkSession, data_dir: str, rules: SessionRules = RIDE_RULES) -> RideSessions:
+def sessions_of(
+    spark: SparkSession, data_dir: str, rules: SessionRules = RIDE_RULES
+) -> RideSessions:
+    """The sessions of the dataset's decoded feed."""
     return RideSessions(read_table(spark, data_dir, "ride_events"), rules)
 
 
@@ -89,7 +92,7 @@ def session_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks in pieces of at most a hundred positions, which fit a row however long the ride."""
+    """The tracks in pieces of up to a hundred positions, which fit a row for any ride."""
     return journeys.track_segments(sessions_of(spark, data_dir))
 
 

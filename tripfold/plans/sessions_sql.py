@@ -50,7 +50,8 @@ def labelled(
         FROM legs
     )
     SELECT *, count(*)
-        FILTER (newest IS NULL OR publish_time >= {cut("second", "newest")} + to_seconds({patience}))
+        FILTER (newest IS NULL
+            OR publish_time >= {cut("second", "newest")} + to_seconds({patience}))
         OVER (PARTITION BY ride_id ORDER BY position) AS session_number
     FROM waits)"""
 
@@ -86,8 +87,8 @@ WITH {sessions(labelled(patience=300 + 120))} SELECT {SESSION_COLUMNS} FROM sess
 """
 
 FIRST_DELIVERIES = """(
-    SELECT * FROM ride_events QUALIFY row_number()
-        OVER (PARTITION BY ride_id, point_idx, event_time ORDER BY publish_time, arrival_seq) = 1)"""
+    SELECT * FROM ride_events QUALIFY row_number() OVER (
+        PARTITION BY ride_id, point_idx, event_time ORDER BY publish_time, arrival_seq) = 1)"""
 
 RIDE_SESSIONS_DEDUPLICATED = f"""
 WITH {sessions(labelled(FIRST_DELIVERIES))} SELECT {SESSION_COLUMNS} FROM sessions
@@ -124,7 +125,8 @@ WINDOW session AS (PARTITION BY ride_id, session_number ORDER BY position)
 SESSION_ENDPOINTS = f"""
 WITH ends AS (
     SELECT first(arrival_seq ORDER BY position) AS first_arrival_seq, ride_id,
-        first(e ORDER BY event_time, position) AS a, first(e ORDER BY event_time DESC, position) AS z
+        first(e ORDER BY event_time, position) AS a,
+        first(e ORDER BY event_time DESC, position) AS z
     FROM {labelled()} e GROUP BY ride_id, session_number
 )
 SELECT first_arrival_seq, ride_id,

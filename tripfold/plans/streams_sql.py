@@ -95,7 +95,8 @@ FROM sessions WHERE finished OR deadline <= {_LAST_PUBLISHED}
 
 STREAM_RIDE_TOTALS_UPSERT = f"""
 SELECT ride_id, max(session_number) AS sessions, count(*) FILTER (is_terminal) AS dropoff_sessions,
-    count(*) AS event_count, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+    count(*) AS event_count,
+    min(event_time) AS first_event_time, max(event_time) AS last_event_time,
     first(meter_reading ORDER BY event_time DESC, position) AS total_meter_reading
 FROM {labelled()} GROUP BY ride_id
 """

@@ -19,7 +19,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def min_hot_key_rows(spark: SparkSession) -> int:
     """The size up to which a key is left whole, because cutting it costs more than it saves."""
-    return int(spark.conf.get(MIN_HOT_KEY_ROWS, "50000"))
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, "250000"))
 
 
 def replay_batches(spark: SparkSession) -> int:

@@ -9,6 +9,13 @@ from pyspark.sql.types import StructType
 TABLE_PREFIX = "table:"
 
 
+def read_rows(spark: SparkSession, place: str, schema: StructType) -> DataFrame:
+    """A catalog table, or a Parquet folder of ``schema``, however it is partitioned."""
+    if place.startswith(TABLE_PREFIX):
+        return spark.table(place.removeprefix(TABLE_PREFIX))
+    return spark.read.schema(schema).parquet(place)
+
+
 class CatalogEntry:
     """A Parquet table in the session catalog, partitioned by ``day`` and created if absent."""
 

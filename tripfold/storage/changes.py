@@ -28,7 +28,7 @@ class Change:
 
 
 class ChangeNotes:
-    """The notes of the table at ``root``. ``on_moved`` is told of a change before it is finished."""
+    """The notes of the table at ``root``. ``on_moved`` hears of a change before it ends."""
 
     def __init__(self, root: SharedPath, on_moved: Callable[[Change], None]):
         self._root, self._on_moved = root, on_moved

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A stand-in for :func:`materialise` that leaves nothing behind, for jobs without an end."""
+    with ExitStack() as caches:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            caches.enter_context(cached(rows)).count()
+            return rows
+
+        yield keep
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -59,7 +59,10 @@ def ingest_health(messages: DataFrame, path: str) -> RunningTotals:
             period_start("publish_time", HOUR).alias("publish_hour"),
             F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
         )
-        .agg(F.count("*").alias("messages"), total(F.octet_length("payload")).alias("payload_bytes"))
+        .agg(
+            F.count("*").alias("messages"),
+            total(F.octet_length("payload")).alias("payload_bytes"),
+        )
     )
     return RunningTotals(totals, ["publish_hour", "outcome"], path)
 
@@ -71,7 +74,7 @@ def with_hourly_share(health: DataFrame) -> DataFrame:
 
 
 def quarter_hour_takings(events: DataFrame, path: str) -> RunningTotals:
-    """Events, dropoffs and meter increments by quarter hour of event time, however late they come."""
+    """Events, dropoffs and meter increments by quarter hour of event time, however late."""
     totals = events.groupBy(period_start("event_time", QUARTER_HOUR).alias("quarter_start")).agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("ride_status") == DROPOFF).alias("dropoffs"),

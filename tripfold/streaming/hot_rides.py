@@ -58,7 +58,8 @@ class HotRideWatch:
             .agg(F.sum("events").alias("events"))
             .orderBy(F.desc("events"), "ride_id")
             .limit(self.counter_limit + 1)
-            .agg(F.sort_array(F.collect_list(F.struct("events", "ride_id")), asc=False).alias("top"))
+            .select(F.struct("events", "ride_id").alias("counter"))
+            .agg(F.sort_array(F.collect_list("counter"), asc=False).alias("top"))
         )
         cut = F.coalesce(F.get("top", self.counter_limit)["events"], F.lit(0))
         lowered = F.transform("top", lambda each: each.withField("events", each["events"] - cut))

@@ -3,10 +3,12 @@
 An open session is one row of fixed size. In the next step that row stands in front of its ride's
 new events, and the operator that cuts stored history does the rest. A step therefore runs wholly in
 the JVM, spreads a flooding ride id over the cluster, and never drops an event for being late.
+
+Spark's keyed state API could keep the same row, but it hands all of a key's events in a batch to
+one Python call, so the flooding ride id would set the pace of the whole stream.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from tripfold.operators.sessions import RIDE_RULES, Measure, SessionRules, fold_
 from tripfold.operators.summaries import describe_sessions, has_dropoff, ride_measures
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT
 from tripfold.storage.checkpoints import Checkpoint
-from tripfold.storage.scratch import cached
+from tripfold.storage.scratch import caching
 from tripfold.streaming.batches import BatchFacts, start_batches
 
 _HANDOVER_STEP = -1
@@ -135,11 +137,8 @@ class SessionTracker:
         is_open = ~has_dropoff()
         if facts.clock is not None:
             is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(facts.clock)))
-        # A cache, unlike a checkpoint, leaves nothing behind in a job that runs without end.
-        with ExitStack() as caches:
-            folded = fold_sessions(
-                events, order, rules, measures, keep=lambda rows: caches.enter_context(cached(rows))
-            )
+        with caching() as keep:
+            folded = fold_sessions(events, order, rules, measures, keep)
             self._state.save(step, folded.select(rules.key, *measures, is_open.alias("is_open")))
 
     def _carried(self) -> DataFrame | None:
