@@ -204,8 +204,8 @@ WITH compared AS (
     FROM {_HISTORY} WHERE ride_id IS NOT NULL
     WINDOW ride AS (PARTITION BY ride_id ORDER BY session_start_time, session_end_time, session_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (reached IS NULL OR session_start_time > reached + to_seconds(1800)
-            OR (session_start_time > reached AND dropped_off = reached))
+    SELECT *, count(CASE WHEN reached IS NULL OR session_start_time > reached + to_seconds(1800)
+            OR (session_start_time > reached AND dropped_off = reached) THEN 1 END)
         OVER (PARTITION BY ride_id ORDER BY position) AS trip_number
     FROM compared
 )

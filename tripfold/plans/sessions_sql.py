@@ -41,7 +41,7 @@ def labelled(
             ride_status IS NOT DISTINCT FROM 'dropoff' AS is_terminal
         FROM {events} WHERE ride_id IS NOT NULL
     ), legs AS (
-        SELECT *, count(*) FILTER (is_terminal)
+        SELECT *, count(CASE WHEN is_terminal THEN 1 END)
             OVER (PARTITION BY ride_id ORDER BY position {EARLIER_ROWS}) AS leg
         FROM numbered
     ), waits AS (
@@ -49,9 +49,8 @@ def labelled(
             OVER (PARTITION BY ride_id, leg ORDER BY position {EARLIER_ROWS}) AS newest
         FROM legs
     )
-    SELECT *, count(*)
-        FILTER (newest IS NULL
-            OR publish_time >= {cut("second", "newest")} + to_seconds({patience}))
+    SELECT *, count(CASE WHEN newest IS NULL
+            OR publish_time >= {cut("second", "newest")} + to_seconds({patience}) THEN 1 END)
         OVER (PARTITION BY ride_id ORDER BY position) AS session_number
     FROM waits)"""
 
