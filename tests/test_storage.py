@@ -9,7 +9,8 @@ from tests.made_up import frame, summary
 from tripfold.schemas import INTEGER, SUMMARY, record
 from tripfold.storage.checkpoints import Snapshots
 from tripfold.storage.day_table import open_archive, open_summaries
-from tripfold.storage.scratch import new_workspace
+from tripfold.storage.paths import SharedPath
+from tripfold.storage.scratch import new_workspace, temporary_workspace
 
 DAY = 86_400
 
@@ -130,6 +131,14 @@ def test_snapshots_discard_only_their_own_old_steps(spark, tmp_path):
         later_run.save(3, spark.range(1))
 
 
+def test_a_temporary_workspace_removes_only_itself(spark):
+    lasting = new_workspace(spark, "feed")
+    spark.range(1).write.parquet(lasting)
+    with temporary_workspace(spark, "feed") as folder:
+        spark.range(1).write.parquet(folder)
+    assert SharedPath(spark, lasting).exists() and not SharedPath(spark, folder).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -80,7 +80,8 @@ def test_a_replay_comes_in_arrival_order(spark, checkpoint):
     def note_span(batch, _):
         spans.append(batch.agg(F.min(place), F.max(place), F.count("*")).first())
 
-    start_batches(replay(stored, batches=3), checkpoint, note_span).awaitTermination()
+    with replay(stored, batches=3) as stream:
+        start_batches(stream, checkpoint, note_span).awaitTermination()
     assert len(spans) == 3 and sum(span[2] for span in spans) == 60_000
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
@@ -185,11 +186,12 @@ def test_the_live_job_times_out_only_due_sessions_on_an_idle_feed(spark, tmp_pat
     now = (datetime.now(UTC) - START).total_seconds()
     feed = [message(event(1, "due", now - 310)), message(event(2, "running", now - 20))]
     job = SessionJob(spark, f"{tmp_path}/checkpoint", f"{tmp_path}/sessions", f"{tmp_path}/refused")
-    query = job.start_live(replay(frame(spark, feed, MESSAGE), batches=1), "1 second")
-    give_up = time.monotonic() + 120
-    while not data_files(tmp_path / "sessions") and time.monotonic() < give_up:
-        query.awaitTermination(0.2)
-    query.stop()
+    with replay(frame(spark, feed, MESSAGE), batches=1) as messages:
+        query = job.start_live(messages, "1 second")
+        give_up = time.monotonic() + 120
+        while not data_files(tmp_path / "sessions") and time.monotonic() < give_up:
+            query.awaitTermination(0.2)
+        query.stop()
     assert [row.ride_id for row in job.summaries.read().collect()] == ["due"]
     assert open_rides(job.tracker) == ["running"]
 
@@ -236,17 +238,17 @@ def test_redeliveries_are_remembered_only_until_the_stream_passes_them(spark, ch
     times = [0] * 4 + [10] * 20 + [20] * 3
     feed = [message(event(seq, "a", t), message_id=t + seq % 2) for seq, t in enumerate(times)]
     table = open_deliveries(spark, f"{tmp_path}/messages", MESSAGE)
-    messages = replay(frame(spark, feed, MESSAGE), batches=4)
-    start_dropping_redeliveries(messages, checkpoint, table).awaitTermination()
+    with replay(frame(spark, feed, MESSAGE), batches=4) as messages:
+        start_dropping_redeliveries(messages, checkpoint, table).awaitTermination()
     assert sorted(row.arrival_seq for row in table.read().collect()) == [0, 1, 4, 5, 24, 25]
     remembered = checkpoint.state.read(checkpoint.state.latest()).collect()
     assert sorted(row.message_id for row in remembered) == [20, 21]
 
 
 def test_running_totals_are_revised_by_late_events(spark, checkpoint, tmp_path):
-    stream = replay(events(spark, event(1, "a", 0), event(2, None, 5, 10**6)), batches=2)
-    quarters = quarter_hour_takings(stream, f"{tmp_path}/takings")
-    quarters.start(checkpoint).awaitTermination()
+    with replay(events(spark, event(1, "a", 0), event(2, None, 5, 10**6)), batches=2) as stream:
+        quarters = quarter_hour_takings(stream, f"{tmp_path}/takings")
+        quarters.start(checkpoint).awaitTermination()
     assert sorted(row.event_count for row in quarters.revisions.read().collect()) == [1, 2]
     assert [row.event_count for row in quarters.current().collect()] == [2]
 
@@ -264,7 +266,8 @@ def test_hot_rides_are_found_with_a_fixed_number_of_counters(spark, checkpoint):
         n.alias("arrival_seq"), F.timestamp_seconds(n).alias("publish_time"), ride.alias("ride_id")
     )
     watch = HotRideWatch(checkpoint)
-    watch.start(replay(stored, batches=4)).awaitTermination()
+    with replay(stored, batches=4) as stream:
+        watch.start(stream).awaitTermination()
     exact = dict(stored.groupBy("ride_id").count().collect())
     reported = watch.hot_rides().collect()
     assert {row.ride_id for row in reported} == {"steady 1%", "", "late burst"}

@@ -19,16 +19,17 @@ from tripfold.storage.day_table import (
     open_quarantine,
     open_summaries,
 )
-from tripfold.storage.scratch import new_workspace
+from tripfold.storage.scratch import new_workspace, temporary_workspace
 
 
 def batch_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table that the whole job writes from messages stored as JSON lines."""
     work = new_workspace(spark, "batch-job")
-    write_message_lines(read_table(spark, data_dir, "ride_messages"), f"{work}/messages")
-    summaries = run_batch_session_job(
-        spark, f"{work}/messages", f"{work}/sessions", f"{work}/archive", f"{work}/quarantine"
-    )
+    with temporary_workspace(spark, "messages") as input_folder:
+        write_message_lines(read_table(spark, data_dir, "ride_messages"), input_folder)
+        summaries = run_batch_session_job(
+            spark, input_folder, f"{work}/sessions", f"{work}/archive", f"{work}/quarantine"
+        )
     return summaries.read()
 
 
@@ -41,11 +42,12 @@ def strict_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions written by one run for each day of publishing, with the day of the run."""
     work = new_workspace(spark, "daily-job")
-    events = open_deliveries(spark, f"{work}/events", DELIVERED_EVENT)
-    events.append(read_table(spark, data_dir, "ride_events"))
-    job = DailySessionJob(spark, events, f"{work}/sessions", f"{work}/checkpoint")
-    for day in events.days():
-        job.run(day)
+    with temporary_workspace(spark, "events") as input_folder:
+        events = open_deliveries(spark, input_folder, DELIVERED_EVENT)
+        events.append(read_table(spark, data_dir, "ride_events"))
+        job = DailySessionJob(spark, events, f"{work}/sessions", f"{work}/checkpoint")
+        for day in events.days():
+            job.run(day)
     return job.summaries.read().select(*SESSION_COLUMNS, "run_date")
 
 

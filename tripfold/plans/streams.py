@@ -1,4 +1,9 @@
-"""Queries that replay a stored feed through a streaming job and return what the job wrote."""
+"""Queries that run a streaming job over a stored feed and return what the job wrote.
+
+A feed is replayed in arrival order, unless the job's result is the same in any order.
+"""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +27,7 @@ from tripfold.sources.dataset import read_table, stream_table
 from tripfold.sources.feeds import publish, replay, stream_feed
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable, open_deliveries, open_summaries
-from tripfold.storage.scratch import new_workspace
+from tripfold.storage.scratch import new_workspace, temporary_workspace
 from tripfold.streaming import dashboards
 from tripfold.streaming.hot_rides import HotRideWatch
 from tripfold.streaming.redeliveries import start_dropping_redeliveries
@@ -35,20 +40,21 @@ from tripfold.streaming.upserts import RIDE_TOTAL, LatestPositions, RideTotals
 def stream_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table that the main job writes from the message stream."""
     work = new_workspace(spark, "session-job")
-    job = run_session_job(
-        replay(read_table(spark, data_dir, "ride_messages")),
-        f"{work}/sessions",
-        quarantine_table=f"{work}/quarantine",
-        checkpoint=f"{work}/checkpoint",
-        input_ends=True,
-    )
+    with replay(read_table(spark, data_dir, "ride_messages")) as messages:
+        job = run_session_job(
+            messages,
+            f"{work}/sessions",
+            quarantine_table=f"{work}/quarantine",
+            checkpoint=f"{work}/checkpoint",
+            input_ends=True,
+        )
     return job.summaries.read()
 
 
 def stream_session_job_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's counts in the two tables that the main job feeds with the archive switched on."""
-    messages = replay(read_table(spark, data_dir, "ride_messages"))
-    job = _run_with_archive(messages, new_workspace(spark, "session-job"), input_ends=True)
+    with replay(read_table(spark, data_dir, "ride_messages")) as messages:
+        job = _run_with_archive(messages, new_workspace(spark, "session-job"), input_ends=True)
 
     def counts(name: str, table: DayTable, events_per_row: Column) -> DataFrame:
         return (
@@ -73,13 +79,14 @@ def stream_session_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     day = period_number("publish_time", DAY)
     (last_day,) = messages.agg(F.max(day)).first()
 
-    def run(part: DataFrame, batches: int, input_ends: bool) -> SessionJob:
-        files_per_batch = publish(part, f"{work}/feed", batches)
-        feed = stream_feed(spark, f"{work}/feed", MESSAGE, files_per_batch)
-        return _run_with_archive(feed, work, input_ends)
+    with temporary_workspace(spark, "feed") as feed:
+
+        def run(part: DataFrame, batches: int, input_ends: bool) -> SessionJob:
+            stream = stream_feed(spark, feed, MESSAGE, files_per_batch=publish(part, feed, batches))
+            return _run_with_archive(stream, work, input_ends)
 
-    run(messages.where(day < last_day), max(replay_batches(spark) - 1, 1), input_ends=False)
-    return run(messages.where(day == last_day), 1, input_ends=True).summaries.read()
+        run(messages.where(day < last_day), max(replay_batches(spark) - 1, 1), input_ends=False)
+        return run(messages.where(day == last_day), 1, input_ends=True).summaries.read()
 
 
 def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +96,14 @@ def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_workspace(spark, "live-job")
     job = SessionJob(spark, f"{work}/checkpoint", f"{work}/sessions", f"{work}/quarantine")
-    query = job.start_live(replay(read_table(spark, data_dir, "ride_messages")), "1 second")
-    try:
-        ended = False
-        while not (ended or job.has_caught_up.is_set()):
-            ended = query.awaitTermination(timeout=0.05)
-    finally:
-        query.stop()
+    with replay(read_table(spark, data_dir, "ride_messages")) as messages:
+        query = job.start_live(messages, "1 second")
+        try:
+            ended = False
+            while not (ended or job.has_caught_up.is_set()):
+                ended = query.awaitTermination(timeout=0.05)
+        finally:
+            query.stop()
     return job.summaries.read()
 
 
@@ -163,8 +171,8 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions found open in the checkpoint after the stream has stopped."""
     checkpoint = new_workspace(spark, "checkpoint")
-    events = _replay_events(spark, data_dir)
-    SessionTracker(Checkpoint(spark, checkpoint)).start(events).awaitTermination()
+    with _replay_events(spark, data_dir) as events:
+        SessionTracker(Checkpoint(spark, checkpoint)).start(events).awaitTermination()
     stopped_job = SessionTracker(Checkpoint(spark, checkpoint))
     return stopped_job.open_sessions().select("ride_id", "deadline", *FIGURES, *TIME_SPAN)
 
@@ -177,7 +185,8 @@ def stream_resume_saved_rides(spark: SparkSession, data_dir: str) -> DataFrame:
         _new_checkpoint(spark), append_to(table), extra_measures={"saved_count": saved_count}
     )
     tracker.take_over(read_table(spark, data_dir, "open_rides"))
-    tracker.start(_replay_events(spark, data_dir)).awaitTermination()
+    with _replay_events(spark, data_dir) as events:
+        tracker.start(events).awaitTermination()
     tracker.end_input()
     return with_session_number(table.read()).select(
         "ride_id", "session_number", *FIGURES, "session_reason", *TIME_SPAN, "saved_count"
@@ -214,16 +223,16 @@ def stream_hourly_session_totals(spark: SparkSession, data_dir: str) -> DataFram
 def stream_latest_position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each ride's latest event, kept up to date from the stream."""
     positions = LatestPositions(spark, new_workspace(spark, "positions"))
-    events = replay(read_table(spark, data_dir, "ride_events"))
-    positions.start(events, _new_checkpoint(spark)).awaitTermination()
+    with replay(read_table(spark, data_dir, "ride_events")) as events:
+        positions.start(events, _new_checkpoint(spark)).awaitTermination()
     return positions.table.read().select(*EVENT.names, "events_seen")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream with each published message once."""
     table = open_deliveries(spark, new_workspace(spark, "messages"), MESSAGE)
-    messages = replay(read_table(spark, data_dir, "ride_messages"))
-    start_dropping_redeliveries(messages, _new_checkpoint(spark), table).awaitTermination()
+    with replay(read_table(spark, data_dir, "ride_messages")) as messages:
+        start_dropping_redeliveries(messages, _new_checkpoint(spark), table).awaitTermination()
     return table.read().select(*MESSAGE.names)
 
 
@@ -271,11 +280,12 @@ def _follow_events(
     """Stream the event feed through a new tracker, leaving its last sessions open."""
     checkpoint = _new_checkpoint(spark)
     tracker = SessionTracker(checkpoint, sink, rules=rules, extra_measures=extra_measures)
-    tracker.start(_replay_events(spark, data_dir)).awaitTermination()
+    with _replay_events(spark, data_dir) as events:
+        tracker.start(events).awaitTermination()
     return tracker
 
 
-def _replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay_events(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     """The event feed as a stream, without the fields that no summary reads."""
     events = read_table(spark, data_dir, "ride_events")
     return replay(events.drop("point_idx", "latitude", "longitude", "meter_increment"))

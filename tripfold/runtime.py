@@ -13,6 +13,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark removes an intermediate result once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches run the same generated classes again; an evicted class is compiled afresh.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression would slow each micro-batch down.

@@ -2,6 +2,8 @@
 
 import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 from tripfold.schemas import ARRIVAL_ORDER, MESSAGE
 from tripfold.settings import replay_batches, shuffle_partitions
 from tripfold.storage.paths import SharedPath
-from tripfold.storage.scratch import new_workspace
+from tripfold.storage.scratch import temporary_workspace
 
 _MIN_ROWS_PER_FILE = 8_000
 
@@ -51,12 +53,16 @@ def stream_feed(
     return reader.parquet(folder)
 
 
-def replay(deliveries: DataFrame, batches: int | None = None) -> DataFrame:
-    """Stored deliveries, in whatever order they are stored, as a stream in arrival order."""
+@contextmanager
+def replay(deliveries: DataFrame, batches: int | None = None) -> Iterator[DataFrame]:
+    """Stored deliveries, in whatever order they are stored, as a stream in arrival order.
+
+    The stream reads a sorted copy, which lasts as long as the block.
+    """
     spark = deliveries.sparkSession
-    folder = new_workspace(spark, "feed")
-    files_per_batch = publish(deliveries, folder, batches or replay_batches(spark))
-    return stream_feed(spark, folder, deliveries.schema, files_per_batch)
+    with temporary_workspace(spark, "feed") as folder:
+        files_per_batch = publish(deliveries, folder, batches or replay_batches(spark))
+        yield stream_feed(spark, folder, deliveries.schema, files_per_batch)
 
 
 def write_message_lines(messages: DataFrame, folder: str) -> None:

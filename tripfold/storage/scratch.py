@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfold.settings import CHECKPOINT_DIR
+from tripfold.storage.paths import Draft
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +19,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new workspace that lasts only as long as the block."""
+    folder = Draft(spark, new_workspace(spark, purpose))
+    try:
+        yield str(folder)
+    finally:
+        folder.discard()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a reliable checkpoint, for several readers.
 
