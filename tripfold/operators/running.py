@@ -28,17 +28,15 @@ class Running:
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def rows_so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows and the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def all_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def sum_before(count: Column) -> Running:
     """The sum over the key's earlier rows, 0 for its first row."""
     return Running(
@@ -103,7 +101,8 @@ def with_running(rows: DataFrame, order: KeyOrder, **columns: Running) -> DataFr
 
 def _sum_of_rest(values: Column, window: WindowSpec) -> Column:
     # Spark evaluates a frame that is open towards the end afresh for every row, in quadratic time.
-    return F.sum(values).over(all_rows(window)) - F.sum(values).over(rows_so_far(window))
+    all_rows = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(values).over(all_rows) - F.sum(values).over(rows_so_far(window))
 
 
 def _add(own: Column, others: Column) -> Column:

@@ -152,6 +152,7 @@ def at_latest(value: Column | str) -> Column:
 
 
 def closing_reason(ended_by_terminal: Column) -> Column:
+    """The ``session_reason`` of a summary."""
     return F.when(ended_by_terminal, REASON_TERMINAL).otherwise(REASON_TIMEOUT)
 
 

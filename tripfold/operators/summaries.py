@@ -98,7 +98,8 @@ def plan_arrival_order(events: DataFrame, key: str = RIDE_RULES.key) -> KeyOrder
 class RideSessions:
     """The sessions of stored ride events, taken in arrival order.
 
-    The end of the input closes whatever is still open, as a timeout.
+    The end of the input closes whatever is still open, as a timeout. The events are counted and
+    sampled before they are cut, so store or cache them if they are costly to compute.
     """
 
     def __init__(

@@ -37,6 +37,8 @@ class RunningTotals:
         self.revisions = DayTable(totals.sparkSession, path, stored, time=keys[0], day="day")
 
     def start(self, checkpoint: Checkpoint, interval: str | None = None) -> StreamingQuery:
+        """Run the aggregation, keeping its state in the checkpoint."""
+
         def take_batch(changed: DataFrame, step: int) -> None:
             revised = changed.withColumn("batch", F.lit(step).cast("long"))
             self.revisions.append(revised, checkpoint.change_id(step))

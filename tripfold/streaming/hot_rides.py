@@ -27,6 +27,7 @@ class HotRideWatch:
         self.counter_limit = math.ceil(4 / share)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of events, in any order."""
         ride_ids = events.select("ride_id").where(F.col("ride_id").isNotNull())
         return start_batches(ride_ids, self._checkpoint, self._take_batch, interval)
 

@@ -58,6 +58,7 @@ class MetricsLog:
         logger.info("%s", report)
 
     def per_batch(self) -> DataFrame:
+        """One row for each batch that was reported."""
         return self._folder.spark.read.schema(_BATCH_METRICS).json(str(self._folder))
 
     def totals(self) -> DataFrame:

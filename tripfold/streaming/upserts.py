@@ -37,12 +37,15 @@ class LatestPositions:
     def start(
         self, events: DataFrame, checkpoint: Checkpoint, interval: str | None = None
     ) -> StreamingQuery:
+        """Follow a stream of delivered events."""
+
         def take_batch(batch: DataFrame, step: int) -> None:
             self.upsert(batch, checkpoint.change_id(step))
 
         return start_batches(events, checkpoint, take_batch, interval)
 
     def upsert(self, events: DataFrame, change_id: str) -> None:
+        """Fold the events into the table, unless the change ``change_id`` was made before."""
         updates = events.where(F.col("ride_id").isNotNull()).withColumn(
             "events_seen", F.lit(1).cast("long")
         )
