@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import START, event, frame, random_feed
+from tripfold.analytics.clocks import clock_corrected_summaries
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.operators.summaries import RideSessions
 from tripfold.schemas import DELIVERED_EVENT
@@ -114,6 +115,22 @@ def test_one_session_may_span_every_slice(spark, tiny_slices):
     assert session["number_of_ride_events"] == 600
 
 
+def test_wrong_clocks_are_set_right_but_held_up_events_are_not_moved(spark, either_slicing):
+    feed = []
+    for time in range(0, 600, 60):
+        times = {
+            "sound": (time, time + 1),
+            "behind": (time - 3_600, time),
+            "ahead": (time + 900, time),
+            "held up": (time, 5_000),
+        }
+        feed += [event(len(feed) + n, ride, *times[ride]) for n, ride in enumerate(times)]
+    summaries = clock_corrected_summaries(frame(spark, feed, DELIVERED_EVENT))
+    found = summaries.groupBy("ride_id", "correction_seconds").count().collect()
+    expected = [("ahead", -900, 1), ("behind", 3_600, 1), ("held up", 0, 10), ("sound", 0, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_ids_are_unique_and_independent_of_other_rides(spark):
     events = frame(spark, random_feed(seed=5, count=600), DELIVERED_EVENT)
     everyone = RideSessions(events).summaries().select("ride_id", "session_id").collect()

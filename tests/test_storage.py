@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import settings
 from tests.faults import data_files, dying_at_move
 from tests.made_up import frame, summary
 from tripfold.schemas import INTEGER, SUMMARY, record
 from tripfold.storage.checkpoints import Snapshots
-from tripfold.storage.day_table import open_archive, open_summaries
+from tripfold.storage.day_table import DayTable, open_archive, open_summaries
 from tripfold.storage.paths import SharedPath
 from tripfold.storage.scratch import new_workspace, temporary_workspace
 
@@ -36,6 +37,15 @@ def test_appends_create_the_table_and_keep_earlier_files(spark, tmp_path):
     assert earlier.items() < data_files(folder).items()
 
 
+def test_a_large_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    time = F.timestamp_seconds(F.when(F.col("id") % 1_000 == 0, DAY).otherwise(0))
+    rows = spark.range(400_000, numPartitions=8).withColumns({"n": F.xxhash64("id"), "t": time})
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        DayTable(spark, str(tmp_path), rows.schema, time="t", day="day").append(rows)
+    assert len(data_files(tmp_path, "1970-01-01")) == 8
+    assert len(data_files(tmp_path, "1970-01-02")) == 1
+
+
 def test_an_append_is_made_once_per_id(spark, tmp_path):
     for _ in range(2):
         open_summaries(spark, str(tmp_path)).append(sessions(spark, a=1), "load-1")

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfold.functions.times import MINUTE, period_number
+from tripfold.functions.times import MINUTE, period_number, utc_day
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import max_before, next_row, sum_before, with_running
 from tripfold.operators.sessions import RIDE_RULES, Measure, fold_sessions, silence
@@ -155,6 +155,22 @@ def load_per_minute(events: DataFrame) -> DataFrame:
     )
 
 
+def day_completeness(summaries: DataFrame) -> DataFrame:
+    """For each day of the summary table, the sessions that closed ``days_late`` days after it.
+
+    ``complete_share`` is the part of the day's sessions that a reader would have found by then.
+    """
+    day = utc_day("session_end_time")
+    days_late = F.greatest(F.datediff(utc_day("closed_at"), day), F.lit(0))
+    of_day = Window.partitionBy("session_date")
+    share = F.sum("sessions").over(of_day.orderBy("days_late")) / F.sum("sessions").over(of_day)
+    return (
+        summaries.groupBy(day.alias("session_date"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("sessions"), F.sum("number_of_ride_events").alias("event_count"))
+        .withColumn("complete_share", share)
+    )
+
+
 def _with_live_session(labelled: DataFrame, order: KeyOrder) -> DataFrame:
     """Events with their ``live`` session; the last of each also has that session's size."""
     size = F.col("position") - F.col("session") + 1

@@ -42,6 +42,11 @@ def open_sessions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.load_per_minute(read_table(spark, data_dir, "ride_events"))
 
 
+def session_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day of the summary table keeps growing, to know when it can be read."""
+    return tuning.day_completeness(sessions_of(spark, data_dir).summaries())
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished rides between map cells, with their mean duration."""
     return maps.flows(sessions_of(spark, data_dir))

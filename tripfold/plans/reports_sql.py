@@ -95,6 +95,17 @@ SELECT minute_end, count(DISTINCT first_arrival_seq) AS open_sessions,
 FROM minutes LEFT JOIN held ON publish_time < minute_end AND closed_at >= minute_end GROUP BY 1
 """
 
+SESSION_DAY_COMPLETENESS = f"""
+WITH {sessions()}, closings AS (
+    SELECT session_date, greatest({utc_day("closed_at")} - session_date, 0)::INT AS days_late,
+        count(*) AS sessions, sum(number_of_ride_events)::BIGINT AS event_count
+    FROM sessions GROUP BY 1, 2
+)
+SELECT *, sum(sessions) OVER (PARTITION BY session_date ORDER BY days_late)
+    / sum(sessions) OVER (PARTITION BY session_date) AS complete_share
+FROM closings
+"""
+
 _LOCATED = f"""
 points AS (SELECT *, {_CELL} FROM labelled WHERE {USABLE_POSITION}), located AS (
     SELECT ride_id, session_number, finished,

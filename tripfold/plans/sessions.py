@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfold.analytics import journeys, speed
+from tripfold.analytics import clocks, journeys, speed
 from tripfold.analytics.users import user_sessions
 from tripfold.functions.numbers import meter_speed
 from tripfold.functions.times import period_start, seconds_between
@@ -47,6 +47,12 @@ def ride_sessions_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.select(*SESSION_COLUMNS)
 
 
+def ride_sessions_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries when meters with a wrong clock are set right, so their rides stay whole."""
+    summaries = clocks.clock_corrected_summaries(read_table(spark, data_dir, "ride_events"))
+    return summaries.select(*SESSION_COLUMNS, "correction_seconds")
+
+
 def replay_safe_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's id, which every retry or replay gives again."""
     summaries = sessions_of(spark, data_dir).summaries()

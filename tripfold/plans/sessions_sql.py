@@ -93,6 +93,22 @@ RIDE_SESSIONS_DEDUPLICATED = f"""
 WITH {sessions(labelled(FIRST_DELIVERIES))} SELECT {SESSION_COLUMNS} FROM sessions
 """
 
+_CLOCK_CORRECTED = """(
+    SELECT * REPLACE (event_time + to_microseconds(coalesce(error, 0)) AS event_time)
+    FROM ride_events LEFT JOIN errors USING (ride_id))"""
+
+RIDE_SESSIONS_CLOCK_CORRECTED = f"""
+WITH errors AS (
+    SELECT ride_id, min(lateness) AS error
+    FROM (SELECT *, epoch_us(publish_time) - epoch_us(event_time) AS lateness FROM ride_events)
+    GROUP BY ride_id
+    HAVING abs(error) >= 300e6 AND max(lateness) - error < 300e6
+        AND {seconds("min(publish_time)", "max(publish_time)")} > 300
+), {sessions(labelled(_CLOCK_CORRECTED))}
+SELECT {SESSION_COLUMNS}, coalesce(error, 0) / 1e6 AS correction_seconds
+FROM sessions LEFT JOIN errors USING (ride_id)
+"""
+
 REPLAY_SAFE_SESSION_IDS = f"""
 WITH {sessions()} SELECT first_arrival_seq, ride_id, session_id, number_of_ride_events FROM sessions
 """
