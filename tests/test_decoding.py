@@ -76,6 +76,8 @@ PAYLOADS = {
     '{"point_idx": "first", ' + SOUND[1:]: None,
     with_member('"extra": {"k": 1, "k": 2}'): None,
     with_member('"seal": "x", "broken": 1, "items": []'): None,
+    payload_of(SAMPLE, ride_status='"\\' * 20_000): None,
+    payload_of(SAMPLE, ride_status='"\\' * 20_000)[:60_000]: "malformed_json",
     USUAL: None,
     json.dumps(json.loads(USUAL), indent=2): None,
     USUAL.replace("37.3", "null").replace("0.5", "5E-1"): None,
@@ -157,7 +159,7 @@ def test_timestamps_are_read_only_in_the_accepted_forms(spark):
         assert (row["is_valid"], row["event_time"], row["event_date"]) == expected, text
 
 
-def test_damaged_timestamps_are_judged_as_by_hand(spark):
+def test_damaged_timestamps_are_read_as_by_hand(spark):
     pieces = [*"0123459:-+.TZ ", ""]
     texts = mutations("2024-02-29T19:05:07.43-05:00", pieces, 4_000)
     texts += mutations("2024-3-9T0:7:2+053015", pieces, 4_000)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 from tests.faults import data_files, dying_at_move
-from tests.made_up import START, at, event, frame, message, random_feed, write_dataset
+from tests.made_up import START, at, event, frame, message, payload_of, random_feed, write_dataset
 from tripfold.plans.streams import stream_broker_session_job
 from tripfold.schemas import DELIVERED_EVENT, MESSAGE, POINT, SAVED_RIDE
 from tripfold.sources.broker import messages_of_records
@@ -27,6 +27,10 @@ from tripfold.streaming.tracker import SessionTracker
 from tripfold.streaming.upserts import LatestPositions, RideTotals
 
 DROPOFF = {"ride_status": "dropoff"}
+KAFKA_RECORD = (
+    "value binary, partition int, offset long, timestamp timestamp,"
+    " headers array<struct<key:string,value:binary>>"
+)
 
 
 @pytest.fixture
@@ -182,6 +186,21 @@ def test_heartbeats_set_the_clock_only_when_the_feed_is_idle(spark, checkpoint):
     assert emitted == [[], [], [("a", 2, "G")]]
 
 
+def test_a_lagging_partition_holds_the_clock_back_until_it_has_caught_up(spark, checkpoint):
+    def partitioned(*rows: dict):
+        return events(spark, *rows).withColumn("partition", F.ascii("ride_id"))
+
+    emitted = Emitted()
+    tracker = SessionTracker(checkpoint, emitted)
+    beat = {"publish_time": at(9_000)}
+    tracker.take_batch(partitioned(event(1, "lags", 0), event(2, "quick", 1_000), beat), 0)
+    tracker.take_batch(partitioned(event(3, "lags", 60), event(4, "quick", 1_060), beat), 1)
+    tracker.take_batch(partitioned(event(5, "quick", 1_120), beat), 2)
+    tracker.take_batch(partitioned(), 3)
+    tracker.take_batch(partitioned(beat), 4)
+    assert emitted == [[], [], [("lags", 2, "G")], [], [("quick", 3, "G")]]
+
+
 def test_the_live_job_times_out_only_due_sessions_on_an_idle_feed(spark, tmp_path):
     now = (datetime.now(UTC) - START).total_seconds()
     feed = [message(event(1, "due", now - 310)), message(event(2, "running", now - 20))]
@@ -203,16 +222,32 @@ def test_kafka_records_become_messages(spark):
             (None, 4, 7, START, None),
             ("é".encode(), 3, 8, START, []),
         ],
-        "value binary, partition int, offset long, timestamp timestamp,"
-        " headers array<struct<key:string,value:binary>>",
+        KAFKA_RECORD,
     )
     messages = messages_of_records(records)
-    assert messages.dtypes == frame(spark, [], MESSAGE).dtypes
+    assert messages.dtypes == [*frame(spark, [], MESSAGE).dtypes, ("partition", "int")]
     ordered = messages.dropDuplicates(["arrival_seq"]).orderBy("arrival_seq").collect()
     contents = [(each.ts_attribute, each.payload) for each in ordered]
     assert contents == [("last", "{}"), (None, None), (None, "é")]
 
 
+def test_the_main_job_on_kafka_records(spark, tmp_path):
+    feed = [(0, event(0, "lags", 0)), (1, event(0, "a", 900)), (1, event(1, "a", 910, **DROPOFF))]
+    records = [
+        (payload_of(each).encode(), partition, each["arrival_seq"], each["publish_time"], None)
+        for partition, each in feed
+    ]
+    spark.createDataFrame(records, KAFKA_RECORD).write.parquet(f"{tmp_path}/topic")
+    job = run_session_job(
+        messages_of_records(spark.readStream.schema(KAFKA_RECORD).parquet(f"{tmp_path}/topic")),
+        f"{tmp_path}/sessions",
+        quarantine_table=None,
+        checkpoint=f"{tmp_path}/checkpoint",
+    )
+    assert [row.number_of_ride_events for row in job.summaries.read().collect()] == [2]
+    assert open_rides(job.tracker) == ["lags"]
+
+
 def test_a_step_delivered_again_changes_no_total(spark, checkpoint, tmp_path):
     metrics = MetricsLog(spark, f"{tmp_path}/metrics")
     totals = RideTotals(spark, f"{tmp_path}/totals")

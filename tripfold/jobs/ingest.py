@@ -59,14 +59,14 @@ def load_strictly(messages: DataFrame, archive: DayTable, load_id: str | None =
     """
     decoded = decode_messages(messages).drop("payload", "ts_attribute")
     with cached(decoded.withColumn("publish_hour", period_start("publish_time", HOUR))) as loads:
-        verdicts = materialise(_judge_loads(loads))
+        verdicts = materialise(_check_loads(loads))
         clean_hours = verdicts.where(F.col("refused") == 0).select("publish_hour")
         clean_loads = loads.join(broadcast_if_small(clean_hours), "publish_hour", "left_semi")
         archive.append(clean_loads, load_id)
     return verdicts
 
 
-def _judge_loads(loads: DataFrame) -> DataFrame:
+def _check_loads(loads: DataFrame) -> DataFrame:
     refusal = F.when(~is_accepted(), F.struct(*ARRIVAL_ORDER, "reject_reason"))
     messages, refused = F.count("*"), F.count("reject_reason")
     return loads.groupBy("publish_hour").agg(

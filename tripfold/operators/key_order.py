@@ -8,6 +8,8 @@ from each slice to the next. The cuts decide only how the work is spread, never
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -112,7 +114,7 @@ class KeyOrder:
         There are fewer hot keys than cuts, which makes their rows of ``per_key`` safe to broadcast.
         """
         keys = list(self.keys)
-        stays = self._is_hot() | F.array_contains(F.array(*map(F.isnull, keys)), True)
+        stays = reduce(or_, map(F.isnull, keys), self._is_hot())
         in_place = rows.where(stays).join(F.broadcast(per_key.where(self._is_hot())), keys, "left")
         return rows.where(~stays).join(per_key, keys, "left").unionByName(in_place)
 

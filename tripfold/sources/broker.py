@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The header that repeats the payload's timestamp.
 TIME_HEADER = "ts"
 
+# A column that only a partitioned feed has. Its partitions are each in arrival order.
+PARTITION = "partition"
+
 _MAX_PARTITIONS = 1 << 16
 
 
@@ -25,7 +28,7 @@ def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) ->
 
 def messages_of_records(records: DataFrame) -> DataFrame:
     """The records of one Kafka topic as messages, numbered by their offset and partition."""
-    number = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
+    number = F.col("offset") * _MAX_PARTITIONS + F.col(PARTITION)
     time_headers = F.filter("headers", lambda header: header["key"] == TIME_HEADER)
     return records.select(
         number.alias("arrival_seq"),
@@ -33,6 +36,7 @@ def messages_of_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("publish_time"),
         F.try_element_at(time_headers, F.lit(-1))["value"].cast("string").alias("ts_attribute"),
         F.col("value").cast("string").alias("payload"),
+        PARTITION,
     )
 
 
