@@ -14,6 +14,7 @@ from tripfold.storage.paths import SharedPath
 from tripfold.storage.scratch import temporary_workspace
 
 _MIN_ROWS_PER_FILE = 8_000
+_USUAL_ROWS_PER_FILE = 1_000_000
 
 # One file per range. They are read once, so building dictionaries would cost more than it saves.
 _FEED_FILES = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
@@ -30,8 +31,7 @@ def publish(deliveries: DataFrame, folder: str, batches: int) -> int:
     are stamped in that order. Returns how many files make one of ``batches`` micro-batches.
     """
     spark = deliveries.sparkSession
-    wanted = math.ceil(deliveries.count() / batches / _MIN_ROWS_PER_FILE)
-    files_per_batch = max(1, min(wanted, shuffle_partitions(spark)))
+    files_per_batch = _files_for(spark, deliveries.count() / batches)
     feed = SharedPath(spark, folder)
     draft = feed.new_draft()
     ranges = deliveries.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER)
@@ -79,3 +79,10 @@ def stream_message_lines(spark: SparkSession, folder: str, files_per_batch: int)
     """Messages as a stream from JSON-lines files, which must be added in arrival order."""
     reader = spark.readStream.schema(MESSAGE).options(**_JSON_READING)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
+
+
+def _files_for(spark: SparkSession, rows: float) -> int:
+    """Files of the usual size, or smaller ones if cores would be idle; no more than tasks."""
+    for_cores = min(rows / _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+    wanted = math.ceil(max(for_cores, rows / _USUAL_ROWS_PER_FILE, 1))
+    return min(wanted, shuffle_partitions(spark))
