@@ -31,6 +31,11 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers that lack Hadoop's settings."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @cached_property
     def _path(self):
         return self._hadoop_path(self._text)
@@ -70,11 +75,14 @@ class SharedPath:
             stream.close()
 
     def put_text(self, name: str, text: str) -> None:
+        self.put_bytes(name, text.encode())
+
+    def put_bytes(self, name: str, content: bytes) -> None:
         """Create the file ``name`` in this folder. It appears whole or not at all."""
         draft = self.new_draft()
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripfold.settings import CHECKPOINT_DIR
 from tripfold.storage.paths import Draft
 
-_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -44,7 +44,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialise rows of a few fixed-width columns, and broadcast them if a count allows it."""
     rows = materialise(rows)
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 @contextmanager
