@@ -172,10 +172,12 @@ def _measure(paths: list[_Path]) -> None:
     prose = [path for path in paths if path.is_prose]
     has_landmark = any(path.in_landmark for path in prose)
     headed = {path.parent for path in prose if path.tag == "h1"}
+    # A landmark with both the headline and more text leaves no doubt about the rest of the page.
+    is_settled = len({path.tag == "h1" for path in prose if path.in_landmark}) == 2
     for path in prose:
         weight = 1 / math.sqrt(path.n_blocks * len(path.containers))
         if has_landmark and not path.in_landmark:
-            weight *= _OUTSIDE_WEIGHT
+            weight *= 0 if is_settled else _OUTSIDE_WEIGHT
         if path.parent in headed or path.parent.parent in headed:
             weight *= _HEADLINE_WEIGHT
         path.text_ratio, path.mark_ratio = weight * path.chars, weight * path.marks

@@ -186,7 +186,7 @@ class _Wording:
         if not runs:
             return 0, None
         start, end = runs[0][1], runs[-1][1] + runs[-1][2]
-        if not self._has_essentials(words[start:end]) or words[start - 1 : start] == ["not"]:
+        if not self._has_essentials(words[start:end]) or "not" in words[:start][-2:]:
             return 0, None
         edges = [(0, start, 0), *runs, (len(self.words), end, 0)]
         gaps = [
