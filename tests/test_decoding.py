@@ -181,6 +181,29 @@ def test_damaged_payloads_are_decoded_as_by_hand(spark):
         assert outcome == by_hand.decode(row["payload"]), row["payload"]
 
 
+def test_very_deep_values_and_very_long_keys_are_judged_like_any_others(spark):
+    def nested(core: str, levels: int = 600) -> str:
+        return '[0, {"k]": ' * levels + core + "}]" * levels
+
+    long_key = 'k\\"é' * 14_000
+    reasons = {
+        with_member(f'"extra": {nested("[]")}'): None,
+        with_member(f'"extra": {"[" * 3_000}{"]" * 3_000}'): None,
+        with_member(f'"{long_key}": 1'): None,
+        with_member(f'"extra": {{"{long_key}": "{long_key}"}}'): None,
+        payload_of(SAMPLE, point_idx="@").replace('"@"', nested("1")): "bad_type",
+        with_member(f'"extra": {nested("[1,]")}'): "malformed_json",
+        with_member(f'"extra": {nested("{[]: 1}")}'): "malformed_json",
+        with_member(f'"extra": {nested("1")}]'): "malformed_json",
+        with_member('"extra": ' + nested('"\\q"')): "malformed_json",
+        with_member(f'"{long_key}\\q": 1'): "malformed_json",
+    }
+    messages = messages_with(spark, "payload", reasons)
+    assert [row.reject_reason for row in decode_messages(messages).collect()] == [*reasons.values()]
+    profile = {(row.field_name, row.json_type): row.messages for row in payload_keys(messages).collect()}
+    assert (profile['k"é' * 14_000, "number"], profile["extra", "array"]) == (1, 2)
+
+
 def test_values_come_through_unchanged(spark):
     odd = SAMPLE | {"ride_id": ' Fährt "🚕"\n', "meter_reading": -0.0, "ride_status": "x" * 70_000}
     (row,) = rows_of(decode_messages(frame(spark, [message(odd)], MESSAGE)).select(*odd))

@@ -9,6 +9,9 @@ a string                a space, then its unescaped content
 any other scalar        its JSON text, then a space
 an array or an object   text that starts with its bracket
 ======================  ==================================
+
+Spark's parser also refuses very deep values and very long keys. Text that might hold one is first
+rewritten into a form that is valid just if the original is.
 """
 
 import re
@@ -26,6 +29,18 @@ _LITERAL = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|null|true|false
 _SCALAR = rf'(?<!\\)(?:"((?:[^"\\]++|\\.)*+)"|{_LITERAL}(?!{_SPACE}:))'
 _SCALAR_WITHOUT_ESCAPES = rf'(?:"([^"\\\x00-\x1f]*+)"|{_LITERAL})'
 
+# In marked text every scalar is a string. A flat list or object has its bracket as a group.
+_CHARACTER = r'(?:[^"\\]|\\.)'
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_ITEM = rf'{_SPACE}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"{_SPACE}'
+_FLAT_LIST = rf"(\[)(?:{_ITEM}(?:,{_ITEM})*+|{_SPACE})\]"
+_FLAT_OBJECT = rf"(\{{)(?:{_ITEM}:{_ITEM}(?:,{_ITEM}:{_ITEM})*+|{_SPACE})\}}"
+
+# What Spark's parser is sure to take: levels of nesting, and characters in a key.
+_SAFE_DEPTH, _SAFE_KEY_CHARS = 900, 8_000
+# Each further level costs a pass over the text. So many characters are enough for any 64 KB.
+_MAX_SCANNED_CHARS = 1 << 31
+
 _MARK = " "
 _NULL = f"null{_MARK}"
 _STANDARD_JSON = {
@@ -54,7 +69,7 @@ def with_members(rows: DataFrame, name: str, text: Column, usual_keys: Sequence[
     """
     usual = F.arrays_zip(F.lit(list(usual_keys)), "_usual_values")
     parsed = F.transform(
-        _last_of_each_key(F.col("_object")),
+        _last_of_each_key(_members(F.col("_object"))),
         lambda member: member.withField("key", as_text(member["key"])),
     )
     members = F.coalesce(usual.cast("array<struct<key:string,value:string>>"), parsed)
@@ -102,16 +117,48 @@ def _read(rows: DataFrame, text: Column, usual_keys: Sequence[str], shape: DataT
     """
     unusual_text = F.when(F.isnull("_usual_values"), text)
     marked = F.regexp_replace(unusual_text, _SCALAR, f'"$2{_MARK}$1"')
-    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":""}]}'))
+    tamed = _within_parser_limits(F.col("_marked"))
+    sealed = F.concat(F.lit('{"items":['), tamed, F.lit(',{"seal":""}]}'))
     envelope = record(items=ArrayType(shape), broken=TEXT)
     is_one_object = F.isnull("_parsed.broken") & F.get("_parsed.items", 1)["seal"].isNotNull()
     return (
         rows.withColumn("_usual_values", _values_in_layout(text, usual_keys))
+        .withColumn("_marked", marked)
         .withColumn("_parsed", F.from_json(sealed, envelope, _STANDARD_JSON))
         .withColumn("_object", F.when(is_one_object, F.get("_parsed.items", 0)))
     )
 
 
+def _within_parser_limits(marked: Column) -> Column:
+    """Marked text without the deepest levels and without long keys.
+
+    One level after another, each sound flat list or object becomes a string of its bracket. A long
+    key becomes the value of a member ``key``, followed by the member ``value``.
+    """
+
+    def flatten_a_level(text: Column, _: Column) -> Column:
+        flat = rf"(?<=.)(?:{_FLAT_LIST}|{_FLAT_OBJECT})(?!{_SPACE}:)"
+        return F.regexp_replace(text, rf'(?s)"({_CONTENT})"|{flat}', '"$1$2$3"')
+
+    passes = F.least(_depth(marked) - _SAFE_DEPTH, F.floor(_MAX_SCANNED_CHARS / F.length(marked)))
+    levels = F.array_repeat(F.lit(0), passes.cast("int"))
+    shallow = F.aggregate(levels, F.ltrim(marked, F.lit(" \t\r\n")), flatten_a_level)
+    harmless = rf'[^"]++|"{_CONTENT}"(?!{_SPACE}:)|"{_CHARACTER}{{0,{_SAFE_KEY_CHARS}}}+"'
+    tamed = F.regexp_replace(shallow, rf'\G((?:{harmless})*+)("{_CONTENT}")', '$1"key":$2,"value"')
+    return F.when(F.octet_length(marked) > 2 * _SAFE_DEPTH, tamed).otherwise(marked)
+
+
+def _depth(marked: Column) -> Column:
+    """How deeply the brackets outside strings are nested, provided that they match."""
+    outside_strings = F.regexp_replace(marked, f'"{_CONTENT}"', "")
+    brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
+
+    def deepest_ahead(depth: Column, bracket: Column) -> Column:
+        return F.when(bracket.isin("[", "{"), depth + 1).otherwise(F.greatest(depth - 1, F.lit(0)))
+
+    return F.aggregate(F.reverse(brackets), F.lit(0), deepest_ahead)
+
+
 def _values_in_layout(text: Column, keys: Sequence[str]) -> Column:
     """The marked values of a flat object that has just ``keys``, in order, and no escapes."""
     members = [
@@ -122,9 +169,20 @@ def _values_in_layout(text: Column, keys: Sequence[str]) -> Column:
     return F.split(F.nullif(F.regexp_replace(text, layout, one_per_line), text), "\n")
 
 
-def _last_of_each_key(members: Column) -> Column:
-    """The entries of a parsed map, which keeps a repeated key as often as the text has it."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
+def _members(parsed: Column) -> Column:
+    """The entries of a parsed map, with the long keys put back."""
+    entries = F.map_entries(parsed)
+
+    def restore(entry: Column, index: Column) -> Column:
+        long_key = F.when(entry["key"] == "value", F.get(F.map_values(parsed), index - 1))
+        return entry.withField("key", F.coalesce(long_key, entry["key"]))
+
+    return F.filter(F.transform(entries, restore), lambda entry: entry["key"] != "key")
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """A parsed map keeps a repeated key as often as the text has it."""
+    keys = entries["key"]
 
     def is_last(entry: Column, index: Column) -> Column:
         return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
