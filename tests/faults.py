@@ -1,6 +1,6 @@
 """Stopping a job at a chosen point, and seeing what it did to a table's files."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tripfold.storage.day_table import DayTable
 from tripfold.storage.paths import SharedPath
 
 
@@ -25,6 +26,21 @@ def dying_at_move(target_part: str, skip: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def before_next_write(table: DayTable, other_job: Callable[[], object]) -> Iterator[None]:
+    """Let another job act after the block has read the table and before it writes to it."""
+    real_draft, pending = table.root.new_draft, [other_job]
+
+    def new_draft():
+        while pending:
+            pending.pop()()
+        return real_draft()
+
+    with patch.object(table.root, "new_draft", new_draft):
+        yield
+    assert not pending
+
+
 def data_files(table: Path, day: str = "*") -> dict[Path, int]:
     """The table's data files, each with the time at which it was written."""
     return {file: file.stat().st_mtime_ns for file in table.glob(f"[!_]*={day}/*.parquet")}

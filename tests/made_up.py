@@ -119,7 +119,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"message_partitions": _random_partitions(rng, tables["ride_messages"][20:])}
 
 
 def write_dataset(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -179,6 +179,18 @@ def _random_messages(rng: random.Random, feed: list[dict]) -> list[dict]:
     return messages + [each | {"arrival_seq": 10_000 + n} for n, each in enumerate(redelivered)]
 
 
+def _random_partitions(rng: random.Random, messages: list[dict]) -> list[dict]:
+    waits = [-5, 0, 0, 0.5, 30, 60, 500, 200_000, 1_000 * 86_400]
+    return [
+        {
+            "arrival_seq": each["arrival_seq"],
+            "partition_id": rng.randrange(4),
+            "ready_time": each["publish_time"] + timedelta(seconds=rng.choice(waits)),
+        }
+        for each in [*messages, messages[0] | {"arrival_seq": 99_999}]
+    ]
+
+
 def _random_history(rng: random.Random, archived: list[dict]) -> list[dict]:
     history = []
     for number, anchor in enumerate(rng.sample(archived, 250)):

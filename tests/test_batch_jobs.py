@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.faults import data_files, dying_at_move
+from tests.faults import before_next_write, data_files, dying_at_move
 from tests.made_up import at, event, frame, message, payload_of, summary
 from tripfold.jobs import backfill, upkeep
 from tripfold.jobs.daily import DailySessionJob
@@ -66,6 +66,33 @@ def test_a_failed_strict_load_leaves_no_row(spark, tmp_path):
     assert [row.ride_id for row in archive.read().collect()] == ["clean", "clean"]
 
 
+def test_a_mended_hour_is_archived_once_under_the_same_load_id(spark, tmp_path):
+    archive = open_archive(spark, str(tmp_path))
+
+    def load(*feed: dict) -> list[int]:
+        verdicts = load_strictly(frame(spark, map(message, feed), MESSAGE), archive, "night-1")
+        loaded = [row.loaded_rows for row in verdicts.orderBy("publish_hour").collect()]
+        assert sum(loaded) == archive.read().count()
+        return loaded
+
+    sound = [event(1, "a", 0), event(2, "b", 3_600)]
+    assert load(*sound, event(3, None, 3_601)) == [1, 0]
+    for _ in range(2):
+        assert load(*sound, event(3, "b", 3_601)) == [1, 2]
+
+
+def test_a_daily_run_may_pass_over_empty_days_only(spark, tmp_path):
+    events = open_deliveries(spark, f"{tmp_path}/events", DELIVERED_EVENT)
+    events.append(frame(spark, [event(n, "a", n * DAY) for n in (0, 1, 3)], DELIVERED_EVENT))
+    job = DailySessionJob(spark, events, f"{tmp_path}/sessions", f"{tmp_path}/checkpoint")
+    job.run(MARCH_9)
+    with pytest.raises(ValueError, match="2024-03-10 has events"):
+        job.run(date(2024, 3, 12))
+    job.run(MARCH_10)
+    job.run(date(2024, 3, 12))
+    assert sizes(job.summaries) == [("a", 1)] * 3
+
+
 def test_daily_runs_carry_sessions_and_can_be_repeated(spark, tmp_path):
     feed = [
         event(1, "due before midnight", DAY - 301),
@@ -102,6 +129,60 @@ def test_a_second_backfill_gives_the_same_rows_and_keeps_older_history(spark, tm
     assert len({row["session_id"] for row in first}) == len(first) == 3
 
 
+def test_a_wrong_clock_in_the_archive_costs_no_history(spark, tmp_path):
+    long_ago = -9 * DAY
+    summaries = history_of(
+        spark,
+        tmp_path,
+        summary("other ride", "b", long_ago, long_ago + 50),
+        summary("earlier use of the id", "a", long_ago, long_ago + 10),
+        summary("stale piece before midnight", "a", -10, -10),
+    )
+    archived = [event(1, "a", long_ago + 50), event(2, "a", -10), event(3, "a", 0), event(4, "a", 9)]
+    backfill.backfill(frame(spark, archived, EVENT), summaries)
+    assert sizes(summaries) == [("a", 1), ("a", 2), ("a", 3), ("b", 2)]
+
+
+@pytest.mark.parametrize(
+    "rewrite",
+    [
+        backfill.backfill,
+        backfill.repair_summaries,
+        lambda archive, table: backfill.rebuild_day(archive, table, MARCH_9),
+        lambda _, table: upkeep.dedupe_summaries(table.read(), table),
+    ],
+)
+def test_a_summary_appended_during_a_rewrite_survives(spark, tmp_path, rewrite):
+    folder = tmp_path / "a földer"
+    summaries = history_of(spark, folder, *[summary("twice", "a", 0, 5)] * 2)
+    with before_next_write(summaries, lambda: history_of(spark, folder, summary("1", "new", 0, 1))):
+        rewrite(frame(spark, [event(1, "a", 0), event(2, "a", 5)], EVENT), summaries)
+    assert sizes(summaries) == [("a", 2), ("new", 2)]
+
+
+def test_an_event_appended_after_the_read_survives_compaction(spark, tmp_path):
+    archive = open_archive(spark, str(tmp_path))
+    archive.append(frame(spark, [event(1, "a", 0)] * 2, EVENT))
+    read = archive.read()
+    archive.append(frame(spark, [event(2, "new", 1)], EVENT))
+    upkeep.compact_archive(read, archive)
+    assert sorted(row.ride_id for row in archive.read().collect()) == ["a", "new"]
+
+
+def test_a_message_quarantined_during_a_repair_survives(spark, tmp_path):
+    def refuse(sample: dict) -> None:
+        # The timestamp is deliberately bad.
+        damaged = message(sample, payload=payload_of(sample, timestamp="noon"))
+        refused = refused_messages(decode_messages(frame(spark, [damaged], MESSAGE)))
+        open_quarantine(spark, f"{tmp_path}/quarantine").append(refused)
+
+    refuse(event(1, "a", 0))
+    quarantine = open_quarantine(spark, f"{tmp_path}/quarantine")
+    with before_next_write(quarantine, lambda: refuse(event(2, "a", 1))):
+        repair_quarantine(quarantine, open_archive(spark, f"{tmp_path}/archive"))
+    assert [row.arrival_seq for row in quarantine.read().collect()] == [2]
+
+
 def test_rebuilding_a_day_follows_a_session_back_as_far_as_it_goes(spark, tmp_path):
     times = range(-2 * DAY, DAY + 300, 288)
     long_ride = [event(n, "three days", time) for n, time in enumerate(times)]

@@ -36,7 +36,7 @@ def test_a_hot_key_is_cut_into_even_slices_even_if_its_times_tie(spark):
     rows = skewed_rows(spark, 3_000_000)
     order = KeyOrder.plan(rows, ["key"], ["t", "id"])
     largest = order.sliced(rows).groupBy(*order.partition).count().agg(F.max("count")).first()[0]
-    assert len(order.hot_key_hashes) == 1
+    assert rows.where(order.hot).select("key").distinct().collect() == [("hot",)]
     assert largest < 3_000_000 / 8 / 2
 
 

@@ -7,8 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.conftest import session_with
+from tests.conftest import TINY_SLICES, session_with
+from tests.made_up import event, frame
+from tripfold.operators.sessions import RIDE_RULES, fold_sessions
+from tripfold.operators.summaries import plan_arrival_order, ride_measures
 from tripfold.plans import messages, reports, sessions
+from tripfold.schemas import DELIVERED_EVENT
 from tripfold.storage import scratch
 
 
@@ -47,6 +51,27 @@ def test_summaries_sort_once_and_scan_only_what_they_need(spark, odd_dataset):
     assert not re.search("point_idx|latitude|longitude|meter_increment", details)
 
 
+def test_only_a_hot_ride_is_stored_and_regrouped(spark, tmp_path):
+    session, kept = session_with(spark, TINY_SLICES), []
+    feed = [event(n, f"ride-{n}" if n % 3 else "flood", n) for n in range(600)]
+    frame(session, feed, DELIVERED_EVENT).write.parquet(f"{tmp_path}/events")
+    events = session.read.parquet(f"{tmp_path}/events")
+
+    def keep(pieces: DataFrame) -> DataFrame:
+        kept.append((plan_of(pieces), plan_of(pieces, "formatted"), scratch.materialise(pieces)))
+        return kept[-1][-1]
+
+    order, measures = plan_arrival_order(events), ride_measures(RIDE_RULES)
+    whole = plan_of(fold_sessions(events, order, RIDE_RULES, measures, keep))
+    ((hot, hot_details, pieces),) = kept
+    assert {row.ride_id for row in pieces.collect()} == {"flood"}
+    assert (hot.count("FileScan"), hot.count("Exchange")) == (1, 1)
+    assert "EqualTo(ride_id,flood)" in hot_details
+    ordinary, _, from_pieces = whole.partition("FileScan")
+    assert (ordinary.count("Exchange"), ordinary.count("Sort ")) == (1, 1)
+    assert "FileScan" not in from_pieces
+
+
 @pytest.mark.parametrize("query", [messages.parse_events, messages.time_attribute_mismatches])
 def test_a_payload_is_parsed_once_whatever_filters_follow(spark, odd_dataset, query):
     plan = plan_of(query(spark, odd_dataset), "formatted")

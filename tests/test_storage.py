@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +8,11 @@ from tests.conftest import settings
 from tests.faults import data_files, dying_at_move
 from tests.made_up import frame, summary
 from tripfold.schemas import INTEGER, SUMMARY, record
-from tripfold.storage.checkpoints import Snapshots
+from tripfold.storage.checkpoints import Checkpoint, Snapshots
 from tripfold.storage.day_table import DayTable, open_archive, open_summaries
+from tripfold.storage.merged_table import MergedTable
 from tripfold.storage.paths import SharedPath
+from tripfold.storage.retention import expired_days, leftovers
 from tripfold.storage.scratch import new_workspace, temporary_workspace
 
 DAY = 86_400
@@ -81,17 +83,59 @@ def test_an_interrupted_replacement_is_all_or_nothing(spark, tmp_path, moves_mad
     assert stored(spark, tmp_path) == [(first, 9), (second, 10)]
 
 
-def test_an_upsert_rewrites_only_the_files_of_updated_keys(spark, tmp_path):
+def latest_per_ride(spark, folder, **options) -> MergedTable:
     def latest(rows):
         whole = F.max_by(F.struct(*SUMMARY.names), "session_end_time")
         return rows.groupBy("ride_id").agg(whole.alias("row")).select("row.*")
 
-    table = open_summaries(spark, str(tmp_path))
-    table.upsert(sessions(spark, a=1, b=DAY), ["ride_id"], latest, "first")
-    untouched = data_files(tmp_path, "2024-03-10")
-    table.upsert(sessions(spark, a=2 * DAY, c=5), ["ride_id"], latest, "second")
-    assert stored(spark, tmp_path) == [("a", 11), ("b", 10), ("c", 9)]
-    assert data_files(tmp_path, "2024-03-10") == untouched
+    return MergedTable(open_summaries(spark, str(folder)), latest, **options)
+
+
+def lengths(table: MergedTable) -> dict[str, float]:
+    return dict(table.read().select("ride_id", "journey_length_seconds").collect())
+
+
+def test_an_upsert_reads_nothing_and_writes_the_same_in_a_table_ten_times_as_large(spark, tmp_path):
+    def bytes_written(history: int) -> int:
+        folder = tmp_path / str(history)
+        table = latest_per_ride(spark, folder)
+        table.upsert(sessions(spark, **{f"r{n}": n for n in range(history)}), "history")
+        contents = {file: file.read_bytes() for file in data_files(folder)}
+        for file in contents:
+            file.write_text("made-up damage: the upsert must not open this file")
+        table.upsert(sessions(spark, r1=2 * DAY, r2=0, new=5), "update")
+        for file, content in contents.items():
+            file.write_bytes(content)
+        assert lengths(table) == {f"r{n}": n for n in range(history)} | {"r1": 2 * DAY, "new": 5}
+        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - set(contents))
+
+    assert bytes_written(500) == bytes_written(5_000)
+
+
+def test_the_parts_of_a_merged_table_stay_few(spark, tmp_path):
+    table = latest_per_ride(spark, tmp_path, fan_in=2)
+    for step in (1, 2, 2, 3, 4, 5):
+        table.upsert(sessions(spark, a=step, **{f"r{step}": 0}), f"step-{step}")
+    expected = {"a": 5} | {f"r{step}": 0 for step in range(1, 6)}
+    assert lengths(table) == expected and len(data_files(tmp_path)) == 2
+    latest_per_ride(spark, tmp_path).compact()
+    assert lengths(table) == expected and table.parts.read().count() == len(expected)
+
+
+def test_retention_names_old_leftovers_and_days_and_deletes_nothing(spark, tmp_path):
+    table = open_summaries(spark, f"{tmp_path}/table")
+    table.append(sessions(spark, a=1, b=DAY))
+    change = table.replace(table.read(), sessions(spark, c=1, d=DAY))
+    for step in range(3):
+        Checkpoint(spark, f"{tmp_path}/job").state.save(step, spark.range(1))
+    files, soon, past = set(tmp_path.rglob("*")), date.today() + timedelta(2), date(2024, 3, 10)
+    assert leftovers(spark, f"{tmp_path}/table", soon) == [f"{tmp_path}/table/_retired/{change}"]
+    assert leftovers(spark, f"{tmp_path}/job", soon) == [f"{tmp_path}/job/state/step_0"]
+    assert leftovers(spark, f"{tmp_path}/table", past) == []
+    assert expired_days(spark, f"{tmp_path}/table", past) == [
+        f"{tmp_path}/table/{place}session_date=2024-03-09" for place in ("", f"_retired/{change}/")
+    ]
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_rows_and_tables_of_another_shape_are_refused(spark, tmp_path):

@@ -1,7 +1,11 @@
 """What the streaming jobs do on the way to their result: when they emit, and how they recover."""
 
+import json
+import logging
+import os
 import time
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +13,19 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
+from tests.conftest import session_with, settings
 from tests.faults import data_files, dying_at_move
 from tests.made_up import START, at, event, frame, message, payload_of, random_feed, write_dataset
+from tripfold.operators.sessions import SessionRules
+from tripfold.operators.summaries import RideSessions
 from tripfold.plans.streams import stream_broker_session_job
 from tripfold.schemas import DELIVERED_EVENT, MESSAGE, POINT, SAVED_RIDE
-from tripfold.sources.broker import messages_of_records
+from tripfold.settings import MAX_BATCH_ROWS, SHUFFLE_PARTITIONS
+from tripfold.sources.broker import kafka_options, messages_of_records
 from tripfold.sources.feeds import publish, replay, stream_feed
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import open_deliveries
+from tripfold.storage.paths import SharedPath
 from tripfold.streaming.batches import start_batches
 from tripfold.streaming.dashboards import quarter_hour_takings
 from tripfold.streaming.hot_rides import HotRideWatch
@@ -90,6 +99,75 @@ def test_a_replay_comes_in_arrival_order(spark, checkpoint):
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+@pytest.mark.parametrize("file_times", ["stamped", "dated by the move"])
+def test_a_larger_replay_has_more_batches_in_order(spark, checkpoint, monkeypatch, file_times):
+    if file_times == "dated by the move":
+        real_move = SharedPath.move_to
+
+        def move_like_an_object_store(source: SharedPath, target: SharedPath) -> None:
+            real_move(source, target)
+            os.utime(str(target).removeprefix("file:"), (0, int(time.time())))
+
+        monkeypatch.setattr(SharedPath, "set_modified", lambda *_: None)
+        monkeypatch.setattr(SharedPath, "move_to", move_like_an_object_store)
+    batches = []
+
+    def note(batch, _):
+        batches.append(sorted(row.arrival_seq for row in batch.collect()))
+
+    stored = events(spark, *(event(n, "a", n) for n in reversed(range(10))))
+    with settings(spark, {MAX_BATCH_ROWS: "2"}), replay(stored) as stream:
+        start_batches(stream, checkpoint, note).awaitTermination()
+    assert batches == [[n, n + 1] for n in range(0, 10, 2)]
+
+
+def test_a_store_that_cannot_order_a_replay_is_refused(spark, tmp_path):
+    with patch.object(SharedPath, "modified", lambda _: 1), pytest.raises(OSError, match="order"):
+        publish(events(spark, event(1, "a", 0), event(2, "a", 1)), str(tmp_path), batches=2)
+
+
+def test_a_file_stamped_a_month_ago_is_read_exactly_once(spark, tmp_path):
+    def add(seq: int, age_days: int) -> None:
+        known = set(tmp_path.glob("feed/*.parquet"))
+        publish(frame(spark, [message(event(seq, "a", seq))], MESSAGE), f"{tmp_path}/feed", 1)
+        for file in set(tmp_path.glob("feed/*.parquet")) - known:
+            os.utime(file, (0, time.time() - age_days * 86_400))
+
+    def archived() -> list[int]:
+        job = run_main_job(spark, tmp_path, archive_table=f"{tmp_path}/archive")
+        return sorted(row.point_idx for row in job.archive.read().collect())
+
+    add(1, age_days=0)
+    assert archived() == [1]
+    add(2, age_days=30)
+    assert archived() == archived() == [1, 2]
+
+
+def test_the_main_job_logs_its_metrics_by_default(spark, tmp_path, caplog):
+    feed = [event(1, "a", 0), event(2, "a", 10, meter_reading=5.0, **DROPOFF), event(3, "b", 10)]
+    publish(frame(spark, map(message, feed), MESSAGE), f"{tmp_path}/feed", batches=1)
+    with caplog.at_level(logging.INFO, "tripfold"):
+        run_main_job(spark, tmp_path)
+    (report,) = (json.loads(line) for line in caplog.messages if "speed_mean" in line)
+    names = ("ride_events_received", "ride_events_processed", "sessions_processed", "speed_mean")
+    assert [report[name] for name in names] == [3, 2, 1, 0.5]
+
+
+def test_other_column_names_work_in_batch_and_stream(spark, checkpoint, tmp_path, either_slicing):
+    rules = SessionRules(key="cab", time="ts", clock="seen", status="state")
+    feed = [event(n, "a", n * n, **(DROPOFF if n % 7 == 0 else {})) for n in range(200)]
+    figures = ["session_id", "session_end_time", "number_of_ride_events", "session_reason"]
+    usual = RideSessions(events(spark, *feed)).summaries()
+    expected = rows_of(usual.select(F.col("ride_id").alias("cab"), *figures))
+
+    renamed = events(spark, *feed).withColumnsRenamed(rules.names)
+    publish(frame(spark, map(message, feed), MESSAGE), f"{tmp_path}/feed", batches=2)
+    job = run_main_job(spark, tmp_path, rules=rules, input_ends=True)
+    for summaries in (RideSessions(renamed, rules).summaries(), job.summaries.read()):
+        assert_same_rows(rows_of(summaries.select("cab", *figures)), expected)
+    assert job.tracker.open_sessions().isEmpty()
+
+
 def test_sessions_are_emitted_and_forgotten_in_the_step_that_closes_them(spark, checkpoint):
     emitted = Emitted()
     tracker = SessionTracker(checkpoint, emitted)
@@ -177,34 +255,66 @@ def test_the_live_query_ends_although_a_clock_far_ahead_holds_a_session_open(spa
     assert [row.ride_id for row in stream_broker_session_job(spark, data_dir).collect()] == ["due"]
 
 
-def test_heartbeats_set_the_clock_only_when_the_feed_is_idle(spark, checkpoint):
-    emitted = Emitted()
-    tracker = SessionTracker(checkpoint, emitted)
-    tracker.take_batch(events(spark, event(1, "a", 0), {"publish_time": at(9_000)}), 0)
-    tracker.take_batch(events(spark, event(2, "a", 60), {"publish_time": at(9_001)}), 1)
-    tracker.take_batch(events(spark, {"publish_time": at(9_002)}), 2)
-    assert emitted == [[], [], [("a", 2, "G")]]
-
+def beat(seconds: float) -> dict:
+    return {"publish_time": at(seconds)}
 
-def test_a_lagging_partition_holds_the_clock_back_until_it_has_caught_up(spark, checkpoint):
-    def partitioned(*rows: dict):
-        return events(spark, *rows).withColumn("partition", F.ascii("ride_id"))
 
+def live_steps(spark, checkpoint, *steps: list[dict], partitioned: bool = False) -> Emitted:
+    """What each step emits if the job is started anew before it. The idle time is a minute."""
     emitted = Emitted()
-    tracker = SessionTracker(checkpoint, emitted)
-    beat = {"publish_time": at(9_000)}
-    tracker.take_batch(partitioned(event(1, "lags", 0), event(2, "quick", 1_000), beat), 0)
-    tracker.take_batch(partitioned(event(3, "lags", 60), event(4, "quick", 1_060), beat), 1)
-    tracker.take_batch(partitioned(event(5, "quick", 1_120), beat), 2)
-    tracker.take_batch(partitioned(), 3)
-    tracker.take_batch(partitioned(beat), 4)
-    assert emitted == [[], [], [("lags", 2, "G")], [], [("quick", 3, "G")]]
+    for step, rows in enumerate(steps):
+        batch = events(spark, *rows)
+        if partitioned:
+            batch = batch.withColumn("partition", F.ascii("ride_id"))
+        SessionTracker(checkpoint, emitted, idle_seconds=60).take_batch(batch, step)
+        emitted.extend([[]] * (step + 1 - len(emitted)))
+    return emitted
+
+
+def test_heartbeats_set_the_clock_only_when_the_feed_has_been_idle_for_long(spark, checkpoint):
+    assert live_steps(
+        spark,
+        checkpoint,
+        [beat(8_999)],
+        [event(1, "a", 0), beat(9_000)],
+        [beat(20_000)],
+        [event(2, "a", 30), beat(20_001)],
+        [beat(20_100)],
+        [beat(20_159)],
+        [beat(20_160)],
+    ) == [*[[]] * 6, [("a", 2, "G")]]
+
+
+def test_a_lagging_or_silent_partition_holds_the_clock_back_until_it_is_idle(spark, checkpoint):
+    assert live_steps(
+        spark,
+        checkpoint,
+        [event(1, "lags", 0), event(2, "quick", 1_000), beat(9_000)],
+        [event(3, "quick", 1_030), beat(9_100)],
+        [event(4, "lags", 60), event(5, "quick", 1_060), beat(9_200)],
+        [event(6, "quick", 1_090), beat(9_300)],
+        [event(7, "quick", 1_120), beat(9_360)],
+        [beat(9_400)],
+        [beat(9_460)],
+        partitioned=True,
+    ) == [[], [], [], [], [("lags", 2, "G")], [], [("quick", 5, "G")]]
+
+
+def test_events_out_of_arrival_order_are_kept_and_reported(spark, checkpoint, tmp_path, caplog):
+    emitted, metrics = Emitted(), MetricsLog(spark, f"{tmp_path}/metrics")
+    tracker = SessionTracker(checkpoint, emitted, metrics)
+    tracker.take_batch(events(spark, event(3, "b", 1_000)), 0)
+    tracker.take_batch(events(spark, event(1, "a", 0), event(2, "a", 9)), 1)
+    assert emitted == [[], [("a", 2, "G")]] and tracker.clock.time == at(1_000).timestamp() * 1e6
+    assert sorted(row.events_behind_clock for row in metrics.per_batch().collect()) == [0, 2]
+    assert "step 1 has 2 events that came out of arrival order" in caplog.text
 
 
 def test_the_live_job_times_out_only_due_sessions_on_an_idle_feed(spark, tmp_path):
     now = (datetime.now(UTC) - START).total_seconds()
     feed = [message(event(1, "due", now - 310)), message(event(2, "running", now - 20))]
-    job = SessionJob(spark, f"{tmp_path}/checkpoint", f"{tmp_path}/sessions", f"{tmp_path}/refused")
+    folders = f"{tmp_path}/checkpoint", f"{tmp_path}/sessions", f"{tmp_path}/refused"
+    job = SessionJob(spark, *folders, idle_seconds=2)
     with replay(frame(spark, feed, MESSAGE), batches=1) as messages:
         query = job.start_live(messages, "1 second")
         give_up = time.monotonic() + 120
@@ -215,6 +325,13 @@ def test_the_live_job_times_out_only_due_sessions_on_an_idle_feed(spark, tmp_pat
     assert open_rides(job.tracker) == ["running"]
 
 
+def test_a_new_subscription_reads_the_backlog_in_bounded_batches(spark):
+    options = kafka_options(spark, "broker:9092", "rides")
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "50000000")
+    chosen = kafka_options(spark, "broker:9092", "rides", startingoffsets="latest")
+    assert chosen["startingoffsets"] == "latest" and "startingOffsets" not in chosen
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame(
         [
@@ -288,6 +405,21 @@ def test_running_totals_are_revised_by_late_events(spark, checkpoint, tmp_path):
     assert [row.event_count for row in quarters.current().collect()] == [2]
 
 
+def test_a_dashboard_has_few_state_stores_and_leaves_its_session_alone(spark, tmp_path):
+    session = session_with(spark, {SHUFFLE_PARTITIONS: "64"})
+    seen, real_start = [], start_batches
+
+    def start(*arguments):
+        seen.append(session.conf.get(SHUFFLE_PARTITIONS))
+        return real_start(*arguments)
+
+    with replay(events(session, event(1, "a", 0)), batches=1) as stream:
+        quarters = quarter_hour_takings(stream, f"{tmp_path}/takings")
+        with patch("tripfold.streaming.dashboards.start_batches", start):
+            quarters.start(Checkpoint(session, f"{tmp_path}/job")).awaitTermination()
+    assert seen == ["64"] and len(list(tmp_path.glob("job/position/state/0/[0-9]*"))) == 4
+
+
 def test_hot_rides_are_found_with_a_fixed_number_of_counters(spark, checkpoint):
     n = F.col("id")
     ride = (

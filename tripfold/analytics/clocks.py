@@ -35,7 +35,7 @@ def clock_errors(events: DataFrame, rules: SessionRules = RIDE_RULES) -> DataFra
 
 def clock_corrected_summaries(events: DataFrame, rules: SessionRules = RIDE_RULES) -> DataFrame:
     """The summaries once wrong clocks are set right, each with its ``correction_seconds``."""
-    order = plan_arrival_order(events, rules.key)
+    order = plan_arrival_order(events, rules)
     correction = F.coalesce("error_micros", F.lit(0))
     corrected = order.look_up(events, materialise(clock_errors(events, rules))).withColumn(
         rules.time, F.timestamp_micros(F.unix_micros(rules.time) + correction)

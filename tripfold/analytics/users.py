@@ -7,11 +7,11 @@ from tripfold.functions.times import HOUR, seconds_between
 from tripfold.operators.key_order import SERIAL, KeyOrder, nulls_last, with_serial
 from tripfold.operators.running import sum_before, with_running
 from tripfold.operators.sessions import (
+    Measure,
     SessionRules,
     at_latest,
     closing_reason,
-    label_sessions,
-    opens_session,
+    fold_sessions,
 )
 
 UNTIL_PURCHASE = SessionRules(
@@ -26,25 +26,31 @@ UNTIL_PURCHASE = SessionRules(
 
 def user_sessions(actions: DataFrame, rules: SessionRules = UNTIL_PURCHASE) -> DataFrame:
     """Each user's numbered sessions, with their span, size, final value and closing reason."""
-    opens = opens_session().cast("long")
-    start, end = F.min(rules.time), F.max(rules.time)
+    start, end = "session_start_time", "session_end_time"
+    measures = {
+        start: Measure(F.min, F.col(rules.time)),
+        end: Measure(F.max, F.col(rules.time)),
+        "event_count": Measure(F.sum, F.lit(1)),
+        "final_value": Measure(at_latest, F.col("value")),
+        "ended": Measure(F.bool_or, F.col("is_terminal")),
+    }
 
     def summarise(rows: DataFrame, order: KeyOrder) -> DataFrame:
         if order.has_hot_keys:
             # Actions have no unique id, and a flood may consist of copies of one action.
             rows = with_serial(rows)
             order = order.regrouped(rows, order.keys, [*order.order, SERIAL])
-        return (
-            with_running(label_sessions(rows, order, rules), order, opened=sum_before(opens))
-            .groupBy(rules.key, (F.col("opened") + opens).alias("session_number"))
-            .agg(
-                start.alias("session_start_time"),
-                end.alias("session_end_time"),
-                seconds_between(start, end).alias("length_seconds"),
-                F.count("*").alias("event_count"),
-                at_latest("value").alias("final_value"),
-                closing_reason(F.bool_or("is_terminal")).alias("session_reason"),
-            )
+        sessions = fold_sessions(rows, order, rules, measures)
+        by_opening = order.regrouped(sessions, order.keys, ["session"])
+        return with_running(sessions, by_opening, earlier=sum_before(F.lit(1))).select(
+            rules.key,
+            (F.col("earlier") + 1).alias("session_number"),
+            start,
+            end,
+            seconds_between(start, end).alias("length_seconds"),
+            "event_count",
+            "final_value",
+            closing_reason(F.col("ended")).alias("session_reason"),
         )
 
     by_time = [rules.time, *nulls_last("event_id", rules.status, "value")]

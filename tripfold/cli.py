@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,8 @@ from tripfold.storage.day_table import (
     open_quarantine,
     open_summaries,
 )
+from tripfold.storage.retention import expired_days, leftovers
+from tripfold.streaming.clock import IDLE_SECONDS
 from tripfold.streaming.session_job import IngestJob, SessionJob
 
 logger = logging.getLogger("tripfold")
@@ -64,6 +66,7 @@ def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
         args.archive,
         args.metrics,
         _rules(args),
+        args.idle,
     )
     if args.saved_rides:
         job.tracker.take_over(read_rows(spark, args.saved_rides, SAVED_RIDE))
@@ -142,6 +145,15 @@ def _repair_quarantine(spark: SparkSession, args: Namespace) -> None:
     repair_quarantine(open_quarantine(spark, args.quarantine), open_archive(spark, args.archive))
 
 
+def _list_expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of tables and checkpoints that are past their retention, one per line."""
+    oldest_kept = args.day - timedelta(days=args.keep_days)
+    for folder in args.folders:
+        days = expired_days(spark, folder, oldest_kept) if args.with_data else []
+        for path in (*leftovers(spark, folder, oldest_kept), *days):
+            print(path)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset, and write its result as Parquet or show the start of it."""
     result = named_queries()[args.name](spark, args.data)
@@ -188,6 +200,12 @@ def _parser() -> ArgumentParser:
         optional="archive quarantine metrics saved-rides",
     )
     command.add_argument("--input-ends", action="store_true", help="close all sessions at the end")
+    command.add_argument(
+        "--idle",
+        type=float,
+        default=IDLE_SECONDS,
+        help="seconds for which a silent feed or partition is waited for (default: %(default)s)",
+    )
     _add_stream_options(command)
     _add_rule_options(command)
 
@@ -213,6 +231,12 @@ def _parser() -> ArgumentParser:
     _add_days_option(add("compact-archive", _compact_archive, "archive"))
     add("repair-quarantine", _repair_quarantine, "quarantine archive")
 
+    command = add("list-expired", _list_expired, "")
+    command.add_argument("folders", nargs="+", metavar="FOLDER", help="a table or a checkpoint")
+    command.add_argument("--day", type=date.fromisoformat, required=True, help="UTC, YYYY-MM-DD")
+    command.add_argument("--keep-days", type=int, default=7, help="default: %(default)s")
+    command.add_argument("--with-data", action="store_true", help="also list a table's old days")
+
     command = add("query", _query, "data", optional="output")
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
     return parser

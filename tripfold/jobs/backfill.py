@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tripfold.operators.sessions import (
 from tripfold.operators.summaries import journey_measures
 from tripfold.schemas import EVENT, POINT, SUMMARY
 from tripfold.storage.day_table import DayTable
-from tripfold.storage.scratch import materialise
+from tripfold.storage.scratch import broadcast_if_small, materialise
 
 _FIRST_LOOK_BACK = 6 * HOUR
 
@@ -33,15 +34,15 @@ def archived_sessions(archive: DataFrame, rules: SessionRules = RIDE_RULES) -> D
     time, however much of the archive is read.
     """
     rules = replace(rules, clock=rules.time, delay_seconds=0)
-    ties = nulls_last("point_idx", "ride_status", "meter_reading", "passenger_count")
-    fingerprint = {"fingerprint": F.xxhash64(*nulls_last(*POINT.names))}
-    measures = journey_measures() | {
+    ties = nulls_last("point_idx", rules.status, "meter_reading", "passenger_count")
+    fingerprint = {"fingerprint": F.xxhash64(*nulls_last(*rules.schema(POINT).names))}
+    measures = journey_measures(rules) | {
         "first_event": Measure(at_opening, F.col("fingerprint")),
         "ended": Measure(F.bool_or, F.col("is_terminal")),
     }
 
     def fold(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        events = collapse_copies(rows, EVENT.names).withColumns(fingerprint)
+        events = collapse_copies(rows, rules.schema(EVENT).names).withColumns(fingerprint)
         return fold_sessions(events, order, rules, measures)
 
     by_time = [rules.time, *ties, "fingerprint"]
@@ -56,36 +57,58 @@ def archived_sessions(archive: DataFrame, rules: SessionRules = RIDE_RULES) -> D
                 "session_reason": closing_reason(F.col("ended")),
             }
         )
-        .select(*SUMMARY.names)
+        .select(*rules.schema(SUMMARY).names)
     )
 
 
 def backfill(archive: DataFrame, summaries: DayTable, rules: SessionRules = RIDE_RULES) -> None:
-    """Replace every day on which an archived session ends. Older history stays as it is."""
-    summaries.replace_days(archived_sessions(archive, rules))
+    """Store the archived sessions in the place of the stored ones that they stand for.
+
+    A stored session goes only if it ends between the first and the last event of its ride's
+    archived sessions of that day. So the history of other rides and of other times stays, even on
+    a day that a wrong clock has put an archived event on.
+    """
+    rebuilt, history = archived_sessions(archive, rules), summaries.read()
+    if not history.inputFiles():
+        summaries.append(rebuilt)
+        return
+    rebuilt = materialise(rebuilt)
+    its_days = F.sequence(utc_day("session_start_time"), utc_day("session_end_time"))
+    by_day = rebuilt.withColumn(summaries.day, F.explode(its_days))
+    # Once stored, neither side of the join is an aggregate, so Spark can split a flooding ride.
+    archived_time = materialise(_archived_time(by_day, rules.key, summaries.day))
+    stored = history.join(archived_time, [rules.key, summaries.day], "left")
+    _replace_stale(summaries, history, stored, rebuilt)
 
 
 def rebuild_day(
     archive: DataFrame, summaries: DayTable, day: date, rules: SessionRules = RIDE_RULES
 ) -> None:
     """Replace one day by the archived sessions that end on it, whenever they began."""
-    summaries.replace_days(sessions_ending_on(archive, day, rules), [day])
+    held = summaries.read([day])
+    summaries.replace(held, sessions_ending_on(archive, day, rules))
 
 
 def sessions_ending_on(archive: DataFrame, day: date, rules: SessionRules) -> DataFrame:
     """The sessions that end on ``day``, from as little of the archive as proves them whole.
 
     One timeout past midnight shows which sessions run on. A session that starts a timeout or more
-    after the events that were read cannot have earlier ones; until all do, more is read.
+    after the events that were read cannot have earlier ones. More is read only for the rides of
+    the other sessions.
     """
-    midnight, look_back = day_start(day), _FIRST_LOOK_BACK
+    midnight, look_back, proven = day_start(day), _FIRST_LOOK_BACK, []
+    rides = archive
     while True:
-        nearby = _between(archive, midnight - look_back, midnight + DAY + rules.timeout_seconds)
+        start, end = midnight - look_back, midnight + DAY + rules.timeout_seconds
+        nearby = _between(rides, rules.time, start, end)
         ending = archived_sessions(nearby, rules).where(utc_day("session_end_time") == day)
         sessions = materialise(ending)
-        safe_start = midnight - look_back + rules.timeout_seconds
-        if sessions.where(F.unix_seconds("session_start_time") < safe_start).isEmpty():
-            return sessions
+        early = sessions.where(F.unix_seconds("session_start_time") < start + rules.timeout_seconds)
+        if early.isEmpty():
+            return reduce(DataFrame.unionByName, proven, sessions)
+        in_doubt = broadcast_if_small(early.select(rules.key))
+        proven.append(sessions.join(in_doubt, rules.key, "left_anti"))
+        rides = archive.join(in_doubt, rules.key, "left_semi")
         look_back *= 8
 
 
@@ -103,34 +126,44 @@ def repair_summaries(
 
     Only days whose content changes are rewritten. Returns the rebuilt sessions.
     """
+    history = summaries.read()
     rebuilt = materialise(archived_sessions(archive, rules))
-    archived_time = rebuilt.groupBy("ride_id").agg(
+    by_ride = KeyOrder.plan(history, [rules.key], [])
+    stored = by_ride.look_up(history, _archived_time(rebuilt, rules.key))
+    _replace_stale(summaries, history, stored, rebuilt)
+    return rebuilt
+
+
+def _archived_time(rebuilt: DataFrame, *keys: str) -> DataFrame:
+    return rebuilt.groupBy(*keys).agg(
         F.min("session_start_time").alias("archived_from"),
         F.max("session_end_time").alias("archived_to"),
     )
-    history = summaries.read()
-    stored = KeyOrder.plan(history, ["ride_id"], []).look_up(history, archived_time)
+
+
+def _replace_stale(
+    summaries: DayTable, history: DataFrame, stored: DataFrame, rebuilt: DataFrame
+) -> None:
+    """Rewrite the days that change. ``stored`` is the table's ``history`` with its archived time."""
     ends_within = F.col("session_end_time").between(F.col("archived_from"), F.col("archived_to"))
     is_stale = F.coalesce(ends_within, F.lit(False))
     days = summaries.days_of(_difference(stored.where(is_stale), rebuilt))
     if days:
-        kept = stored.where(~is_stale & F.col(summaries.day).isin(days)).select(*SUMMARY.names)
+        kept = stored.where(~is_stale & F.col(summaries.day).isin(days)).select(*rebuilt.columns)
         added = rebuilt.where(utc_day("session_end_time").isin(days))
-        summaries.replace_days(kept.unionByName(added), days)
-    return rebuilt
+        summaries.replace_days(kept.unionByName(added), days, read=history)
 
 
-def _between(archive: DataFrame, start_seconds: int, end_seconds: int) -> DataFrame:
+def _between(archive: DataFrame, time: str, start_seconds: int, end_seconds: int) -> DataFrame:
     """The events of a time range, as filters that skip partitions and row groups."""
     start, end = (F.timestamp_seconds(F.lit(each)) for each in (start_seconds, end_seconds))
     if "event_date" in archive.columns:
         archive = archive.where(F.col("event_date").between(utc_day(start), utc_day(end)))
-    return archive.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    return archive.where((F.col(time) >= start) & (F.col(time) < end))
 
 
 def _difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """The summaries that one side has more often than the other."""
-    signed = left.select(*SUMMARY.names, F.lit(1).alias("sign")).unionByName(
-        right.select(*SUMMARY.names, F.lit(-1).alias("sign"))
-    )
-    return signed.groupBy(*SUMMARY.names).agg(F.sum("sign").alias("excess")).where("excess != 0")
+    names = right.columns
+    signed = left.select(*names, F.lit(1).alias("sign")).union(right.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*names).agg(F.sum("sign").alias("excess")).where("excess != 0")

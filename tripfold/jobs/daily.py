@@ -1,6 +1,5 @@
 """Run the session job as one batch per day, carrying the open sessions from run to run."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,6 @@ from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.schemas import INTEGER, SUMMARY, record
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable, open_summaries
-from tripfold.streaming.batches import BatchFacts
 from tripfold.streaming.tracker import ClosedSessions, SessionTracker
 
 DAILY_SUMMARY = record(SUMMARY, first_arrival_seq=INTEGER, run_date=DateType())
@@ -29,7 +27,7 @@ class DailySessionJob:
         checkpoint: str,
         rules: SessionRules = RIDE_RULES,
     ):
-        self.summaries = open_summaries(spark, summary_table, DAILY_SUMMARY)
+        self.summaries = open_summaries(spark, summary_table, rules.schema(DAILY_SUMMARY))
         self._events = events
         self._checkpoint = Checkpoint(spark, checkpoint)
         self._tracker = SessionTracker(self._checkpoint, self._append, rules=rules)
@@ -37,13 +35,20 @@ class DailySessionJob:
     def run(self, day: date) -> None:
         """Append the sessions that close on ``day``, reading no other day's events.
 
-        Days must be run in order. Repeating the latest changes nothing; an earlier one is refused.
+        Days must be run in order. Repeating the latest changes nothing. An earlier one is refused,
+        and so is one that would pass over a day with events.
         """
-        step = day.toordinal()
+        step, last = day.toordinal(), self._checkpoint.state.latest()
         self._checkpoint.state.check_order(step)
-        events = self._events.read([day])
+        if last is not None:
+            skipped = [each for each in self._events.days() if last < each.toordinal() < step]
+            if due := next((each for each in skipped if self._has_events(each)), None):
+                raise ValueError(f"{due} has events and must be run before {day}")
         last_moment = (day_start(day) + DAY) * MICROS_PER_SECOND - 1
-        self._tracker.take_batch(events, step, replace(BatchFacts.of(events), clock=last_moment))
+        self._tracker.take_batch(self._events.read([day]), step, complete_until=last_moment)
+
+    def _has_events(self, day: date) -> bool:
+        return not self._events.read([day]).isEmpty()
 
     def _append(self, closed: ClosedSessions) -> None:
         run_date = F.lit(date.fromordinal(closed.step))

@@ -14,10 +14,10 @@ from tripfold.operators.decoding import (
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.operators.summaries import RideSessions
 from tripfold.runtime import run_together
-from tripfold.schemas import ARRIVAL_ORDER
+from tripfold.schemas import ARRIVAL_ORDER, SUMMARY
 from tripfold.sources.feeds import read_message_lines
 from tripfold.storage.day_table import DayTable, open_archive, open_quarantine, open_summaries
-from tripfold.storage.scratch import broadcast_if_small, cached, materialise
+from tripfold.storage.scratch import cached, materialise
 
 
 def run_batch_session_job(
@@ -34,14 +34,14 @@ def run_batch_session_job(
     With a ``load_id``, running the same load again appends only what is still missing. Returns the
     summary table.
     """
-    summaries = open_summaries(spark, summary_table)
+    summaries = open_summaries(spark, summary_table, rules.schema(SUMMARY))
     archive = open_archive(spark, archive_table)
     quarantine = open_quarantine(spark, quarantine_table)
     messages = read_message_lines(spark, input_folder)
     with cached(without_sound_payloads(decode_messages(messages))) as decoded:
         events = accepted_events(decoded)
         # Planning the sessions counts the events, which fills the cache for all three writes.
-        sessions = RideSessions(events, rules)
+        sessions = RideSessions(events.withColumnsRenamed(rules.names), rules)
         run_together(
             spark,
             lambda: summaries.append(sessions.summaries(), load_id),
@@ -54,25 +54,42 @@ def run_batch_session_job(
 def load_strictly(messages: DataFrame, archive: DayTable, load_id: str | None = None) -> DataFrame:
     """Archive each publish hour whole or not at all: one refused message fails its hour.
 
-    Returns one row per hour, with the first refused message of a failed one. With a ``load_id``,
-    running the same load again appends nothing.
+    Returns one row per hour, with the first refused message of a failed one and the rows of it
+    that the archive holds from this load. Running a load again under the same ``load_id`` appends
+    just the hours that it has not archived yet, such as a failed one that was mended.
     """
+    change_id, archived = _archived_hours(archive, load_id) if load_id else (None, {})
+    hour = F.unix_seconds("publish_hour")
     decoded = decode_messages(messages).drop("payload", "ts_attribute")
     with cached(decoded.withColumn("publish_hour", period_start("publish_time", HOUR))) as loads:
         verdicts = materialise(_check_loads(loads))
-        clean_hours = verdicts.where(F.col("refused") == 0).select("publish_hour")
-        clean_loads = loads.join(broadcast_if_small(clean_hours), "publish_hour", "left_semi")
-        archive.append(clean_loads, load_id)
-    return verdicts
+        # One row per hour, so the calendar bounds what is collected.
+        clean = verdicts.where(F.col("refused") == 0).select(hour, "messages").collect()
+        if due := {start: rows for start, rows in clean if start not in archived}:
+            archive.append(loads.where(hour.isin(*due)), change_id, {"hours": list(due.items())})
+    loaded = messages.sparkSession.createDataFrame(
+        list((archived | due).items()), "hour long, loaded_rows long"
+    )
+    return verdicts.join(loaded, hour == loaded.hour, "left").drop("hour").fillna(0, "loaded_rows")
+
+
+def _archived_hours(archive: DayTable, load_id: str) -> tuple[str, dict[int, int]]:
+    """The id for the load's next change, and the rows per hour that its earlier ones wrote."""
+    change_id, attempt, hours = load_id, 1, {}
+    while (details := archive.details_of(change_id)) is not None:
+        if "hours" not in details:
+            raise ValueError(f"the load {load_id!r} was made without noting its hours")
+        hours |= dict(details["hours"])
+        attempt += 1
+        change_id = f"{load_id}.attempt-{attempt}"
+    return change_id, hours
 
 
 def _check_loads(loads: DataFrame) -> DataFrame:
     refusal = F.when(~is_accepted(), F.struct(*ARRIVAL_ORDER, "reject_reason"))
-    messages, refused = F.count("*"), F.count("reject_reason")
     return loads.groupBy("publish_hour").agg(
-        messages.alias("messages"),
-        refused.alias("refused"),
+        F.count("*").alias("messages"),
+        F.count("reject_reason").alias("refused"),
         F.min(refusal)["arrival_seq"].alias("first_refused_seq"),
         F.min(refusal)["reject_reason"].alias("first_reason"),
-        F.when(refused == 0, messages).otherwise(0).alias("loaded_rows"),
     )

@@ -46,4 +46,5 @@ def _move(journal: Checkpoint, step: int, quarantine: DayTable, archive: DayTabl
     delivery = list(ARRIVAL_ORDER)
     days = quarantine.days_of(quarantine.read().join(events, delivery, "left_semi"))
     if days:
-        quarantine.replace_days(quarantine.read(days).join(events, delivery, "left_anti"), days)
+        held = quarantine.read(days)
+        quarantine.replace(held, held.join(events, delivery, "left_anti"))

@@ -26,16 +26,18 @@ def merge_into_archive(events: DataFrame, archive: DayTable) -> DataFrame:
 def compact_archive(archive: DataFrame, target: DayTable) -> None:
     """Write each distinct row once, in few files a day, replacing those days in ``target``.
 
-    The target may be the archive itself. One of ``COUNTED_EVENT`` keeps how often each row came.
+    The target may be the archive itself, given as an uncached read of whole days; rows that were
+    appended after that read stay. A target of ``COUNTED_EVENT`` keeps how often each row came.
     """
-    target.replace_days(collapse_copies(archive, EVENT.names, F.count("*").alias("copies")))
+    distinct = collapse_copies(archive, EVENT.names, F.count("*").alias("copies"))
+    target.replace_days(distinct, read=archive)
 
 
 def dedupe_summaries(history: DataFrame, target: DayTable) -> None:
     """Write each session once, under its least id, replacing those days in ``target``.
 
-    The target may be the history itself. One of ``COUNTED_SUMMARY`` keeps how many rows and how
-    many ids each session had.
+    The target may be the history itself, as in :func:`compact_archive`. One of ``COUNTED_SUMMARY``
+    keeps how many rows and how many ids each session had.
     """
     per_id = collapse_copies(history, SUMMARY.names, F.count("*").alias("copies"))
     sessions = collapse_copies(
@@ -45,7 +47,7 @@ def dedupe_summaries(history: DataFrame, target: DayTable) -> None:
         F.sum("copies").alias("copies"),
         F.count("*").alias("id_count"),
     )
-    target.replace_days(sessions)
+    target.replace_days(sessions, read=history)
 
 
 def append_and_count(sessions: DataFrame, summaries: DayTable) -> DataFrame:

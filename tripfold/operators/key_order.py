@@ -13,7 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from tripfold.settings import min_hot_key_rows, shuffle_partitions
 from tripfold.storage.scratch import materialise
@@ -29,13 +29,17 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True, eq=False)
 class KeyOrder:
-    """Non-null ``keys``, the ascending ``order`` within each, and the cuts of the hot keys."""
+    """Non-null ``keys``, the ascending ``order`` within each, and the cuts of the hot keys.
+
+    ``only_hot`` says that the rows are known to have no other keys.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    hot_key_hashes: frozenset[int] = frozenset()
+    hot: Column | None = None
     cuts: Column | None = None
     cut_count: int = 0
+    only_hot: bool = False
 
     @classmethod
     def plan(
@@ -58,12 +62,14 @@ class KeyOrder:
             return whole
 
         points = whole._cut_points(rows, fair_share)
-        found = points.select("point.key_hash", "rank", F.to_json("point", _EXACT_TIMES)).collect()
+        as_text = F.to_json("point", _EXACT_TIMES).alias("text")
+        found = points.select("point.key_hash", "rank", as_text, "name").collect()
         if not found:
             return whole
-        listed = "[" + ",".join(text for _, _, text in sorted(found)) + "]"
+        listed = "[" + ",".join(row.text for row in sorted(found)) + "]"
         cuts = F.from_json(F.lit(listed), ArrayType(points.schema["point"].dataType), _EXACT_TIMES)
-        return cls(keys, order, frozenset(row.key_hash for row in found), cuts, len(found))
+        hot = whole._name(rows).isin(sorted({row.name for row in found}))
+        return cls(keys, order, hot, cuts, len(found))
 
     def by(self, *order: Column | str) -> "KeyOrder":
         """The same cuts for derived rows that hold the order's values in other columns."""
@@ -95,18 +101,23 @@ class KeyOrder:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def apart(
-        self, rows: DataFrame, compute: Callable[[DataFrame, "KeyOrder"], DataFrame]
+        self,
+        rows: DataFrame,
+        compute: Callable[[DataFrame, "KeyOrder"], DataFrame],
+        shuffle: bool = True,
     ) -> DataFrame:
         """``compute(rows, order)`` for the ordinary keys and for the hot keys, put together.
 
-        Ordinary keys are shuffled once, so that windows and aggregations within a key add no
-        further shuffle. Only the hot keys pay for being cut. Rows without a key are left out.
+        Only the hot keys pay for being cut. With ``shuffle`` the others are shuffled first, so that
+        windows and aggregations within a key add no further one. Rows without a key are left out.
         """
         rows, uncut = rows.dropna(subset=list(self.keys)), KeyOrder(self.keys, self.order)
         if not self.has_hot_keys:
-            return compute(rows.repartition(*self.keys), uncut)
-        ordinary = uncut.apart(rows.where(~self._is_hot()), compute)
-        return ordinary.unionByName(compute(rows.where(self._is_hot()), self))
+            return compute(rows.repartition(*self.keys) if shuffle else rows, uncut)
+        if self.only_hot:
+            return compute(rows, self)
+        ordinary = uncut.apart(rows.where(~self.hot), compute, shuffle)
+        return ordinary.unionByName(compute(rows.where(self.hot), replace(self, only_hot=True)))
 
     def look_up(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         """A left join with a table of one row per key, which shuffles no hot or null key.
@@ -144,7 +155,12 @@ class KeyOrder:
         return sliced.join(F.broadcast(per_slice), self.partition, "left").drop(SLICE)
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted(self.hot_key_hashes))
+        return self.hot if self.has_hot_keys else F.lit(False)
+
+    def _name(self, rows: DataFrame) -> Column:
+        """What hot keys are known by: if possible their value, which a scan can filter on."""
+        is_plain = isinstance(rows.schema[self.keys[0]].dataType, StringType | IntegralType)
+        return F.col(self.keys[0]) if is_plain and len(self.keys) == 1 else F.xxhash64(*self.keys)
 
     def _point(self) -> Column:
         """A row's place among all rows. Two keys with one hash merely share their cuts."""
@@ -161,7 +177,7 @@ class KeyOrder:
         of_key = Window.partitionBy("point.key_hash").orderBy("point")
         whole = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            sample.select(self._point().alias("point"))
+            sample.select(self._point().alias("point"), self._name(rows).alias("name"))
             .withColumns({"rank": F.row_number().over(of_key), "size": F.count("*").over(whole)})
             .where((F.col("size") > stride * _SLICES_PER_TASK) & (F.col("rank") % stride == 0))
         )

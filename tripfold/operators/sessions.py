@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import rows_before, rows_so_far
-from tripfold.schemas import DROPOFF, REASON_TERMINAL, REASON_TIMEOUT
+from tripfold.schemas import DROPOFF, REASON_TERMINAL, REASON_TIMEOUT, record
 from tripfold.storage.scratch import materialise
 
 
@@ -45,6 +46,25 @@ class SessionRules:
         if self.timeout_seconds <= 0 or self.delay_seconds < 0:
             raise ValueError("the timeout must be positive and the delay must not be negative")
 
+    @property
+    def names(self) -> dict[str, str]:
+        """What the ride feed's columns are called under these rules."""
+        return {
+            "ride_id": self.key,
+            "event_time": self.time,
+            "publish_time": self.clock,
+            "ride_status": self.status,
+        }
+
+    @property
+    def arrival_order(self) -> tuple[str, str]:
+        """The columns that put delivered events in the order in which they arrived."""
+        return self.clock, "arrival_seq"
+
+    def schema(self, usual: StructType) -> StructType:
+        """One of the ride feed's schemas with the :attr:`names` of these rules."""
+        return record(**{self.names.get(each.name, each.name): each.dataType for each in usual})
+
     def session_id(self, *identity: Column | str) -> Column:
         """The id of a session that ``identity`` tells from the other sessions of its key."""
         return F.uuid() if self.random_ids else F.md5(F.concat_ws("|", self.key, *identity))
@@ -89,29 +109,11 @@ def fold_sessions(
 
     ``session`` and ``previous_time`` are those that :func:`label_sessions` gives its opening event.
 
-    The events are read and shuffled once. With hot keys that gives pieces of sessions, each of
-    which then stands for its events. ``keep`` stores the pieces, because they are read twice.
+    Each event is shuffled once. For hot keys that gives pieces of sessions, each of which then
+    stands for its events. ``keep`` stores these pieces, because they are read twice.
     """
-    pieces = (
-        _label_each_slice(events, order, rules)
-        .groupBy(*order.partition, "session")
-        .agg(
-            *(measure.fold(measure.value).alias(name) for name, measure in measures.items()),
-            at_opening("previous_time").alias("previous_time"),
-            *(_piece_as_event(rules) if order.has_hot_keys else []),
-        )
-    )
-    if not order.has_hot_keys:
-        return pieces
-    pieces = keep(pieces)
-    inherited = _left_by_earlier_slices(pieces, order, rules)
-    return (
-        _continue_across_slices(order.attach(pieces, inherited), rules)
-        .groupBy(rules.key, "session")
-        .agg(
-            *(measure.fold(F.col(name)).alias(name) for name, measure in measures.items()),
-            at_opening("previous_time").alias("previous_time"),
-        )
+    return order.apart(
+        events, lambda rows, part: _fold_slices(rows, part, rules, measures, keep), shuffle=False
     )
 
 
@@ -156,6 +158,36 @@ def closing_reason(ended_by_terminal: Column) -> Column:
     return F.when(ended_by_terminal, REASON_TERMINAL).otherwise(REASON_TIMEOUT)
 
 
+def _fold_slices(
+    events: DataFrame,
+    order: KeyOrder,
+    rules: SessionRules,
+    measures: Mapping[str, Measure],
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    pieces = (
+        _label_each_slice(events, order, rules)
+        .groupBy(*order.partition, "session")
+        .agg(
+            *(measure.fold(measure.value).alias(name) for name, measure in measures.items()),
+            at_opening("previous_time").alias("previous_time"),
+            *(_piece_as_event(rules) if order.has_hot_keys else []),
+        )
+    )
+    if not order.has_hot_keys:
+        return pieces
+    pieces = keep(pieces)
+    inherited = _left_by_earlier_slices(pieces, order, rules)
+    return (
+        _continue_across_slices(order.attach(pieces, inherited), rules)
+        .groupBy(rules.key, "session")
+        .agg(
+            *(measure.fold(F.col(name)).alias(name) for name, measure in measures.items()),
+            at_opening("previous_time").alias("previous_time"),
+        )
+    )
+
+
 def _label_each_slice(events: DataFrame, order: KeyOrder, rules: SessionRules) -> DataFrame:
     """Label every slice as if nothing came before it. The three windows share one sort."""
     window = order.within_slice

@@ -25,21 +25,21 @@ from tripfold.schemas import ARRIVAL_ORDER
 OPENING_ORDER = ("opened_at", "first_arrival_seq")
 
 
-def journey_measures() -> dict[str, Measure]:
+def journey_measures(rules: SessionRules) -> dict[str, Measure]:
     """The figures of a session that come from the events' own fields."""
     return {
-        "session_start_time": Measure(F.min, F.col("event_time")),
-        "session_end_time": Measure(F.max, F.col("event_time")),
+        "session_start_time": Measure(F.min, F.col(rules.time)),
+        "session_end_time": Measure(F.max, F.col(rules.time)),
         "total_meter_reading": Measure(at_latest, F.col("meter_reading")),
         "passenger_count": Measure(at_latest, F.col("passenger_count")),
         "number_of_ride_events": Measure(F.sum, F.lit(1)),
     }
 
 
-def ride_measures() -> dict[str, Measure]:
+def ride_measures(rules: SessionRules) -> dict[str, Measure]:
     """The journey's figures, and those that tell how its events were delivered."""
-    arrival_seq, publish_time = F.col("arrival_seq"), F.col("publish_time")
-    return journey_measures() | {
+    arrival_seq, publish_time = F.col("arrival_seq"), F.col(rules.clock)
+    return journey_measures(rules) | {
         "first_arrival_seq": Measure(at_opening, arrival_seq),
         "least_arrival_seq": Measure(F.min, arrival_seq),
         "dropoff_seq": Measure(F.max, F.when(F.col("is_terminal"), arrival_seq)),
@@ -90,9 +90,9 @@ def with_session_number(summaries: DataFrame) -> DataFrame:
     return numbered.withColumn("session_number", F.col("session_number") + 1)
 
 
-def plan_arrival_order(events: DataFrame, key: str = RIDE_RULES.key) -> KeyOrder:
+def plan_arrival_order(events: DataFrame, rules: SessionRules = RIDE_RULES) -> KeyOrder:
     """Each ride's events in the order in which they arrived."""
-    return KeyOrder.plan(events, [key], ARRIVAL_ORDER)
+    return KeyOrder.plan(events, [rules.key], rules.arrival_order)
 
 
 class RideSessions:
@@ -106,7 +106,7 @@ class RideSessions:
         self, events: DataFrame, rules: SessionRules = RIDE_RULES, order: KeyOrder | None = None
     ):
         self.rules = rules
-        self.order = order or plan_arrival_order(events, rules.key)
+        self.order = order or plan_arrival_order(events, rules)
         self._events = events
 
     @property
@@ -116,7 +116,7 @@ class RideSessions:
 
     def summaries(self, **extra_measures: Measure) -> DataFrame:
         """One row per session: the ride measures, what follows from them, and any extra ones."""
-        measures = ride_measures() | extra_measures
+        measures = ride_measures(self.rules) | extra_measures
         folded = fold_sessions(self._events, self.order, self.rules, measures)
         return describe_sessions(folded, self.rules)
 
@@ -128,7 +128,7 @@ class RideSessions:
         The events have what the rules read, the labels of :func:`label_sessions`, and ``columns``.
         """
         rules = self.rules
-        needed = dict.fromkeys([rules.key, rules.time, rules.status, *ARRIVAL_ORDER, *columns])
+        needed = dict.fromkeys([*rules.names.values(), *rules.arrival_order, *columns])
         return self.order.apart(
             self._events.select(*needed),
             lambda events, order: compute(label_sessions(events, order, rules), order),
@@ -137,9 +137,10 @@ class RideSessions:
 
 def deduplicated_summaries(events: DataFrame, rules: SessionRules = RIDE_RULES) -> DataFrame:
     """The summaries that result if only the first delivery of each event counts."""
+    identity = [rules.names.get(name, name) for name in EVENT_IDENTITY]
 
     def summarise(deliveries: DataFrame, order: KeyOrder) -> DataFrame:
-        firsts = first_of_each(deliveries, EVENT_IDENTITY, ARRIVAL_ORDER)
+        firsts = first_of_each(deliveries, identity, rules.arrival_order)
         return RideSessions(firsts, rules, order).summaries()
 
-    return plan_arrival_order(events, rules.key).apart(events, summarise)
+    return plan_arrival_order(events, rules).apart(events, summarise)

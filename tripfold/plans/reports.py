@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripfold.analytics import archive, arrivals, history, maps, speed, tuning
+from tripfold.analytics import archive, arrivals, backlog, history, maps, speed, tuning
 from tripfold.plans.sessions import sessions_of
 from tripfold.sources.dataset import read_table
 
@@ -17,6 +17,12 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.lateness_percentiles(read_table(spark, data_dir, "ride_events"))
 
 
+def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages waiting in each broker partition, minute by minute, and the slowest partition."""
+    tables = (read_table(spark, data_dir, name) for name in ("ride_messages", "message_partitions"))
+    return backlog.backlog_by_partition(*tables)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status follows which within rides, to check that a dropoff really ends them."""
     return arrivals.transitions(read_table(spark, data_dir, "ride_events"))

@@ -30,6 +30,22 @@ SELECT {cut("hour", "publish_time")} AS publish_hour, count(*) AS event_count,
 FROM compared GROUP BY 1
 """
 
+PARTITION_BACKLOG = f"""
+WITH matched AS (
+    SELECT publish_time, partition_id, ready_time
+    FROM ride_messages JOIN message_partitions USING (arrival_seq)
+), minutes AS (
+    SELECT DISTINCT {cut("minute", "publish_time")} + to_seconds(60) AS minute_end FROM matched
+), waiting AS (
+    SELECT minute_end, partition_id, count(*) AS waiting_messages,
+        {seconds("min(publish_time)", "minute_end")} AS oldest_wait_seconds
+    FROM minutes JOIN matched ON publish_time < minute_end AND ready_time >= minute_end
+    GROUP BY 1, 2
+)
+SELECT *, oldest_wait_seconds = max(oldest_wait_seconds) OVER (PARTITION BY minute_end) AS is_slowest
+FROM waiting
+"""
+
 STATUS_TRANSITIONS = f"""
 WITH paired AS (
     SELECT ride_id, ride_status, lead(ride_status) OVER ({_BY_ARRIVAL}) AS next_status,

@@ -21,7 +21,15 @@ from tripfold.plans.sessions import (
     TIME_SPAN,
     TWO_MINUTES_OF_GRACE,
 )
-from tripfold.schemas import DETAILED_SUMMARY, EVENT, INTEGER, MESSAGE, NUMBER, record
+from tripfold.schemas import (
+    ARRIVAL_ORDER,
+    DETAILED_SUMMARY,
+    EVENT,
+    INTEGER,
+    MESSAGE,
+    NUMBER,
+    record,
+)
 from tripfold.settings import replay_batches
 from tripfold.sources.dataset import read_table, stream_table
 from tripfold.sources.feeds import publish, replay, stream_feed
@@ -34,7 +42,7 @@ from tripfold.streaming.redeliveries import start_dropping_redeliveries
 from tripfold.streaming.session_job import IngestJob, SessionJob, run_session_job
 from tripfold.streaming.sinks import MetricsLog, append_to
 from tripfold.streaming.tracker import SessionTracker, Sink
-from tripfold.streaming.upserts import RIDE_TOTAL, LatestPositions, RideTotals
+from tripfold.streaming.upserts import RIDE_TOTAL, HourlyTotals, LatestPositions, RideTotals
 
 
 def stream_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +100,12 @@ def stream_session_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_broker_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of the live job, stopped once the idle feed has let its sessions time out.
 
-    A replayed feed stands in for the broker. Nothing tells the job that its input has ended.
+    A replayed feed stands in for the broker. Nothing tells the job that its input has ended. A
+    replay never pauses, so its first empty batch already counts as idleness.
     """
     work = new_workspace(spark, "live-job")
-    job = SessionJob(spark, f"{work}/checkpoint", f"{work}/sessions", f"{work}/quarantine")
+    folders = f"{work}/checkpoint", f"{work}/sessions", f"{work}/quarantine"
+    job = SessionJob(spark, *folders, idle_seconds=0)
     with replay(read_table(spark, data_dir, "ride_messages")) as messages:
         query = job.start_live(messages, "1 second")
         try:
@@ -208,16 +218,10 @@ def stream_ride_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals from a second stream, which follows the summary table as it is written."""
-    table = open_summaries(spark, new_workspace(spark, "sessions"))
-    totals = dashboards.hourly_session_totals(table.read_stream(), new_workspace(spark, "totals"))
-    second_stage = totals.start(_new_checkpoint(spark), interval="250 milliseconds")
-    try:
-        _follow_events(spark, data_dir, append_to(table)).end_input()
-        second_stage.processAllAvailable()
-    finally:
-        second_stage.stop()
-    return totals.current()
+    """Hourly totals, kept up to date by a second stage that takes the sessions as they close."""
+    totals = HourlyTotals(spark, new_workspace(spark, "hourly-totals"))
+    _follow_events(spark, data_dir, totals).end_input()
+    return totals.table.read()
 
 
 def stream_latest_position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,17 +242,18 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and refused messages per hour, by reason."""
-    messages = stream_table(spark, data_dir, "ride_messages")
-    health = dashboards.ingest_health(messages, new_workspace(spark, "health"))
-    health.start(_new_checkpoint(spark)).awaitTermination()
+    with replay(read_table(spark, data_dir, "ride_messages")) as messages:
+        health = dashboards.ingest_health(messages, new_workspace(spark, "health"))
+        health.start(_new_checkpoint(spark)).awaitTermination()
     return dashboards.with_hourly_share(health.current())
 
 
 def stream_meter_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's takings over one hour, for every quarter of an hour."""
-    events = stream_table(spark, data_dir, "ride_events")
-    quarters = dashboards.quarter_hour_takings(events, new_workspace(spark, "takings"))
-    quarters.start(_new_checkpoint(spark)).awaitTermination()
+    needed = (*ARRIVAL_ORDER, "event_time", "ride_status", "meter_increment")
+    with replay(read_table(spark, data_dir, "ride_events").select(*needed)) as events:
+        quarters = dashboards.quarter_hour_takings(events, new_workspace(spark, "takings"))
+        quarters.start(_new_checkpoint(spark)).awaitTermination()
     return dashboards.sliding_hours(quarters.current())
 
 

@@ -1,10 +1,11 @@
 """Starting Spark, and running several actions at once."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Action = Callable[[], object]
 
@@ -31,6 +32,21 @@ def start_spark(name: str, settings: Mapping[str, str] | None = None) -> SparkSe
     )
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a copy of their session, so that ``settings`` touch no other."""
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for name, value in (changed_since_start | dict(settings)).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Action) -> None:
     """Run the actions at the same time, so that one's last tasks do not leave the cluster idle.
 

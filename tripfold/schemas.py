@@ -61,6 +61,9 @@ MESSAGE = record(
 
 QUARANTINED_MESSAGE = record(MESSAGE, reject_reason=TEXT)
 
+# The broker partition that holds a delivery, and when a reader could first fetch it.
+MESSAGE_PARTITION = record(arrival_seq=INTEGER, partition_id=INTEGER, ready_time=INSTANT)
+
 # A row of the summary table.
 SUMMARY = record(
     ride_id=TEXT,

@@ -1,14 +1,12 @@
 """The Spark settings that the library reads."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_HOT_KEY_ROWS = "spark.tripfold.minHotKeyRows"
 REPLAY_BATCHES = "spark.tripfold.replayBatches"
+MAX_BATCH_ROWS = "spark.tripfold.maxBatchRows"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,19 +21,10 @@ def min_hot_key_rows(spark: SparkSession) -> int:
 
 
 def replay_batches(spark: SparkSession) -> int:
-    """Into how many micro-batches a stored feed is cut when it is replayed as a stream."""
+    """The least number of micro-batches into which a stored feed is cut when it is replayed."""
     return int(spark.conf.get(REPLAY_BATCHES, "3"))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streaming queries that start inside the block ``count`` state stores.
-
-    Spark takes that number from a session setting when a query first starts; it is put back after.
-    """
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def max_batch_rows(spark: SparkSession) -> int:
+    """About how many deliveries a micro-batch of a replay or of a broker may hold."""
+    return int(spark.conf.get(MAX_BATCH_ROWS, "50000000"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripfold.settings import max_batch_rows
+
 # The header that repeats the payload's timestamp.
 TIME_HEADER = "ts"
 
@@ -17,13 +19,21 @@ def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) ->
 
     The topic should stamp records with the broker's append time.
     """
-    records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .options(subscribe=topic, includeHeaders="true", **options)
-        .load()
-    )
-    return messages_of_records(records)
+    settings = kafka_options(spark, servers, topic, **options)
+    return messages_of_records(spark.readStream.format("kafka").options(**settings).load())
+
+
+def kafka_options(spark: SparkSession, servers: str, topic: str, **options: str) -> dict[str, str]:
+    """The source's options. A new job reads the topic's backlog, in batches of bounded size."""
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_batch_rows(spark)),
+    }
+    given = {name.lower() for name in options}
+    return {name: value for name, value in defaults.items() if name.lower() not in given} | options
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripfold.schemas import DELIVERED_EVENT, EVENT, MESSAGE, SAVED_RIDE, SUMMARY, USER_EVENT
+from tripfold.schemas import (
+    DELIVERED_EVENT,
+    EVENT,
+    MESSAGE,
+    MESSAGE_PARTITION,
+    SAVED_RIDE,
+    SUMMARY,
+    USER_EVENT,
+)
+from tripfold.sources.feeds import file_stream
 
 TABLE_SCHEMAS = {
     "ride_messages": MESSAGE,
+    "message_partitions": MESSAGE_PARTITION,
     "ride_events": DELIVERED_EVENT,
     "ride_archive": EVENT,
     "session_history": SUMMARY,
@@ -25,7 +35,7 @@ def stream_table(
     """A table's files as a stream in no particular order, for jobs that need none."""
     # The braces make the path a pattern, which matches a single file as well as a folder.
     return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
+        file_stream(spark, TABLE_SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{data_dir}/{{{name}}}.parquet")
     )

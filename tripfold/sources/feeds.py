@@ -4,18 +4,26 @@ import math
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tripfold.schemas import ARRIVAL_ORDER, MESSAGE
-from tripfold.settings import replay_batches, shuffle_partitions
+from tripfold.settings import max_batch_rows, replay_batches, shuffle_partitions
 from tripfold.storage.paths import SharedPath
 from tripfold.storage.scratch import temporary_workspace
 
 _MIN_ROWS_PER_FILE = 8_000
 _USUAL_ROWS_PER_FILE = 1_000_000
 
+# By default Spark silently skips a new file that is stamped a week before the newest one.
+_ANY_FILE_AGE = "365000d"
+
+# Some stores keep a file's time only to the second.
+_STAMP_PAUSE_SECONDS = 1.1
+
 # One file per range. They are read once, so building dictionaries would cost more than it saves.
 _FEED_FILES = {"maxRecordsPerFile": "0", "parquet.enable.dictionary": "false"}
 
@@ -24,23 +32,27 @@ _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 _JSON_READING = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every file it has not read yet, however old its stamp."""
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+
+
 def publish(deliveries: DataFrame, folder: str, batches: int) -> int:
     """Add stored deliveries to a feed folder so that a stream reads them in arrival order.
 
-    Each file holds one range of the arrival order. Spark reads files by modification time, so they
-    are stamped in that order. Returns how many files make one of ``batches`` micro-batches.
+    They are cut into ``batches`` micro-batches, or into more if one would have too many rows. Each
+    file holds one range of the arrival order. Returns how many files make a batch.
     """
-    spark = deliveries.sparkSession
-    files_per_batch = _files_for(spark, deliveries.count() / batches)
+    spark, rows = deliveries.sparkSession, deliveries.count()
+    batches = max(batches, math.ceil(rows / max_batch_rows(spark)))
+    files_per_batch = _files_for(spark, rows / batches)
     feed = SharedPath(spark, folder)
     draft = feed.new_draft()
     ranges = deliveries.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER)
     ranges.write.options(**_FEED_FILES).parquet(str(draft))
-    stamp = 0
-    for name in sorted(draft.names(), key=lambda name: int(name.split("-")[1])):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        (draft / name).set_modified(stamp)
-        (draft / name).move_to(feed / name)
+    names, latest = sorted(draft.names(), key=lambda name: int(name.split("-")[1])), 0
+    for batch in batched(names, files_per_batch):
+        latest = _move_in([draft / name for name in batch], feed, after=latest)
     draft.discard()
     return files_per_batch
 
@@ -49,8 +61,7 @@ def stream_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files of a feed folder as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 @contextmanager
@@ -77,10 +88,30 @@ def read_message_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_message_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Messages as a stream from JSON-lines files, which must be added in arrival order."""
-    reader = spark.readStream.schema(MESSAGE).options(**_JSON_READING)
+    reader = file_stream(spark, MESSAGE).options(**_JSON_READING)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
 
 
+def _move_in(files: list[SharedPath], feed: SharedPath, after: int) -> int:
+    """Move a batch's files into the feed with times later than ``after``, and return the latest.
+
+    Spark reads files by their time. An object store ignores the stamp but dates a file when it is
+    moved, so there the move waits. A store that does neither is refused.
+    """
+    stamp = max(after + 1, time.time_ns() // 1_000_000)
+    for file in files:
+        file.set_modified(stamp)
+    if files[0].modified() != stamp:
+        time.sleep(_STAMP_PAUSE_SECONDS)
+        for file in files:
+            file.set_modified(time.time_ns() // 1_000_000)
+    for file in files:
+        file.move_to(feed / file.name)
+    if (feed / files[0].name).modified() <= after:
+        raise OSError(f"the file times in {feed} cannot be put in arrival order")
+    return (feed / files[-1].name).modified()
+
+
 def _files_for(spark: SparkSession, rows: float) -> int:
     """Files of the usual size, or smaller ones if cores would be idle; no more than tasks."""
     for_cores = min(rows / _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)

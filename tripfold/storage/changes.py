@@ -10,21 +10,27 @@ files in ``_retired``. Readers ignore all three folders.
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from tripfold.storage.paths import SharedPath
 
+RETIRED = "_retired"
+
 _MOVES_PER_THREAD = 64
 _MAX_THREADS = 32
 
 
 @dataclass(frozen=True)
 class Change:
-    """The files to ``add`` from the folder ``draft``, and those to ``retire``, by relative path."""
+    """The files to ``add`` from the folder ``draft``, and those to ``retire``, by relative path.
+
+    ``details`` is whatever its job wants to remember together with it.
+    """
 
     draft: str
     add: list[str]
     retire: list[str]
+    details: dict = field(default_factory=dict)
 
 
 class ChangeNotes:
@@ -48,7 +54,7 @@ class ChangeNotes:
         return _read_note(note) if note.exists() else None
 
     def _finish(self, change_id: str, change: Change) -> None:
-        _move_remaining(change.retire, self._root, self._root / "_retired" / change_id)
+        _move_remaining(change.retire, self._root, self._root / RETIRED / change_id)
         _move_remaining(change.add, self._root / change.draft, self._root)
         self._on_moved(change)
         _move_remaining([change_id], self._pending, self._applied)

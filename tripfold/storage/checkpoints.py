@@ -7,7 +7,10 @@ from pyspark.sql.types import StructType
 
 from tripfold.storage.paths import Draft, SharedPath
 
+STATE = "state"
+
 _PREFIX = "step_"
+_NOTE = "_NOTE"
 
 
 class Snapshots:
@@ -25,7 +28,11 @@ class Snapshots:
 
     def latest(self) -> int | None:
         """The last step that was saved."""
-        return max((int(name.removeprefix(_PREFIX)) for name in self._root.names()), default=None)
+        return max(self._steps(), default=None)
+
+    def superseded(self) -> list[SharedPath]:
+        """The snapshots that are no longer needed."""
+        return [self.folder(step) for step in self._steps()[:-2]]
 
     def check_order(self, step: int) -> None:
         """Refuse a step before the latest, which is the only one that can be repeated."""
@@ -45,17 +52,27 @@ class Snapshots:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(str(self.folder(step)))
 
-    def save(self, step: int, rows: DataFrame) -> None:
+    def note(self, step: int) -> str | None:
+        """The text that was saved with a step, if any."""
+        note = self.folder(step) / _NOTE
+        return note.read_text() if note.exists() else None
+
+    def save(self, step: int, rows: DataFrame, note: str | None = None) -> None:
         """Save the snapshot of a step, unless it has one. It appears whole or not at all."""
         if self.is_done(step):
             return
         draft = self._root.new_draft()
         rows.write.parquet(str(draft))
+        if note is not None:
+            draft.put_text(_NOTE, note)
         self._written.append(draft.publish_as(self.folder(step)))
         self._schema = rows.schema
         while len(self._written) > 2:
             self._written.pop(0).discard()
 
+    def _steps(self) -> list[int]:
+        return sorted(int(name.removeprefix(_PREFIX)) for name in self._root.names())
+
 
 class Checkpoint:
     """The folder in which a job keeps its read position and its state."""
@@ -66,7 +83,7 @@ class Checkpoint:
             folder.put_text("job_id", uuid.uuid4().hex)
         self.spark = spark
         self.position = str(folder / "position")
-        self.state = Snapshots(spark, str(folder / "state"))
+        self.state = Snapshots(spark, str(folder / STATE))
         self._job_id = (folder / "job_id").read_text()
 
     def change_id(self, step: int | str) -> str:

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,44 +56,47 @@ class DayTable:
             return self.spark.read.schema(self._stored_schema).parquet(str(self.root))
         return self._read_paths(sorted(self._folders(days).intersection(self.root.names())))
 
-    def read_added_by(self, change_id: str) -> DataFrame:
-        """The rows of the files that a change added, as long as none has been replaced."""
-        return self._read_paths(self._notes.applied(change_id).add)
+    def read_added_by(self, *change_ids: str) -> DataFrame:
+        """The rows of the files that the changes added, as long as none has been replaced."""
+        changes = map(self._notes.applied, change_ids)
+        return self._read_paths([file for change in changes for file in change.add])
 
-    def read_stream(self) -> DataFrame:
-        """The rows of a table that is only ever appended to, as they are added."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.root}/{self.day}=*/*")
+    def details_of(self, change_id: str) -> dict | None:
+        """What was noted with a change, if it was made."""
+        return None if self._is_new(change_id) else self._notes.applied(change_id).details
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> str:
+    def append(
+        self, rows: DataFrame, change_id: str | None = None, details: dict | None = None
+    ) -> str:
         """Add the rows, unless the change ``change_id`` was made before. Returns the id."""
         change_id = change_id or uuid.uuid4().hex
         if self._is_new(change_id):
-            self._write(change_id, rows, retire=lambda folders: [])
+            self._write(change_id, rows, lambda folders: [], details)
         return change_id
 
-    def replace_days(self, rows: DataFrame, days: Iterable[Day] = ()) -> None:
-        """Make ``rows`` the whole content of their own days and of ``days``."""
-        named = self._folders(days)
-        self._notes.finish_pending()
-        self._write(uuid.uuid4().hex, rows, retire=lambda own: _files(self.root, named.union(own)))
-
-    def upsert(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        change_id: str,
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[Day] = (), read: DataFrame | None = None
     ) -> None:
-        """Fold ``updates`` into a table that has one row per non-null key, once per ``change_id``.
+        """Put ``rows`` in the place of what their own days and ``days`` held.
 
-        ``merge`` reduces the rows of each key to one. Only the files that hold an updated key are
-        rewritten; of the others just the key columns are read.
+        Only the files that ``read`` listed are taken out, so rows that were appended since then
+        stay. If it is omitted or reads another table, this table is listed now.
         """
-        if self._is_new(change_id):
-            updates = self._conform(updates)
-            stale = self._files_holding(updates.select(*keys).distinct())
-            rows = self._read_paths(stale).drop(self.day).unionByName(updates)
-            self._write(change_id, merge(rows), retire=lambda folders: stale)
+        held, named = self._files_behind(read), self._folders(days)
+        if not held and (read is None or read.inputFiles()):
+            held = self._files_behind(self.read())
+
+        def on_those_days(own_folders: list[str]) -> list[str]:
+            folders = named.union(own_folders)
+            return [file for file in held if file.partition("/")[0] in folders]
+
+        self._write(uuid.uuid4().hex, rows, on_those_days)
+
+    def replace(self, read: DataFrame, rows: DataFrame) -> str:
+        """Put ``rows`` in the place of all files that ``read`` listed. Returns the change's id."""
+        change_id, held = uuid.uuid4().hex, self._files_behind(read)
+        self._write(change_id, rows, lambda folders: held)
+        return change_id
 
     def _is_new(self, change_id: str) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change_id):
@@ -101,7 +105,11 @@ class DayTable:
         return self._notes.applied(change_id) is None
 
     def _write(
-        self, change_id: str, rows: DataFrame, retire: Callable[[list[str]], Iterable[str]]
+        self,
+        change_id: str,
+        rows: DataFrame,
+        retire: Callable[[list[str]], list[str]],
+        details: dict | None = None,
     ) -> None:
         """Add ``rows``, and take out the files that ``retire`` names for the folders written."""
         draft = self.root.new_draft()
@@ -109,7 +117,7 @@ class DayTable:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         dated.hint("rebalance", self.day).write.partitionBy(self.day).parquet(str(draft))
         folders = draft.names()
-        change = Change(draft.name, add=list(_files(draft, folders)), retire=list(retire(folders)))
+        change = Change(draft.name, list(_files(draft, folders)), retire(folders), details or {})
         self._notes.commit(change_id, change)
         draft.discard()
 
@@ -142,12 +150,12 @@ class DayTable:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", str(self.root))
         return reader.parquet(*(f"{self.root}/{path}" for path in paths))
 
-    def _files_holding(self, keys: DataFrame) -> list[str]:
-        if not self.root.names():
-            return []
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        matches = self.read().select(*keys.columns, file).join(keys, keys.columns, "left_semi")
-        return [row.file for row in matches.select("file").distinct().collect()]
+    def _files_behind(self, read: DataFrame | None) -> list[str]:
+        """This table's files among those that Spark listed when ``read`` was made."""
+        self._notes.finish_pending()
+        listed = (uri.rsplit("/", 2) for uri in ([] if read is None else read.inputFiles()))
+        here = _location(self.root.uri)
+        return [unquote(f"{day}/{name}") for root, day, name in listed if _location(root) == here]
 
 
 def open_summaries(spark: SparkSession, place: str, schema: StructType = SUMMARY) -> DayTable:
@@ -174,5 +182,11 @@ def _files(root: SharedPath, folders: Iterable[str]) -> Iterator[str]:
     return (f"{folder}/{name}" for folder in sorted(folders) for name in (root / folder).names())
 
 
+def _location(uri: str) -> tuple[str, str, str]:
+    """What tells two folders apart, however their URIs are spelt."""
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, unquote(parts.path)
+
+
 def _day_of(relative_path: str) -> str:
     return relative_path.partition("/")[0].partition("=")[2]

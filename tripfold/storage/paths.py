@@ -64,6 +64,10 @@ class SharedPath:
         if not moved:
             raise failure
 
+    def modified(self) -> int:
+        """When the file was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 

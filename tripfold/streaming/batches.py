@@ -1,44 +1,13 @@
 """Running a function on every micro-batch of a stream."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripfold.sources.broker import PARTITION, is_delivery
 from tripfold.storage.checkpoints import Checkpoint
 
 
-@dataclass(frozen=True)
-class BatchFacts:
-    """How many ``deliveries`` a batch has, how many are ``events`` of a ride, and its clock.
-
-    The clock is the greatest publish time, in microseconds since 1970. So that working off a
-    backlog is not taken for silence, it follows the slowest partition that delivered anything, and
-    heartbeats set it only if the whole feed was idle.
-    """
-
-    deliveries: int
-    events: int
-    clock: int | None
-
-    @classmethod
-    def of(cls, batch: DataFrame, key: str = "ride_id") -> "BatchFacts":
-        published = F.unix_micros("publish_time")
-        clock = F.coalesce(F.max(F.when(is_delivery(), published)), F.max(published))
-        by_partition = batch.groupBy(PARTITION) if PARTITION in batch.columns else batch.groupBy()
-        counted = by_partition.agg(F.count_if(is_delivery()), F.count(key), clock)
-        parts = [cls(*row) for row in counted.drop(PARTITION).collect()]
-        delivering = [part for part in parts if part.deliveries]
-        return cls(
-            deliveries=sum(part.deliveries for part in parts),
-            events=sum(part.events for part in parts),
-            clock=min((part.clock for part in delivering or parts), default=None),
-        )
-
-
 def start_batches(
     stream: DataFrame,
     checkpoint: Checkpoint,

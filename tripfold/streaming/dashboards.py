@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tripfold.functions.numbers import finite_sum, total
 from tripfold.functions.times import HOUR, MINUTE, period_start
 from tripfold.operators.decoding import decode_messages
+from tripfold.runtime import in_own_session
 from tripfold.schemas import DROPOFF, INTEGER, record
-from tripfold.settings import state_partitions
+from tripfold.settings import SHUFFLE_PARTITIONS
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable
 from tripfold.streaming.batches import start_batches
@@ -43,8 +44,8 @@ class RunningTotals:
             revised = changed.withColumn("batch", F.lit(step).cast("long"))
             self.revisions.append(revised, checkpoint.change_id(step))
 
-        with state_partitions(self._totals.sparkSession, _STATE_PARTITIONS):
-            return start_batches(self._totals, checkpoint, take_batch, interval, "update")
+        totals = in_own_session(self._totals, {SHUFFLE_PARTITIONS: str(_STATE_PARTITIONS)})
+        return start_batches(totals, checkpoint, take_batch, interval, "update")
 
     def current(self) -> DataFrame:
         """The latest total of each group."""
@@ -96,15 +97,3 @@ def sliding_hours(quarters: DataFrame) -> DataFrame:
         .groupBy(F.col("window.start").alias("window_start"))
         .agg(*figures)
     )
-
-
-def hourly_session_totals(summaries: DataFrame, path: str) -> RunningTotals:
-    """Sessions, events and takings by the hour in which the sessions ended, however long ago."""
-    totals = summaries.groupBy(
-        period_start("session_end_time", HOUR).alias("end_hour"), "session_reason"
-    ).agg(
-        F.count("*").alias("sessions"),
-        F.sum("number_of_ride_events").alias("event_count"),
-        finite_sum("total_meter_reading").alias("meter_sum"),
-    )
-    return RunningTotals(totals, ["end_hour", "session_reason"], path)

@@ -17,12 +17,14 @@ from tripfold.operators.decoding import (
 )
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.runtime import Action, run_together
+from tripfold.schemas import SUMMARY
 from tripfold.sources.broker import is_delivery, with_heartbeat
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
 from tripfold.storage.scratch import cached
-from tripfold.streaming.batches import BatchFacts, start_batches
-from tripfold.streaming.sinks import MetricsLog, append_to
+from tripfold.streaming.batches import start_batches
+from tripfold.streaming.clock import IDLE_SECONDS, BatchFacts
+from tripfold.streaming.sinks import MetricsLog, append_to, log_metrics
 from tripfold.streaming.tracker import SessionTracker
 
 
@@ -55,13 +57,16 @@ class IngestJob:
     def _take_batch(self, decoded: DataFrame, step: int) -> None:
         """Read and decode the batch once, however many tables it feeds."""
         with cached(decoded):
-            facts = BatchFacts.of(decoded)
+            facts = self._facts(decoded)
             if not self.quarantine:
                 events_or_fail(decoded.where(is_delivery())).count()
             run_together(self.checkpoint.spark, *self._writes(decoded, step, facts))
         if not facts.deliveries:
             self.has_caught_up.set()
 
+    def _facts(self, decoded: DataFrame) -> BatchFacts:
+        return BatchFacts.of(decoded)
+
     def _writes(self, decoded: DataFrame, step: int, facts: BatchFacts) -> list[Action]:
         change_id, writes = self.checkpoint.change_id(step), []
         if facts.deliveries > facts.events:
@@ -73,7 +78,10 @@ class IngestJob:
 
 
 class SessionJob(IngestJob):
-    """Also cuts the rides into sessions, and appends one summary for each as it closes."""
+    """Also cuts the rides into sessions, and appends one summary for each as it closes.
+
+    Each batch's metrics are logged, and also kept in ``metrics_folder`` if there is one.
+    """
 
     def __init__(
         self,
@@ -84,19 +92,27 @@ class SessionJob(IngestJob):
         archive_table: str | None = None,
         metrics_folder: str | None = None,
         rules: SessionRules = RIDE_RULES,
+        idle_seconds: float = IDLE_SECONDS,
     ):
         super().__init__(spark, checkpoint, quarantine_table, archive_table)
-        self.summaries = open_summaries(spark, summary_table)
+        self.summaries = open_summaries(spark, summary_table, rules.schema(SUMMARY))
         self.metrics = MetricsLog(spark, metrics_folder) if metrics_folder else None
-        sinks = [append_to(self.summaries), *([self.metrics] if self.metrics else [])]
-        self.tracker = SessionTracker(self.checkpoint, *sinks, rules=rules)
+        sinks = append_to(self.summaries), self.metrics or log_metrics
+        self.tracker = SessionTracker(
+            self.checkpoint, *sinks, rules=rules, idle_seconds=idle_seconds
+        )
+        self._rules = rules
 
     def start_live(self, messages: DataFrame, interval: str) -> StreamingQuery:
-        """Run until stopped. While the feed is idle, sessions time out by the wall clock."""
+        """Run until stopped. Once the feed counts as idle, sessions time out by the wall clock."""
         return self.start(with_heartbeat(messages), interval)
 
+    def _facts(self, decoded: DataFrame) -> BatchFacts:
+        return BatchFacts.of(decoded, self.tracker.clock.time)
+
     def _writes(self, decoded: DataFrame, step: int, facts: BatchFacts) -> list[Action]:
-        sessions = partial(self.tracker.take_batch, accepted_events(decoded), step, facts)
+        events = accepted_events(decoded).withColumnsRenamed(self._rules.names)
+        sessions = partial(self.tracker.take_batch, events, step, facts)
         return [sessions, *super()._writes(decoded, step, facts)]
 
 

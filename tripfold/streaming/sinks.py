@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 _COUNTERS = ("ride_events_received", "ride_events_processed", "sessions_processed", "speed_count")
 _BATCH_METRICS = record(
     batch=TEXT,
+    events_behind_clock=INTEGER,
     **dict.fromkeys(_COUNTERS, INTEGER),
     **dict.fromkeys(("speed_sum", "speed_min", "speed_max", "speed_mean"), NUMBER),
 )
@@ -28,11 +29,28 @@ def append_to(table: DayTable, only: Column | None = None) -> Sink:
 
     def append(closed: ClosedSessions) -> None:
         summaries = closed.summaries if only is None else closed.summaries.where(only)
-        table.append(summaries, closed.change_id)
+        # Most steps of an idle feed close nothing, and should leave no change in the table.
+        if closed.events_received or not summaries.isEmpty():
+            table.append(summaries, closed.change_id)
 
     return append
 
 
+def log_metrics(closed: ClosedSessions) -> str:
+    """Log the step's counters and speed distribution as one line of JSON, and return it."""
+    figures = speed_distribution(
+        closed.summaries, total("number_of_ride_events").alias("ride_events_processed")
+    ).withColumnRenamed("sessions", "sessions_processed")
+    known = {
+        "batch": closed.change_id,
+        "ride_events_received": closed.events_received,
+        "events_behind_clock": closed.events_behind_clock,
+    }
+    report = json.dumps(known | figures.first().asDict())
+    logger.info("%s", report)
+    return report
+
+
 class MetricsLog:
     """Reports each batch's counters and speed distribution to the log and to a JSON file.
 
@@ -45,17 +63,8 @@ class MetricsLog:
 
     def __call__(self, closed: ClosedSessions) -> None:
         name = f"{closed.change_id}.json"
-        if (self._folder / name).exists():
-            return
-        figures = speed_distribution(
-            closed.summaries,
-            F.lit(closed.change_id).alias("batch"),
-            F.lit(closed.events_received).alias("ride_events_received"),
-            total("number_of_ride_events").alias("ride_events_processed"),
-        ).withColumnRenamed("sessions", "sessions_processed")
-        report = json.dumps(figures.first().asDict())
-        self._folder.put_text(name, report)
-        logger.info("%s", report)
+        if not (self._folder / name).exists():
+            self._folder.put_text(name, log_metrics(closed))
 
     def per_batch(self) -> DataFrame:
         """One row for each batch that was reported."""

@@ -8,8 +8,11 @@ Spark's keyed state API could keep the same row, but it hands all of a key's eve
 one Python call, so the flooding ride id would set the pace of the whole stream.
 """
 
+import json
+import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.sessions import RIDE_RULES, Measure, SessionRules, fold_sessions
 from tripfold.operators.summaries import describe_sessions, has_dropoff, ride_measures
-from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT
+from tripfold.runtime import run_together
+from tripfold.schemas import DELIVERED_EVENT
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.scratch import caching
-from tripfold.streaming.batches import BatchFacts, start_batches
+from tripfold.streaming.batches import start_batches
+from tripfold.streaming.clock import IDLE_SECONDS, BatchFacts, FeedClock
+
+logger = logging.getLogger(__name__)
 
 _HANDOVER_STEP = -1
 _END_OF_INPUT = "_END_OF_INPUT"
@@ -29,12 +36,17 @@ _END_OF_INPUT = "_END_OF_INPUT"
 
 @dataclass(frozen=True)
 class ClosedSessions:
-    """What one step closed. After a stop it may be delivered again, with the same ``change_id``."""
+    """What one step closed. After a stop it may be delivered again, with the same ``change_id``.
+
+    ``events_behind_clock`` were published before a time that the clock had passed already. They are
+    kept like any other, but their sessions may have timed out too early.
+    """
 
     summaries: DataFrame
     step: int
     change_id: str
-    events_received: int
+    events_received: int = 0
+    events_behind_clock: int = 0
 
 
 Sink = Callable[[ClosedSessions], object]
@@ -44,6 +56,7 @@ class SessionTracker:
     """Keeps the open sessions in a checkpoint and hands the closed ones to ``sinks``.
 
     Provided the steps come in arrival order, the sessions do not depend on where they are cut.
+    ``idle_seconds`` is how long a silent feed or partition holds the :class:`FeedClock` back.
     """
 
     def __init__(
@@ -52,10 +65,15 @@ class SessionTracker:
         *sinks: Sink,
         rules: SessionRules = RIDE_RULES,
         extra_measures: Mapping[str, Measure] | None = None,
+        idle_seconds: float = IDLE_SECONDS,
     ):
         self._checkpoint, self._state = checkpoint, checkpoint.state
-        self._sinks, self._rules = sinks, rules
-        self._measures = ride_measures() | dict(extra_measures or {})
+        self._sinks, self._rules, self._idle_seconds = sinks, rules, idle_seconds
+        latest = self._state.latest()
+        noted = json.loads(latest is not None and self._state.note(latest) or "{}")
+        self.clock = FeedClock(**noted.get("clock", {}))
+        self._events_behind = noted.get("events_behind", 0)
+        self._measures = ride_measures(rules) | dict(extra_measures or {})
         carried = F.col("_carried")
         self._continued_measures = {
             name: Measure(fold, F.when(carried.isNull(), value).otherwise(carried[name]))
@@ -73,15 +91,16 @@ class SessionTracker:
         """
         if self._state.latest() is not None:
             return
+        key, time = self._rules.key, self._rules.time
         saved_events = (
-            saved_rides.select("ride_id", F.posexplode("saved_events").alias("position", "event"))
-            .select("ride_id", "position", "event.*")
-            .where(F.col("event_time").isNotNull())
+            saved_rides.select(key, F.posexplode("saved_events").alias("position", "event"))
+            .select(key, "position", "event.*")
+            .where(F.col(time).isNotNull())
             .unionByName(self._no_events(), allowMissingColumns=True)
             .withColumn("is_terminal", F.lit(False))
-            .withColumn("recency", F.struct("event_time", -F.col("position")))
+            .withColumn("recency", F.struct(time, -F.col("position")))
         )
-        folded = saved_events.groupBy("ride_id").agg(
+        folded = saved_events.groupBy(key).agg(
             *(fold(value).alias(name) for name, (fold, value) in self._measures.items())
         )
         self._state.save(_HANDOVER_STEP, folded.withColumn("is_open", F.lit(True)))
@@ -90,18 +109,29 @@ class SessionTracker:
         """Follow a stream of delivered events."""
         return start_batches(events, self._checkpoint, self.take_batch, interval)
 
-    def take_batch(self, events: DataFrame, step: int, facts: BatchFacts | None = None) -> None:
-        """Add the events of a step, then time out the sessions that its clock has overtaken.
-
-        Pass ``facts`` if they are known already, or to set the clock.
+    def take_batch(
+        self,
+        events: DataFrame,
+        step: int,
+        facts: BatchFacts | None = None,
+        complete_until: int | None = None,
+    ) -> None:
+        """Add the events of a step, then time out the sessions that the clock has overtaken.
+
+        Pass ``facts`` if they are known already. ``complete_until`` moves the clock to a time, in
+        microseconds since 1970, up to which all events are known to have come.
         """
         is_repeat = self._state.is_done(step)
-        facts = facts or BatchFacts.of(events, self._rules.key)
-        if self._is_at_rest and not facts.deliveries:
-            return
+        facts = facts or BatchFacts.of(events, self.clock.time, self._rules)
         if not is_repeat:
-            self._advance(events, step, facts)
-        self._deliver(step, ~F.col("is_open"), self._checkpoint.change_id(step), facts.events)
+            clock = self.clock.after(facts, self._idle_seconds).at_least(complete_until)
+            if not facts.deliveries and (self._is_at_rest or clock == self.clock):
+                return
+            self._advance(events, step, facts, clock)
+        if behind := self._events_behind:
+            logger.warning("step %d has %d events that came out of arrival order", step, behind)
+        change_id = self._checkpoint.change_id(step)
+        self._deliver(step, ~F.col("is_open"), change_id, facts.events, behind)
         self._is_at_rest = not facts.deliveries and self.open_sessions().isEmpty()
 
     def end_input(self) -> None:
@@ -111,20 +141,20 @@ class SessionTracker:
             return
         if not self._input_has_ended():
             self._state.folder(step).put_text(_END_OF_INPUT, "")
-        self._deliver(step, F.col("is_open"), self._checkpoint.change_id(f"{step}-end"), 0)
+        self._deliver(step, F.col("is_open"), self._checkpoint.change_id(f"{step}-end"))
 
     def open_sessions(self) -> DataFrame:
         """Summaries of the open sessions, read from the checkpoint without changing it."""
         carried = self._carried()
         if carried is None:
-            uncut = KeyOrder([self._rules.key], ARRIVAL_ORDER)
+            uncut = KeyOrder([self._rules.key], self._rules.arrival_order)
             carried = fold_sessions(self._no_events(), uncut, self._rules, self._measures)
         return describe_sessions(carried.select(self._rules.key, *self._measures), self._rules)
 
-    def _advance(self, events: DataFrame, step: int, facts: BatchFacts) -> None:
+    def _advance(self, events: DataFrame, step: int, facts: BatchFacts, clock: FeedClock) -> None:
         """Save the sessions that the step closes together with those that it leaves open."""
         rules, measures = self._rules, self._measures
-        order = KeyOrder.plan(events, [rules.key], ARRIVAL_ORDER, facts.events)
+        order = KeyOrder.plan(events, [rules.key], rules.arrival_order, facts.events)
         if (carried := self._carried()) is not None:
             # These rows have no publish time, which sorts them before their ride's new events.
             stand_ins = carried.select(
@@ -135,11 +165,14 @@ class SessionTracker:
             events = events.unionByName(stand_ins, allowMissingColumns=True)
             measures = self._continued_measures
         is_open = ~has_dropoff()
-        if facts.clock is not None:
-            is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(facts.clock)))
+        if clock.time is not None:
+            is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(clock.time)))
+        note = json.dumps({"clock": asdict(clock), "events_behind": facts.events_behind})
         with caching() as keep:
             folded = fold_sessions(events, order, rules, measures, keep)
-            self._state.save(step, folded.select(rules.key, *measures, is_open.alias("is_open")))
+            sessions = folded.select(rules.key, *measures, is_open.alias("is_open"))
+            self._state.save(step, sessions, note)
+        self.clock, self._events_behind = clock, facts.events_behind
 
     def _carried(self) -> DataFrame | None:
         step = self._state.latest()
@@ -148,14 +181,14 @@ class SessionTracker:
         return self._state.read(step).where("is_open")
 
     def _no_events(self) -> DataFrame:
-        return self._checkpoint.spark.createDataFrame([], DELIVERED_EVENT).limit(0)
+        schema = self._rules.schema(DELIVERED_EVENT)
+        return self._checkpoint.spark.createDataFrame([], schema).limit(0)
 
     def _input_has_ended(self) -> bool:
         step = self._state.latest()
         return step is not None and (self._state.folder(step) / _END_OF_INPUT).exists()
 
-    def _deliver(self, step: int, which: Column, change_id: str, events_received: int) -> None:
+    def _deliver(self, step: int, which: Column, change_id: str, *event_counts: int) -> None:
         summaries = describe_sessions(self._state.read(step).where(which), self._rules)
-        closed = ClosedSessions(summaries, step, change_id, events_received)
-        for sink in self._sinks:
-            sink(closed)
+        closed = ClosedSessions(summaries, step, change_id, *event_counts)
+        run_together(self._checkpoint.spark, *(partial(sink, closed) for sink in self._sinks))

@@ -1,6 +1,6 @@
-"""Tables with one row per ride that a stream keeps up to date.
+"""Tables with one row per ride or hour that a stream keeps up to date.
 
-Each table has one ``merge`` aggregate, which reduces any mix of stored and new rows of a ride to
+Each table has one ``merge`` aggregate, which reduces any mix of stored and new rows of a key to
 one. It runs before the shuffle too, so a flooding ride id costs one row per task.
 """
 
@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripfold.functions.numbers import finite_sum
+from tripfold.functions.times import HOUR, period_start
 from tripfold.operators.summaries import OPENING_ORDER, has_dropoff
 from tripfold.schemas import ARRIVAL_ORDER, DELIVERED_EVENT, INSTANT, INTEGER, NUMBER, TEXT, record
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import DayTable
+from tripfold.storage.merged_table import MergedTable
 from tripfold.streaming.batches import start_batches
 from tripfold.streaming.tracker import ClosedSessions
 
@@ -27,12 +30,17 @@ RIDE_TOTAL = record(
     total_meter_reading=NUMBER,
 )
 
+HOURLY_TOTAL = record(
+    end_hour=INSTANT, session_reason=TEXT, sessions=INTEGER, event_count=INTEGER, meter_sum=NUMBER
+)
+
 
 class LatestPositions:
     """Each ride's event with the greatest event time. An older event never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DayTable(spark, path, LATEST_POSITION, time="event_time", day="event_date")
+        parts = DayTable(spark, path, LATEST_POSITION, time="event_time", day="event_date")
+        self.table = MergedTable(parts, self._merge)
 
     def start(
         self, events: DataFrame, checkpoint: Checkpoint, interval: str | None = None
@@ -49,7 +57,7 @@ class LatestPositions:
         updates = events.where(F.col("ride_id").isNotNull()).withColumn(
             "events_seen", F.lit(1).cast("long")
         )
-        self.table.upsert(updates, ["ride_id"], self._merge, change_id)
+        self.table.upsert(updates, change_id)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -70,7 +78,8 @@ class RideTotals:
     def __init__(self, spark: SparkSession, path: str):
         # The opening of the session behind the meter reading settles later ties.
         stored = record(RIDE_TOTAL, opened_at=INSTANT, first_arrival_seq=INTEGER)
-        self.table = DayTable(spark, path, stored, time="last_event_time", day="last_event_date")
+        parts = DayTable(spark, path, stored, time="last_event_time", day="last_event_date")
+        self.table = MergedTable(parts, self._merge)
 
     def __call__(self, closed: ClosedSessions) -> None:
         updates = closed.summaries.withColumns(
@@ -82,7 +91,7 @@ class RideTotals:
                 "last_event_time": F.col("session_end_time"),
             }
         )
-        self.table.upsert(updates, ["ride_id"], self._merge, closed.change_id)
+        self.table.upsert(updates, closed.change_id)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -99,6 +108,32 @@ class RideTotals:
         )
 
 
+class HourlyTotals:
+    """A tracker's sink that totals closed sessions by the hour of their end, however long ago."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        parts = DayTable(spark, path, HOURLY_TOTAL, time="end_hour", day="end_date")
+        self.table = MergedTable(parts, self._merge)
+
+    def __call__(self, closed: ClosedSessions) -> None:
+        updates = closed.summaries.select(
+            period_start("session_end_time", HOUR).alias("end_hour"),
+            "session_reason",
+            F.lit(1).alias("sessions"),
+            F.col("number_of_ride_events").alias("event_count"),
+            F.col("total_meter_reading").alias("meter_sum"),
+        )
+        self.table.upsert(updates, closed.change_id)
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("end_hour", "session_reason").agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum("event_count").alias("event_count"),
+            finite_sum("meter_sum").alias("meter_sum"),
+        )
+
+
 def _latest(value: Column, time: str, tie_order: tuple[str, ...]) -> Column:
     """Aggregate: the value at the greatest ``time``; of equals, the first in ``tie_order``."""
     return F.min_by(value, F.struct(-F.unix_micros(time), *tie_order))
