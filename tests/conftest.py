@@ -74,6 +74,8 @@ def either_slicing(request) -> None:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample datasets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
