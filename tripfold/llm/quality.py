@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
-The features are the unigrams and bigrams of a text's words, and of the words' shapes. Shapes let
-the model recognise shouting, symbol litter and stuttering in words that it has never seen.
+The features are the unigrams and bigrams of three views of a text: its words, their shapes, and
+whether each repeats the one before. The last two let the model recognise shouting, symbol litter
+and stuttering in words that it has never seen.
 """
 
 import math
@@ -23,6 +24,8 @@ from tripfold.storage.scratch import broadcast_if_small
 _FEATURE_BITS = 20
 _BIAS = 1 << _FEATURE_BITS
 _SLICE_BYTES = 1 << 18
+# Texts count as so many words longer, so that one odd word does not condemn a short one.
+_DAMPING_WORDS = 10
 
 _WEIGHTS = pa.schema({"feature": pa.int64(), "weight": pa.float64()})
 _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64()})
@@ -41,9 +44,9 @@ class Training:
     max_examples: int = 20_000
     task_examples: int = 3_500
     epochs: int = 4
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 0.02
+    alpha: float = 3.0
+    beta: float = 1.0
+    l1: float = 0.2
     l2: float = 0.01
 
 
@@ -121,18 +124,18 @@ def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
         | _BYTE_SHAPES[data[np.maximum(ends - 2, starts)]] << 8
         | _BYTE_SHAPES[data[ends - 1]] << 16
         | np.minimum((ends - starts) // 3, 4) << 24
-        | arrays.changes(row, words).astype(np.int64) << 32
     )
+    stutters = arrays.changes(row, words) + np.uint64(1 << 32)
     has_next, row_bits = row[1:] == row[:-1], row << _FEATURE_BITS
     keys = []
-    for unigrams in (words, arrays.mix(shapes.view(np.uint64))):
+    for unigrams in (words, arrays.mix(shapes.view(np.uint64)), arrays.mix(stutters)):
         bigrams = (unigrams[:-1] * arrays.GOLDEN + unigrams[1:]) * arrays.GOLDEN
         keys.append(row_bits | _feature(unigrams))
         keys.append((row_bits[1:] | _feature(bigrams))[has_next])
     keys = np.sort(np.concatenate(keys))
     runs = arrays.run_bounds(keys)
     row, feature = keys[runs[:-1]] >> _FEATURE_BITS, keys[runs[:-1]] & (_BIAS - 1)
-    return row, feature, np.sqrt(np.diff(runs) / n_words[row])
+    return row, feature, np.sqrt(np.diff(runs) / (n_words[row] + _DAMPING_WORDS))
 
 
 class Ftrl:
