@@ -11,9 +11,9 @@ from tripfold.llm import exact_dedup
 from tripfold.llm.exact_dedup import (
     ContentTable,
     Copies,
+    GraceTable,
     drop_exact_duplicates,
     exact_duplicates,
-    grace_groups,
 )
 from tripfold.llm.queries import EXACT_DUPLICATE_GROUPS
 
@@ -33,13 +33,15 @@ def test_groups_equal_the_sql_with_and_without_spilling(spark, table_bytes):
 
 def test_buckets_are_partitioned_again_until_they_fit_and_leave_no_file(tmp_path):
     contents = [b"%d" % (number % 700) for number in range(2_000)] + [b"x" * 9_000] * 3
-    expected = defaultdict(list)
-    for number, content in enumerate(contents):
-        expected[content].append(number)
-    records = (Copies(content, 0, number, 1, [number]) for number, content in enumerate(contents))
-    with patch.object(exact_dedup, "_spill", wraps=exact_dedup._spill) as spill:
-        groups = list(grace_groups(records, 5_000, tmp_path.as_uri()))
-    assert max(call.kwargs["seed"] for call in spill.call_args_list) >= 2
+    expected, groups, depths = defaultdict(list), [], set()
+    with GraceTable(5_000, tmp_path.as_uri()) as table:
+        for number, content in enumerate(contents):
+            expected[content].append(number)
+            table.add(Copies(content, 0, number, 1, [number]))
+        for group in table.groups():
+            groups.append(group)
+            depths.add(len(list(tmp_path.iterdir())))
+    assert max(depths) >= 2
     assert len(groups) == len(expected)
     assert {group.content: sorted(group.members) for group in groups} == expected
     assert not list(tmp_path.iterdir())

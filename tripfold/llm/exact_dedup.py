@@ -6,11 +6,12 @@ are equal is always decided by comparing all their bytes.
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby
+from functools import cached_property, partial
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -31,7 +32,7 @@ _BATCH_BYTES = 4 << 20
 # What Python needs for a group besides its content, and for each of its members.
 _GROUP_BYTES, _MEMBER_BYTES = 320, 40
 
-_SPILLED = pa.schema(
+_COPIES = pa.schema(
     {
         "content": pa.binary(),
         "n_chars": pa.int64(),
@@ -75,10 +76,10 @@ def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
 def _exact_duplicates(docs: DataFrame, table_bytes: int) -> DataFrame:
     spark = docs.sparkSession
     spill_folder = SharedPath(spark, new_workspace(spark, "spill")).uri
-    local_groups = map_batches(texts(docs), partial(_elect_leaders, limit=table_bytes), _SPILLED)
+    local_groups = map_batches(texts(docs), partial(_elect_leaders, limit=table_bytes), _COPIES)
     route = F.when(F.col("content").isNull(), F.col("keep_id")).otherwise(F.xxhash64("content"))
     verdicts = map_batches(
-        local_groups.repartition(route).sortWithinPartitions(F.col("content").isNotNull()),
+        local_groups.repartition(route),
         partial(_judge_leaders, limit=table_bytes, spill_folder=spill_folder),
         _VERDICTS,
     )
@@ -139,10 +140,12 @@ class ContentTable:
                 self._slots[self._find(entry.content)] = entry
 
     def drain(self) -> Iterator[Copies]:
-        """Hand over the entries, releasing each as it goes. The table cannot be used again."""
-        while self._slots:
-            if entry := self._slots.pop():
+        """Empty the table, releasing each entry as it is handed over."""
+        for slot, entry in enumerate(self._slots):
+            if entry:
+                self._slots[slot] = None
                 yield entry
+        self.count = self.weight = 0
 
     def _find(self, content: bytes) -> int:
         slots = self._slots
@@ -152,49 +155,63 @@ class ContentTable:
         return slot
 
 
-def grace_groups(
-    records: Iterable[Copies], limit: int, spill_folder: str, depth: int = 1
-) -> Iterator[Copies]:
-    """Unite the records of equal content, holding about ``limit`` bytes at a time.
+class GraceTable(ExitStack):
+    """Unites the records of equal content, holding about ``limit`` bytes at a time.
 
-    If they outgrow the table, all are dealt to spill files by a hash that differs at each depth,
-    and each file is treated likewise. A single content always fits, so the recursion ends.
+    Whenever they outgrow the table, they are dealt to spill files by a hash that differs at each
+    depth, and in the end each file is treated likewise. A single content always fits, so the
+    recursion ends. Leaving the ``with`` block removes the files.
     """
-    records, table = iter(records), ContentTable()
-    for record in records:
-        table.add(record)
-        if table.weight > limit and table.count > 1:
-            break
-    else:
-        yield from table.drain()
-        return
-
-    files, parent = FileSystem.from_uri(spill_folder)
-    own_folder = f"{parent}/{uuid.uuid4().hex}"
-    files.create_dir(own_folder)
-    try:
-        for path in _spill(chain(table.drain(), records), files, own_folder, seed=depth):
-            with files.open_input_stream(path, compression="zstd") as stream:
-                bucket = (Copies(*row) for row in row_tuples(pa.ipc.open_stream(stream)))
-                yield from grace_groups(bucket, limit, spill_folder, depth + 1)
-    finally:
-        files.delete_dir(own_folder)
-
-
-def _spill(records: Iterable[Copies], files: FileSystem, folder: str, seed: int) -> list[str]:
-    writers = {}
-    with ExitStack() as opened:
-        for held in gathered(records, Copies.weight, _BATCH_BYTES):
-            buckets = {}
+
+    def __init__(self, limit: int, spill_folder: str, depth: int = 1):
+        super().__init__()
+        self._limit, self._spill_folder, self._depth = limit, spill_folder, depth
+        self._table = ContentTable()
+        self._writers: dict[str, pa.RecordBatchStreamWriter] = {}
+        self._writing = ExitStack()
+
+    def add(self, record: Copies) -> None:
+        self._table.add(record)
+        if self._table.weight > self._limit and self._table.count > 1:
+            self._spill()
+
+    def groups(self) -> Iterator[Copies]:
+        """One record per content. Nothing can be added afterwards."""
+        if not self._writers:
+            yield from self._table.drain()
+            return
+        self._spill()
+        self._writing.close()
+        files, _ = self._own_folder
+        for path in self._writers:
+            with GraceTable(self._limit, self._spill_folder, self._depth + 1) as bucket:
+                with files.open_input_stream(path, "zstd") as stream:
+                    for row in row_tuples(pa.ipc.open_stream(stream)):
+                        bucket.add(Copies(*row))
+                yield from bucket.groups()
+
+    @cached_property
+    def _own_folder(self) -> tuple[FileSystem, str]:
+        """A fresh folder, so that two attempts of a task never share a file."""
+        files, folder = FileSystem.from_uri(f"{self._spill_folder}/{uuid.uuid4().hex}")
+        files.create_dir(folder)
+        self.callback(files.delete_dir, folder)
+        self.enter_context(self._writing)
+        return files, folder
+
+    def _spill(self) -> None:
+        files, folder = self._own_folder
+        for held in gathered(self._table.drain(), Copies.weight, _BATCH_BYTES):
+            buckets = defaultdict(list)
             for record in held:
-                bucket = xxh3_64_intdigest(record.content, seed) % _FAN_OUT
-                buckets.setdefault(f"{folder}/{bucket}", []).append(record.row())
+                bucket = xxh3_64_intdigest(record.content, self._depth) % _FAN_OUT
+                buckets[f"{folder}/{bucket}"].append(record.row())
             for path, rows in buckets.items():
-                if path not in writers:
-                    stream = opened.enter_context(files.open_output_stream(path, "zstd"))
-                    writers[path] = opened.enter_context(pa.ipc.new_stream(stream, _SPILLED))
-                writers[path].write_batch(batch_of(rows, _SPILLED))
-    return list(writers)
+                if path not in self._writers:
+                    stream = self._writing.enter_context(files.open_output_stream(path, "zstd"))
+                    writer = pa.ipc.new_stream(stream, _COPIES)
+                    self._writers[path] = self._writing.enter_context(writer)
+                self._writers[path].write_batch(batch_of(rows, _COPIES))
 
 
 def _elect_leaders(batches: Batches, limit: int) -> Batches:
@@ -207,7 +224,6 @@ def _elect_leaders(batches: Batches, limit: int) -> Batches:
             table.add(Copies(content, len(text), doc_id, 1, [doc_id]))
             if table.weight > limit:
                 yield from table.drain()
-                table = ContentTable()
         yield from table.drain()
 
     for groups in gathered(local_groups(), Copies.weight, _BATCH_BYTES):
@@ -217,20 +233,20 @@ def _elect_leaders(batches: Batches, limit: int) -> Batches:
             rows.append((group.content, group.n_chars, leader, group.size, [leader]))
             if followers := [member for member in group.members if member != leader]:
                 rows.append((None, None, leader, None, followers))
-        yield batch_of(rows, _SPILLED)
+        yield batch_of(rows, _COPIES)
 
 
 def _judge_leaders(batches: Batches, limit: int, spill_folder: str) -> Batches:
-    """The verdict on each leader. Followers, which come first, only name their leader."""
+    """The verdict on each leader. Followers pass through, and only name their leader."""
 
     def verdicts() -> Iterator[tuple]:
-        for following, rows in groupby(row_tuples(batches), lambda row: row[0] is None):
-            records = (Copies(*row) for row in rows)
-            if following:
-                for record in records:
+        with GraceTable(limit, spill_folder) as table:
+            for record in starmap(Copies, row_tuples(batches)):
+                if record.content is None:
                     yield from ((doc, record.keep_id, None, None, None) for doc in record.members)
-                continue
-            for group in grace_groups(records, limit, spill_folder):
+                else:
+                    table.add(record)
+            for group in table.groups():
                 digest = hashlib.sha256(group.content).hexdigest()
                 yield from ((doc, doc, group.keep_id, group.size, digest) for doc in group.members)
 
