@@ -64,10 +64,12 @@ def test_talk_about_licences_is_no_licence(scanner, text):
 
 
 def test_every_row_gives_one_row(spark):
-    long = f"{prose(random.Random(16), 200_000)} 🚕 Released under the MIT License. All rights reserved."
+    long = f"{prose(random.Random(16), 200_000)} 🚕 Released under the MIT License."
+    long += " All rights reserved." * 20_000
     rows = [*enumerate(ODD_TEXTS), (3, "word"), (None, long)]
     first, *others = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
     assert [(row.findings, row.licenses) for row in others] == [([], [])] * (len(rows) - 1)
+    assert len(first.findings) == 20_001
     assert first.licenses == ["LicenseRef-All-Rights-Reserved", "MIT"]
     assert long[first.findings[0].start : first.findings[0].end] == "Released under the MIT License"
     assert scan_licenses(documents(spark, [])).isEmpty()

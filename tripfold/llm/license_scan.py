@@ -22,15 +22,18 @@ from tripfold.llm.license_templates import Template, standard_templates
 from tripfold.llm.tasks import Batches, batch_of, map_batches, row_tuples, slices
 
 # Every template has one of these, and no word of a template is further from one than the margin.
-CUES = (
-    "licen|copyright|reserved|released|permission|distribut|warrant|liab|commercial|software"
-)
+CUES = "licen|copyright|reserved|released|permission|distribut|warrant|liab|commercial|software"
 _MARGIN_CHARS = 300
 _SHORTLIST = 8
 _WORD = re.compile(r"[^\W_]+")
 
 _COMPRESSION = zstandard.ZstdCompressionParameters(
-    window_log=17, hash_log=12, chain_log=12, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY
+    strategy=zstandard.STRATEGY_LAZY,
+    window_log=17,
+    hash_log=12,
+    chain_log=12,
+    search_log=4,
+    min_match=4,
 )
 
 
@@ -135,18 +138,25 @@ class LicenseScanner:
         while start < len(words):
             end = min(start + 2 * self._stride, len(words))
             settled = end if end == len(words) else start + self._stride
-            findings = [each for each in self._scan_window(words, start, end) if each.start < settled]
+            findings = self._scan_window(words, start, end)
+            findings = [each for each in findings if each.start < settled]
             yield from findings
             start = max([settled, *(each.end for each in findings)])
 
     def _scan_window(self, words: list[str], start: int, end: int) -> list[Finding]:
-        """Take the best finding, then search what lies on either side of it."""
+        """Take the best finding with all its exact repeats, then search the gaps between them."""
         findings, pending = [], [(start, end)]
         while pending:
             start, end = pending.pop()
-            if start < end and (best := self._best(words[start:end])):
-                findings.append(best._replace(start=start + best.start, end=start + best.end))
-                pending += [(start, start + best.start), (start + best.end, end)]
+            if not (best := self._best(words[start:end])):
+                continue
+            wording = words[start + best.start : start + best.end]
+            for at in range(start, end - len(wording) + 1):
+                if at >= start and words[at : at + len(wording)] == wording:
+                    pending.append((start, at))
+                    start = at + len(wording)
+                    findings.append(best._replace(start=at, end=start))
+            pending.append((start, end))
         return sorted(findings)
 
     def _best(self, words: list[str]) -> Finding | None:
