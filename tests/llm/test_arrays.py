@@ -40,8 +40,8 @@ def test_packing_keeps_every_integer():
 
 
 def test_the_longest_text_stands_for_a_repeated_id_and_null_ids_go(spark):
-    rows = [(1, "a"), (1, "bb"), (1, "aa"), (1, None), (2, "same"), (2, "same"), (None, "x"), (3, None)]
-    docs = documents(spark, rows)
+    rows = [(1, "a"), (1, "bb"), (1, "aa"), (1, None), (2, "same"), (2, "same")]
+    docs = documents(spark, [*rows, (None, "x"), (3, None)])
     result = identified(docs)
     assert result.columns == docs.columns
     assert sorted(row[:2] for row in result.collect()) == [(1, "bb"), (2, "same"), (3, None)]

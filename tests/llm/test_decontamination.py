@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -47,7 +48,8 @@ def test_matches_equal_brute_force_around_the_budget(percent):
     texts = []
     for _, item in items * 12:
         edits = max(0, len(item) * percent // 100 + rng.randrange(-2, 4))
-        texts.append(prose(rng, rng.randrange(4)) + misspelt(rng, item, edits) + prose(rng, rng.randrange(4)))
+        before, after = (prose(rng, rng.randrange(4)) for _ in range(2))
+        texts.append(before + misspelt(rng, item, edits) + after)
     expected = {
         (row, item_id, distance)
         for row, text in enumerate(texts)
@@ -66,13 +68,14 @@ def test_a_match_does_not_run_on_into_the_next_text():
 
 @pytest.mark.parametrize("block_chars", [1_000, 60])
 def test_odd_rows_and_blocks_of_items(spark, block_chars):
-    items = items_of(spark, [(1, QUESTION), (None, QUESTION), (2, None), (3, "word"), (4, "?! " * 9)])
+    too_short = [(2, None), (3, "word"), (4, "?! " * 9)]
+    items = items_of(spark, [(1, QUESTION), (None, QUESTION), *too_short])
     at_the_end = f"{prose(random.Random(9), 300_000)} {QUESTION.replace('bridge', 'brige')}"
     rows = [*enumerate(ODD_TEXTS), (20, QUESTION.upper()), (20, QUESTION), (None, at_the_end)]
     found = benchmark_matches(documents(spark, rows), items, block_chars=block_chars).collect()
-    assert sorted((row[:3] for row in found), key=str) == sorted(
-        [(doc, item, edits) for doc, edits in [(20, 0), (20, 0), (None, 1)] for item in (1, None)], key=str
-    )
+    distances = [(20, 0), (20, 0), (None, 1)]
+    expected = Counter((doc, item, edits) for doc, edits in distances for item in (1, None))
+    assert Counter(row[:3] for row in found) == expected
 
 
 def test_only_contaminated_rows_go(spark):

@@ -5,25 +5,29 @@ import pytest
 from tests.llm.made_up import documents
 from tripfold.llm.html_extraction import extract_main_text, main_text
 
-FIRST = "The bridge opened in spring, after nine years of work. It carries trams, bicycles and cabs."
-SECOND = "Traders on both banks, who had feared the noise, now say that business has never been better."
-STORY = f"<h1>New bridge</h1><p>{FIRST}<h2>Trade</h2><p>{SECOND}</p><ul><li>Trams<li>Cabs</ul><p>Yes."
+FIRST = "The bridge opened in spring, after nine years of work. It carries trams, bikes and cabs."
+SECOND = "Traders on both banks, who had feared the noise, now say that business is better."
+STORY = (
+    f"<h1>New bridge</h1><p>{FIRST}<h2>Trade</h2><p>{SECOND}</p><ul><li>Trams<li>Cabs</ul><p>Yes."
+)
 STORY_TEXT = f"New bridge\n{FIRST}\nTrade\n{SECOND}\nTrams\nCabs\nYes."
 MENU = "<ul>" + "<li><a href='/x'>Sports and weather</a>" * 9 + "</ul>"
-CHATTER = "<p>Well, I crossed it twice today, and, to be honest, I liked the old ferry a lot more.</p>"
+CHATTER = "<p>Well, I crossed it twice today, and, to be honest, I liked the old ferry far more.</p>"
 
 
 @pytest.mark.parametrize(
     "layout",
     [
-        "<header>Daily</header><nav>{menu}</nav><article>{story}</article><footer>{chatter}</footer>",
+        "<header>Daily</header><nav>{menu}</nav><article>{story}</article><footer>{chatter}",
         "<main><article>{story}<div class='ad-slot'>{chatter}</div><form>Your name, please.</form>"
         "<section id=comments><article>{chatter}{chatter}{chatter}{chatter}</article></section>"
         "</article><aside>{chatter}</aside></main><div class='cookie notice'>{chatter}</div>",
-        "<div class=a>{menu}</div><div class=b><div class=c>{story}</div><div class=d>{chatter}</div>"
-        "</div><div class=e>" + "<div class=f>{chatter}</div>" * 12 + "</div><div>Imprint, 2024.</div>",
-        "<form><div class='page sidebar'><table><tr><td class=l><a href=/>Home</a><td class=m>{story}"
-        "<tr><td class=z>Imprint</table></div></form>",
+        "<div class=a>{menu}</div><div class=b><div class=c>{story}</div>"
+        "<div class=d>{chatter}</div></div><div class=e>"
+        + "<div class=f>{chatter}</div>" * 12
+        + "</div><div>Imprint, 2024.</div>",
+        "<form><div class='page sidebar'><table><tr><td class=l><a href=/>Home</a>"
+        "<td class=m>{story}<tr><td class=z>Imprint</table></div></form>",
         "<body class=comments><div class='post has-sidebar'>{story}<div>{menu}</div></div>",
         "{story}",
     ],

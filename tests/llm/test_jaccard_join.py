@@ -31,7 +31,7 @@ def texts() -> by_hand.Texts:
     "width, threshold, cell_docs, count_links",
     [(3, "0.9", 200, False), (3, "0.9", 12, True), (5, "0.8", 12, False), (1, "0.5", 200, True)],
 )
-def test_components_and_links_equal_brute_force(spark, texts, width, threshold, cell_docs, count_links):
+def test_the_join_equals_brute_force(spark, texts, width, threshold, cell_docs, count_links):
     docs = documents(spark, texts.items())
     found = by_id(jaccard_components(docs, width, float(threshold), count_links, cell_docs))
     columns = ["n_shingles", "component_id", "n_links"][: 2 + count_links]
@@ -50,8 +50,9 @@ def test_a_large_group_gives_candidates_in_proportion_to_its_size(spark):
 
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark):
     long = prose(random.Random(6), 150_000)
-    rows = [(1, "a b c d e"), (2, "A b c d"), (3, "f g h i"), (4, "f g h"), (4, "f g h"), (None, "z")]
-    docs = documents(spark, [*rows, (5, None), (6, ""), (7, long), (8, f"start {long}")])
+    rows = [(1, "a b c d e"), (2, "A b c d"), (3, "f g h i"), (4, "f g h"), (4, "f g h")]
+    rows += [(None, "z"), (5, None), (6, ""), (7, long), (8, f"start {long}")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, width=1, threshold=0.8)
     assert kept.columns == docs.columns
     assert sorted(by_id(kept)) == [1, 3, 4, 5, 6, 7]
@@ -66,7 +67,7 @@ def test_tables_without_words_have_no_links(spark, rows):
 def test_derived_overlaps_equal_counted_ones():
     rng = random.Random(7)
     bases = [set(rng.sample(range(300), 80)) for _ in range(3)]
-    sets = [base ^ set(rng.sample(range(300), rng.randrange(6))) for base in bases for _ in range(9)]
+    sets = [base ^ set(rng.sample(range(300), edits)) for base in bases for edits in range(9)]
     arrays = [np.array(sorted(each), np.uint64) for each in sets]
     found = [answer.tolist() for answer in incremental_overlaps(arrays, arrays[::2])]
     assert found == [[len(one & other) for other in sets[::2]] for one in sets]

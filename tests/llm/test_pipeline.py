@@ -9,9 +9,13 @@ JUNK, COPY, NEAR_COPY, LEAK, BLANK, VERY_LONG = range(100, 140), 200, 201, 202,
 
 
 def write_dataset(spark, folder, docs, labels, items) -> str:
-    documents(spark, docs).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": documents(spark, docs),
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -42,7 +46,8 @@ def test_each_filter_removes_its_own_cases_and_keeps_the_columns(spark, data_dir
 def test_the_run_encodes_what_all_filters_kept(spark, data_dir):
     encoded = by_id(corpus_pipeline.run(spark, data_dir))
     assert sorted(encoded) == [*range(60), BLANK[0], VERY_LONG]
-    assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in encoded.values())
+    for row in encoded.values():
+        assert row["round_trips"] and row["n_tokens"] == len(row["token_ids"])
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):

@@ -14,8 +14,8 @@ LABELS = "doc_id long, quality int"
 def spoilt(rng: random.Random, text: str) -> str:
     """The text deliberately turned into one of three kinds of junk."""
     words = text.split()
-    kinds = [word.upper() + "!!" for word in words], [f"{word} |" for word in words], sorted(words[:4] * 15)
-    return " ".join(rng.choice(kinds))
+    shouted, barred = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]
+    return " ".join(rng.choice([shouted, barred, sorted(words[:4] * 15)]))
 
 
 @pytest.fixture(scope="module")
@@ -51,11 +51,13 @@ def test_training_does_not_depend_on_the_order_of_rows(spark, texts, labels, mod
 
 def test_every_row_gets_a_score_from_its_whole_text_alone(spark, model):
     good = prose(random.Random(12), 3_000)
-    rows = [*enumerate(ODD_TEXTS), (20, good), (20, good), (None, good), (21, good + " SALE!!" * 300_000)]
+    rows = [*enumerate(ODD_TEXTS), (20, good), (20, good), (None, good)]
+    rows.append((21, good + " SALE!!" * 300_000))
     scored = model.score(documents(spark, rows)).collect()
     scores = dict(scored)
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
-    assert scores[0] == scores[1] == scores[2] == pytest.approx(1 / (1 + math.exp(-model.weights[-1])))
+    of_bias = 1 / (1 + math.exp(-model.weights[-1]))
+    assert scores[0] == scores[1] == scores[2] == pytest.approx(of_bias)
     assert scores[None] == scores[20] > 0.7 > 0.3 > scores[21]
 
 
@@ -68,7 +70,8 @@ def test_without_examples_every_score_is_a_half(spark, labels):
 def test_features_do_not_depend_on_neighbouring_texts():
     row, feature, value = hashed_features(pa.array(["a b", "b b c", "", "c"]))
     _, alone, values = hashed_features(pa.array(["b b c"]))
-    assert feature[row == 1].tolist() == alone.tolist() and value[row == 1].tolist() == values.tolist()
+    assert feature[row == 1].tolist() == alone.tolist()
+    assert value[row == 1].tolist() == values.tolist()
 
 
 def test_one_update_worked_by_hand():

@@ -83,7 +83,7 @@ def test_secret_spans(spark, data_dir, texts):
     assert found.keys() == texts.keys()
     for doc, text in texts.items():
         spans = by_hand.base_secrets(text)
-        counts = (sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
+        counts = map("".join(spans).count, ("assign", "access", "hex"))
         assert found[doc][:4] == (*counts, sha256(",".join(spans).encode()))
         assert set(spans) <= set(found[doc][4].split(","))
 
@@ -93,9 +93,9 @@ def test_quality_scores_on_held_out_labels(spark, sample_data):
     for doc, row in found.items():
         assert row["held_out"] == (zlib.crc32(b"%d" % doc) % 5 == 0)
         assert row["predicted"] == (row["score"] >= 0.3)
+    labels = table(sample_data / "sf0.1", "labels")
     for quality in (0, 1):
-        labelled = (row for row in table(sample_data / "sf0.1", "labels") if row["quality"] == quality)
-        rows = (found[row["doc_id"]] for row in labelled)
+        rows = (found[label["doc_id"]] for label in labels if label["quality"] == quality)
         right = [row["predicted"] == quality for row in rows if row["held_out"]]
         assert sum(right) >= 0.98 * len(right) > 0
 
@@ -136,4 +136,5 @@ def test_document_licenses(spark, data_dir, texts):
         for doc, text in texts.items()
     }
     found = by_id(queries.document_licenses(spark, data_dir))
-    assert any(expected.values()) and {doc: row["licenses"] for doc, row in found.items()} == expected
+    assert any(expected.values())
+    assert {doc: row["licenses"] for doc, row in found.items()} == expected

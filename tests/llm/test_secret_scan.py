@@ -27,9 +27,10 @@ def scan(spark, rows):
 
 def test_base_spans_equal_plain_pattern_matching(spark):
     rng = random.Random(10)
-    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', "'", " ", "\n", "🚕", "é", "AKIA"]
-    pieces += ["abc", "0123456789ab", "ABCDEFGH", "token=", "secret: "]
-    texts = [*ODD_TEXTS, "token: token = abcdefg", "a" * 23, "a" * 24, "f" * 300_000, "token=abcdef " * 9_000]
+    pieces = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', "'", " ", "\n"]
+    pieces += ["🚕", "é", "AKIA", "abc", "0123456789ab", "ABCDEFGH", "token=", "secret: "]
+    texts = [*ODD_TEXTS, "token: token = abcdefg", "a" * 23, "a" * 24]
+    texts += ["f" * 300_000, "token=abcdef " * 9_000]
     texts += ["".join(rng.choices(pieces, k=40)) for _ in range(400)]
     found = by_id(scan(spark, enumerate(texts)))
     for doc, text in enumerate(texts):
@@ -72,7 +73,7 @@ def test_further_kinds_are_added_only_where_they_look_live(spark):
 
 
 def test_repeated_rows_count_once_and_an_empty_table_stays_empty(spark):
-    (row,) = scan(spark, [(1, "token=abcdef"), (1, "token=abcdef"), (None, "token=abcdef")]).collect()
+    (row,) = scan(spark, [(doc, "token=abcdef") for doc in (1, 1, None)]).collect()
     assert [(at.start, at.end, at.n_repositories) for at in row.secrets] == [(6, 12, 1)]
     assert scan(spark, []).isEmpty()
 

@@ -51,7 +51,7 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut items into index ranges whose sizes add up to ``limit`` at most, or that hold one item."""
+    """Cut items into index ranges of at most ``limit`` in total size, or of one larger item."""
     bounds, start = bounds_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)

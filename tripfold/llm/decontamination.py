@@ -31,7 +31,12 @@ _HITS_AT_ONCE = 16_384
 _SLICE_BYTES = 1 << 20
 
 _MATCHES = pa.schema(
-    {"doc_id": pa.int64(), "item_id": pa.int64(), "distance": pa.int32(), "similarity": pa.float64()}
+    {
+        "doc_id": pa.int64(),
+        "item_id": pa.int64(),
+        "distance": pa.int32(),
+        "similarity": pa.float64(),
+    }
 )
 
 
@@ -131,7 +136,8 @@ class ItemMatcher:
         uses, stretches, masks = {}, [], []
         for item, (_, pattern, budget) in enumerate(self._items):
             cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
-            for pieces in np.array_split(range(budget + 1), max(1, (budget + 1) // _STRETCH_PIECES)):
+            n_stretches = max(1, (budget + 1) // _STRETCH_PIECES)
+            for pieces in np.array_split(range(budget + 1), n_stretches):
                 start = cuts[pieces[0]]
                 stretch = pattern[start : cuts[pieces[-1] + 1]][:_WORD_BITS]
                 for piece in pieces:

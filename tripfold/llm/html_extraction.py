@@ -39,6 +39,7 @@ _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
 _TEXT_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary th".split())
 _GROUPING_TAGS = _TEXT_TAGS | frozenset("blockquote dl figure hgroup ol ul".split())
+_WRAPPING_TAGS = frozenset("article div form section".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 _WORD, _DIGITS = re.compile(r"[a-z]+"), re.compile(r"\d{2,}")
@@ -154,21 +155,23 @@ def _declares_furniture(element: Element) -> bool:
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around a headline and most of the text, which are no furniture by any name."""
+    """What is no furniture by any name: it holds <main>, or a headline and most of the text."""
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
     headed = {block.element for block in blocks if block.element.tag == "h1"}
+    around_main = {element for element in elements if element.tag == "main"}
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        if element in headed:
-            headed.add(element.parent)
+        for holders in (headed, around_main):
+            if element in holders:
+                holders.add(element.parent)
     large = (element for element in headed if 3 * chars[element] > 2 * chars[elements[0]])
-    return {element for element in large if element.tag in ("article", "div", "form", "section")}
+    return around_main | {element for element in large if element.tag in _WRAPPING_TAGS}
 
 
 def _measure(paths: list[_Path]) -> None:
-    """Set each path's ratios. A thread of comments has a container per block; an article has one."""
+    """Set each path's ratios. Comments have a container each, while an article has just one."""
     prose = [path for path in paths if path.is_prose]
     has_landmark = any(path.in_landmark for path in prose)
     headed = {path.parent for path in prose if path.tag == "h1"}

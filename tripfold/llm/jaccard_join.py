@@ -77,7 +77,8 @@ def _components(
         seats = seats.select(cell, "doc_id", "family", "partner", "probes", "indexed")
         seated = docs.join(broadcast_if_small(seats), "doc_id").select(*seats.columns, "text")
         cells = seated.repartition("cell").sortWithinPartitions("cell")
-        return materialise(map_batches(cells, partial(_join_cells, width=width, share=share), _FOUND))
+        join = partial(_join_cells, width=width, share=share)
+        return materialise(map_batches(cells, join, _FOUND))
 
     census = take_census(docs, width)
     guests = _meetings(materialise(candidates(docs, census, width, share)), cell_docs)
@@ -183,8 +184,8 @@ def _join_cell(seats: list[_Seat], share: Fraction) -> Iterator[tuple[int, int,
     if not len(indexed):
         return
     root, n_links = doc.copy(), np.zeros_like(doc)
-    overlaps = incremental_overlaps(*([seats[i].shingles for i in side] for side in (probing, indexed)))
-    for probe, overlap in zip(probing, overlaps):
+    sets = ([seats[number].shingles for number in side] for side in (probing, indexed))
+    for probe, overlap in zip(probing, incremental_overlaps(*sets)):
         union = size[probe] + size[indexed] - overlap
         linked = indexed[overlap * share.denominator >= union * share.numerator]
         linked = linked[doc[linked] != doc[probe]]

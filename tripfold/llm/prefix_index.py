@@ -89,7 +89,8 @@ def _prefix_entries(
     tokens |= (hashes >> (64 - _HASH_BITS)).view(np.int64)
     sort_parts(tokens, bounds)
     filled = np.diff(bounds) > 0
-    doc, start, size = batch["doc_id"].to_numpy()[filled], bounds[:-1][filled], np.diff(bounds)[filled]
+    doc = batch["doc_id"].to_numpy()[filled]
+    start, size = bounds[:-1][filled], np.diff(bounds)[filled]
 
     level = tokens >> _HASH_BITS
     typical = np.abs(level - np.repeat(level[start + size // 2], size)) <= 1
@@ -128,8 +129,10 @@ def _best_entries(entries: np.ndarray) -> np.ndarray:
 
 
 def _probe_lists(entries: np.ndarray, threshold: Fraction) -> Batches:
-    _, entries[_TOKEN], lengths = np.unique(entries[_TOKEN], return_inverse=True, return_counts=True)
-    entries = entries[:, lengths[entries[_TOKEN]] > 1]
+    """Each probing entry with the families that it meets in its list before it has to skip."""
+    _, lists, lengths = np.unique(entries[_TOKEN], return_inverse=True, return_counts=True)
+    entries[_TOKEN] = lists
+    entries = entries[:, lengths[lists] > 1]
     index = entries[:, _best_entries(entries)]
     index = index[:, np.lexsort(index[[_POSITION, _SIZE, _TOKEN]])]
     blocks = arrays.run_bounds(index[_TOKEN], index[_SIZE])
@@ -146,7 +149,8 @@ def _probe_lists(entries: np.ndarray, threshold: Fraction) -> Batches:
         still_needed = overlap - (_WITNESSES - 1)
         hopeful = size[probe] - position[probe] >= still_needed
         probe, block, still_needed = probe[hopeful], block[hopeful], still_needed[hopeful]
-        skip_from = np.searchsorted(entry_key, block << 32 | block_size[block] - still_needed, "right")
+        last_position = block_size[block] - still_needed
+        skip_from = np.searchsorted(entry_key, block << 32 | last_position, "right")
         for visit, entry in _expand(blocks[block], skip_from):
             other = doc[probe[visit]] != index[_DOC, entry]
             hits = np.unique(probe[visit[other]] << 32 | index[_FAMILY, entry[other]])
@@ -159,7 +163,8 @@ def _expand(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray,
     """Each i with each number from ``starts[i]`` to before ``stops[i]``, in bounded portions."""
     counts = stops - starts
     for low, high in arrays.stretches(counts, _BUCKET_ENTRIES):
-        yield low + arrays.owners(counts[low:high]), arrays.ranges(starts[low:high], counts[low:high])
+        some = counts[low:high]
+        yield low + arrays.owners(some), arrays.ranges(starts[low:high], some)
 
 
 def _at_least(count: np.ndarray, share: Fraction) -> np.ndarray:

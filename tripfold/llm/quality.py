@@ -191,7 +191,7 @@ def _sigmoid(margin):
 
 
 def _byte_shapes() -> np.ndarray:
-    """Lower case, upper case, digits and non-ASCII are one shape each; other bytes are their own."""
+    """Lower case, upper case, digits and non-ASCII are a shape each, as is every other byte."""
     shapes = np.minimum(np.arange(256), 128)
     for alike in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
         shapes[list(alike.encode())] = ord(alike[0])

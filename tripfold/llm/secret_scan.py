@@ -27,7 +27,8 @@ class Kind(NamedTuple):
 BASE_KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_chars=6,
     ),

@@ -84,7 +84,8 @@ def anchored_suffixes(
         records = np.empty(len(anchor), windows.record)
         records["bucket"] = route
         records["suffix"] = _strings(block, anchor, last + windows.length - anchor, windows.length)
-        records["before"] = _strings(block[::-1], len(block) - anchor, anchor - first, windows.reach)
+        backwards = block[::-1]
+        records["before"] = _strings(backwards, len(block) - anchor, anchor - first, windows.reach)
         records["unsigned_doc"] = doc_ids[doc[first]] ^ _SIGN
         records["position"] = low + anchor - bounds[doc[first]]
         if len(records):
@@ -177,8 +178,9 @@ def _least_seeds(block: np.ndarray, windows: Windows) -> np.ndarray:
     loads, count = arrays.eight_bytes(block), len(block) - windows.seed + 1
     hashes = np.zeros(count, np.uint64)
     for skipped in range(0, windows.seed, 8):
+        within_seed = arrays.LOW_BYTES[min(8, windows.seed - skipped)]
         hashes ^= hashes >> 29
-        hashes += loads[skipped : skipped + count] & arrays.LOW_BYTES[min(8, windows.seed - skipped)]
+        hashes += loads[skipped : skipped + count] & within_seed
         hashes *= arrays.GOLDEN
     least = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(count, dtype=np.uint64)
     covered = 1
