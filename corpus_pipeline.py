@@ -38,7 +38,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether decoding them ``round_trips``."""
+    """Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and whether decoding ``round_trips``."""
     return encode_documents(docs, standard_bpe(), decode=True).drop("decoded")
 
 
