@@ -138,7 +138,7 @@ def test_a_wrong_clock_in_the_archive_costs_no_history(spark, tmp_path):
         summary("earlier use of the id", "a", long_ago, long_ago + 10),
         summary("stale piece before midnight", "a", -10, -10),
     )
-    archived = [event(1, "a", long_ago + 50), event(2, "a", -10), event(3, "a", 0), event(4, "a", 9)]
+    archived = [event(n, "a", time) for n, time in enumerate([long_ago + 50, -10, 0, 9])]
     backfill.backfill(frame(spark, archived, EVENT), summaries)
     assert sizes(summaries) == [("a", 1), ("a", 2), ("a", 3), ("b", 2)]
 

@@ -200,7 +200,8 @@ def test_very_deep_values_and_very_long_keys_are_judged_like_any_others(spark):
     }
     messages = messages_with(spark, "payload", reasons)
     assert [row.reject_reason for row in decode_messages(messages).collect()] == [*reasons.values()]
-    profile = {(row.field_name, row.json_type): row.messages for row in payload_keys(messages).collect()}
+    keys = payload_keys(messages).collect()
+    profile = {(row.field_name, row.json_type): row.messages for row in keys}
     assert (profile['k"é' * 14_000, "number"], profile["extra", "array"]) == (1, 2)
 
 

@@ -144,7 +144,7 @@ def _archived_time(rebuilt: DataFrame, *keys: str) -> DataFrame:
 def _replace_stale(
     summaries: DayTable, history: DataFrame, stored: DataFrame, rebuilt: DataFrame
 ) -> None:
-    """Rewrite the days that change. ``stored`` is the table's ``history`` with its archived time."""
+    """Rewrite the days that change. ``stored`` is ``history`` with each row's archived time."""
     ends_within = F.col("session_end_time").between(F.col("archived_from"), F.col("archived_to"))
     is_stale = F.coalesce(ends_within, F.lit(False))
     days = summaries.days_of(_difference(stored.where(is_stale), rebuilt))

@@ -18,7 +18,7 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages waiting in each broker partition, minute by minute, and the slowest partition."""
+    """The messages waiting in each broker partition, minute by minute, and the slowest one."""
     tables = (read_table(spark, data_dir, name) for name in ("ride_messages", "message_partitions"))
     return backlog.backlog_by_partition(*tables)
 

@@ -42,7 +42,8 @@ WITH matched AS (
     FROM minutes JOIN matched ON publish_time < minute_end AND ready_time >= minute_end
     GROUP BY 1, 2
 )
-SELECT *, oldest_wait_seconds = max(oldest_wait_seconds) OVER (PARTITION BY minute_end) AS is_slowest
+SELECT *,
+    oldest_wait_seconds = max(oldest_wait_seconds) OVER (PARTITION BY minute_end) AS is_slowest
 FROM waiting
 """
 
