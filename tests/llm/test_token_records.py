@@ -21,7 +21,8 @@ from tripfold.llm.token_records import (
     write_token_records,
 )
 
-TRICKY = [*" \n\t\x0b\x1c\x85\xa0 'stlE1ΣİÉ車🚕.́\x00", "<|endoftext|>"]
+TRICKY = [*" \n\t\x0b\x1c\x85\xa0 'stlE1ΣİÉ車🚕.́\x00\x01=\u0338#", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def folder(spark, tmp_path_factory, encoder, texts):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=20).map("".join), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4))
 def test_encoding_by_word_equals_the_library(encoder, encode, originals):
     found = id_column(*encoder.encode(pa.array(originals))).to_pylist()
     assert found == list(map(encode, originals))
@@ -90,7 +91,9 @@ def test_a_seed_fixes_a_shuffled_order_of_the_same_records(spark, folder):
     assert sorted(first, key=lambda row: row["doc_id"]) == plain
 
 
-@pytest.mark.parametrize("file, place", [("records", at) for at in (0, 9, 12, -1)] + [("index", 16)])
+@pytest.mark.parametrize(
+    "file, place", [("records", at) for at in (0, 9, 12, -1)] + [("index", 16)]
+)
 def test_deliberate_damage_is_noticed(folder, tmp_path, file, place):
     copy = shutil.copytree(folder, tmp_path / "copy")
     shard = json.loads((copy / "manifest.json").read_text())["shards"][0]

@@ -19,13 +19,20 @@ from tripfold.llm import arrays
 from tripfold.llm.corpus import texts
 from tripfold.llm.perfect_hash import PerfectHash
 from tripfold.llm.tasks import Batches, map_batches, slices
-from tripfold.llm.token_ids import ID_LISTS, WordMemory, id_column, id_column_type, joined_ids
+from tripfold.llm.token_ids import (
+    ID_LISTS,
+    WordMemory,
+    id_column,
+    id_column_type,
+    joined_ids,
+    marks_after_letters,
+)
 
 # How the public rank files expect text to be split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _pre_tokens = regex.compile(SPLIT_PATTERN).findall
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class ByteBpe:
@@ -51,11 +58,11 @@ class ByteBpe:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         data, bounds = arrays.flat_bytes(column)
-        # No pre-token goes on from a visible character to white space, so the text can be cut
-        # there. Visible for certain are printable ASCII and U+00C0 to U+07FF.
+        # No pre-token goes on from a letter to a mark or from a visible character to white space,
+        # so the text can be cut there. Surely visible are printable ASCII and U+00C0 to U+07FF.
         visible = (data > 0x20) & (data < 0x7F)
         visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        opens_word = arrays.is_blank(data) & np.roll(visible, 1)
+        opens_word = arrays.is_blank(data) & np.roll(visible, 1) | marks_after_letters(data)
         return self._memory.encode(data, bounds, opens_word, self._encode_words)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -142,7 +149,8 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
             ids, bounds = joined_ids(batch["token_ids"], np.arange(batch.num_rows + 1))
-            yield pa.record_batch([batch["doc_id"], shared.value.decode(ids, bounds)], schema=schema)
+            decoded = shared.value.decode(ids, bounds)
+            yield pa.record_batch([batch["doc_id"], decoded], schema=schema)
 
     ids = F.array_compact(F.coalesce(F.col("token_ids").cast("array<int>"), F.array()))
     rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))

@@ -1,7 +1,10 @@
 """What the tokenisers share: columns of token ids, and a memory of encoded words."""
 
 import os
+import string
 from collections.abc import Callable
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,11 @@ from tripfold.llm import arrays
 
 ID_LISTS = pa.list_(pa.int32())
 
+_SLOTS = 1 << 22
+_WORDS_AT_ONCE = 1_000
+# ASCII punctuation, except what special tokens are written with.
+_IS_MARK = np.isin(range(256), [ord(mark) for mark in string.punctuation if mark not in "<>[]|_/"])
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
@@ -38,16 +46,25 @@ def joined_ids(lists: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return lists.flatten().to_numpy(), offsets[bounds] - offsets[0]
 
 
+def marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a punctuation mark that follows an ASCII letter."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    found = np.roll(is_letter, 1) & ~is_letter & (data != ord(" "))
+    found[found] = _IS_MARK[data[found]]
+    return found
+
+
 class WordMemory:
-    """Encodes each distinct word once. Words are compared in full, so no id can be wrong.
+    """Encodes a word only when it is new. Words are compared in full, so no id can be wrong.
 
-    Beyond ``max_bytes`` the half that was seen last is forgotten; common words are seen early.
+    A word's number is kept in one of two slots that its hash names; number 0 marks a free slot.
+    Beyond ``max_bytes`` the words learnt last are forgotten, since common words come early.
     """
 
-    def __init__(self, max_bytes: int = 32 << 20):
+    def __init__(self, max_bytes: int = 40 << 20):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._words = pa.array([b""], pa.binary())
+        self._ids = pa.array([[]], ID_LISTS)
 
     def encode(
         self,
@@ -60,14 +77,37 @@ class WordMemory:
         cuts = np.append(opens_word, True)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, arrays.binary_column(data, cuts)]))
-        words, new = coded.dictionary, coded.dictionary[known:].cast(pa.string())
-        learnt = (encode_new(new[at : at + 8192].to_pylist()) for at in range(0, len(new), 8192))
-        ids = pa.concat_arrays([self._ids, *learnt])
-
-        self._words, self._ids = words, ids
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        return joined_ids(ids.take(coded.indices[known:]), np.searchsorted(cuts, bounds))
+        coded = pc.dictionary_encode(arrays.binary_column(data, cuts))
+        numbers = self._numbers(coded.dictionary, encode_new)
+        lists = self._ids.take(numbers).take(coded.indices)
+        self._forget_excess()
+        return joined_ids(lists, np.searchsorted(cuts, bounds))
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.zeros(_SLOTS, np.int32)
+
+    def _numbers(self, words: pa.Array, encode_new: Callable[[list[str]], pa.Array]) -> np.ndarray:
+        """The number of each of some distinct words, once the new ones have been learnt."""
+        data, bounds = arrays.flat_bytes(words)
+        hashes = arrays.hash_spans(data, bounds[:-1], bounds[1:]).view(np.int64)
+        first, second = hashes & (_SLOTS - 1), hashes >> 32 & (_SLOTS - 1)
+        numbers = np.zeros(len(words), np.int32)
+        for held in (self._slots[first], self._slots[second]):
+            same = pc.equal(self._words.take(held), words).to_numpy(zero_copy_only=False)
+            numbers[same] = held[same]
+
+        new = np.flatnonzero(numbers == 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        fresh = words.take(new)
+        portions = batched(fresh.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        self._ids = pa.concat_arrays([self._ids, *(encode_new(list(some)) for some in portions)])
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._slots[np.where(self._slots[first] == 0, first, second)[new]] = numbers[new]
+        return numbers
+
+    def _forget_excess(self) -> None:
+        while len(self._words) > 1 and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._slots[self._slots >= kept] = 0

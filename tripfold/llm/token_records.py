@@ -37,7 +37,14 @@ from tripfold.llm.tasks import (
     row_tuples,
     slices,
 )
-from tripfold.llm.token_ids import ID_LISTS, WordMemory, id_column, id_column_type, joined_ids
+from tripfold.llm.token_ids import (
+    ID_LISTS,
+    WordMemory,
+    id_column,
+    id_column_type,
+    joined_ids,
+    marks_after_letters,
+)
 from tripfold.settings import shuffle_partitions
 from tripfold.storage.paths import SharedPath
 
@@ -48,7 +55,9 @@ _LENGTH, _CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 _HEAD_BYTES = _LENGTH.size + _CHECKSUM.size
 # The customary offset of masked checksums in record logs.
 _MASK_DELTA = 0xA282EAD8
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+# A word that texts rarely hold.
+_SEPARATOR = " \x01 "
 
 _PAYLOADS = pa.schema({"bucket": pa.int32(), "doc_id": pa.int64(), "payload": pa.binary()})
 _SHARDS = pa.schema({"name": pa.string(), "n_records": pa.int64(), "n_tokens": pa.int64()})
@@ -62,7 +71,8 @@ class TextEncoder:
     """A vocabulary file of the ``tokenizers`` library, applied without adding special tokens.
 
     ``by_word`` encodes each distinct word only once, which is several times faster. It is right
-    only for a vocabulary that drops white space and never joins tokens across it.
+    only for a vocabulary that drops white space, and that joins no tokens across it or between a
+    letter and a punctuation mark.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -76,10 +86,10 @@ class TextEncoder:
         if not self._memory:
             return joined_ids(self._encode_each(column.to_pylist()), np.arange(len(column) + 1))
         data, bounds = arrays.flat_bytes(column)
-        solid = np.flatnonzero(~arrays.is_blank(data))
-        opens_word = np.diff(solid, prepend=-1) > 1
-        bounds = np.searchsorted(solid, bounds)
-        return self._memory.encode(data[solid], bounds, opens_word, self._encode_each)
+        blank = arrays.is_blank(data)
+        opens_word = np.roll(blank, 1) | marks_after_letters(data)
+        bounds = bounds - np.searchsorted(np.flatnonzero(blank), bounds)
+        return self._memory.encode(data[~blank], bounds, opens_word[~blank], self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -89,8 +99,18 @@ class TextEncoder:
         return tokenizer
 
     def _encode_each(self, pieces: list[str]) -> pa.Array:
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return pa.array([each.ids for each in encoded], ID_LISTS)
+        # One text at a time, or the library would take more cores than the task was given.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([piece])[0].ids for piece in pieces], ID_LISTS)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text, at half the cost, unless one resembles the separator."""
+        encoded = self._encode_each([_SEPARATOR, _SEPARATOR.join([*words, ""])])
+        separator, ids = (each.values.to_numpy() for each in encoded)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return id_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def write_token_records(
