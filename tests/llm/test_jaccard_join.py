@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose
+from tripfold.llm import buckets
 from tripfold.llm.components import connected_components
 from tripfold.llm.corpus import texts as only_texts
 from tripfold.llm.jaccard_join import drop_near_duplicates, incremental_overlaps, jaccard_components
@@ -41,6 +42,14 @@ def test_the_join_equals_brute_force(spark, texts, width, threshold, cell_docs,
     }
 
 
+def test_two_hops_to_the_buckets_give_the_same_candidates(spark, texts, monkeypatch):
+    docs = only_texts(documents(spark, texts.items()))
+    arguments = docs, take_census(docs, 3), 3, Fraction(9, 10)
+    direct = sorted(candidates(*arguments).collect())
+    monkeypatch.setattr(buckets, "MAX_FAN_OUT", 2)
+    assert direct and sorted(candidates(*arguments).collect()) == direct
+
+
 def test_a_large_group_gives_candidates_in_proportion_to_its_size(spark):
     rng = random.Random(5)
     base = prose(rng, 200)

@@ -3,7 +3,8 @@
 Documents are rows with a ``doc_id`` and a ``text``. Every operator reads whole texts, takes a null
 text as empty, ignores columns that it does not name, and gives an empty result for an empty table.
 Operators that relate documents to each other first apply :func:`tripfold.llm.corpus.identified`;
-the others answer row by row, whatever the id.
+the others answer row by row, whatever the id. Most read their input more than once, and a task
+that is run again must see the same rows in the same order, so give them stored tables.
 
 Nothing else in the library imports this package.
 """

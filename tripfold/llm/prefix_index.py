@@ -21,17 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
+from tripfold.llm.buckets import Buckets
 from tripfold.llm.shingles import SLICE_BYTES, Census, levels_of, shingle_sets, sort_parts
-from tripfold.llm.tasks import (
-    Batches,
-    batch_of,
-    by_bucket,
-    gathered,
-    map_batches,
-    row_groups,
-    slices,
-)
-from tripfold.settings import shuffle_partitions
+from tripfold.llm.tasks import Batches, batch_of, gathered, map_batches, row_groups, slices
 
 # A candidate must be met in so many lists, which rules out sets that share a phrase by chance.
 _WITNESSES = 4
@@ -40,7 +32,7 @@ _HASH_BITS = 58
 _HASH_MASK = (1 << _HASH_BITS) - 1
 
 # The rows of a matrix of entries. An entry that does not probe is a copy, there only to be found.
-_TOKEN, _SIZE, _POSITION, _FAMILY, _DOC, _PROBES = _FIELDS = range(6)
+_TOKEN, _SIZE, _POSITION, _FAMILY, _DOC, _PROBES, _LANE = _FIELDS = range(7)
 
 _PACKED = pa.schema({"bucket": pa.int32(), "entries": pa.binary()})
 _HITS = pa.schema(dict.fromkeys(("doc_id", "size", "position", "family", "partner"), pa.int64()))
@@ -54,8 +46,8 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
     """
     spark = docs.sparkSession
     expected = census.total * (1 - threshold) + _WITNESSES * census.sizes.count()
-    buckets = max(shuffle_partitions(spark), math.ceil(expected / _BUCKET_ENTRIES))
-    longest_list = max(64, math.ceil(expected / buckets / 2))
+    buckets = Buckets.at_least(spark, expected / _BUCKET_ENTRIES)
+    longest_list = max(64, math.ceil(expected / buckets.count / 2))
     levels = spark.sparkContext.broadcast(census.levels)
 
     def index(batches: Batches) -> Batches:
@@ -64,14 +56,20 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
             for batch in slices(batches, SLICE_BYTES)
         )
         for held in gathered(prefixes, lambda entries: entries.shape[1], _BUCKET_ENTRIES):
-            yield batch_of(list(_deal(np.hstack(held), buckets, longest_list)), _PACKED)
+            entries, bucket = _deal(np.hstack(held), buckets.count, longest_list)
+            held.clear()
+            destination, lane = buckets.first_hop(bucket)
+            yield _parcels(np.vstack((entries, lane)), destination)
+
+    def send_on(batches: Batches) -> Batches:
+        for here, entries in _arrivals(batches):
+            yield _parcels(entries, buckets.second_hop(here, entries[_LANE]))
 
     def probe(batches: Batches) -> Batches:
-        for _, rows in row_groups(batches):
-            entries = np.hstack([arrays.unpack(packed, len(_FIELDS)) for _, packed in rows])
+        for _, entries in _arrivals(batches):
             yield from _probe_lists(entries, threshold)
 
-    hits = map_batches(by_bucket(map_batches(docs, index, _PACKED), buckets), probe, _HITS)
+    hits = map_batches(buckets.deliver(map_batches(docs, index, _PACKED), send_on), probe, _HITS)
     whole_overlap = F.col("n") * threshold.denominator >= F.col("size") * threshold.numerator
     return (
         hits.groupBy("doc_id", "size", "family", "partner")
@@ -103,8 +101,8 @@ def _prefix_entries(
     return np.stack((token, size[owner], position, family[owner], doc[owner], np.ones_like(token)))
 
 
-def _deal(entries: np.ndarray, buckets: int, longest_list: int) -> Iterator[tuple[int, bytes]]:
-    """Pack the entries by bucket. A long list is split, and each part gets its best entries."""
+def _deal(entries: np.ndarray, buckets: int, longest_list: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entries and their buckets. A long list is split, and each part gets its best entries."""
     parts = np.clip((1 << (entries[_TOKEN] >> _HASH_BITS)) // longest_list, 1, buckets)
     part = arrays.mix(entries[_DOC].view(np.uint64)).view(np.int64) % parts
     split = np.flatnonzero(parts > 1)
@@ -115,10 +113,31 @@ def _deal(entries: np.ndarray, buckets: int, longest_list: int) -> Iterator[tupl
     other_part = (part[copied] + arrays.ranges(1, parts[best] - 1)) % parts[copied]
 
     entries = np.hstack((entries, copies))
-    bucket = (entries[_TOKEN] % buckets + np.append(part, other_part)) % buckets
+    return entries, (entries[_TOKEN] % buckets + np.append(part, other_part)) % buckets
+
+
+def _parcels(entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
-    for start, stop in pairwise(arrays.run_bounds(bucket[order])):
-        yield int(bucket[order[start]]), arrays.pack(entries[:, order[start:stop]])
+    rows = [
+        (int(bucket[order[start]]), arrays.pack(entries[:, order[start:stop]]))
+        for start, stop in pairwise(arrays.run_bounds(bucket[order]))
+    ]
+    return batch_of(rows, _PACKED)
+
+
+def _arrivals(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket's entries. Of the copies, which every sender makes, only the best stay."""
+    for bucket, rows in row_groups(batches):
+        parcels = (arrays.unpack(packed, len(_FIELDS)) for _, packed in rows)
+        entries = np.empty((len(_FIELDS), 0), np.int64)
+        for held in gathered(parcels, lambda parcel: parcel.shape[1], _BUCKET_ENTRIES):
+            entries = np.hstack((entries, *held))
+            held.clear()
+            needed = entries[_PROBES] == 1
+            copies = np.flatnonzero(~needed)
+            needed[copies[_best_entries(entries[:, copies])]] = True
+            entries = entries[:, needed]
+        yield bucket, entries
 
 
 def _best_entries(entries: np.ndarray) -> np.ndarray:
@@ -140,7 +159,7 @@ def _probe_lists(entries: np.ndarray, threshold: Fraction) -> Batches:
     block_key = index[_TOKEN, blocks[:-1]] << 32 | block_size
     entry_key = arrays.owners(np.diff(blocks)) << 32 | index[_POSITION]
 
-    token, size, position, family, doc, _ = entries[:, entries[_PROBES] == 1]
+    token, size, position, family, doc = entries[:_PROBES, entries[_PROBES] == 1]
     largest = np.minimum(size * threshold.denominator // threshold.numerator, 0xFFFFFFFF)
     first = np.searchsorted(block_key, token << 32 | _at_least(size, threshold))
     last = np.searchsorted(block_key, token << 32 | largest, "right")

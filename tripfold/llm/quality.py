@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
+from tripfold.llm.buckets import by_bucket
 from tripfold.llm.corpus import identified, texts, without
-from tripfold.llm.tasks import Batches, by_bucket, map_batches, slices
+from tripfold.llm.tasks import Batches, map_batches, slices
 from tripfold.storage.scratch import broadcast_if_small
 
 _FEATURE_BITS = 20

@@ -6,7 +6,7 @@ its common prefixes. Repeats are read off those, so they rest on bytes and never
 :mod:`tripfold.llm.suffix_runs` explains which suffixes are enough.
 """
 
-import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,25 +16,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
+from tripfold.llm.buckets import Buckets
 from tripfold.llm.corpus import identified, texts
 from tripfold.llm.suffix_runs import (
     Windows,
     anchored_suffixes,
     front_code,
+    records_of_runs,
     repeats_in_runs,
     sort_suffixes,
 )
 from tripfold.llm.tasks import (
     Batches,
     batch_of,
-    by_bucket,
     gathered,
     map_batches,
     row_groups,
     row_tuples,
     slices,
 )
-from tripfold.settings import shuffle_partitions
 from tripfold.storage.scratch import MAX_BROADCAST_ROWS, materialise
 
 _RUN_BYTES = 32 << 20
@@ -79,7 +79,8 @@ def remove_repeated_passages(
     runs = map_batches(
         docs, partial(_sorted_runs, windows=windows, buckets=buckets, crowded=crowded), _RUNS
     )
-    pieces = map_batches(by_bucket(runs, buckets), partial(_merge_runs, windows=windows), _SPANS)
+    delivered = buckets.deliver(runs, partial(_send_runs_on, windows=windows, buckets=buckets))
+    pieces = map_batches(delivered, partial(_merge_runs, windows=windows), _SPANS)
     spans = materialise(_maximal_spans(pieces))
     removed = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
@@ -92,8 +93,8 @@ def remove_repeated_passages(
 
 def _plan_buckets(
     docs: DataFrame, windows: Windows, bucket_suffixes: int, share: float
-) -> tuple[int, np.ndarray]:
-    """The number of buckets, and the anchors that would fill half of one: at most two a bucket."""
+) -> tuple[Buckets, np.ndarray]:
+    """The buckets, and the anchors that would fill half of one: at most two a bucket."""
 
     def contexts(batches: Batches) -> Batches:
         for batch in batches:
@@ -107,36 +108,54 @@ def _plan_buckets(
     sampled = map_batches(docs.sample(share, seed=0), contexts, _CONTEXTS)
     anchors = materialise(sampled.distinct().groupBy("anchor").count())
     total = anchors.agg(F.sum("count")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / share / bucket_suffixes))
-    crowded = anchors.where(F.col("count") >= max(_LEAST_CROWD, total / buckets / 2))
+    buckets = Buckets.at_least(docs.sparkSession, total / share / bucket_suffixes)
+    crowded = anchors.where(F.col("count") >= max(_LEAST_CROWD, total / buckets.count / 2))
     return buckets, np.array([row.anchor for row in crowded.collect()], np.uint64)
 
 
-def _sorted_runs(batches: Batches, windows: Windows, buckets: int, crowded: np.ndarray) -> Batches:
-    """Front-coded runs. Repeats that the local sort already shows travel as bare spans."""
+def _sorted_runs(
+    batches: Batches, windows: Windows, buckets: Buckets, crowded: np.ndarray
+) -> Batches:
     blocks = (block for batch in batches for block in anchored_suffixes(batch, windows, crowded))
     for held in gathered(blocks, lambda block: block.nbytes, _RUN_BYTES):
         records = np.concatenate(held, dtype=windows.record)
         held.clear()
-        records["bucket"] %= buckets
-        records, spans = sort_suffixes(records)
-        rows = [
-            (int(records["bucket"][start]), *front_code(records[start:stop]))
-            for start, stop in pairwise(arrays.run_bounds(records["bucket"]))
-        ]
-        if spans.size:
-            rows.append((int(spans[0, 0]) % buckets, arrays.pack(spans), None))
-        yield batch_of(rows, _RUNS)
+        records["bucket"], records["lane"] = buckets.first_hop(records["bucket"] % buckets.count)
+        yield _parcels(records, buckets)
+
+
+def _parcels(records: np.ndarray, buckets: Buckets) -> pa.RecordBatch:
+    """One front-coded run per bucket. Repeats that sorting already shows travel as bare spans."""
+    records, spans = sort_suffixes(records)
+    rows = [
+        (int(records["bucket"][start]), *front_code(records[start:stop]))
+        for start, stop in pairwise(arrays.run_bounds(records["bucket"]))
+    ]
+    if spans.size:
+        rows.append((int(spans.sum()) % buckets.count, arrays.pack(spans), None))
+    return batch_of(rows, _RUNS)
+
+
+def _spans_and_runs(batches: Batches) -> Iterator[tuple[int, list[bytes], list[tuple]]]:
+    for bucket, rows in row_groups(batches):
+        parcels = [row[1:] for row in rows]
+        spans = [numbers for numbers, letters in parcels if letters is None]
+        yield bucket, spans, [parcel for parcel in parcels if parcel[1] is not None]
+
+
+def _send_runs_on(batches: Batches, windows: Windows, buckets: Buckets) -> Batches:
+    for here, spans, runs in _spans_and_runs(batches):
+        yield batch_of([(here, packed, None) for packed in spans], _RUNS)
+        if runs:
+            records = records_of_runs(runs, windows)
+            records["bucket"] = buckets.second_hop(here, records["lane"])
+            yield _parcels(records, buckets)
 
 
 def _merge_runs(batches: Batches, windows: Windows) -> Batches:
-    for _, rows in row_groups(batches):
-        runs = []
-        for _, numbers, letters in rows:
-            if letters is None:
-                yield pa.record_batch(list(arrays.unpack(numbers, 3)), schema=_SPANS)
-            else:
-                runs.append((numbers, letters))
+    for _, spans, runs in _spans_and_runs(batches):
+        for packed in spans:
+            yield pa.record_batch(list(arrays.unpack(packed, 3)), schema=_SPANS)
         if runs:
             yield pa.record_batch(list(repeats_in_runs(runs, windows)), schema=_SPANS)
 

@@ -11,6 +11,7 @@ Bytes are stored plus one. UTF-8 has no byte 255, so zero is free to end a strin
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain, starmap
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,7 @@ class Windows:
                 ("before", "u1", (self.reach + 1,)),
                 ("unsigned_doc", ">i8"),
                 ("position", ">u4"),
+                ("lane", ">u4"),
             ]
         )
 
@@ -81,7 +83,7 @@ def anchored_suffixes(
             route = np.concatenate((route[~split], spread))
             first, last, anchor = (np.append(at[~split], single) for at in (first, last, anchor))
 
-        records = np.empty(len(anchor), windows.record)
+        records = np.zeros(len(anchor), windows.record)
         records["bucket"] = route
         records["suffix"] = _strings(block, anchor, last + windows.length - anchor, windows.length)
         backwards = block[::-1]
@@ -113,19 +115,28 @@ def front_code(run: np.ndarray) -> tuple[bytes, bytes]:
     shared = _shared_prefixes(suffix)
     columns = np.arange(suffix.shape[1], dtype=np.int16)
     fresh = _up_to_end(suffix) & (columns >= shared.astype(np.int16)[:, None])
+    # The bytes before a suffix are held backwards. In reading order they compress better.
     letters = np.concatenate((suffix[fresh], before[_up_to_end(before)][::-1]))
-    numbers = np.stack((shared, run["unsigned_doc"] ^ _SIGN, run["position"]))
+    numbers = np.stack((shared, run["unsigned_doc"] ^ _SIGN, run["position"], run["lane"]))
     return arrays.pack(numbers), zstandard.compress(letters, 3)
 
 
+def records_of_runs(runs: list[tuple[bytes, bytes]], windows: Windows) -> np.ndarray:
+    """The records that :func:`front_code` was given, without their buckets."""
+    numbers, rests, befores = zip(*starmap(_open_run, runs))
+    shared, doc, position, lane = np.hstack(numbers)
+    records = np.zeros(len(shared), windows.record)
+    whole = accumulate(chain(*rests), lambda last, coded: last[: coded[0]] + coded[1], initial=b"")
+    suffixes = np.fromiter(whole, f"S{windows.length + 1}")[1:]
+    records["suffix"] = suffixes.view(np.uint8).reshape(len(records), -1)
+    records["before"] = _terminated_strings(b"".join(befores), slice(None), windows.reach)
+    records["unsigned_doc"], records["position"], records["lane"] = doc ^ _SIGN, position, lane
+    return records
+
+
 def repeats_in_runs(runs: list[tuple[bytes, bytes]], windows: Windows) -> np.ndarray:
     """Merge front-coded runs. Returns doc_id, start and end of what earlier windows repeat."""
-    numbers, rests, befores = [], [], []
-    for packed, letters in runs:
-        numbers.append(arrays.unpack(packed, 3))
-        *rest, before = zstandard.decompress(letters).split(b"\0", numbers[-1].shape[1])
-        rests.append(zip(numbers[-1][0].tolist(), rest))
-        befores.append(before[::-1])
+    numbers, rests, befores = zip(*starmap(_open_run, runs))
     source, shared = map(np.array, merge_front_coded(rests))
     record = np.empty(len(source), np.int64)
     record[np.argsort(source, kind="stable")] = np.arange(len(source))
@@ -135,11 +146,8 @@ def repeats_in_runs(runs: list[tuple[bytes, bytes]], windows: Windows) -> np.nda
     record, shared = record[in_company], shared[in_company]
     if not len(record):
         return np.empty((3, 0), np.int64)
-    _, doc, position = np.concatenate(numbers, axis=1)[:, record]
-    letters = np.frombuffer(b"".join(befores), np.uint8)
-    ends = np.flatnonzero(letters == 0)
-    starts = np.append(0, ends[:-1] + 1)
-    before = _strings(letters, starts[record], (ends - starts)[record], windows.reach)
+    _, doc, position, _ = np.hstack(numbers)[:, record]
+    before = _terminated_strings(b"".join(befores), record, windows.reach)
 
     nearest, farthest = _repeated_windows(shared, before, np.lexsort((position, doc)), windows)
     found = farthest >= 0
@@ -147,6 +155,13 @@ def repeats_in_runs(runs: list[tuple[bytes, bytes]], windows: Windows) -> np.nda
     return arrays.merge_spans(doc[found], start[found], end[found])
 
 
+def _open_run(packed: bytes, letters: bytes) -> tuple[np.ndarray, Iterator[tuple], bytes]:
+    """A run's rows of numbers, its front-coded suffixes, and the strings before them."""
+    numbers = arrays.unpack(packed, 4)
+    *rests, befores = zstandard.decompress(letters).split(b"\0", numbers.shape[1])
+    return numbers, zip(numbers[0].tolist(), rests), befores[::-1]
+
+
 def _repeated_windows(
     shared: np.ndarray, before: np.ndarray, by_age: np.ndarray, windows: Windows
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +214,13 @@ def _strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest:
     return rows
 
 
+def _terminated_strings(joined: bytes, chosen: np.ndarray | slice, longest: int) -> np.ndarray:
+    letters = np.frombuffer(joined, np.uint8)
+    ends = np.flatnonzero(letters == 0)
+    starts = np.append(0, ends[:-1] + 1)
+    return _strings(letters, starts[chosen], (ends - starts)[chosen], longest)
+
+
 def _up_to_end(strings: np.ndarray) -> np.ndarray:
     """A mask of each row's string and its first zero."""
     mask = np.ones(strings.shape, bool)

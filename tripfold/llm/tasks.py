@@ -30,11 +30,6 @@ def map_batches(
     return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(schema))
 
 
-def by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Give each value of ``bucket``, from 0 to ``buckets`` - 1, a task of its own."""
-    return rows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
-
-
 def slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
     """The same rows in batches with at most ``max_bytes`` of text, or with one longer text."""
     for batch in batches:

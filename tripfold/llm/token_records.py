@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripfold.llm import arrays
+from tripfold.llm.buckets import by_bucket
 from tripfold.llm.corpus import identified, texts
 from tripfold.llm.tasks import (
     Batches,
     batch_of,
-    by_bucket,
     gathered,
     map_batches,
     row_groups,
