@@ -168,6 +168,13 @@ def test_other_column_names_work_in_batch_and_stream(spark, checkpoint, tmp_path
     assert job.tracker.open_sessions().isEmpty()
 
 
+def test_the_main_job_can_key_and_time_sessions_by_other_fields(spark, tmp_path):
+    feed = [event(1, "a", 0, 5, point_idx=7), event(2, "b", -900, 25, point_idx=7, **DROPOFF)]
+    publish(frame(spark, map(message, feed), MESSAGE), f"{tmp_path}/feed", batches=1)
+    job = run_main_job(spark, tmp_path, rules=SessionRules(key="point_idx", time="publish_time"))
+    assert job.summaries.read().select("point_idx", "journey_length_seconds").collect() == [(7, 20)]
+
+
 def test_sessions_are_emitted_and_forgotten_in_the_step_that_closes_them(spark, checkpoint):
     emitted = Emitted()
     tracker = SessionTracker(checkpoint, emitted)

@@ -19,7 +19,7 @@ from tripfold.operators.sessions import (
     fold_sessions,
 )
 from tripfold.operators.summaries import journey_measures
-from tripfold.schemas import EVENT, POINT, SUMMARY
+from tripfold.schemas import EVENT, POINT
 from tripfold.storage.day_table import DayTable
 from tripfold.storage.scratch import broadcast_if_small, materialise
 
@@ -57,7 +57,7 @@ def archived_sessions(archive: DataFrame, rules: SessionRules = RIDE_RULES) -> D
                 "session_reason": closing_reason(F.col("ended")),
             }
         )
-        .select(*rules.schema(SUMMARY).names)
+        .select(*rules.summary_schema().names)
     )
 
 

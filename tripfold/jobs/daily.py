@@ -27,7 +27,7 @@ class DailySessionJob:
         checkpoint: str,
         rules: SessionRules = RIDE_RULES,
     ):
-        self.summaries = open_summaries(spark, summary_table, rules.schema(DAILY_SUMMARY))
+        self.summaries = open_summaries(spark, summary_table, rules.summary_schema(DAILY_SUMMARY))
         self._events = events
         self._checkpoint = Checkpoint(spark, checkpoint)
         self._tracker = SessionTracker(self._checkpoint, self._append, rules=rules)

@@ -14,7 +14,7 @@ from tripfold.operators.decoding import (
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.operators.summaries import RideSessions
 from tripfold.runtime import run_together
-from tripfold.schemas import ARRIVAL_ORDER, SUMMARY
+from tripfold.schemas import ARRIVAL_ORDER
 from tripfold.sources.feeds import read_message_lines
 from tripfold.storage.day_table import DayTable, open_archive, open_quarantine, open_summaries
 from tripfold.storage.scratch import cached, materialise
@@ -34,7 +34,7 @@ def run_batch_session_job(
     With a ``load_id``, running the same load again appends only what is still missing. Returns the
     summary table.
     """
-    summaries = open_summaries(spark, summary_table, rules.schema(SUMMARY))
+    summaries = open_summaries(spark, summary_table, rules.summary_schema())
     archive = open_archive(spark, archive_table)
     quarantine = open_quarantine(spark, quarantine_table)
     messages = read_message_lines(spark, input_folder)

@@ -20,7 +20,14 @@ from pyspark.sql.types import StructType
 
 from tripfold.operators.key_order import KeyOrder
 from tripfold.operators.running import rows_before, rows_so_far
-from tripfold.schemas import DROPOFF, REASON_TERMINAL, REASON_TIMEOUT, record
+from tripfold.schemas import (
+    DELIVERED_EVENT,
+    DROPOFF,
+    REASON_TERMINAL,
+    REASON_TIMEOUT,
+    SUMMARY,
+    record,
+)
 from tripfold.storage.scratch import materialise
 
 
@@ -48,13 +55,10 @@ class SessionRules:
 
     @property
     def names(self) -> dict[str, str]:
-        """What the ride feed's columns are called under these rules."""
-        return {
-            "ride_id": self.key,
-            "event_time": self.time,
-            "publish_time": self.clock,
-            "ride_status": self.status,
-        }
+        """New names for the ride feed's columns, where the rules name one that it lacks."""
+        usual = ("ride_id", "event_time", "publish_time", "ride_status")
+        named = zip(usual, (self.key, self.time, self.clock, self.status))
+        return {old: new for old, new in named if new not in DELIVERED_EVENT.names}
 
     @property
     def arrival_order(self) -> tuple[str, str]:
@@ -62,9 +66,14 @@ class SessionRules:
         return self.clock, "arrival_seq"
 
     def schema(self, usual: StructType) -> StructType:
-        """One of the ride feed's schemas with the :attr:`names` of these rules."""
+        """A schema of events with the :attr:`names` of these rules."""
         return record(**{self.names.get(each.name, each.name): each.dataType for each in usual})
 
+    def summary_schema(self, usual: StructType = SUMMARY) -> StructType:
+        """A schema of summaries with the key of these rules."""
+        key = self.schema(DELIVERED_EVENT)[self.key]
+        return StructType([key if each.name == "ride_id" else each for each in usual])
+
     def session_id(self, *identity: Column | str) -> Column:
         """The id of a session that ``identity`` tells from the other sessions of its key."""
         return F.uuid() if self.random_ids else F.md5(F.concat_ws("|", self.key, *identity))

@@ -1,5 +1,6 @@
 """Intermediate results, kept so that they survive the loss of an executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -79,5 +80,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripfold-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tripfold-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()

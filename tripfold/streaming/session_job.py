@@ -17,7 +17,6 @@ from tripfold.operators.decoding import (
 )
 from tripfold.operators.sessions import RIDE_RULES, SessionRules
 from tripfold.runtime import Action, run_together
-from tripfold.schemas import SUMMARY
 from tripfold.sources.broker import is_delivery, with_heartbeat
 from tripfold.storage.checkpoints import Checkpoint
 from tripfold.storage.day_table import open_archive, open_quarantine, open_summaries
@@ -95,7 +94,7 @@ class SessionJob(IngestJob):
         idle_seconds: float = IDLE_SECONDS,
     ):
         super().__init__(spark, checkpoint, quarantine_table, archive_table)
-        self.summaries = open_summaries(spark, summary_table, rules.schema(SUMMARY))
+        self.summaries = open_summaries(spark, summary_table, rules.summary_schema())
         self.metrics = MetricsLog(spark, metrics_folder) if metrics_folder else None
         sinks = append_to(self.summaries), self.metrics or log_metrics
         self.tracker = SessionTracker(
