@@ -12,7 +12,7 @@ STORY = (
 )
 STORY_TEXT = f"New bridge\n{FIRST}\nTrade\n{SECOND}\nTrams\nCabs\nYes."
 MENU = "<ul>" + "<li><a href='/x'>Sports and weather</a>" * 9 + "</ul>"
-CHATTER = "<p>Well, I crossed it twice today, and, to be honest, I liked the old ferry far more.</p>"
+CHATTER = "<p>Well, I crossed it twice, and, to be honest, I liked the old ferry far more.</p>"
 
 
 @pytest.mark.parametrize(
@@ -29,6 +29,10 @@ CHATTER = "<p>Well, I crossed it twice today, and, to be honest, I liked the old
         "<form><div class='page sidebar'><table><tr><td class=l><a href=/>Home</a>"
         "<td class=m>{story}<tr><td class=z>Imprint</table></div></form>",
         "<body class=comments><div class='post has-sidebar'>{story}<div>{menu}</div></div>",
+        "<article>{story}<div class=g>Buy a bike, today only.</div><div class=h>"
+        "<div>{chatter}</div><div><p>Me too.</div><div><p>No!</div></div></article>",
+        "<table><tr><td>{menu}<td>{story}<td>{chatter}<tr><td>Imprint, 2024.</table>",
+        "<article>{story}</article><article><h3><a href=/>More</a></h3>{chatter}</article>",
         "{story}",
     ],
 )
@@ -36,6 +40,16 @@ def test_the_article_is_found_with_and_without_telling_markup(layout):
     assert main_text(layout.format(story=STORY, menu=MENU, chatter=CHATTER)) == STORY_TEXT
 
 
+def test_a_headline_in_a_container_of_its_own_leads_the_text():
+    page = f"<div><h1>New bridge</h1></div><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"New bridge\n{FIRST}\n{SECOND}"
+
+
+def test_code_in_a_box_between_paragraphs_stays():
+    page = f"<article><p>{FIRST}<div class=highlight><pre>x =  1</pre></div><p>{SECOND}</article>"
+    assert main_text(page) == f"{FIRST}\nx = 1\n{SECOND}"
+
+
 def test_a_headline_and_sections_in_other_containers_belong_to_the_article():
     page = (
         "<article><header><h1>New bridge</h1><p>By a reporter</p></header>"

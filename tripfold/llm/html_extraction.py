@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,15 +40,18 @@ _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
 _TEXT_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary th".split())
 _GROUPING_TAGS = _TEXT_TAGS | frozenset("blockquote dl figure hgroup ol ul".split())
+_CONTENT_TAGS = frozenset("blockquote figure h1 pre table".split())
 _WRAPPING_TAGS = frozenset("article div form section".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
-_WORD, _DIGITS = re.compile(r"[a-z]+"), re.compile(r"\d{2,}")
+_WORD, _SERIAL_NUMBER = re.compile(r"[a-z]+"), re.compile(r"[-_]\d+\b")
 
 # The share of its ratios that a container passes to the one around it.
 _DECAY = 0.25
 # The weight of a path outside the page's <article> or <main>, and of one beside the <h1>.
 _OUTSIDE_WEIGHT, _HEADLINE_WEIGHT = 0.05, 3.0
+# An <h1> up to so many blocks before the selected text is its headline, whatever its path.
+_HEADLINE_REACH = 3
 
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
@@ -78,19 +82,26 @@ def main_text(page: str, threshold: float = 0.5) -> str:
     _measure(paths)
     _smooth(paths)
     least = threshold * max((path.score for path in paths if path.is_prose), default=0)
-    chosen = (block for block, path in zip(blocks, leaves) if path.is_prose and path.score >= least)
-    return "\n".join(block.text for block in chosen)
+    chosen = [path.is_prose and path.score >= least for path in leaves]
+    start = chosen.index(True) if any(chosen) else 0
+    for place in range(max(0, start - _HEADLINE_REACH), start):
+        chosen[place] = leaves[place].tag == "h1" and leaves[place].is_prose
+    return "\n".join(block.text for block in compress(blocks, chosen))
 
 
 @dataclass(slots=True, eq=False)
 class _Path:
-    """All elements that the same tags and classes lead to, with the text directly in them."""
+    """All elements that the same tags and classes lead to, with the text directly in them.
+
+    A box is a container with a class or id of its own.
+    """
 
     tag: str
     parent: "_Path | None"
     furniture: bool = False
     in_article: bool = False
     in_landmark: bool = False
+    is_box: bool = False
     n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -115,28 +126,32 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path
     root = _Path("body", None)
     paths, path_of = {(): root}, {elements[0]: root}
 
-    def step(parent: _Path, tag: str, names: str = "", furniture: bool = False) -> _Path:
-        key = (parent, tag, _DIGITS.sub("", names), furniture)
+    def step(parent: _Path, tag: str, names: str, furniture: bool, is_headed: bool) -> _Path:
+        # The way to the headline is a path of its own, even among containers that look alike.
+        key = (parent, tag, _SERIAL_NUMBER.sub("", names), furniture, is_headed)
         if key not in paths:
             in_article = parent.in_article or tag == "article"
             in_landmark = parent.in_landmark or tag in ("article", "main")
-            paths[key] = _Path(tag, parent, furniture, in_article, in_landmark)
+            is_box = bool(names) and tag in ("div", "section")
+            paths[key] = _Path(tag, parent, furniture, in_article, in_landmark, is_box)
         return paths[key]
 
-    wrappers = _wrappers(elements, blocks)
+    headed = _holding(elements, "h1")
+    # What wraps the whole content is no furniture, whatever it is called.
+    wrappers = _holding(elements, "main") | (headed & _large_containers(elements, blocks))
     for element in elements[1:]:
         parent = path_of[element.parent]
         if element.tag == "h1" and parent.in_article and parent.tag != "article":
             # The headline belongs to the article, even where the header around it does not.
             parent = parent.parent
-        declared = element not in wrappers and _declares_furniture(element)
-        path_of[element] = step(parent, element.tag, element.names, parent.furniture or declared)
+        furniture = parent.furniture or (element not in wrappers and _declares_furniture(element))
+        path_of[element] = step(parent, element.tag, element.names, furniture, element in headed)
 
     leaves = []
     for text, link_chars, element in blocks:
         path, loose = path_of[element], element.tag not in _TEXT_TAGS
         if loose:
-            path = step(path, "#text", furniture=path.furniture)
+            path = step(path, "#text", "", path.furniture, is_headed=False)
         path.n_blocks += 1
         path.chars += len(text)
         path.link_chars += link_chars
@@ -154,20 +169,24 @@ def _declares_furniture(element: Element) -> bool:
     return not _FURNITURE_WORDS.isdisjoint(_WORD.findall(_DESCRIBING_CLASS.sub("", element.names)))
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """What is no furniture by any name: it holds <main>, or a headline and most of the text."""
+def _holding(elements: list[Element], tag: str) -> set[Element]:
+    """The elements with this tag, and all around them."""
+    found = {element for element in elements if element.tag == tag}
+    for element in reversed(elements[1:]):
+        if element in found:
+            found.add(element.parent)
+    return found
+
+
+def _large_containers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The containers that hold over two thirds of the page's text."""
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
-    headed = {block.element for block in blocks if block.element.tag == "h1"}
-    around_main = {element for element in elements if element.tag == "main"}
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        for holders in (headed, around_main):
-            if element in holders:
-                holders.add(element.parent)
-    large = (element for element in headed if 3 * chars[element] > 2 * chars[elements[0]])
-    return around_main | {element for element in large if element.tag in _WRAPPING_TAGS}
+    large = (element for element in elements if 3 * chars[element] > 2 * chars[elements[0]])
+    return {element for element in large if element.tag in _WRAPPING_TAGS}
 
 
 def _measure(paths: list[_Path]) -> None:
@@ -187,14 +206,24 @@ def _measure(paths: list[_Path]) -> None:
 
 
 def _smooth(paths: list[_Path]) -> None:
-    """Gather the ratios in containers, fading outwards, and give each path the best around it."""
-    headed = {path.parent for path in paths if path.tag == "h1" and path.is_prose} - {paths[0]}
+    """Gather the ratios in containers, fading outwards, and give each path the best around it.
+
+    A box between the main paragraphs is an insert, and has only its own ratios to show.
+    """
+    prose = [path for path in paths if path.is_prose]
+    headed = {path.parent for path in prose if path.tag == "h1"} - {paths[0]}
+    paragraphs = (path for path in prose if path.tag not in HEADINGS)
+    main_container = max(paragraphs, key=lambda path: path.text_ratio, default=paths[0]).parent
+    around_content = {path for path in paths if path.tag in _CONTENT_TAGS}
     for path in reversed(paths[1:]):
         parent = path.parent
         part_of_parent = path.tag in _GROUPING_TAGS or path.tag == "#text"
         share = 1 if part_of_parent or parent.in_article or parent in headed else _DECAY
         parent.text_ratio += share * path.text_ratio
         parent.mark_ratio += share * path.mark_ratio
+        if path in around_content:
+            around_content.add(parent)
     for path in paths[1:]:
-        path.text_ratio = max(path.text_ratio, path.parent.text_ratio)
-        path.mark_ratio = max(path.mark_ratio, path.parent.mark_ratio)
+        if not path.is_box or path.parent is not main_container or path in around_content:
+            path.text_ratio = max(path.text_ratio, path.parent.text_ratio)
+            path.mark_ratio = max(path.mark_ratio, path.parent.mark_ratio)
