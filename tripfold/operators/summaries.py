@@ -128,9 +128,9 @@ class RideSessions:
         The events have what the rules read, the labels of :func:`label_sessions`, and ``columns``.
         """
         rules = self.rules
-        needed = dict.fromkeys([rules.key, rules.time, rules.status, *rules.arrival_order, *columns])
+        needed = [rules.key, rules.time, rules.status, *rules.arrival_order, *columns]
         return self.order.apart(
-            self._events.select(*needed),
+            self._events.select(*dict.fromkeys(needed)),
             lambda events, order: compute(label_sessions(events, order, rules), order),
         )
 
