@@ -4,9 +4,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from tests.conftest import session_with
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose
-from tripfold.llm import buckets
+from tripfold.llm import buckets, prefix_index
 from tripfold.llm.components import connected_components
 from tripfold.llm.corpus import texts as only_texts
 from tripfold.llm.jaccard_join import drop_near_duplicates, incremental_overlaps, jaccard_components
@@ -42,14 +43,25 @@ def test_the_join_equals_brute_force(spark, texts, width, threshold, cell_docs,
     }
 
 
-def test_two_hops_to_the_buckets_give_the_same_candidates(spark, texts, monkeypatch):
-    docs = only_texts(documents(spark, texts.items()))
+def test_two_hops_to_the_buckets_give_the_same_candidates(spark, monkeypatch):
+    rng, session = random.Random(18), session_with(spark, {"spark.sql.shuffle.partitions": "25"})
+    base = prose(rng, 60)
+    rows = ((doc, edited(rng, base, doc % 10 == 0)) for doc in range(2_000))
+    docs = only_texts(documents(session, rows))
     arguments = docs, take_census(docs, 3), 3, Fraction(9, 10)
     direct = sorted(candidates(*arguments).collect())
     monkeypatch.setattr(buckets, "MAX_FAN_OUT", 2)
     assert direct and sorted(candidates(*arguments).collect()) == direct
 
 
+def test_the_first_hop_keeps_the_two_best_copies_for_every_lane():
+    # Token, size, position, family, document, whether it probes, and lane.
+    copies = np.array([(7, 50, doc, 1, doc, 0, lane) for lane in range(3) for doc in (4, 2, 3)]).T
+    parcels = prefix_index._parcels(copies, np.zeros(9, int))
+    ((_, kept),) = prefix_index._arrivals(iter([parcels]))
+    assert kept[[4, 6]].T.tolist() == [[doc, lane] for lane in range(3) for doc in (2, 3)]
+
+
 def test_a_large_group_gives_candidates_in_proportion_to_its_size(spark):
     rng = random.Random(5)
     base = prose(rng, 200)

@@ -58,8 +58,8 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
         for held in gathered(prefixes, lambda entries: entries.shape[1], _BUCKET_ENTRIES):
             entries, bucket = _deal(np.hstack(held), buckets.count, longest_list)
             held.clear()
-            destination, lane = buckets.first_hop(bucket)
-            yield _parcels(np.vstack((entries, lane)), destination)
+            destination, entries[_LANE] = buckets.first_hop(bucket)
+            yield _parcels(entries, destination)
 
     def send_on(batches: Batches) -> Batches:
         for here, entries in _arrivals(batches):
@@ -98,7 +98,8 @@ def _prefix_entries(
     lengths = np.minimum(size, size - _at_least(size, threshold) + _WITNESSES)
     owner, position = arrays.owners(lengths), arrays.ranges(0, lengths)
     token = tokens[start[owner] + position]
-    return np.stack((token, size[owner], position, family[owner], doc[owner], np.ones_like(token)))
+    probes, lane = np.ones_like(token), np.zeros_like(token)
+    return np.stack((token, size[owner], position, family[owner], doc[owner], probes, lane))
 
 
 def _deal(entries: np.ndarray, buckets: int, longest_list: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +143,9 @@ def _arrivals(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
 
 def _best_entries(entries: np.ndarray) -> np.ndarray:
     """The two earliest entries per list, size and family; one of them may be the probe itself."""
-    order = np.lexsort(entries[[_POSITION, _FAMILY, _SIZE, _TOKEN]])
-    groups = arrays.run_bounds(*entries[[_TOKEN, _SIZE, _FAMILY]][:, order])
+    alike = entries[[_FAMILY, _SIZE, _LANE, _TOKEN]]
+    order = np.lexsort((entries[_POSITION], *alike))
+    groups = arrays.run_bounds(*alike[:, order])
     return order[arrays.ranges(groups[:-1], np.minimum(np.diff(groups), 2))]
 
 
