@@ -167,6 +167,8 @@ def test_an_event_appended_after_the_read_survives_compaction(spark, tmp_path):
     archive.append(frame(spark, [event(2, "new", 1)], EVENT))
     upkeep.compact_archive(read, archive)
     assert sorted(row.ride_id for row in archive.read().collect()) == ["a", "new"]
+    with pytest.raises(ValueError, match="cannot tell what to replace"):
+        upkeep.compact_archive(archive.read().checkpoint(), archive)
 
 
 def test_a_message_quarantined_during_a_repair_survives(spark, tmp_path):

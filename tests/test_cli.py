@@ -71,6 +71,15 @@ def test_tables_may_be_named_in_the_catalog(spark, run):
     assert session.number_of_ride_events == 2 and "-" in session.session_id
 
 
+def test_expired_days_are_listed_only_on_request(run, counts, tmp_path, capsys):
+    run("batch-sessions --messages @lines --summaries @sessions --archive @raw --quarantine @bad")
+    run("list-expired @raw --day 2024-03-16 --with-data")
+    run("list-expired @raw --day 2024-03-17")
+    run("list-expired @raw --day 2024-03-17 --with-data")
+    assert capsys.readouterr().out == f"{tmp_path}/raw/event_date=2024-03-09\n"
+    assert counts("raw") == [2]
+
+
 def test_a_named_query(run, counts, odd_dataset):
     run(f"query speed_distribution --data {odd_dataset} --output @result")
     assert counts("result") == [1]

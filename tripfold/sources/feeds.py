@@ -61,7 +61,9 @@ def stream_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files of a feed folder as a stream, oldest first."""
-    return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # Spark lists ahead. Doing so in whole batches keeps them as they were published.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxCachedFiles": 10 * files_per_batch}
+    return file_stream(spark, schema).options(**limits).parquet(folder)
 
 
 @contextmanager
@@ -98,13 +100,9 @@ def _move_in(files: list[SharedPath], feed: SharedPath, after: int) -> int:
     Spark reads files by their time. An object store ignores the stamp but dates a file when it is
     moved, so there the move waits. A store that does neither is refused.
     """
-    stamp = max(after + 1, time.time_ns() // 1_000_000)
-    for file in files:
-        file.set_modified(stamp)
-    if files[0].modified() != stamp:
+    if not _stamp(files, after):
         time.sleep(_STAMP_PAUSE_SECONDS)
-        for file in files:
-            file.set_modified(time.time_ns() // 1_000_000)
+        _stamp(files, after)
     for file in files:
         file.move_to(feed / file.name)
     if (feed / files[0].name).modified() <= after:
@@ -112,6 +110,14 @@ def _move_in(files: list[SharedPath], feed: SharedPath, after: int) -> int:
     return (feed / files[-1].name).modified()
 
 
+def _stamp(files: list[SharedPath], after: int) -> bool:
+    """Give the files ascending times, and tell whether the store took them."""
+    first = max(after + 1, time.time_ns() // 1_000_000)
+    for stamp, file in enumerate(files, first):
+        file.set_modified(stamp)
+    return files[0].modified() == first
+
+
 def _files_for(spark: SparkSession, rows: float) -> int:
     """Files of the usual size, or smaller ones if cores would be idle; no more than tasks."""
     for_cores = min(rows / _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 """What a job keeps from one step to the next, so that it can be stopped and started again."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,19 +53,19 @@ class Snapshots:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(str(self.folder(step)))
 
-    def note(self, step: int) -> str | None:
-        """The text that was saved with a step, if any."""
+    def note(self, step: int) -> dict:
+        """The few values that were saved with a step."""
         note = self.folder(step) / _NOTE
-        return note.read_text() if note.exists() else None
+        return json.loads(note.read_text()) if note.exists() else {}
 
-    def save(self, step: int, rows: DataFrame, note: str | None = None) -> None:
+    def save(self, step: int, rows: DataFrame, note: dict | None = None) -> None:
         """Save the snapshot of a step, unless it has one. It appears whole or not at all."""
         if self.is_done(step):
             return
         draft = self._root.new_draft()
         rows.write.parquet(str(draft))
-        if note is not None:
-            draft.put_text(_NOTE, note)
+        if note:
+            draft.put_text(_NOTE, json.dumps(note))
         self._written.append(draft.publish_as(self.folder(step)))
         self._schema = rows.schema
         while len(self._written) > 2:

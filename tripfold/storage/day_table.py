@@ -85,6 +85,8 @@ class DayTable:
         held, named = self._files_behind(read), self._folders(days)
         if not held and (read is None or read.inputFiles()):
             held = self._files_behind(self.read())
+        elif not held and self.root.names() and not read.isEmpty():
+            raise ValueError(f"a cached or copied read cannot tell what to replace in {self.root}")
 
         def on_those_days(own_folders: list[str]) -> list[str]:
             folders = named.union(own_folders)

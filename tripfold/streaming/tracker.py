@@ -8,7 +8,6 @@ Spark's keyed state API could keep the same row, but it hands all of a key's eve
 one Python call, so the flooding ride id would set the pace of the whole stream.
 """
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
@@ -70,7 +69,7 @@ class SessionTracker:
         self._checkpoint, self._state = checkpoint, checkpoint.state
         self._sinks, self._rules, self._idle_seconds = sinks, rules, idle_seconds
         latest = self._state.latest()
-        noted = json.loads(latest is not None and self._state.note(latest) or "{}")
+        noted = {} if latest is None else self._state.note(latest)
         self.clock = FeedClock(**noted.get("clock", {}))
         self._events_behind = noted.get("events_behind", 0)
         self._measures = ride_measures(rules) | dict(extra_measures or {})
@@ -167,7 +166,7 @@ class SessionTracker:
         is_open = ~has_dropoff()
         if clock.time is not None:
             is_open &= rules.is_waiting("session_end_time", F.timestamp_micros(F.lit(clock.time)))
-        note = json.dumps({"clock": asdict(clock), "events_behind": facts.events_behind})
+        note = {"clock": asdict(clock), "events_behind": facts.events_behind}
         with caching() as keep:
             folded = fold_sessions(events, order, rules, measures, keep)
             sessions = folded.select(rules.key, *measures, is_open.alias("is_open"))
