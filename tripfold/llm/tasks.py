@@ -26,8 +26,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow``, on executors that need not have the library installed."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(_with_memory_returned(batches))
+        _return_memory()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(schema))
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
@@ -68,6 +73,18 @@ def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def _with_memory_returned(batches: Batches) -> Batches:
+    for batch in batches:
+        _return_memory()
+        yield batch
+
+
+def _return_memory() -> None:
+    """Workers live on across tasks, and their two allocators would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _supply_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _supplied_contexts:
