@@ -13,6 +13,7 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import event, frame, message, payload_of
 from tripfold.analytics.messages import attribute_times, payload_keys
+from tripfold.functions import json_text
 from tripfold.operators.decoding import PAYLOAD_KEYS, decode_messages, events_or_fail
 from tripfold.schemas import EVENT, MESSAGE
 
@@ -205,6 +206,15 @@ def test_very_deep_values_and_very_long_keys_are_judged_like_any_others(spark):
     assert (profile['k"é' * 14_000, "number"], profile["extra", "array"]) == (1, 2)
 
 
+def test_flattening_and_moving_keys_change_no_verdict(spark, monkeypatch):
+    monkeypatch.setattr(json_text, "_SAFE_DEPTH", 1)
+    monkeypatch.setattr(json_text, "_SAFE_KEY_CHARS", 20)
+    damaged = (text.replace("extra", "extra" * 5) for text in damaged_payloads()[:3_000])
+    for row in rows_of(decode_messages(messages_with(spark, "payload", [*PAYLOADS, *damaged]))):
+        outcome = row["reject_reason"] or {name: row[name] for name in EVENT.names}
+        assert outcome == by_hand.decode(row["payload"]), row["payload"]
+
+
 def test_values_come_through_unchanged(spark):
     odd = SAMPLE | {"ride_id": ' Fährt "🚕"\n', "meter_reading": -0.0, "ride_status": "x" * 70_000}
     (row,) = rows_of(decode_messages(frame(spark, [message(odd)], MESSAGE)).select(*odd))
