@@ -84,6 +84,14 @@ def test_only_contaminated_rows_go(spark):
     assert kept.columns == docs.columns and sorted(by_id(kept)) == [2, 3]
 
 
+def test_rows_go_whichever_block_holds_their_item(spark):
+    rng = random.Random(19)
+    items = [(number, prose(rng, 12)) for number in range(12)]
+    docs = documents(spark, [*items, (20, prose(rng, 12)), (20, None), (None, "no id")])
+    kept = drop_contaminated(docs, items_of(spark, items), block_chars=500)
+    assert kept.columns == docs.columns and list(by_id(kept)) == [20]
+
+
 def test_empty_tables_have_no_matches(spark):
     assert benchmark_matches(documents(spark, []), items_of(spark, [(1, QUESTION)])).isEmpty()
     assert benchmark_matches(documents(spark, [(1, QUESTION)]), items_of(spark, [])).isEmpty()

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import by_id, documents, prose
+from tripfold.storage import scratch
 
 JUNK, COPY, NEAR_COPY, LEAK, BLANK, VERY_LONG = range(100, 140), 200, 201, 202, (300, 301), 400
 
@@ -43,6 +44,15 @@ def test_each_filter_removes_its_own_cases_and_keeps_the_columns(spark, data_dir
     assert removed == [set(JUNK), {COPY, BLANK[1]}, {COPY, NEAR_COPY}, {LEAK}]
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "decontamination"])
+def test_filters_of_single_rows_shuffle_no_text(spark, data_dir, monkeypatch, capsys, name):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    unique_ids = spark.read.parquet(f"{data_dir}/documents.parquet").where("doc_id != 2")
+    dict(corpus_pipeline.STAGES)[name](spark, unique_ids, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_the_run_encodes_what_all_filters_kept(spark, data_dir):
     encoded = by_id(corpus_pipeline.run(spark, data_dir))
     assert sorted(encoded) == [*range(60), BLANK[0], VERY_LONG]

@@ -10,18 +10,22 @@ checked for all hits at once; only the few hits that pass are checked against th
 import math
 import sys
 from collections.abc import Iterable, Iterator
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
 from tripfold.llm.corpus import identified, texts, whole_text, without
-from tripfold.llm.tasks import Batches, batch_of, map_batches, slices
+from tripfold.llm.tasks import Batches, batch_of, filter_by_text, map_batches, slices
+
+MIN_CHARS = 20
+BLOCK_CHARS = 2_000_000
 
 _WORD_BITS = 63
 _STRETCH_PIECES = 3
@@ -44,8 +48,8 @@ def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = 0.1,
-    min_chars: int = 20,
-    block_chars: int = 2_000_000,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """One row for each document and each of ``items`` (``item_id``, ``text``) that it contains.
 
@@ -59,36 +63,59 @@ def benchmark_matches(
     Items are broadcast in blocks of about ``block_chars`` characters. The documents are read once
     per block and are never shuffled.
     """
+    return _matches(docs, _broadcast_blocks(items, error_rate, min_chars, block_chars))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """The rows without :func:`benchmark_matches`, with all their columns.
+
+    Where the items fit one block, the texts are read once and not shuffled, however many go. Null
+    and repeated ids are resolved by :func:`~tripfold.llm.corpus.identified`.
+    """
+    docs = identified(docs)
+    first, *others = _broadcast_blocks(items, error_rate, min_chars, block_chars)
+
+    def is_clean(column: pa.Array) -> np.ndarray:
+        clean = np.ones(len(column), bool)
+        clean[[row for row, *_ in first.value.search(column.to_pylist())]] = False
+        return clean
+
+    # A task holds one block at a time, so further blocks are searched in passes of their own.
+    rest = without(docs, _matches(docs, others)) if others else docs
+    return filter_by_text(rest, whole_text(), is_clean, _SLICE_BYTES)
+
+
+def _broadcast_blocks(
+    items: DataFrame, error_rate: float, min_chars: int, block_chars: int
+) -> list[Broadcast]:
+    """An :class:`ItemMatcher` for each block of the items. There is always at least one."""
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("error_rate must be from 0 to under 1, and min_chars positive")
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     total_chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    blocks = math.ceil(total_chars / block_chars)
-
-    def search(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        matcher = docs.sparkSession.sparkContext.broadcast(
-            ItemMatcher(chosen.collect(), error_rate, min_chars)
-        )
+    count = math.ceil(total_chars / block_chars)
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    blocks = (items.where(number == block).collect() for block in range(count))
+    broadcast = items.sparkSession.sparkContext.broadcast
+    return [broadcast(ItemMatcher(block, error_rate, min_chars)) for block in blocks]
 
-        def match(batches: Batches) -> Batches:
-            for batch in slices(batches, _SLICE_BYTES):
-                doc_ids = batch["doc_id"].to_pylist()
-                found = matcher.value.search(batch["text"].to_pylist())
-                yield batch_of([(doc_ids[row], *rest) for row, *rest in found], _MATCHES)
 
-        return map_batches(texts(docs), match, _MATCHES)
+def _matches(docs: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    found = (map_batches(texts(docs), partial(_search, block=block), _MATCHES) for block in blocks)
+    return reduce(DataFrame.union, found)
 
-    return reduce(DataFrame.union, map(search, range(blocks)))
 
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The rows without :func:`benchmark_matches`, with all their columns.
-
-    Null and repeated ids are resolved by :func:`~tripfold.llm.corpus.identified`.
-    """
-    docs = identified(docs)
-    return without(docs, benchmark_matches(docs, items, error_rate))
+def _search(batches: Batches, block: Broadcast) -> Batches:
+    for batch in slices(batches, _SLICE_BYTES):
+        doc_ids = batch["doc_id"].to_pylist()
+        found = block.value.search(batch["text"].to_pylist())
+        yield batch_of([(doc_ids[row], *rest) for row, *rest in found], _MATCHES)
 
 
 def normalise(originals: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
 from tripfold.llm.buckets import by_bucket
-from tripfold.llm.corpus import identified, texts, without
-from tripfold.llm.tasks import Batches, map_batches, slices
+from tripfold.llm.corpus import identified, texts, whole_text
+from tripfold.llm.tasks import Batches, filter_by_text, map_batches, slices
 from tripfold.storage.scratch import broadcast_if_small
 
 _FEATURE_BITS = 20
@@ -66,9 +66,7 @@ class QualityModel:
 
         def score_batches(batches: Batches) -> Batches:
             for batch in slices(batches, _SLICE_BYTES):
-                row, feature, value = hashed_features(batch["text"])
-                products = np.bincount(row, weights.value[feature] * value, batch.num_rows)
-                scores = _sigmoid(products + weights.value[_BIAS])
+                scores = _scores(batch["text"], weights.value)
                 yield pa.record_batch([batch["doc_id"], pa.array(scores)], schema=_SCORES)
 
         return map_batches(texts(docs), score_batches, _SCORES)
@@ -76,10 +74,15 @@ class QualityModel:
     def keep(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows that score ``min_score`` or more, with all their columns.
 
-        Null and repeated ids are resolved by :func:`~tripfold.llm.corpus.identified`.
+        Texts are scored as they are read and are not shuffled, however many go. Null and repeated
+        ids are resolved by :func:`~tripfold.llm.corpus.identified`.
         """
-        docs = identified(docs)
-        return without(docs, self.score(docs).where(F.col("score") < min_score))
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+
+        def is_good(column: pa.Array) -> np.ndarray:
+            return _scores(column, weights.value) >= min_score
+
+        return filter_by_text(identified(docs), whole_text(), is_good, _SLICE_BYTES)
 
 
 def train_quality_model(
@@ -183,6 +186,11 @@ def _learn(batches: Batches, training: Training) -> Batches:
         yield pa.record_batch([used, weights[used]], schema=_WEIGHTS)
 
 
+def _scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    row, feature, value = hashed_features(column)
+    return _sigmoid(np.bincount(row, weights[feature] * value, len(column)) + weights[_BIAS])
+
+
 def _feature(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
 

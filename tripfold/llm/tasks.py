@@ -10,7 +10,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripfold.llm.arrays import flat_bytes, stretches
@@ -35,6 +36,24 @@ def map_batches(
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
+def filter_by_text(
+    rows: DataFrame, text: Column, passes: Callable[[pa.Array], np.ndarray], max_bytes: int
+) -> DataFrame:
+    """The rows whose ``text``, which is never null, ``passes``. It is judged in :func:`slices`.
+
+    Nothing is shuffled, and the other columns stay in the JVM.
+    """
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": column}) for column in columns)
+        for batch in slices(_with_memory_returned(batches), max_bytes):
+            yield pa.array(passes(batch["text"]))
+        _return_memory()
+
+    _supply_library(rows.sparkSession)
+    return rows.where(F.arrow_udf(run, "boolean")(text))
+
+
 def slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
     """The same rows in batches with at most ``max_bytes`` of text, or with one longer text."""
     for batch in batches:
