@@ -6,6 +6,9 @@ these are called. They drop rows without a ``doc_id`` and keep at most one row p
 counts as empty, texts are read whole, and an empty table gives an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.llm.byte_bpe import encode_documents
@@ -13,9 +16,12 @@ from tripfold.llm.decontamination import drop_contaminated
 from tripfold.llm.exact_dedup import drop_exact_duplicates
 from tripfold.llm.jaccard_join import drop_near_duplicates
 from tripfold.llm.queries import MIN_QUALITY, quality_model, read_table, standard_bpe
-from tripfold.storage.paths import Draft
+from tripfold.runtime import start_spark
+from tripfold.storage.paths import Draft, SharedPath
 from tripfold.storage.scratch import new_workspace
 
+_DATASET_NOTE = "_dataset"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labels rejects. Without labels, everything stays."""
@@ -65,3 +71,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(str(stored)), stored
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages as :func:`run` does, and yield each one's name and result.
+
+    Every result stays in ``folder``, under the stage's number and name, and appears only once it is
+    complete. So a job that was stopped goes on after its last finished stage. The dataset must not
+    change meanwhile; a folder with results of another dataset, or with a gap, is refused.
+    """
+    docs, root = read_table(spark, sf_dir, "documents"), SharedPath(spark, folder)
+    names = [f"{number}-{name}" for number, (name, _) in enumerate(STAGES, 1)]
+    finished = root.names()
+    if finished != names[: len(finished)]:
+        raise ValueError(f"{folder} holds {', '.join(finished)}, which are not the first stages")
+    _claim(root, SharedPath(spark, sf_dir).uri)
+    for name, (_, stage) in zip(names, STAGES):
+        if name not in finished:
+            draft = root.new_draft()
+            try:
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+                draft.move_to(root / name)
+            finally:
+                draft.discard()
+        docs = spark.read.parquet(str(root / name))
+        yield name, docs
+
+
+def _claim(root: SharedPath, dataset: str) -> None:
+    if not (root / _DATASET_NOTE).exists():
+        root.put_text(_DATASET_NOTE, dataset)
+    if (noted := (root / _DATASET_NOTE).read_text()) != dataset:
+        raise ValueError(f"{root} holds results of another dataset, {noted}")
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a dataset's documents into token ids, and print how many each stage keeps."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="gets each stage's result; reuse to resume")
+    args = parser.parse_args(argv)
+    for name, kept in run_resumably(spark or start_spark("corpus"), args.data, args.output):
+        print(f"{name}: {kept.count()} documents", flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -62,3 +62,39 @@ def test_the_run_encodes_what_all_filters_kept(spark, data_dir):
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def stage(name: str, condition: str):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    arguments = ["--data", data_dir, "--output", str(tmp_path)]
+    few, odd = stage("few", "doc_id BETWEEN 10 AND 19"), stage("odd", "doc_id % 2 = 1")
+    dying = stage("odd", "assert_true(doc_id < 15, 'made-up power cut') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [few, dying])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.main(arguments, spark)
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["1-few", "_dataset"]
+
+    capsys.readouterr()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [few, odd])
+    corpus_pipeline.main(arguments, spark)
+    assert started == ["few", "odd", "odd"]
+    assert capsys.readouterr().out == "1-few: 10 documents\n2-odd: 5 documents\n"
+
+
+def test_results_of_another_dataset_or_behind_a_gap_are_not_reused(spark, data_dir, tmp_path):
+    (tmp_path / "_dataset").write_text("file:/elsewhere")
+    with pytest.raises(ValueError, match="another dataset"):
+        next(corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path)))
+    (tmp_path / "2-exact_dedup").mkdir()
+    with pytest.raises(ValueError, match="not the first stages"):
+        next(corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path)))
