@@ -5,6 +5,7 @@ from its bytes, which form a linked list, in the order given by a heap of their
 """
 
 import base64
+import unicodedata
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tripfold.llm import arrays
 from tripfold.llm.corpus import texts
@@ -31,7 +34,8 @@ from tripfold.llm.token_ids import (
 # How the public rank files expect text to be split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_pre_tokens = regex.compile(SPLIT_PATTERN).findall
+_FAST_SPLIT = regex.compile(SPLIT_PATTERN)
+_LIBRARY_SPLIT = Split(Regex(SPLIT_PATTERN), "isolated")
 _SLICE_BYTES = 2 << 20
 
 
@@ -155,3 +159,14 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     ids = F.array_compact(F.coalesce(F.col("token_ids").cast("array<int>"), F.array()))
     rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))
     return map_batches(rows, decode_batches, schema)
+
+
+def _pre_tokens(word: str) -> list[str]:
+    """The matches of the split pattern.
+
+    ``regex`` learns of new letters sooner than the tokeniser libraries, whose ids a model expects.
+    So their slower splitter takes the words with a code point that Python knows as unassigned.
+    """
+    if word.isprintable() or "Cn" not in map(unicodedata.category, set(word)):
+        return _FAST_SPLIT.findall(word)
+    return [piece for piece, _ in _LIBRARY_SPLIT.pre_tokenize_str(word)]
