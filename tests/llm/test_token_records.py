@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose
+from tripfold.llm import token_records
 from tripfold.llm.token_ids import id_column, vocabulary_path
 from tripfold.llm.token_records import (
     DamagedRecord,
@@ -104,6 +105,22 @@ def test_deliberate_damage_is_noticed(folder, tmp_path, file, place):
         list(read_shard(copy.as_uri(), shard, id_bytes=2))
 
 
+def test_failed_and_repeated_writing_tasks_leave_one_whole_shard(tmp_path):
+    batch = pa.record_batch({"bucket": [0], "doc_id": [5], "payload": [b"\x07\x00"]})
+
+    def dying():
+        yield batch
+        raise OSError("made-up power cut")
+
+    with pytest.raises(OSError, match="power cut"):
+        list(token_records._write_shards(dying(), tmp_path.as_uri(), id_bytes=2))
+    assert not list(tmp_path.iterdir())
+    for _ in range(2):
+        (written,) = token_records._write_shards(iter([batch]), tmp_path.as_uri(), id_bytes=2)
+    ((doc_id, _, ids),) = read_shard(tmp_path.as_uri(), written.to_pylist()[0], id_bytes=2)
+    assert (doc_id, ids.tolist()) == (5, [7]) and len(list(tmp_path.iterdir())) == 2
+
+
 def test_large_ids_and_vocabularies_that_keep_white_space(spark, tmp_path):
     path, text = vocabulary_path("byte_bpe_50k.json"), "two  words\n"
     write_token_records(documents(spark, [(1, text)]), str(tmp_path), TextEncoder(path), 70_000)

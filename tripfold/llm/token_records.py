@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import cached_property, partial
 
 import numpy as np
@@ -228,23 +229,35 @@ def _shard_cuts(docs: DataFrame, shards: int) -> np.ndarray:
 
 
 def _write_shards(batches: Batches, folder: str, id_bytes: int) -> Batches:
-    files, path = FileSystem.from_uri(folder)
     for number, rows in row_groups(batches):
-        name, draft = f"shard-{number:08d}", f"{path}/_draft-{uuid.uuid4().hex}"
+        name = f"shard-{number:08d}"
         offset = n_records = n_tokens = 0
         with (
-            files.open_output_stream(f"{draft}.records", buffer_size=1 << 20) as records,
-            files.open_output_stream(f"{draft}.index", buffer_size=1 << 16) as index,
+            _whole_file(folder, f"{name}.index") as index,
+            _whole_file(folder, f"{name}.records") as records,
         ):
             for _, doc_id, payload in rows:
                 count = len(payload) // id_bytes
                 index.write(np.array((doc_id, offset, count), INDEX_ENTRY).tobytes())
                 offset += records.write(frame(payload))
                 n_records, n_tokens = n_records + 1, n_tokens + count
-        for ending in ("records", "index"):
-            files.move(f"{draft}.{ending}", f"{path}/{name}.{ending}")
         yield batch_of([(name, n_records, n_tokens)], _SHARDS)
 
 
+@contextmanager
+def _whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A hidden draft that becomes ``name`` if the block succeeds, and is removed if it fails."""
+    files, path = FileSystem.from_uri(folder)
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    try:
+        with files.open_output_stream(draft, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, f"{path}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
+
+
 def _order(count: int, seed: object) -> Iterable[int]:
     return range(count) if seed is None else np.random.default_rng(seed).permutation(count)
