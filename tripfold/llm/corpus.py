@@ -1,10 +1,15 @@
 """How the operators read a table of documents."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfold.storage.scratch import broadcast_if_small
 
+# Steps of a plan whose rows may come in another order each time: shuffles, and opaque sources.
+_UNORDERED_STEP = re.compile(r"\bExchange\b|\bExistingRDD\b")
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8: null is empty, and broken sequences become U+FFFD."""
@@ -38,6 +43,17 @@ def identified(docs: DataFrame) -> DataFrame:
     return _all_but(docs, repeated).unionByName(chosen)
 
 
+def in_repeatable_order(docs: DataFrame) -> DataFrame:
+    """Documents with unique ids, in the same order whenever a partition is computed again.
+
+    What a task packs together depends on that order. If it changed after a lost executor, some
+    receivers would hold old parcels and others new ones, and rows would be lost or doubled. Files
+    are always read alike, so only rows that went through a shuffle are sorted.
+    """
+    plan = docs._jdf.queryExecution().simpleString()
+    return docs.sortWithinPartitions("doc_id") if _UNORDERED_STEP.search(plan) else docs
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``. Texts are shuffled only if very many are."""
     return _all_but(docs, broadcast_if_small(dropped.select("doc_id")))

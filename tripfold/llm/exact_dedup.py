@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripfold.llm.corpus import identified, texts, without
+from tripfold.llm.corpus import identified, in_repeatable_order, texts, without
 from tripfold.llm.tasks import Batches, batch_of, gathered, map_batches, row_tuples
 from tripfold.storage.paths import SharedPath
 from tripfold.storage.scratch import new_workspace
@@ -74,9 +74,9 @@ def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
 
 
 def _exact_duplicates(docs: DataFrame, table_bytes: int) -> DataFrame:
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, in_repeatable_order(texts(docs))
     spill_folder = SharedPath(spark, new_workspace(spark, "spill")).uri
-    local_groups = map_batches(texts(docs), partial(_elect_leaders, limit=table_bytes), _COPIES)
+    local_groups = map_batches(docs, partial(_elect_leaders, limit=table_bytes), _COPIES)
     route = F.when(F.col("content").isNull(), F.col("keep_id")).otherwise(F.xxhash64("content"))
     verdicts = map_batches(
         local_groups.repartition(route),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
 from tripfold.llm.buckets import Buckets
+from tripfold.llm.corpus import in_repeatable_order
 from tripfold.llm.shingles import SLICE_BYTES, Census, levels_of, shingle_sets, sort_parts
 from tripfold.llm.tasks import Batches, batch_of, gathered, map_batches, row_groups, slices
 
@@ -44,7 +45,7 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
     Of two sets that reach the threshold, each has the other's family as a partner. ``oddness`` is
     the share of the set that precedes its first hit; it is least for the most typical member.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, in_repeatable_order(docs)
     expected = census.total * (1 - threshold) + _WITNESSES * census.sizes.count()
     buckets = Buckets.at_least(spark, expected / _BUCKET_ENTRIES)
     longest_list = max(64, math.ceil(expected / buckets.count / 2))

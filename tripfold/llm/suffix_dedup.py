@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripfold.llm import arrays
 from tripfold.llm.buckets import Buckets
-from tripfold.llm.corpus import identified, texts
+from tripfold.llm.corpus import identified, in_repeatable_order, texts
 from tripfold.llm.suffix_runs import (
     Windows,
     anchored_suffixes,
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     """
     if not 2 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be from 2 to 1000")
-    docs, windows = texts(identified(docs)), Windows(min_bytes)
+    docs, windows = in_repeatable_order(texts(identified(docs))), Windows(min_bytes)
     buckets, crowded = _plan_buckets(docs, windows, bucket_suffixes, planning_share)
     runs = map_batches(
         docs, partial(_sorted_runs, windows=windows, buckets=buckets, crowded=crowded), _RUNS
