@@ -1,4 +1,6 @@
+import math
 import random
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -69,6 +71,31 @@ def test_a_large_group_gives_candidates_in_proportion_to_its_size(spark):
     assert 3_000 <= candidates(docs, take_census(docs, 3), 3, Fraction(9, 10)).count() <= 12_000
 
 
+def test_a_shared_passage_makes_few_candidates_even_if_the_census_misses_it(spark):
+    rng = random.Random(19)
+    passage = prose(rng, 80)
+    docs = only_texts(documents(spark, ((n, f"{prose(rng, 720)} {passage}") for n in range(200))))
+    census = take_census(docs, 5)
+    blind = replace(census, levels=np.zeros_like(census.levels))
+    assert candidates(docs, blind, 5, Fraction(4, 5)).count() < 200
+
+
+@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)])
+def test_subsets_at_the_threshold_are_candidates_though_all_they_lack_is_rarer(spark, threshold):
+    def words(group: int, count: int) -> str:
+        return " ".join(f"g{group}w{number}" for number in range(count))
+
+    sizes = [*range(1, 60), *range(60, 1_200, 37)]
+    subsets = [(-size, words(size, math.ceil(size * threshold))) for size in sizes]
+    docs = only_texts(documents(spark, [*subsets, *((size, words(size, size)) for size in sizes)]))
+    census = take_census(only_texts(documents(spark, subsets * 20)), 1)
+    found = candidates(docs, census, 1, threshold).collect()
+    family = {row.doc_id: row.family for row in found}
+    assert {(row.doc_id, row.partner) for row in found} == {
+        (doc, family[-doc]) for size in sizes for doc in (size, -size)
+    }
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark):
     long = prose(random.Random(6), 150_000)
     rows = [(1, "a b c d e"), (2, "A b c d"), (3, "f g h i"), (4, "f g h"), (4, "f g h")]

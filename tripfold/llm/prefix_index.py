@@ -26,8 +26,10 @@ from tripfold.llm.corpus import in_repeatable_order
 from tripfold.llm.shingles import SLICE_BYTES, Census, levels_of, shingle_sets, sort_parts
 from tripfold.llm.tasks import Batches, batch_of, gathered, map_batches, row_groups, slices
 
-# A candidate must be met in so many lists, which rules out sets that share a phrase by chance.
-_WITNESSES = 4
+# Prefixes are longer than they need be, and a candidate must be met in as many more lists. The
+# fixed part rules out sets that share a phrase, the proportional part those that share a passage.
+_LEAST_WITNESSES = 4
+_SURPLUS = Fraction(1, 4)
 _BUCKET_ENTRIES = 500_000
 _HASH_BITS = 58
 _HASH_MASK = (1 << _HASH_BITS) - 1
@@ -36,7 +38,9 @@ _HASH_MASK = (1 << _HASH_BITS) - 1
 _TOKEN, _SIZE, _POSITION, _FAMILY, _DOC, _PROBES, _LANE = _FIELDS = range(7)
 
 _PACKED = pa.schema({"bucket": pa.int32(), "entries": pa.binary()})
-_HITS = pa.schema(dict.fromkeys(("doc_id", "size", "position", "family", "partner"), pa.int64()))
+_HITS = pa.schema(
+    dict.fromkeys(("doc_id", "size", "position", "family", "witnesses", "partner"), pa.int64())
+)
 
 
 def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction) -> DataFrame:
@@ -46,7 +50,8 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
     the share of the set that precedes its first hit; it is least for the most typical member.
     """
     spark, docs = docs.sparkSession, in_repeatable_order(docs)
-    expected = census.total * (1 - threshold) + _WITNESSES * census.sizes.count()
+    indexed_share = (1 - threshold) * (1 + _SURPLUS)
+    expected = census.total * indexed_share + _LEAST_WITNESSES * census.sizes.count()
     buckets = Buckets.at_least(spark, expected / _BUCKET_ENTRIES)
     longest_list = max(64, math.ceil(expected / buckets.count / 2))
     levels = spark.sparkContext.broadcast(census.levels)
@@ -71,12 +76,11 @@ def candidates(docs: DataFrame, census: Census, width: int, threshold: Fraction)
             yield from _probe_lists(entries, threshold)
 
     hits = map_batches(buckets.deliver(map_batches(docs, index, _PACKED), send_on), probe, _HITS)
-    whole_overlap = F.col("n") * threshold.denominator >= F.col("size") * threshold.numerator
     return (
-        hits.groupBy("doc_id", "size", "family", "partner")
+        hits.groupBy("doc_id", "size", "family", "witnesses", "partner")
         .agg(F.count("*").alias("n"), (F.min("position") / F.col("size")).alias("oddness"))
-        .where((F.col("n") >= _WITNESSES) | whole_overlap)
-        .drop("n")
+        .where("n >= witnesses")
+        .drop("n", "witnesses")
     )
 
 
@@ -96,7 +100,7 @@ def _prefix_entries(
     least = np.minimum.reduceat(np.where(typical, tokens & _HASH_MASK, _HASH_MASK), start)
     family = least & 0x7FFFFFFF
 
-    lengths = np.minimum(size, size - _at_least(size, threshold) + _WITNESSES)
+    lengths = np.minimum(size, size - _at_least(size, threshold) + _surplus(size, threshold))
     owner, position = arrays.owners(lengths), arrays.ranges(0, lengths)
     token = tokens[start[owner] + position]
     probes, lane = np.ones_like(token), np.zeros_like(token)
@@ -163,12 +167,14 @@ def _probe_lists(entries: np.ndarray, threshold: Fraction) -> Batches:
     entry_key = arrays.owners(np.diff(blocks)) << 32 | index[_POSITION]
 
     token, size, position, family, doc = entries[:_PROBES, entries[_PROBES] == 1]
+    smallest = _at_least(size, threshold)
     largest = np.minimum(size * threshold.denominator // threshold.numerator, 0xFFFFFFFF)
-    first = np.searchsorted(block_key, token << 32 | _at_least(size, threshold))
+    witnesses = np.minimum(_surplus(smallest, threshold), smallest)
+    first = np.searchsorted(block_key, token << 32 | smallest)
     last = np.searchsorted(block_key, token << 32 | largest, "right")
     for probe, block in _expand(first, last):
         overlap = _at_least(size[probe] + block_size[block], threshold / (1 + threshold))
-        still_needed = overlap - (_WITNESSES - 1)
+        still_needed = overlap - (witnesses[probe] - 1)
         hopeful = size[probe] - position[probe] >= still_needed
         probe, block, still_needed = probe[hopeful], block[hopeful], still_needed[hopeful]
         last_position = block_size[block] - still_needed
@@ -176,9 +182,14 @@ def _probe_lists(entries: np.ndarray, threshold: Fraction) -> Batches:
         for visit, entry in _expand(blocks[block], skip_from):
             other = doc[probe[visit]] != index[_DOC, entry]
             hits = np.unique(probe[visit[other]] << 32 | index[_FAMILY, entry[other]])
-            hit = hits >> 32
-            columns = [doc[hit], size[hit], position[hit], family[hit], hits & 0xFFFFFFFF]
-            yield pa.record_batch(columns, schema=_HITS)
+            columns = [each[hits >> 32] for each in (doc, size, position, family, witnesses)]
+            yield pa.record_batch([*columns, hits & 0xFFFFFFFF], schema=_HITS)
+
+
+def _surplus(size: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many of its first shingles in common with any match a set's prefix holds."""
+    may_differ = size - _at_least(size, threshold)
+    return _LEAST_WITNESSES + may_differ * _SURPLUS.numerator // _SURPLUS.denominator
 
 
 def _expand(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
