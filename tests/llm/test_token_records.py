@@ -3,6 +3,8 @@ import random
 import shutil
 import struct
 import zlib
+from contextlib import closing
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -93,7 +95,8 @@ def test_a_seed_fixes_a_shuffled_order_of_the_same_records(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "file, place", [("records", at) for at in (0, 9, 12, -1)] + [("index", 16)]
+    "file, place",
+    [("records", at) for at in (0, 9, 12, -1)] + [("index", at) for at in (0, 8, 16)],
 )
 def test_deliberate_damage_is_noticed(folder, tmp_path, file, place):
     copy = shutil.copytree(folder, tmp_path / "copy")
@@ -105,6 +108,20 @@ def test_deliberate_damage_is_noticed(folder, tmp_path, file, place):
         list(read_shard(copy.as_uri(), shard, id_bytes=2))
 
 
+@pytest.mark.parametrize("read_bytes, reads", [(1, 1_000), (1_800, 10), (1 << 20, 1)])
+def test_neighbouring_records_are_fetched_together(tmp_path, monkeypatch, read_bytes, reads):
+    payloads = [struct.pack("<H", number) for number in range(1_000)]
+    batch = pa.record_batch({"bucket": [0] * 1_000, "doc_id": range(1_000), "payload": payloads})
+    (written,) = token_records._write_shards(iter([batch]), tmp_path.as_uri(), id_bytes=2)
+    opened = {str(path): Mock(wraps=pa.OSFile(str(path))) for path in tmp_path.iterdir()}
+    store = Mock(open_input_file=lambda path: closing(opened[path]))
+    monkeypatch.setattr(token_records, "FileSystem", Mock(from_uri=lambda path: (store, path)))
+    monkeypatch.setattr(token_records, "_READ_BYTES", read_bytes)
+    records = read_shard(str(tmp_path), written.to_pylist()[0], id_bytes=2)
+    assert [(doc, start, *ids) for doc, start, ids in records] == [(n, n, n) for n in range(1_000)]
+    assert sum(file.read_at.call_count for file in opened.values()) == reads
+
+
 def test_failed_and_repeated_writing_tasks_leave_one_whole_shard(tmp_path):
     batch = pa.record_batch({"bucket": [0], "doc_id": [5], "payload": [b"\x07\x00"]})
 

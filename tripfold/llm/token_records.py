@@ -8,9 +8,11 @@ A folder holds shards in ascending order of ``doc_id``. All numbers are little-e
 ``shard-N.index``
     For each record: its ``doc_id``, its offset in the file and its number of ids (8 bytes each).
 ``manifest.json``
-    ``id_bytes`` and the shards with their counts. It is written last and marks the folder complete.
+    ``id_bytes``, and each shard with its counts and the CRC-32 of its index. It is written last
+    and marks the folder complete.
 """
 
+import io
 import json
 import struct
 import uuid
@@ -57,11 +59,14 @@ _HEAD_BYTES = _LENGTH.size + _CHECKSUM.size
 # The customary offset of masked checksums in record logs.
 _MASK_DELTA = 0xA282EAD8
 _SLICE_BYTES = 2 << 20
+_READ_BYTES = 8 << 20
 # A word that texts rarely hold.
 _SEPARATOR = " \x01 "
 
 _PAYLOADS = pa.schema({"bucket": pa.int32(), "doc_id": pa.int64(), "payload": pa.binary()})
-_SHARDS = pa.schema({"name": pa.string(), "n_records": pa.int64(), "n_tokens": pa.int64()})
+_SHARDS = pa.schema(
+    {"name": pa.string(), "n_records": pa.int64(), "n_tokens": pa.int64(), "index_crc": pa.int64()}
+)
 
 
 class DamagedRecord(ValueError):
@@ -190,21 +195,33 @@ def read_token_records(
 def read_shard(
     folder: str, shard: dict, id_bytes: int, seed: object = None
 ) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each record of one of the manifest's shards: its id, the shard's ids before it, its ids."""
+    """Each record of one of the manifest's shards: its id, the shard's ids before it, its ids.
+
+    Every read may be a request to a remote store. In stored order it fetches megabytes of records;
+    in the random order of a ``seed`` it fetches one.
+    """
     files, path = FileSystem.from_uri(f"{folder}/{shard['name']}")
     with files.open_input_file(f"{path}.index") as file:
-        index = np.frombuffer(file.read(), INDEX_ENTRY)
-    starts = arrays.bounds_of(index["n_tokens"])
-    if (len(index), starts[-1]) != (shard["n_records"], shard["n_tokens"]):
+        entries = file.read()
+    if zlib.crc32(entries) != shard["index_crc"]:
         raise DamagedRecord(f"the index of {path} does not agree with the manifest")
+    index = np.frombuffer(entries, INDEX_ENTRY)
+    starts = arrays.bounds_of(index["n_tokens"])
+    sizes = _HEAD_BYTES + index["n_tokens"] * id_bytes + _CHECKSUM.size
+    if seed is None:
+        reads = arrays.stretches(sizes, _READ_BYTES)
+    else:
+        reads = ((number, number + 1) for number in _order(len(index), seed))
     with files.open_input_file(f"{path}.records") as file:
-        for number in _order(len(index), seed):
-            doc_id, offset, n_tokens = index[number].item()
-            record = file.read_at(_HEAD_BYTES + n_tokens * id_bytes + _CHECKSUM.size, offset)
-            payload = record[_HEAD_BYTES : -_CHECKSUM.size]
-            if frame(payload) != record:
-                raise DamagedRecord(f"the record at byte {offset} of {path}.records is damaged")
-            yield doc_id, starts[number], np.frombuffer(payload, f"<u{id_bytes}")
+        for first, end in reads:
+            fetched = io.BytesIO(file.read_at(sizes[first:end].sum(), index["offset"][first]))
+            for number in range(first, end):
+                doc_id, offset, _ = index[number].item()
+                record = fetched.read(sizes[number])
+                payload = record[_HEAD_BYTES : -_CHECKSUM.size]
+                if frame(payload) != record:
+                    raise DamagedRecord(f"the record at byte {offset} of {path}.records is damaged")
+                yield doc_id, starts[number], np.frombuffer(payload, f"<u{id_bytes}")
 
 
 def frame(payload: bytes) -> bytes:
@@ -231,17 +248,19 @@ def _shard_cuts(docs: DataFrame, shards: int) -> np.ndarray:
 def _write_shards(batches: Batches, folder: str, id_bytes: int) -> Batches:
     for number, rows in row_groups(batches):
         name = f"shard-{number:08d}"
-        offset = n_records = n_tokens = 0
+        offset = n_records = n_tokens = index_crc = 0
         with (
             _whole_file(folder, f"{name}.index") as index,
             _whole_file(folder, f"{name}.records") as records,
         ):
             for _, doc_id, payload in rows:
                 count = len(payload) // id_bytes
-                index.write(np.array((doc_id, offset, count), INDEX_ENTRY).tobytes())
+                entry = np.array((doc_id, offset, count), INDEX_ENTRY).tobytes()
+                index.write(entry)
+                index_crc = zlib.crc32(entry, index_crc)
                 offset += records.write(frame(payload))
                 n_records, n_tokens = n_records + 1, n_tokens + count
-        yield batch_of([(name, n_records, n_tokens)], _SHARDS)
+        yield batch_of([(name, n_records, n_tokens, index_crc)], _SHARDS)
 
 
 @contextmanager
