@@ -27,6 +27,7 @@ from tripfold.llm.corpus import identified, texts, without
 from tripfold.llm.prefix_index import candidates
 from tripfold.llm.shingles import SLICE_BYTES, shingle_sets, take_census
 from tripfold.llm.tasks import Batches, batch_of, map_batches, row_tuples, slices
+from tripfold.settings import shuffle_partitions
 from tripfold.storage.scratch import broadcast_if_small, materialise
 
 CELL_DOCS = 200
@@ -75,10 +76,8 @@ def _components(
     def compare(seats: DataFrame) -> DataFrame:
         cell = F.xxhash64("meeting", "row", "column").alias("cell")
         seats = seats.select(cell, "doc_id", "family", "partner", "probes", "indexed")
-        seated = docs.join(broadcast_if_small(seats), "doc_id").select(*seats.columns, "text")
-        cells = seated.repartition("cell").sortWithinPartitions("cell")
         join = partial(_join_cells, width=width, share=share)
-        return materialise(map_batches(cells, join, _FOUND))
+        return materialise(map_batches(_gather_cells(docs, seats), join, _FOUND))
 
     census = take_census(docs, width)
     guests = _meetings(materialise(candidates(docs, census, width, share)), cell_docs)
@@ -140,6 +139,18 @@ def _against_all_cells(probing: DataFrame, guests: DataFrame, cell_docs: int) ->
     return seat(probing, "row", "column", True).unionByName(seat(guests, "column", "row", False))
 
 
+def _gather_cells(docs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The seats with their texts, cell by cell, in tasks that have about equally many.
+
+    Most cells hold two documents and a few hold hundreds, so hashing would fill tasks unevenly.
+    The ranges are found on the bare seats, which spares reading the texts twice.
+    """
+    tasks = shuffle_partitions(docs.sparkSession)
+    dealt = seats.repartitionByRange(tasks, "cell").withColumn("task", F.spark_partition_id())
+    seated = docs.join(broadcast_if_small(dealt), "doc_id").repartitionById(tasks, "task")
+    return seated.select(*seats.columns, "text").sortWithinPartitions("cell")
+
+
 def _cell_count(cell_docs: int) -> Column:
     return F.ceil((F.count("*") + F.sum("size") / _SHINGLES_PER_DOC) / cell_docs)
 
