@@ -30,6 +30,29 @@ def test_every_template_is_told_from_its_relatives(scanner, words_around):
         ], template
 
 
+@pytest.mark.parametrize(
+    "notice, name",
+    [
+        ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("Released under the MIT License.", "MIT"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ],
+)
+def test_a_common_notice_is_found_after_thousands_of_short_texts(scanner, notice, name):
+    rng = random.Random(17)
+    for _ in range(2_000):
+        text = f"{prose(rng, rng.randrange(5, 60))}\n{notice}"
+        assert [each.license for each in scanner.scan(text)] == [name], text
+
+
+def test_every_one_line_notice_is_found_after_short_texts(scanner):
+    rng = random.Random(18)
+    for template in [each for each in TEMPLATES if each.form in ("statement", "tag")] * 30:
+        text = f"{prose(rng, rng.randrange(5, 60))}\n{template.text}."
+        found = [(each.license, each.differences) for each in scanner.scan(text)]
+        assert found == [(template.license, [])], text
+
+
 def test_compression_ranks_the_right_full_text_first(scanner):
     for name in ("MIT", "ISC", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"):
         words = [word.strip('.,:;"()') for word in FULL_TEXTS[name].lower().split()]

@@ -2,11 +2,13 @@
 
 The text around legal cue words is compressed with each template as a raw zstandard dictionary. A
 template that saves many bytes has much wording in common with it, however the lines are wrapped or
-commented. The best few are then compared word by word, which tells close relatives apart and shows
-what was changed.
+commented. The saving only orders the templates, as that of a one-line notice can be lost in the
+compressor's noise. Each template whose words the text holds is then compared word by word, which
+tells close relatives apart and shows what was changed.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
@@ -24,7 +26,6 @@ from tripfold.llm.tasks import Batches, batch_of, map_batches, row_tuples, slice
 # Every template has one of these, and no word of a template is further from one than the margin.
 CUES = "licen|copyright|reserved|released|permission|distribut|warrant|liab|commercial|software"
 _MARGIN_CHARS = 300
-_SHORTLIST = 8
 _WORD = re.compile(r"[^\W_]+")
 
 _COMPRESSION = zstandard.ZstdCompressionParameters(
@@ -113,14 +114,13 @@ class LicenseScanner:
         return findings
 
     def rank(self, words: list[str]) -> list[tuple[int, "_Wording"]]:
-        """The templates that shrink the words, by the bytes saved times the share of themselves."""
+        """All templates, by the bytes that they save on the words times the share of themselves."""
         block = " ".join(words).encode()
         # Padding keeps zstandard from storing a very short block uncompressed.
         block += bytes(32)
         alone = len(self._plain.compress(block))
         saved = ((alone - len(each.compressor.compress(block)), each) for each in self._wordings)
-        useful = [(count, each) for count, each in saved if count > each.size / 8]
-        return sorted(useful, key=lambda entry: -(entry[0] ** 2) / entry[1].size)
+        return sorted(saved, key=lambda entry: -entry[0] * abs(entry[0]) / entry[1].size)
 
     def _blocks(self, text: str) -> list[list[int]]:
         blocks = []
@@ -162,10 +162,10 @@ class LicenseScanner:
     def _best(self, words: list[str]) -> Finding | None:
         if not self._cues.search(" ".join(words)):
             return None
-        confirmed = []
-        for place, (saved, wording) in enumerate(self.rank(words)):
-            if confirmed and place >= _SHORTLIST:
-                break
+        spaced, counts, confirmed = _spaced(words), Counter(words), []
+        for saved, wording in self.rank(words):
+            if not wording.can_reach(self._min_similarity, spaced, counts):
+                continue
             merit, finding = wording.compare(words, saved)
             if finding and finding.similarity >= self._min_similarity:
                 confirmed.append((merit, finding))
@@ -176,6 +176,7 @@ class _Wording:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
         self.words = _words(template.text)
+        self._counts = Counter(self.words)
         self._essential = [_spaced(_words(phrase)) for phrase in template.essential]
         content = " ".join(self.words).encode()
         self.size = len(plain.compress(content)) - len(plain.compress(b""))
@@ -188,15 +189,20 @@ class _Wording:
             dict_data=dictionary, compression_params=_COMPRESSION
         )
 
+    def can_reach(self, similarity: float, spaced: str, counts: Counter) -> bool:
+        """Whether a text has the essential phrases and enough words. Each missing word differs."""
+        if not self._has_essentials(spaced):
+            return False
+        shared = (self._counts & counts).total()
+        return shared > 0 and shared / len(self.words) >= similarity
+
     def compare(self, words: list[str], saved: int) -> tuple[int, Finding | None]:
         """The equal words less the differing ones, and the finding with positions in words."""
-        if not self._has_essentials(words):
-            return 0, None
         runs = self._equal_runs(words)
         if not runs:
             return 0, None
         start, end = runs[0][1], runs[-1][1] + runs[-1][2]
-        if not self._has_essentials(words[start:end]) or "not" in words[:start][-2:]:
+        if not self._has_essentials(_spaced(words[start:end])) or "not" in words[:start][-2:]:
             return 0, None
         edges = [(0, start, 0), *runs, (len(self.words), end, 0)]
         gaps = [
@@ -210,8 +216,7 @@ class _Wording:
         similarity = equal / (equal + differing)
         return equal - differing, Finding(start, end, license, form, saved, similarity, differences)
 
-    def _has_essentials(self, words: list[str]) -> bool:
-        spaced = _spaced(words)
+    def _has_essentials(self, spaced: str) -> bool:
         return all(phrase in spaced for phrase in self._essential)
 
     def _equal_runs(self, words: list[str]) -> list[tuple[int, int, int]]:
