@@ -79,6 +79,8 @@ def test_all_notices_of_a_long_block_are_found(scanner):
         "Her driving license was issued under the old rules, with all seats reserved.",
         "We compared the MIT License with the Apache License, Version 2.0.",
         "This file is not licensed under the MIT License.",
+        "# THIS FILE IS NOT\r\n# LICENSED UNDER THE MIT LICENSE.",
+        "This file is not yet\nreleased under the MIT License.",
         "Licensed under the GNU General Public License, version 1.",
     ],
 )
@@ -86,6 +88,25 @@ def test_talk_about_licences_is_no_licence(scanner, text):
     assert scanner.scan(text) == []
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Do not copy. All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("DO NOT EDIT.\nLicensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("// DO NOT EDIT\n// SPDX-License-Identifier: MIT", "MIT"),
+        ("Ready or not\n\nreleased under the ISC License", "ISC"),
+    ],
+)
+def test_a_negation_ends_with_its_sentence(scanner, text, name):
+    assert [(each.license, each.differences) for each in scanner.scan(text)] == [(name, [])]
+
+
+def test_each_repeat_of_a_notice_is_negated_on_its_own(scanner):
+    denied, stated = "Art is not licensed under CC BY 4.0. ", "Text: Licensed under CC BY 4.0. "
+    for text in (denied + stated, stated + denied):
+        assert [each.start for each in scanner.scan(text)] == [text.index("Licensed")]
+
+
 def test_every_row_gives_one_row(spark):
     long = f"{prose(random.Random(16), 200_000)} 🚕 Released under the MIT License."
     long += " All rights reserved." * 20_000

@@ -27,6 +27,7 @@ from tripfold.llm.tasks import Batches, batch_of, map_batches, row_tuples, slice
 CUES = "licen|copyright|reserved|released|permission|distribut|warrant|liab|commercial|software"
 _MARGIN_CHARS = 300
 _WORD = re.compile(r"[^\W_]+")
+_SENTENCE_END = re.compile(r"[.!?;…。！？；]")
 
 _COMPRESSION = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_LAZY,
@@ -109,6 +110,8 @@ class LicenseScanner:
         for start, end in self._blocks(text):
             tokens = list(_WORD.finditer(text, start, end))
             for found in self._scan_block([_spelling(token[0]) for token in tokens]):
+                if _is_negated(text, tokens[max(0, found.start - 2) : found.start + 1]):
+                    continue
                 start, end = tokens[found.start].start(), tokens[found.end - 1].end()
                 findings.append(found._replace(start=start, end=end))
         return findings
@@ -202,7 +205,7 @@ class _Wording:
         if not runs:
             return 0, None
         start, end = runs[0][1], runs[-1][1] + runs[-1][2]
-        if not self._has_essentials(_spaced(words[start:end])) or "not" in words[:start][-2:]:
+        if not self._has_essentials(_spaced(words[start:end])):
             return 0, None
         edges = [(0, start, 0), *runs, (len(self.words), end, 0)]
         gaps = [
@@ -233,6 +236,24 @@ class _Wording:
         return runs
 
 
+def _is_negated(text: str, tokens: list[re.Match]) -> bool:
+    """Whether a "not" stands before the last of the tokens, in the same sentence.
+
+    Lines may be wrapped anywhere, so a single line break ends a sentence only before a capital, and
+    never right after the "not".
+    """
+    for right, left in pairwise(reversed(tokens)):
+        gap = text[left.end() : right.start()]
+        line_breaks = len(f"{gap} ".splitlines()) - 1
+        if _SENTENCE_END.search(gap) or line_breaks > 1:
+            return False
+        if left[0].lower() == "not":
+            return True
+        if line_breaks and right[0][0].isupper():
+            return False
+    return False
+
+
 def _words(text: str) -> list[str]:
     return [_spelling(word) for word in _WORD.findall(text)]
 
