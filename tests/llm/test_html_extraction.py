@@ -58,6 +58,27 @@ def test_a_headline_and_sections_in_other_containers_belong_to_the_article():
     assert main_text(page) == f"New bridge\n{FIRST}\nShort"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("names", [("history", "costs", "plans"), ("part-1", "part-2", "part-3")])
+@pytest.mark.parametrize(
+    "box, text",
+    [
+        ("<section id={}><h2>Trade</h2><p>{}</p></section>", f"Trade\n{SECOND}"),
+        ("<div class={}><div><h2>Trade</h2></div>{}</div>", f"Trade\n{SECOND}"),
+        ("<div class={}><p>{}</p></div>", SECOND),
+        ("<section id={}><div class=inner><p>{}</p></div></section>", SECOND),
+        ("<div class={}><ul><li>{}<li>Cabs</ul></div>", f"{SECOND}\nCabs"),
+    ],
+    ids=range(5),
+)
+def test_named_sections_after_the_lead_paragraphs_stay(around, names, box, text):
+    lead = f"<h1>New bridge</h1><p>{FIRST}</p><p>{FIRST}</p>"
+    sections = "".join(box.format(name, SECOND) for name in names)
+    inserts = f"<div class=g>Buy now.</div><section id=comments><h2>Views</h2>{CHATTER}</section>"
+    page = f"<nav>{MENU}</nav><{around}>{lead}{sections}{inserts}</{around}><footer>{CHATTER}"
+    assert main_text(page) == "\n".join(["New bridge", FIRST, FIRST, text, text, text])
+
+
 @pytest.mark.parametrize("text", ["", "Of", "no | marks | here"])
 def test_a_tiny_article_is_not_replaced_by_its_surroundings(text):
     page = f"<div class=ad>{FIRST}</div><article><p>{text}</article><footer>{SECOND}</footer>"

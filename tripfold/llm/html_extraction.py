@@ -102,6 +102,7 @@ class _Path:
     in_article: bool = False
     in_landmark: bool = False
     is_box: bool = False
+    n_elements: int = 0
     n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -146,6 +147,7 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path
             parent = parent.parent
         furniture = parent.furniture or (element not in wrappers and _declares_furniture(element))
         path_of[element] = step(parent, element.tag, element.names, furniture, element in headed)
+        path_of[element].n_elements += 1
 
     leaves = []
     for text, link_chars, element in blocks:
@@ -208,13 +210,16 @@ def _measure(paths: list[_Path]) -> None:
 def _smooth(paths: list[_Path]) -> None:
     """Gather the ratios in containers, fading outwards, and give each path the best around it.
 
-    A box between the main paragraphs is an insert, and has only its own ratios to show.
+    A box between the main paragraphs is part of the article if it holds a heading, paragraphs or
+    other content. Any other is an insert, and has only its own ratios to show.
     """
     prose = [path for path in paths if path.is_prose]
     headed = {path.parent for path in prose if path.tag == "h1"} - {paths[0]}
     paragraphs = (path for path in prose if path.tag not in HEADINGS)
     main_container = max(paragraphs, key=lambda path: path.text_ratio, default=paths[0]).parent
     around_content = {path for path in paths if path.tag in _CONTENT_TAGS}
+    around_content.update(path for path in prose if path.tag in HEADINGS)
+    around_paragraphs = {path for path in prose if path.tag in _TEXT_TAGS}
     for path in reversed(paths[1:]):
         parent = path.parent
         part_of_parent = path.tag in _GROUPING_TAGS or path.tag == "#text"
@@ -223,6 +228,11 @@ def _smooth(paths: list[_Path]) -> None:
         parent.mark_ratio += share * path.mark_ratio
         if path in around_content:
             around_content.add(parent)
+        # Paragraphs that have a container each are a thread of comments.
+        is_thread = path.tag in ("article", "div") and path.n_elements > parent.n_elements
+        if path in around_paragraphs and not is_thread:
+            around_paragraphs.add(parent)
+    around_content |= around_paragraphs
     for path in paths[1:]:
         if not path.is_box or path.parent is not main_container or path in around_content:
             path.text_ratio = max(path.text_ratio, path.parent.text_ratio)
