@@ -66,15 +66,32 @@ def test_a_match_does_not_run_on_into_the_next_text():
     assert not list(ItemMatcher([(1, QUESTION)], 0.1, 20).search([QUESTION[:30], QUESTION[30:]]))
 
 
+def test_short_items_match_unedited_and_as_whole_words():
+    # The questions and the misspelling are made up for the test.
+    items = [(1, "Who built it?"), (2, "who built it"), (3, "哪座桥最长？")]
+    hits = ["WHO built it? Who built it!", "请问哪座桥最长呢", "请问who built it呢"]
+    misses = ["", "who built items", "xwho built it", "who bilt it", "who built", "it", "哪座桥最短"]
+    found = ItemMatcher(items, 0.1, 20).search(hits + misses)
+    assert sorted(found) == [(*pair, 0, 1.0) for pair in [(0, 1), (0, 2), (1, 3), (2, 1), (2, 2)]]
+
+
+@pytest.mark.parametrize("block_chars", [1_000, 30])
+def test_rows_that_hold_a_short_item_go(spark, block_chars):
+    docs = documents(spark, [(1, "The old ferry."), (2, "The old ferryman."), (3, QUESTION)])
+    items = items_of(spark, [(1, QUESTION), (2, "old ferry")])
+    assert list(by_id(drop_contaminated(docs, items, block_chars=block_chars))) == [2]
+
+
 @pytest.mark.parametrize("block_chars", [1_000, 60])
 def test_odd_rows_and_blocks_of_items(spark, block_chars):
-    too_short = [(2, None), (3, "word"), (4, "?! " * 9)]
-    items = items_of(spark, [(1, QUESTION), (None, QUESTION), *too_short])
+    short = [(2, None), (3, "word"), (4, "?! " * 9)]
+    items = items_of(spark, [(1, QUESTION), (None, QUESTION), *short])
     at_the_end = f"{prose(random.Random(9), 300_000)} {QUESTION.replace('bridge', 'brige')}"
     rows = [*enumerate(ODD_TEXTS), (20, QUESTION.upper()), (20, QUESTION), (None, at_the_end)]
     found = benchmark_matches(documents(spark, rows), items, block_chars=block_chars).collect()
     distances = [(20, 0), (20, 0), (None, 1)]
     expected = Counter((doc, item, edits) for doc, edits in distances for item in (1, None))
+    expected[ODD_TEXTS.index("word"), 3, 0] = 1
     assert Counter(row[:3] for row in found) == expected
 
 

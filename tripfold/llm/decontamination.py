@@ -5,6 +5,9 @@ The pieces are found with an Aho-Corasick automaton, and the text around a hit i
 Myers' bit-parallel edit distance, in two steps. By the same pigeonhole argument, some stretch of g
 neighbouring pieces occurs with fewer than g edits. A stretch fits one machine word, so it is
 checked for all hits at once; only the few hits that pass are checked against the whole item.
+
+Short items would occur by chance with an edit or inside a longer word, so they are searched
+unedited and as whole words.
 """
 
 import math
@@ -33,6 +36,16 @@ _STRETCH_PIECES = 3
 _CLASSES = 64
 _HITS_AT_ONCE = 16_384
 _SLICE_BYTES = 1 << 20
+# The first and last code points of scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x3000, 0x312F),  # Iteration marks, kana, Bopomofo
+    (0x31A0, 0xA4CF),  # Han, Yi
+    (0xF900, 0xFAFF),  # Han variants
+    (0xFF66, 0xFF9F),  # Half-width kana
+    (0x20000, 0x3FFFF),  # Rare Han
+)
 
 _MATCHES = pa.schema(
     {
@@ -56,9 +69,10 @@ def benchmark_matches(
     Both sides are compared in the form of :func:`normalise`. An item is contained if a part of the
     document is within ``error_rate`` times the item's length of it, rounded down. Returns
     ``doc_id``, ``item_id``, the least edit ``distance``, and as ``similarity`` the share of the
-    item that this leaves. Null texts and items under ``min_chars`` characters, which would occur
-    by chance, match nothing. Ids are only passed on: null ones stay null, and repeated rows give
-    repeated matches.
+    item that this leaves. An item under ``min_chars`` characters must occur unedited and as whole
+    words; in scripts without spaces, such as Chinese, a word may end at any character. Null texts
+    and items without a letter or digit match nothing. Ids are only passed on: null ones stay null,
+    and repeated rows give repeated matches.
 
     Items are broadcast in blocks of about ``block_chars`` characters. The documents are read once
     per block and are never shuffled.
@@ -154,10 +168,14 @@ class ItemMatcher:
     def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int):
         points, bounds = normalise([text for _, text in items])
         joined = _as_text(points)
-        patterns = (joined[start:stop].rstrip() for start, stop in pairwise(bounds))
+        patterns = [
+            (item_id, joined[start:stop].rstrip())
+            for (item_id, _), (start, stop) in zip(items, pairwise(bounds))
+        ]
+        self._short = _WholeWordMatcher([each for each in patterns if 0 < len(each[1]) < min_chars])
         self._items = [
             (item_id, pattern, math.floor(len(pattern) * error_rate + 1e-9))
-            for (item_id, _), pattern in zip(items, patterns)
+            for item_id, pattern in patterns
             if len(pattern) >= min_chars
         ]
         uses, stretches, masks = {}, [], []
@@ -177,17 +195,16 @@ class ItemMatcher:
         self._stretches, self._masks = np.array(stretches).T, np.array(masks).ravel()
         self._uses = np.array(list(chain.from_iterable(uses.values()))).T
         self._use_bounds = arrays.bounds_of([len(each) for each in uses.values()])
-        self._pieces = ahocorasick.Automaton()
-        for number, piece in enumerate(uses):
-            self._pieces.add_word(piece, number)
-        self._pieces.make_automaton()
+        self._pieces = _automaton(uses)
 
     def search(self, originals: list[str]) -> Iterator[tuple[int, int | None, int, float]]:
         """The text's number, the item's id, the distance and the similarity of each match."""
-        if not self._items:
-            return
         points, bounds = normalise(originals)
         joined, best = _as_text(points), {}
+        for row, item_id in self._short.search(joined, points, bounds):
+            yield row, item_id, 0, 1.0
+        if not self._items:
+            return
         regions = np.empty((3, 0), np.int64)
         for ends, uses in self._piece_hits(joined):
             hopeful = self._hopeful_regions(points, bounds, ends, uses)
@@ -206,9 +223,7 @@ class ItemMatcher:
 
     def _piece_hits(self, joined: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where a piece ends in the text, with each of its uses in an item."""
-        hits = self._pieces.iter(joined)
-        while len(some := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
-            ends, pieces = some.reshape(-1, 2).T
+        for ends, pieces in _hits(self._pieces, joined):
             first = self._use_bounds[pieces]
             counts = self._use_bounds[pieces + 1] - first
             for low, high in arrays.stretches(counts, 2 * _HITS_AT_ONCE):
@@ -236,6 +251,48 @@ class ItemMatcher:
         return np.stack(regions)[:, distance <= slack]
 
 
+class _WholeWordMatcher:
+    """Normalised items that count only unedited, and not as a part of a longer word."""
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        ids = {}
+        for item_id, pattern in items:
+            ids.setdefault(pattern, []).append(item_id)
+        self._ids, self._lengths = list(ids.values()), np.array([len(pattern) for pattern in ids])
+        self._patterns = _automaton(ids)
+
+    def search(
+        self, joined: str, points: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int | None]]:
+        """The text's number and the item's id, once however often the text holds the item."""
+        if not self._ids:
+            return
+        found, parts_words = set(), _parts_words()
+        for ends, patterns in _hits(self._patterns, joined):
+            starts = ends + 1 - self._lengths[patterns]
+            rows = np.searchsorted(bounds, ends, "right") - 1
+            before, first, last, after = parts_words[points[[starts - 1, starts, ends, ends + 1]]]
+            whole = (before | first) & (last | after) & (starts >= bounds[rows])
+            found.update(zip(rows[whole].tolist(), patterns[whole].tolist()))
+        for row, pattern in sorted(found):
+            yield from ((row, item_id) for item_id in self._ids[pattern])
+
+
+def _automaton(strings: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for number, string in enumerate(strings):
+        automaton.add_word(string, number)
+    automaton.make_automaton()
+    return automaton
+
+
+def _hits(automaton: ahocorasick.Automaton, text: str) -> Iterator[np.ndarray]:
+    """Where the automaton's strings end in the text, and their numbers, some at a time."""
+    hits = automaton.iter(text)
+    while len(some := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
+        yield some.reshape(-1, 2).T
+
+
 def _places(symbols: Iterable) -> dict:
     """For each symbol, the bits of the places where it stands."""
     places = {}
@@ -248,6 +305,15 @@ def _as_text(points: np.ndarray) -> str:
     return points.tobytes().decode("utf-32-le")
 
 
+@cache
+def _parts_words() -> np.ndarray:
+    """For each code point, whether a word may end on either side of it."""
+    parts = ~_is_alphanumeric()
+    for first, last in _UNSPACED_SCRIPTS:
+        parts[first : last + 1] = True
+    return parts
+
+
 @cache
 def _is_alphanumeric() -> np.ndarray:
     return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
