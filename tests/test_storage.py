@@ -83,12 +83,12 @@ def test_an_interrupted_replacement_is_all_or_nothing(spark, tmp_path, moves_mad
     assert stored(spark, tmp_path) == [(first, 9), (second, 10)]
 
 
-def latest_per_ride(spark, folder, **options) -> MergedTable:
+def latest_per_ride(spark, folder) -> MergedTable:
     def latest(rows):
         whole = F.max_by(F.struct(*SUMMARY.names), "session_end_time")
         return rows.groupBy("ride_id").agg(whole.alias("row")).select("row.*")
 
-    return MergedTable(open_summaries(spark, str(folder)), latest, **options)
+    return MergedTable(open_summaries(spark, str(folder)), latest)
 
 
 def lengths(table: MergedTable) -> dict[str, float]:
@@ -112,13 +112,23 @@ def test_an_upsert_reads_nothing_and_writes_the_same_in_a_table_ten_times_as_lar
     assert bytes_written(500) == bytes_written(5_000)
 
 
-def test_the_parts_of_a_merged_table_stay_few(spark, tmp_path):
-    table = latest_per_ride(spark, tmp_path, fan_in=2)
+def test_a_long_run_of_upserts_never_rewrites_a_part(spark, tmp_path):
+    table, files = latest_per_ride(spark, tmp_path), set()
+    for step in range(33):
+        table.upsert(sessions(spark, a=step), f"step-{step}")
+        earlier, files = files, set(data_files(tmp_path))
+        assert earlier < files
+    assert lengths(table) == {"a": 32}
+
+
+def test_compaction_keeps_the_parts_of_a_merged_table_few(spark, tmp_path):
+    table = latest_per_ride(spark, tmp_path)
     for step in (1, 2, 2, 3, 4, 5):
         table.upsert(sessions(spark, a=step, **{f"r{step}": 0}), f"step-{step}")
     expected = {"a": 5} | {f"r{step}": 0 for step in range(1, 6)}
-    assert lengths(table) == expected and len(data_files(tmp_path)) == 2
+    assert lengths(table) == expected and len(data_files(tmp_path)) == 5
     latest_per_ride(spark, tmp_path).compact()
+    assert len(data_files(tmp_path)) == 1
     assert lengths(table) == expected and table.parts.read().count() == len(expected)
 
 

@@ -1,6 +1,5 @@
 """A table of one row per key, whose updates cost the same however large it has grown."""
 
-from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,11 @@ class MergedTable:
     """Each update is appended to ``parts``, and a key's parts are merged when the table is read.
 
     ``merge`` reduces any mix of a key's rows and of its own results to one row. To keep the parts
-    few, every ``fan_in`` parts of equal rank that this object wrote are merged into one of the next
-    rank, so a row is rewritten only a logarithmic number of times.
+    few, run :meth:`compact` as a periodic job.
     """
 
-    def __init__(
-        self, parts: DayTable, merge: Callable[[DataFrame], DataFrame], fan_in: int = 32
-    ):
-        self.parts, self._merge, self._fan_in = parts, merge, fan_in
-        self._changes_by_rank: dict[int, list[str]] = defaultdict(list)
+    def __init__(self, parts: DayTable, merge: Callable[[DataFrame], DataFrame]):
+        self.parts, self._merge = parts, merge
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -28,17 +23,9 @@ class MergedTable:
 
     def upsert(self, updates: DataFrame, change_id: str) -> None:
         """Fold ``updates`` into the table, unless the change ``change_id`` was made before."""
-        if self.parts.details_of(change_id) is not None:
-            return
-        ranks, rank = self._changes_by_rank, 0
-        ranks[rank].append(self.parts.append(self._merge(updates), change_id))
-        while len(ranks[rank]) >= self._fan_in:
-            read = self.parts.read_added_by(*ranks.pop(rank))
-            rank += 1
-            ranks[rank].append(self.parts.replace(read, self._merge(read)))
+        self.parts.append(self._merge(updates), change_id)
 
     def compact(self) -> None:
         """Store one row per key, also merging what earlier runs left. No other job may upsert."""
         read = self.parts.read()
         self.parts.replace(read, self._merge(read))
-        self._changes_by_rank.clear()
