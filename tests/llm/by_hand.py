@@ -71,7 +71,7 @@ def base_secrets(text: str | None) -> list[str]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     )
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(rules)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

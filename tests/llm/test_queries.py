@@ -88,6 +88,16 @@ def test_secret_spans(spark, data_dir, texts):
         assert set(spans) <= set(found[doc][4].split(","))
 
 
+def test_secret_spans_list_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"🚕 token = '{'ab' * 12}' passwd=short secret:AKIA{'Z' * 16}"
+    docs = spark.createDataFrame([(1, text, "web")], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:77,access:57:77"
+    found = figures(queries.secret_spans(spark, str(tmp_path)))
+    assert found[1][:5] == (2, 1, 1, sha256(spans.encode()), spans)
+
+
 def test_quality_scores_on_held_out_labels(spark, sample_data):
     found = by_id(queries.quality_scores(spark, str(sample_data / "sf0.1")))
     for doc, row in found.items():

@@ -38,6 +38,16 @@ def test_base_spans_equal_plain_pattern_matching(spark):
         assert spans == by_hand.base_secrets(text), text[:300]
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    key = made_up_key(11, 12)
+    found = by_id(scan(spark, [(100, f"🚕 token={key}"), (200, f'"API_KEY" : "{key}"')]))
+    secrets = found[100]["secrets"] + found[200]["secrets"]
+    spans = [(at["start"], at["value_start"], at["end"]) for at in secrets]
+    assert spans == [(2, 8, 20), (1, 13, 25)]
+    fingerprint = hashlib.sha256(key.encode()).hexdigest()
+    assert {(at["fingerprint"], at["n_owners"]) for at in secrets} == {(fingerprint, 2)}
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, leaked, forked = (f"token = '{made_up_key(seed, 20)}'" for seed in range(3))
     rows = [(1, copied), (100, copied), (200, copied), (300, "password = changeme")]
@@ -74,7 +84,7 @@ def test_further_kinds_are_added_only_where_they_look_live(spark):
 
 def test_repeated_rows_count_once_and_an_empty_table_stays_empty(spark):
     (row,) = scan(spark, [(doc, "token=abcdef") for doc in (1, 1, None)]).collect()
-    assert [(at.start, at.end, at.n_repositories) for at in row.secrets] == [(6, 12, 1)]
+    assert [(at.start, at.end, at.n_repositories) for at in row.secrets] == [(0, 12, 1)]
     assert scan(spark, []).isEmpty()
 
 
